@@ -1,0 +1,183 @@
+"""Fitting and applying many models at once, with a bounded number of rows in every task.
+
+The rows of a model's key, such as a ticker, side and signal subset, are ordered by moneyness and
+cut into cells of at most ``CELL_ROWS`` rows. Each cell gets its own fit, and a row to be priced goes
+to the one cell that covers its moneyness. A group that fits in a cell has exactly one model. A
+larger one uses all its rows too, and both training and prediction stay linear in its size, which
+an average over random shards would not.
+
+Rows carry ``sample_id``, ``moneyness``, ``features`` and, for training, ``last_price``.
+"""
+
+import io
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+from strikemood.models.network import Network
+from strikemood.models.trees import Arrays, Boosting, Forest
+from strikemood.operators.ordering import running_totals, with_position
+from strikemood.session import ship_with_tasks
+from strikemood.study import LABEL
+
+ship_with_tasks(__name__)
+
+CELL_ROWS = 20_000
+# Fits differ in cost, so each core gets several tasks to even them out.
+TASKS_PER_CORE = 3
+
+Learner = Forest | Boosting | Network
+FAMILIES = {kind.family: kind for kind in (Forest, Boosting, Network)}
+
+
+def settings_json(learner: Learner) -> str:
+    return json.dumps(asdict(learner))
+
+
+def in_cells(train: DataFrame, keys: Sequence[str], cell_rows: int = CELL_ROWS) -> DataFrame:
+    """Add ``cell``, from 0: the fewest equal bands of moneyness that keep a key's rows within the bound."""
+    index, n = F.col("position") - 1, F.col("position_total")
+    cell = F.floor(index / F.ceil(n / F.ceil(n / cell_rows)))
+    ranked = with_position(train, keys, ["moneyness", F.xxhash64("sample_id")])
+    return ranked.select(*train.columns, cell.alias("cell"))
+
+
+def _by_task(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Group rows for costly work. A fixed partition count keeps Spark from merging tasks by their few bytes."""
+    spark = rows.sparkSession
+    n_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    return rows.repartition(n_tasks, *keys).groupBy(*keys)
+
+
+def _training_tasks(train: DataFrame, keys: Sequence[str], *columns: str) -> GroupedData:
+    # Single precision halves the shuffle and rounds away the noise of summing means in any order.
+    features = F.col("features").cast("array<float>")
+    return _by_task(train.select(*keys, "sample_id", features, LABEL, *columns), keys)
+
+
+def _schema(rows: DataFrame, kept: Sequence[str], added: str) -> str:
+    return ", ".join([*(f"{name} {kind}" for name, kind in rows.select(*kept).dtypes), added])
+
+
+def _matrix(rows: pa.Table) -> np.ndarray:
+    return rows["features"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1).astype(np.float32)
+
+
+def _fit(learner: Learner, x: np.ndarray, y: np.ndarray, seed: int) -> Arrays:
+    """Fit on the features that vary. Without any, the model is just the mean price."""
+    # Imputed prices differ between runs in their last digits, which must not decide a tied split.
+    y = np.clip(y.astype(np.float32).astype(float), y.min(), y.max())
+    varying = np.ptp(x, axis=0) > 0
+    fitted = learner.fit(x[:, varying], y, np.random.default_rng(seed)) if varying.any() else {}
+    return {**fitted, "varying": varying, "mean_price": y.mean()}
+
+
+def _predict(learner: Learner, model: Mapping[str, np.ndarray], x: np.ndarray) -> np.ndarray:
+    varying = model["varying"]
+    return learner.predict(model, x[:, varying]) if varying.any() else np.full(len(x), model["mean_price"])
+
+
+def fit_models(train: DataFrame, keys: Sequence[str], learners: Sequence[Learner], seed: int) -> DataFrame:
+    """One fitted model per key and cell, by the learner that the rows' ``trial_no`` names, counting from 1.
+
+    A model row describes itself: it holds the learner's family and settings, the lowest moneyness of
+    its cell, and its arrays in NumPy's archive format.
+    """
+    task_keys = list(dict.fromkeys([*keys, "cell", "trial_no"]))
+
+    def fit_cell(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("sample_id")
+        learner, archive = learners[rows["trial_no"][0].as_py() - 1], io.BytesIO()
+        np.savez(archive, **_fit(learner, _matrix(rows), rows[LABEL].to_numpy(), seed))
+        model = {
+            "lowest_moneyness": rows["moneyness"].to_numpy().min(keepdims=True),
+            "family": [learner.family],
+            "settings": [settings_json(learner)],
+            "arrays": [archive.getvalue()],
+        }
+        return pa.table({**{key: rows[key][:1] for key in task_keys}, **model})
+
+    schema = _schema(train, task_keys, "lowest_moneyness float, family string, settings string, arrays binary")
+    return _training_tasks(train, task_keys, "moneyness").applyInArrow(fit_cell, schema)
+
+
+def fit_one_learner(
+    train: DataFrame, keys: Sequence[str], learner: Learner, seed: int, cell_rows: int = CELL_ROWS
+) -> DataFrame:
+    """The models of one learner for every key."""
+    return fit_models(in_cells(train, keys, cell_rows).withColumn("trial_no", F.lit(1)), keys, [learner], seed)
+
+
+def held_out_errors(
+    train: DataFrame, keys: Sequence[str], learners: Sequence[Learner], folds: Sequence[int], seed: int
+) -> DataFrame:
+    """Per key, learner (``trial_no``) and fold, the ``fold_mse`` of a fit on the other folds.
+
+    The rows carry their ``cell`` and ``fold_no``. The error is NaN or infinite if training diverged.
+    """
+    trials = train.withColumn("trial_no", F.explode(F.sequence(F.lit(1), F.lit(len(learners)))))
+    task_keys = [*keys, "cell", "trial_no"]
+
+    def validate_cell(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("sample_id")
+        learner = learners[rows["trial_no"][0].as_py() - 1]
+        x, y, fold_of_row = _matrix(rows), rows[LABEL].to_numpy(), rows["fold_no"].to_numpy()
+        sums = {"fold_no": pa.array(folds, pa.int32()), "n_rows": [], "squared_error": []}
+        for fold in folds:
+            held = fold_of_row == fold
+            predicted = np.zeros(held.sum())
+            if held.any() and not held.all():
+                predicted = _predict(learner, _fit(learner, x[~held], y[~held], seed), x[held])
+            sums["n_rows"].append(len(predicted))
+            sums["squared_error"].append(float(np.sum((predicted - y[held]) ** 2)))
+        return pa.table({**{key: rows[key].take([0] * len(folds)) for key in task_keys}, **sums})
+
+    schema = _schema(trials, task_keys, "fold_no int, n_rows bigint, squared_error double")
+    return (
+        _training_tasks(trials, task_keys, "fold_no")
+        .applyInArrow(validate_cell, schema)
+        .groupBy(*keys, "trial_no", "fold_no")
+        .agg(F.try_divide(F.sum("squared_error"), F.sum("n_rows")).alias("fold_mse"))
+    )
+
+
+def predict(
+    rows: DataFrame, models: DataFrame, keys: Sequence[str], row_id: str = "sample_id", block_rows: int = CELL_ROWS
+) -> DataFrame:
+    """Replace ``features`` and ``moneyness`` by ``predicted_price``, which is null where a key has no model.
+
+    A row's cell is the number of cell borders at or below its moneyness. Rows then meet their model in
+    bounded blocks, however many fall into one cell. A network that diverged gives its cell's mean price.
+    The models are read twice, so they should be stored.
+    """
+    borders = models.filter(F.col("cell") > 0).select(*keys, F.col("lowest_moneyness").alias("moneyness"))
+    is_row = F.isnotnull(row_id).cast("int")
+    merged = rows.unionByName(borders, allowMissingColumns=True)
+    routed = (
+        running_totals(merged, keys, ["moneyness", row_id], {"cell": 1 - is_row, "position": is_row})
+        .dropna(subset=row_id)
+        .select(*rows.columns, "cell", F.ceil(F.col("position") / block_rows).alias("block"))
+    )
+    task_keys = [*keys, "cell", "block"]
+    # Naming the columns anew lets Spark tell the two sides of the cogroup apart.
+    blocks = routed.select(*task_keys).distinct().toDF(*task_keys)
+    block_models = models.join(blocks, [*keys, "cell"])
+    kept = [name for name in rows.columns if name not in ("features", "moneyness")]
+
+    def predict_block(block: pa.Table, model_rows: pa.Table) -> pa.Table:
+        prices = pa.nulls(len(block), pa.float64())
+        if len(block) and len(model_rows):
+            (stored,) = model_rows.to_pylist()
+            learner = FAMILIES[stored["family"]](**json.loads(stored["settings"]))
+            model = dict(np.load(io.BytesIO(stored["arrays"])))
+            predicted = _predict(learner, model, _matrix(block))
+            prices = pa.array(np.where(np.isfinite(predicted), predicted, model["mean_price"]))
+        return block.select(kept).append_column("predicted_price", prices)
+
+    paired = _by_task(routed, task_keys).cogroup(_by_task(block_models, task_keys))
+    return paired.applyInArrow(predict_block, _schema(rows, kept, "predicted_price double"))

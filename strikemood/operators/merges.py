@@ -1,0 +1,155 @@
+"""Folding numbered batches of new rows into stored tables.
+
+Each table is marked with the last batch that it holds, so applying a batch again changes nothing,
+and a job that stopped between two tables catches up on the second. Tables are partitioned by a date
+that follows from their key, and a batch reads and rewrites only the dates it touches.
+"""
+
+from collections.abc import Collection, Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from strikemood.functions.dates import utc_midnight
+from strikemood.operators.features import with_features
+from strikemood.operators.headlines import score_titles, with_seen_date
+from strikemood.operators.news_search import match_tickers
+from strikemood.operators.quotes import first_sightings, with_maturity, with_trade_date
+from strikemood.operators.ratios import daily_ratio
+from strikemood.operators.sentiment import TICKER_DAY, daily_statistics
+from strikemood.operators.sizing import broadcast_if_small
+from strikemood.session import materialize
+from strikemood.sources.outputs import Partition, Table
+from strikemood.study import FEATURES, GROUP, LABEL
+
+
+def arrival_batches(arrival_column: str, cutoffs: Sequence[date]) -> list[Column]:
+    """One condition per batch: arrived before the first UTC cutoff, then before each next one, then the rest."""
+    if list(cutoffs) != sorted(cutoffs):
+        raise ValueError("batch cutoffs must be in ascending order")
+    before = [F.col(arrival_column) < utc_midnight(cutoff) for cutoff in cutoffs]
+    return [~earlier & inside for earlier, inside in zip([F.lit(False), *before], [*before, F.lit(True)])]
+
+
+def _stored(table: Table, partitions: Collection[Partition], like: DataFrame) -> DataFrame:
+    """The table's rows in these partitions, which are none before its first batch."""
+    return table.read(partitions) if table.exists() else like.limit(0)
+
+
+def append_once(table: Table, rows: DataFrame, batch_no: int) -> None:
+    """Append the rows unless the table already holds their batch."""
+    if not table.has_batch(batch_no):
+        table.append(rows, batch_no)
+
+
+def add_to_sums(table: Table, sums: DataFrame, keys: Sequence[str], batch_no: int) -> None:
+    """Add every column besides the keys to the stored row with the same keys, or insert the row."""
+    if table.has_batch(batch_no):
+        return
+    sums = materialize(sums)
+    touched = table.partitions_of(sums)
+    totals = (F.sum(name).alias(name) for name in sums.columns if name not in keys)
+    table.replace(sums.unionByName(_stored(table, touched, sums)).groupBy(*keys).agg(*totals), touched, batch_no)
+
+
+def upsert(table: Table, changes: DataFrame, keys: Sequence[str], batch_no: int) -> None:
+    """Insert the rows, replacing stored ones with the same non-null keys. The changes are read several times."""
+    if table.has_batch(batch_no):
+        return
+    touched = table.partitions_of(changes)
+    unchanged = _stored(table, touched, changes).join(changes.select(*keys), list(keys), "left_anti")
+    table.replace(changes.unionByName(unchanged), touched, batch_no)
+
+
+def merge_sightings(quotes: Table, sightings: DataFrame, batch_no: int) -> None:
+    """Keep the earliest sighting of every trade in a table partitioned by ``trade_date``.
+
+    A stored quote also tells which batch first brought its trade (``first_batch``), which brought
+    the kept row (``winning_batch``), and the latest download that showed it (``last_snapshot_date``).
+    """
+    if quotes.has_batch(batch_no):
+        return
+    history = {"first_batch": F.lit(batch_no), "winning_batch": F.lit(batch_no), "last_snapshot_date": F.col("snapshot_date")}
+    arrivals = with_trade_date(sightings.withColumns(history))
+    days = quotes.partitions_of(arrivals)
+    merged = first_sightings(
+        arrivals.unionByName(_stored(quotes, days, arrivals)),
+        first_batch=F.min("first_batch"),
+        last_snapshot_date=F.max("last_snapshot_date"),
+    )
+    quotes.replace(merged, days, batch_no)
+
+
+def changed_days(quotes: Table, batch_no: int) -> list[Partition]:
+    """The trade dates on which the latest merged batch inserted or replaced a quote."""
+    return quotes.partitions_of(quotes.read_last_write().filter(F.col("winning_batch") == batch_no))
+
+
+def log_merge(log: Table, quotes: Table, batch_no: int) -> None:
+    """Record how many quotes the latest merged batch inserted and replaced."""
+    if log.has_batch(batch_no):
+        return
+    is_new, has_won = F.col("first_batch") == batch_no, F.col("winning_batch") == batch_no
+    counts = quotes.read_last_write().agg(
+        F.lit(batch_no).alias("batch_no"),
+        F.count_if(is_new).alias("n_inserted"),
+        F.count_if(has_won & ~is_new).alias("n_replaced"),
+    )
+    log.append(counts, batch_no)
+
+
+def refresh_daily_ratio(ratios: Table, quotes: Table, batch_no: int) -> None:
+    """Sum the dates that a merged batch changed again. The table has a row per day and no partitions."""
+    if ratios.has_batch(batch_no):
+        return
+    days = changed_days(quotes, batch_no)
+    rows = daily_ratio(with_maturity(quotes.read(days)))
+    if ratios.exists():
+        rows = rows.unionByName(ratios.read().filter(~F.col("trade_date").isin(days)))
+    ratios.write(rows, batch_no)
+
+
+def refresh_features(features: Table, quotes: Table, closes: DataFrame, signal_values: DataFrame, batch_no: int) -> None:
+    """Rebuild the modelling rows of the dates that a merged batch changed.
+
+    One new trade moves its date's put-call ratio, so a date is always rebuilt whole. ``first_pcr``
+    keeps the ratio as it stood right after the batch that brought a row.
+    """
+    if features.has_batch(batch_no):
+        return
+    days, arrival = changed_days(quotes, batch_no), ["trade_date", "winning_batch"]
+    rebuilt = with_features(with_maturity(quotes.read(days)), closes, signal_values).select(
+        "row_id", *GROUP, "trade_date", *FEATURES, LABEL, "winning_batch", F.col("pcr").alias("first_pcr")
+    )
+    earlier = _stored(features, days, rebuilt).select(*arrival, F.col("first_pcr").alias("earlier_pcr")).distinct()
+    first_pcr = F.when(F.col("winning_batch") == batch_no, F.col("pcr")).otherwise(F.col("earlier_pcr"))
+    rows = rebuilt.join(broadcast_if_small(earlier), arrival, "left").withColumn("first_pcr", first_pcr)
+    features.replace(rows.select(*rebuilt.columns), days, batch_no)
+
+
+def add_scored_articles(
+    scored: Table, articles: DataFrame, underlyings: DataFrame, lexicon: DataFrame, batch_no: int
+) -> None:
+    """Score the dated articles that a table partitioned by ``seen_date`` doesn't hold yet, and append them.
+
+    An article has one row per ticker that it mentions, or a single row without a ticker.
+    """
+    if scored.has_batch(batch_no):
+        return
+    dated = with_seen_date(articles.dropna(subset="seen_ts")).drop("seen_ts")
+    known = _stored(scored, scored.partitions_of(dated), dated).select("article_id")
+    new = dated.join(known, "article_id", "left_anti")
+    tickers = match_tickers(new, underlyings).select("article_id", "ticker")
+    rows = score_titles(new, lexicon).join(tickers, "article_id", "left")
+    scored.append(rows.withColumn("batch_no", F.lit(batch_no)), batch_no)
+
+
+def refresh_daily_statistics(daily: Table, scored: Table, batch_no: int) -> None:
+    """Recompute the days to which the latest batch added articles, from all their stored scores."""
+    if daily.has_batch(batch_no):
+        return
+    days = scored.partitions_of(scored.read_last_write().dropna(subset="ticker"))
+    scores = scored.read(days).dropna(subset="ticker")
+    batches = scores.groupBy(*TICKER_DAY).agg(F.min("batch_no").alias("first_batch"), F.max("batch_no").alias("last_batch"))
+    daily.replace(daily_statistics(scores).join(batches, list(TICKER_DAY)), days, batch_no)
