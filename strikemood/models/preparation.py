@@ -5,6 +5,7 @@ one aggregation fits them for all groups, and a join applies them.
 """
 
 from collections.abc import Iterable, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from strikemood.operators.sizing import broadcast_if_small
 from strikemood.session import materialize
 from strikemood.study import BASE_FEATURES, FEATURES, GROUP, LABEL, SIGNAL_SUBSETS
 
+SAMPLE_KEY = ("sample_id", *GROUP, "split_name")
 NUMERIC_COLUMNS = (*FEATURES, LABEL)
 TICKER_SPLIT = ("ticker", "split_name")
 N_FOLDS = 5
@@ -42,55 +44,64 @@ def fit_statistics(samples: DataFrame, pool: Sequence[str], columns: Sequence[st
     ``<column>_std`` are the side's mean and population deviation once its nulls hold that fill.
     They follow from the moments of the present values, so the samples are read only once.
     """
-    moments = samples.groupBy(_per_side(pool)).agg(
-        F.count("*").alias("n_rows"),
-        *(F.expr(f"struct(count({name}) AS n, sum({name}) AS total, var_pop({name}) AS var) AS {name}") for name in columns),
+    sums = ", ".join(f"count({c}) AS {c}_n, sum({c}) AS {c}_sum, var_pop({c}) AS {c}_var" for c in columns)
+    moments = samples.groupBy(_per_side(pool)).agg(F.expr(f"struct(count(*) AS n_rows, {sums}) AS sums"))
+    both_sides = f"OVER (PARTITION BY {', '.join(pool)})"
+    fills = (f"try_divide(sum({c}_sum) {both_sides}, sum({c}_n) {both_sides}) AS {c}_fill" for c in columns)
+
+    def filled_moments(c: str) -> list[str]:
+        present, gap = f"({c}_n / n_rows)", f"(if({c}_n > 0, {c}_sum / {c}_n, 0) - {c}_fill)"
+        variance = f"{present} * (coalesce({c}_var, 0) + (1 - {present}) * pow({gap}, 2))"
+        return [f"{c}_fill", f"{c}_fill + {present} * {gap} AS {c}_mean", f"sqrt({variance}) AS {c}_std"]
+
+    return (
+        moments.select(*_per_side(pool), "sums.*")
+        .selectExpr("*", *fills)
+        .selectExpr(*_per_side(pool), "n_rows", *chain.from_iterable(map(filled_moments, columns)))
     )
-    both_sides = Window.partitionBy(*pool)
-    fills, statistics = {}, {}
-    for name in columns:
-        n, total, variance = (F.col(name)[field] for field in ("n", "total", "var"))
-        fill, present = F.col(f"{name}_fill"), n / F.col("n_rows")
-        gap = F.coalesce(F.try_divide(total, n), fill) - fill
-        fills[f"{name}_fill"] = F.try_divide(F.sum(total).over(both_sides), F.sum(n).over(both_sides))
-        statistics[f"{name}_mean"] = fill + present * gap
-        statistics[f"{name}_std"] = F.sqrt(present * (F.zeroifnull(variance) + (1 - present) * gap * gap))
-    return moments.withColumns(fills).withColumns(statistics).drop(*columns)
-
-
-def _apply(rows: DataFrame, statistics: DataFrame, pool: Sequence[str], columns: dict[str, Column]) -> DataFrame:
+
+
+def _apply(rows: DataFrame, statistics: DataFrame, pool: Sequence[str], expressions: dict[str, str]) -> DataFrame:
+    """Set columns to SQL expressions over the row and its statistics. Rows without statistics drop out."""
     keys = _per_side(pool)
     fitted = [name for name in statistics.columns if name.endswith(("_fill", "_mean", "_std"))]
-    joined = rows.join(broadcast_if_small(statistics.select(*keys, *fitted)), keys)
-    return joined.withColumns(columns).select(*dict.fromkeys([*rows.columns, *columns]))
+    joined = rows.join(broadcast_if_small(statistics.selectExpr(*keys, *fitted)), keys)
+    outputs = {name: name for name in rows.columns} | expressions
+    return joined.selectExpr(*(f"{expression} AS {name}" for name, expression in outputs.items()))
+
+
+def _filled(column: str) -> str:
+    return f"coalesce({column}, {column}_fill)"
+
+
+def _z_score(value: str, column: str) -> str:
+    return f"if({column}_std < {MIN_DEVIATION}, 0, ({value} - {column}_mean) / {column}_std)"
 
 
 def fill_gaps(
     rows: DataFrame, statistics: DataFrame, pool: Sequence[str], columns: Sequence[str] = NUMERIC_COLUMNS
 ) -> DataFrame:
-    """Replace nulls by their fill and count them in ``n_filled``. Rows without statistics drop out."""
-    filled = {name: F.coalesce(name, f"{name}_fill") for name in columns}
-    n_filled = F.expr(" + ".join(f"int({name} IS NULL AND {name}_fill IS NOT NULL)" for name in columns))
-    return _apply(rows, statistics, pool, {**filled, "n_filled": n_filled})
+    """Replace nulls by their fill. Rows without statistics drop out."""
+    return _apply(rows, statistics, pool, {name: _filled(name) for name in columns})
 
 
 def standardize(rows: DataFrame, statistics: DataFrame, pool: Sequence[str]) -> DataFrame:
-    """Turn the features into z-scores. A constant feature becomes 0; rows without statistics drop out."""
-    z_scores = {
-        name: F.expr(f"if({name}_std < {MIN_DEVIATION}, 0, ({name} - {name}_mean) / {name}_std)") for name in FEATURES
-    }
-    return _apply(rows, statistics, pool, z_scores)
+    """Fill all gaps and turn the features into z-scores. A constant feature becomes 0; an unknown one stays null."""
+    z_scores = {name: _z_score(_filled(name), name) for name in FEATURES}
+    return _apply(rows, statistics, pool, {**z_scores, LABEL: _filled(LABEL)})
 
 
-def prepare_features(rows: DataFrame, statistics: DataFrame, pool: Sequence[str]) -> DataFrame:
-    """Fill and standardize the features by given statistics. One that they know nothing of becomes 0."""
-    filled = fill_gaps(rows, statistics, pool, FEATURES).drop("n_filled")
-    return standardize(filled, statistics, pool).fillna(0.0, list(FEATURES))
+def prepare_features(rows: DataFrame, statistics: DataFrame, pool: Sequence[str], fill: bool = True) -> DataFrame:
+    """Turn the features into z-scores that are never null, after filling their gaps or else counting them as 0."""
+    z_scores = {name: _z_score(_filled(name) if fill else name, name) for name in FEATURES}
+    return _apply(rows, statistics, pool, {name: f"coalesce({z_score}, 0)" for name, z_score in z_scores.items()})
 
 
 def impute_per_split(samples: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
-    """Fill nulls with the mean of the same ticker and split."""
-    return fill_gaps(samples, fit_statistics(samples, TICKER_SPLIT, columns), TICKER_SPLIT, columns)
+    """Fill nulls with the mean of the same ticker and split, and count the row's fills in ``n_filled``."""
+    n_filled = " + ".join(f"int({name} IS NULL AND {name}_fill IS NOT NULL)" for name in columns)
+    expressions = {name: _filled(name) for name in columns} | {"n_filled": n_filled}
+    return _apply(samples, fit_statistics(samples, TICKER_SPLIT, columns), TICKER_SPLIT, expressions)
 
 
 def with_folds(train: DataFrame) -> DataFrame:
@@ -101,17 +112,18 @@ def with_folds(train: DataFrame) -> DataFrame:
     return with_position(train, GROUP, ["sample_id"]).select(*train.columns, (fold.cast("int") + 1).alias("fold_no"))
 
 
-def feature_vector(signals: str) -> Column:
-    """The base features followed by the signals of the named subset. A null keeps its position."""
+def feature_names(signals: str) -> list[str]:
+    """The base features followed by the signals of the named subset."""
     if signals not in SIGNAL_SUBSETS:
         raise ValueError(f"unknown signal subset {signals!r}; choose from {', '.join(SIGNAL_SUBSETS)}")
-    return F.array(*BASE_FEATURES, *SIGNAL_SUBSETS[signals])
+    return [*BASE_FEATURES, *SIGNAL_SUBSETS[signals]]
 
 
 def under_subsets(rows: DataFrame, subsets: Iterable[str] = tuple(SIGNAL_SUBSETS)) -> DataFrame:
     """Give each row once per signal subset, with ``signals`` and ``features`` in place of the feature columns."""
-    vectors = (F.struct(F.lit(name).alias("signals"), feature_vector(name).alias("features")) for name in subsets)
-    return rows.select("*", F.inline(F.array(*vectors))).drop(*FEATURES)
+    vectors = (f"struct('{name}' AS signals, array({', '.join(feature_names(name))}) AS features)" for name in subsets)
+    others = (name for name in rows.columns if name not in FEATURES)
+    return rows.selectExpr(*others, f"inline(array({', '.join(vectors)}))")
 
 
 def with_moneyness(rows: DataFrame) -> DataFrame:
@@ -142,9 +154,7 @@ class ModellingSet:
         self.train_statistics = self.statistics.filter(is_train()).drop("split_name")
         self.groups = self.train_statistics.select(*GROUP, *sizes)
         self.skipped_groups = statistics.filter(~usable).select(*GROUP, *sizes).distinct()
-        self.rows = fill_gaps(samples, self.statistics, TICKER_SPLIT).select(
-            "sample_id", *GROUP, "split_name", *NUMERIC_COLUMNS
-        )
+        self.rows = fill_gaps(samples.select(*SAMPLE_KEY, *NUMERIC_COLUMNS), self.statistics, TICKER_SPLIT)
 
     def standardized(self, rows: DataFrame, per_split: bool = False) -> DataFrame:
         """Some of the set's rows as model input, with ``moneyness`` and z-scores that are never null.
@@ -152,7 +162,7 @@ class ModellingSet:
         Both splits are scaled by the train rows' statistics, or with ``per_split`` each by its own.
         """
         statistics, pool = (self.statistics, TICKER_SPLIT) if per_split else (self.train_statistics, ["ticker"])
-        return standardize(with_moneyness(rows), statistics, pool).fillna(0.0, list(FEATURES))
+        return prepare_features(with_moneyness(rows), statistics, pool, fill=False)
 
     def train(self) -> DataFrame:
         return self.standardized(self.rows.filter(is_train()))

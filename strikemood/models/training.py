@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from strikemood.models.network import Network
 from strikemood.models.trees import Arrays, Boosting, Forest
 from strikemood.operators.ordering import running_totals, with_position
-from strikemood.session import ship_with_tasks
+from strikemood.session import materialize, ship_with_tasks
 from strikemood.study import LABEL
 
 ship_with_tasks(__name__)
@@ -39,25 +39,32 @@ def settings_json(learner: Learner) -> str:
     return json.dumps(asdict(learner))
 
 
+def _oversized_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    return rows.groupBy(*keys).count().filter(F.col("count") > limit).select(*keys)
+
+
 def in_cells(train: DataFrame, keys: Sequence[str], cell_rows: int = CELL_ROWS) -> DataFrame:
     """Add ``cell``, from 0: the fewest equal bands of moneyness that keep a key's rows within the bound."""
+    if _oversized_keys(train, keys, cell_rows).isEmpty():
+        return train.withColumn("cell", F.lit(0).cast("long"))
     index, n = F.col("position") - 1, F.col("position_total")
     cell = F.floor(index / F.ceil(n / F.ceil(n / cell_rows)))
     ranked = with_position(train, keys, ["moneyness", F.xxhash64("sample_id")])
     return ranked.select(*train.columns, cell.alias("cell"))
 
 
-def _by_task(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+def _by_task(rows: DataFrame, keys: Sequence[str], tasks_per_core: int = 1) -> GroupedData:
     """Group rows for costly work. A fixed partition count keeps Spark from merging tasks by their few bytes."""
     spark = rows.sparkSession
-    n_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    usual_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = max(usual_tasks, tasks_per_core * spark.sparkContext.defaultParallelism)
     return rows.repartition(n_tasks, *keys).groupBy(*keys)
 
 
 def _training_tasks(train: DataFrame, keys: Sequence[str], *columns: str) -> GroupedData:
     # Single precision halves the shuffle and rounds away the noise of summing means in any order.
     features = F.col("features").cast("array<float>")
-    return _by_task(train.select(*keys, "sample_id", features, LABEL, *columns), keys)
+    return _by_task(train.select(*keys, "sample_id", features, LABEL, *columns), keys, TASKS_PER_CORE)
 
 
 def _schema(rows: DataFrame, kept: Sequence[str], added: str) -> str:
@@ -146,16 +153,18 @@ def held_out_errors(
     )
 
 
-def predict(
-    rows: DataFrame, models: DataFrame, keys: Sequence[str], row_id: str = "sample_id", block_rows: int = CELL_ROWS
-) -> DataFrame:
-    """Replace ``features`` and ``moneyness`` by ``predicted_price``, which is null where a key has no model.
+def _in_blocks(
+    rows: DataFrame, models: DataFrame, keys: Sequence[str], row_id: str, block_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows with their ``cell`` and a ``block`` of bounded size, and the models once per block of their cell.
 
-    A row's cell is the number of cell borders at or below its moneyness. Rows then meet their model in
-    bounded blocks, however many fall into one cell. A network that diverged gives its cell's mean price.
-    The models are read twice, so they should be stored.
+    A row's cell is the number of cell borders at or below its moneyness.
     """
     borders = models.filter(F.col("cell") > 0).select(*keys, F.col("lowest_moneyness").alias("moneyness"))
+    if _oversized_keys(rows, keys, block_rows).unionByName(borders.select(*keys)).isEmpty():
+        undivided = {"cell": F.lit(0), "block": F.lit(0)}
+        return rows.withColumns(undivided), models.withColumns(undivided)
+
     is_row = F.isnotnull(row_id).cast("int")
     merged = rows.unionByName(borders, allowMissingColumns=True)
     routed = (
@@ -163,10 +172,20 @@ def predict(
         .dropna(subset=row_id)
         .select(*rows.columns, "cell", F.ceil(F.col("position") / block_rows).alias("block"))
     )
+    blocks = materialize(routed.select(*keys, "cell", "block").distinct())
+    return routed, models.join(blocks, [*keys, "cell"])
+
+
+def predict(
+    rows: DataFrame, models: DataFrame, keys: Sequence[str], row_id: str = "sample_id", block_rows: int = CELL_ROWS
+) -> DataFrame:
+    """Replace ``features`` and ``moneyness`` by ``predicted_price``, which is null where a key has no model.
+
+    Rows meet their model in bounded blocks, however many of them fall into one cell. A network that
+    diverged gives its cell's mean price. The models are read twice, so they should be stored.
+    """
+    routed, block_models = _in_blocks(rows, models, keys, row_id, block_rows)
     task_keys = [*keys, "cell", "block"]
-    # Naming the columns anew lets Spark tell the two sides of the cogroup apart.
-    blocks = routed.select(*task_keys).distinct().toDF(*task_keys)
-    block_models = models.join(blocks, [*keys, "cell"])
     kept = [name for name in rows.columns if name not in ("features", "moneyness")]
 
     def predict_block(block: pa.Table, model_rows: pa.Table) -> pa.Table:

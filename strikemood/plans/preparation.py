@@ -1,15 +1,15 @@
 """Jobs that load, impute, scale and assemble the train and test rows."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strikemood.models import preparation
-from strikemood.models.preparation import NUMERIC_COLUMNS, TICKER_SPLIT, is_train
+from strikemood.models.preparation import NUMERIC_COLUMNS, SAMPLE_KEY, TICKER_SPLIT, is_train
+from strikemood.operators.quality import split_report
 from strikemood.operators.quotes import listed_only
 from strikemood.plans.inputs import Tickers, load_samples, load_underlyings
 from strikemood.sources.outputs import Workspace
-from strikemood.study import ALL_SIGNALS, FEATURES, GROUP, LABEL
-
-SAMPLE_KEY = ("sample_id", *GROUP, "split_name")
+from strikemood.study import ALL_SIGNALS, FEATURES, LABEL
 
 
 def _numeric_samples(spark: SparkSession, data_dir: str, splits_dir: str | None) -> DataFrame:
@@ -32,6 +32,11 @@ def read_splits(
     return listed_only(samples, listed.join(skipped, "ticker", "left_anti"))
 
 
+def audit_splits(spark: SparkSession, data_dir: str, *, splits_dir: str | None = None) -> DataFrame:
+    """Tell per listed ticker whether both splits exist, and how many test rows share a contract or day with train rows."""
+    return split_report(load_samples(spark, data_dir, splits_dir=splits_dir), load_underlyings(spark, data_dir))
+
+
 def impute_means(spark: SparkSession, data_dir: str, *, splits_dir: str | None = None) -> DataFrame:
     """Fill missing features and prices with the mean of the same ticker and split, and count the fills."""
     return preparation.impute_per_split(_numeric_samples(spark, data_dir, splits_dir))
@@ -40,9 +45,7 @@ def impute_means(spark: SparkSession, data_dir: str, *, splits_dir: str | None =
 def standardize_features(spark: SparkSession, data_dir: str, *, splits_dir: str | None = None) -> DataFrame:
     """Impute, then turn the features into z-scores within each ticker, side and split."""
     samples = _numeric_samples(spark, data_dir, splits_dir)
-    statistics = preparation.fit_statistics(samples, TICKER_SPLIT)
-    imputed = preparation.fill_gaps(samples, statistics, TICKER_SPLIT).drop("n_filled")
-    return preparation.standardize(imputed, statistics, TICKER_SPLIT)
+    return preparation.standardize(samples, preparation.fit_statistics(samples, TICKER_SPLIT), TICKER_SPLIT)
 
 
 def prepare_with_train_statistics(
@@ -63,7 +66,7 @@ def assemble_features(
 ) -> DataFrame:
     """Give each sample its label and one vector of the base features and the chosen signals."""
     samples = _numeric_samples(spark, data_dir, splits_dir)
-    return samples.select(*SAMPLE_KEY, preparation.feature_vector(signals).alias("features"), LABEL)
+    return samples.select(*SAMPLE_KEY, F.array(preparation.feature_names(signals)).alias("features"), LABEL)
 
 
 def expand_signal_subsets(spark: SparkSession, data_dir: str, *, splits_dir: str | None = None) -> DataFrame:

@@ -98,8 +98,11 @@ class Table:
             raise FileNotFoundError(f"no finished table at {self.path}")
         schema = StructType.fromJson(manifest["schema"])
         reader = self.spark.read.schema(schema).options(basePath=self.path, **READ_OPTIONS[manifest["format"]])
-        rows = reader.load([f"{self.path}/{folder}" for folder in folders], manifest["format"])
-        return rows.select(*(f"`{name}`" for name in schema.names))
+        # Spark would otherwise start a task for every folder that it lists.
+        listing_tasks = str(self.spark.sparkContext.defaultParallelism)
+        with default_setting(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", listing_tasks):
+            rows = reader.load([f"{self.path}/{folder}" for folder in folders], manifest["format"])
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
     def _holding(self, folders: list[str], partitions: Collection[Partition]) -> list[str]:
         values = {NULL_PARTITION if value is None else str(value) for value in partitions}
