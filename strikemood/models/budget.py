@@ -26,8 +26,8 @@ class Budget:
 
 
 STUDY_BUDGET = Budget()
-# All ten trials, with tree ensembles small enough for a daily run.
-TUNING_BUDGET = Budget(forest_trees=16, forest_depth=12, boosting_rounds=30, boosting_depth=4)
+# All ten trials, with models small enough for a daily run.
+TUNING_BUDGET = Budget(forest_trees=16, forest_depth=12, boosting_rounds=30, boosting_depth=4, network_layers=4)
 # An ablation repeats the search for 16 subsets, so by default it screens them with fewer, smaller models.
 SCREENING_BUDGET = Budget(
     n_trials=3,

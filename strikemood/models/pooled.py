@@ -5,6 +5,7 @@ spot and predicts price over spot. Where the spot is unknown, the strike is the
 """
 
 import math
+from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, VectorAssembler
@@ -31,16 +32,24 @@ def _with_inputs(samples: DataFrame) -> DataFrame:
     )
 
 
-def _regressor(family: str, seed: int) -> RandomForestRegressor | GBTRegressor:
-    shared = {"labelCol": "relative_price", "maxBins": 64, "minInstancesPerNode": 3, "seed": seed}
-    if family == "forest":
-        return RandomForestRegressor(numTrees=20, maxDepth=8, featureSubsetStrategy="0.6", **shared)
-    if family == "boosting":
-        return GBTRegressor(maxIter=30, maxDepth=5, stepSize=0.2, **shared)
-    raise ValueError(f"a pooled model is a 'forest' or 'boosting', not {family!r}")
+@dataclass(frozen=True)
+class Pooled:
+    """The settings of the pooled model. Its family is ``forest`` or ``boosting``."""
 
+    family: str = "forest"
+    n_trees: int = 20
+    max_depth: int = 7
 
-def fit_pooled(train: DataFrame, family: str, seed: int) -> PipelineModel:
+    def regressor(self, seed: int) -> RandomForestRegressor | GBTRegressor:
+        shared = {"labelCol": "relative_price", "maxDepth": self.max_depth, "minInstancesPerNode": 3, "seed": seed}
+        if self.family == "forest":
+            return RandomForestRegressor(numTrees=self.n_trees, featureSubsetStrategy="0.6", **shared)
+        if self.family == "boosting":
+            return GBTRegressor(maxIter=self.n_trees, stepSize=0.2, **shared)
+        raise ValueError(f"a pooled model is a 'forest' or 'boosting', not {self.family!r}")
+
+
+def fit_pooled(train: DataFrame, settings: Pooled, seed: int) -> PipelineModel:
     """A pipeline that fills gaps with these rows' means and predicts the relative price."""
     rows = _with_inputs(train.dropna(subset=LABEL)).withColumn("relative_price", F.col(LABEL) / F.col("unit"))
     counts = rows.agg(*(F.count(name).alias(name) for name in (LABEL, *INPUTS))).first()
@@ -51,7 +60,7 @@ def fit_pooled(train: DataFrame, family: str, seed: int) -> PipelineModel:
     stages = [
         Imputer(inputCols=informative, outputCols=filled),
         VectorAssembler(inputCols=filled, outputCol="features"),
-        _regressor(family, seed),
+        settings.regressor(seed),
     ]
     # MLlib draws its samples per partition, so a rerun agrees only if the rows lie in the same places.
     n_partitions = max(MIN_PARTITIONS, math.ceil(counts[LABEL] / ROWS_PER_PARTITION))

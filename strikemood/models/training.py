@@ -81,7 +81,7 @@ def _fit(learner: Learner, x: np.ndarray, y: np.ndarray, seed: int) -> Arrays:
     y = np.clip(y.astype(np.float32).astype(float), y.min(), y.max())
     varying = np.ptp(x, axis=0) > 0
     fitted = learner.fit(x[:, varying], y, np.random.default_rng(seed)) if varying.any() else {}
-    return {**fitted, "varying": varying, "mean_price": y.mean()}
+    return {**fitted, "varying": varying, "mean_price": np.clip(y.mean(), y.min(), y.max())}
 
 
 def _predict(learner: Learner, model: Mapping[str, np.ndarray], x: np.ndarray) -> np.ndarray:

@@ -199,9 +199,9 @@ class Boosting:
 
     family: ClassVar[str] = "boosting"
 
-    n_rounds: int = 300
-    max_depth: int = 4
-    learning_rate: float = 0.08
+    n_rounds: int = 500
+    max_depth: int = 3
+    learning_rate: float = 0.1
     row_share: float = 0.8
     feature_share: float = 1.0
     min_leaf_rows: int = 2

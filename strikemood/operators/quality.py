@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from strikemood.functions.dates import utc_date
 from strikemood.operators.market import with_spot
-from strikemood.operators.ordering import first_per_key
-from strikemood.operators.quotes import SIGHTING_ORDER, with_trade_date
+from strikemood.operators.quotes import SIGHTING_ORDER, first_sightings, with_trade_date
 from strikemood.study import TRADE_KEY
 
 # The feed writes 0.00001 where it has no volatility; anything below this is such a placeholder.
@@ -51,7 +50,7 @@ def row_count_report(snapshots: DataFrame) -> DataFrame:
     )
     sightings = snapshots.select(*TRADE_KEY, *SIGHTING_ORDER, "ticker", "option_type")
     kept = (
-        first_per_key(sightings, TRADE_KEY, SIGHTING_ORDER, n_copies=F.count("*"))
+        first_sightings(sightings, n_copies=F.count("*"))
         .groupBy("ticker")
         .agg(
             F.count("*").alias("n_quotes"),

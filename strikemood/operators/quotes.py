@@ -40,7 +40,8 @@ def listed_only(rows: DataFrame, underlyings: DataFrame) -> DataFrame:
 
 def first_sightings(snapshots: DataFrame, order: Sequence[Column | str] = SIGHTING_ORDER, **extras: Column) -> DataFrame:
     """One row per trade: that of the earliest download which shows it."""
-    return first_per_key(snapshots, TRADE_KEY, order, **extras)
+    # Spark sorts on the first eight bytes of the leading key, which tell times apart but not symbols.
+    return first_per_key(snapshots, ["last_trade_ts", "contract_symbol"], order, **extras)
 
 
 def repeated_sightings(snapshots: DataFrame) -> DataFrame:

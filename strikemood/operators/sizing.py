@@ -12,8 +12,8 @@ from strikemood.session import materialize
 # A lookup table is broadcast if the files behind it, or else its counted rows, stay within these.
 BROADCAST_BYTES = 10 * 2**20
 BROADCAST_ROWS = 250_000
-# Inputs up to this size are cheap to shuffle and may have too few splits to occupy the cores.
-SPREAD_BYTES = 256 * 2**20
+# A Parquet file up to this size is usually one row group, which only one task can read.
+SPREAD_BYTES = 128 * 2**20
 # Rows of one key that a task handles without holding up its stage, and how many hotter keys are set apart.
 HOT_KEY_ROWS = 10_000
 HOT_KEYS = 10_000
@@ -38,8 +38,8 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Share a small input among all cores before costly per-row work. A large one is left as it is."""
-    if rows.isStreaming or estimated_bytes(rows) > SPREAD_BYTES:
+    """Share a single small file among all cores before costly per-row work. Other input is left as it is."""
+    if estimated_bytes(rows) > SPREAD_BYTES or len(rows.inputFiles()) > 1:
         return rows
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 

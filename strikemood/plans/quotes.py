@@ -105,7 +105,8 @@ def approx_quote_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch the distribution of prices, volatilities, volumes and open interest per ticker and side."""
     columns = ("last_price", "implied_vol", "volume", "open_interest")
     quantiles = {**profiles.QUARTILES, "p99": 0.99}
-    return profiles.sketch_quantiles(read_table(spark, data_dir, "option_snapshots"), GROUP, columns, quantiles)
+    snapshots = spread(read_table(spark, data_dir, "option_snapshots").select(*GROUP, *columns))
+    return profiles.sketch_quantiles(snapshots, GROUP, columns, quantiles)
 
 
 def approx_distinct_quotes(spark: SparkSession, data_dir: str) -> DataFrame:

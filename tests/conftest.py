@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from strikemood.session import default_setting
 from tests.helpers import Landing, connect_duckdb
 
 
@@ -49,6 +50,13 @@ def landing(spark, tmp_path):
     return Landing(tmp_path / "input")
 
 
+@pytest.fixture
+def many_slices(spark):
+    """Keep Spark from merging small partitions, so that a few rows are spread as a large table's would be."""
+    with default_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        yield
+
+
 @pytest.fixture
 def output_dir(tmp_path):
     return str(tmp_path / "output")

@@ -1,0 +1,105 @@
+"""The learners that run inside a task, against exhaustive search and finite differences."""
+
+import numpy as np
+import pytest
+
+from strikemood.models.budget import STUDY_BUDGET, Budget
+from strikemood.models.network import ACTIVATIONS, OPTIMIZERS, Network
+from strikemood.models.search import draw_trials
+from strikemood.models.trees import Boosting, Forest
+
+
+@pytest.fixture
+def random():
+    return np.random.default_rng(3)
+
+
+def exhaustive_tree(x, residual, tree, depth):
+    """Each row's leaf value, trying every split of every node."""
+
+    def shrunk(rows):
+        return np.sign(residual[rows].sum()) * max(abs(residual[rows].sum()) - tree.l1, 0)
+
+    def score(rows):
+        return shrunk(rows) ** 2 / (rows.sum() + tree.l2)
+
+    everything = np.ones(len(x), bool)
+    cuts = [column <= level for column in x.T for level in np.unique(column)]
+    allowed = [left for left in cuts if min(left.sum(), (~left).sum()) >= tree.min_leaf_rows]
+    left = max(allowed, key=lambda left: score(left) + score(~left), default=None)
+    values = np.full(len(x), shrunk(everything) / (len(x) + tree.l2))
+    if depth and left is not None and score(left) + score(~left) - score(everything) > tree.min_gain:
+        for side in (left, ~left):
+            values[side] = exhaustive_tree(x[side], residual[side], tree, depth - 1)
+    return values
+
+
+@pytest.mark.parametrize(
+    "limits",
+    [{"max_depth": 9, "l2": 0.0}, {"max_depth": 4, "min_leaf_rows": 12, "l1": 0.8, "l2": 3.0, "min_gain": 2.0}],
+)
+def test_boosting_grows_the_trees_of_an_exhaustive_search(random, limits):
+    x = random.integers(20, size=(150, 3)).astype(np.float32)
+    y = x[:, 0] * x[:, 1] / 50 + random.normal(size=150)
+    settings = Boosting(n_rounds=3, learning_rate=0.5, row_share=1.0, **limits)
+    expected = np.full(len(y), y.mean())
+    for _ in range(settings.n_rounds):
+        expected += settings.learning_rate * exhaustive_tree(x, y - expected, settings, settings.max_depth)
+    assert settings.predict(settings.fit(x, y, random), x) == pytest.approx(expected)
+
+
+def test_boosting_stops_when_the_train_error_no_longer_falls(random):
+    model = Boosting(n_rounds=500).fit(random.random((20, 2)), np.full(20, 3.0), random)
+    assert len(model["roots"]) == 51
+
+
+def test_an_unpruned_forest_without_bootstrap_recalls_its_rows_and_stays_in_their_range(random):
+    x, y = random.random((100, 4)), random.random(100)
+    forest = Forest(n_trees=40, max_depth=50, bootstrap=False)
+    model = forest.fit(x, y, random)
+    assert forest.predict(model, x) == pytest.approx(y, abs=1e-4)
+    far_away = forest.predict(model, 100 * random.normal(size=(50, 4)))
+    assert y.min() <= far_away.min() and far_away.max() <= y.max()
+
+
+def test_a_node_with_too_few_rows_is_not_split(random):
+    x, y = random.random((19, 2)), random.random(19)
+    forest = Forest(n_trees=3, min_split_rows=20, bootstrap=False)
+    assert forest.predict(forest.fit(x, y, random), x) == pytest.approx(np.full(19, y.mean()))
+
+
+@pytest.mark.parametrize("activation", ACTIVATIONS)
+def test_gradients_match_finite_differences(random, activation):
+    network, x, y = Network((4, 3), activation), random.normal(size=(9, 2)), random.normal(size=9)
+    parameters = random.normal(size=3 * 4 + 5 * 3 + 4)
+
+    def loss(values):
+        return np.mean((network.outputs(network.layers(values, 2), x)[-1][:, 0] - y) ** 2)
+
+    gradient = np.zeros_like(parameters)
+    network.backpropagate(network.layers(parameters, 2), x, y, network.layers(gradient, 2))
+    differences = [(loss(parameters + step) - loss(parameters - step)) / 2e-6 for step in 1e-6 * np.eye(len(parameters))]
+    assert gradient == pytest.approx(differences, rel=1e-5, abs=1e-7)
+
+
+@pytest.mark.parametrize("optimizer", OPTIMIZERS)
+def test_every_optimizer_learns_a_plane(random, optimizer):
+    x = random.normal(size=(300, 2)).astype(np.float32)
+    y, network = 200 + 30 * x[:, 0].astype(float), Network((16, 16), "tanh", optimizer, learning_rate=0.01)
+    assert np.abs(network.predict(network.fit(x, y, random), x) - y).mean() < 0.1 * y.std()
+
+
+def test_trials_span_the_search_ranges_and_a_budget_changes_only_sizes():
+    forests, boosted, networks = (draw_trials(name, Budget(n_trials=4000), 1) for name in ("forest", "boosting", "network"))
+
+    def span(values):
+        return min(values), max(values)
+
+    assert span([trial.n_trees for trial in forests]) == span([trial.n_rounds for trial in boosted]) == (100, 800)
+    assert span([trial.max_depth for trial in forests]) == (5, 50)
+    assert span([trial.max_depth for trial in boosted]) == (3, 12)
+    assert span([len(trial.layer_widths) for trial in networks]) == (2, 10)
+    assert span([width for trial in networks for width in trial.layer_widths]) == (2, 128)
+
+    full, capped = draw_trials("boosting", STUDY_BUDGET, 42), draw_trials("boosting", Budget(boosting_rounds=7), 42)
+    assert [(7, trial.learning_rate) for trial in full] == [(trial.n_rounds, trial.learning_rate) for trial in capped]
