@@ -12,6 +12,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strikemood.models.budget import Budget, parse_budget
 from strikemood.plans import (
     ablation,
     features,
@@ -46,6 +47,9 @@ JOB_MODULES = (
     news_streams,
 )
 
+# How an option's text becomes a value, for the types whose constructor doesn't do that.
+PARSERS = {date: date.fromisoformat, Budget: parse_budget}
+
 Job = Callable[..., DataFrame]
 
 
@@ -62,9 +66,13 @@ def all_jobs() -> dict[str, Job]:
     }
 
 
+def _has_an_option_per_field(default: Any) -> bool:
+    return dataclasses.is_dataclass(default) and type(default) not in PARSERS
+
+
 def _add_option(parser: argparse.ArgumentParser, name: str, kind: Any, default: Any) -> None:
     """Add the option for one parameter, or one option per field for a settings object."""
-    if dataclasses.is_dataclass(default):
+    if _has_an_option_per_field(default):
         for field in dataclasses.fields(default):
             _add_option(parser, f"{name}_{field.name}", field.type, getattr(default, field.name))
         return
@@ -76,12 +84,12 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: Any, default:
     if kind is bool:
         how["action"] = argparse.BooleanOptionalAction
     else:
-        how["type"], how["metavar"] = date.fromisoformat if kind is date else kind, kind.__name__.upper()
+        how["type"], how["metavar"] = PARSERS.get(kind, kind), kind.__name__.upper()
     parser.add_argument("--" + name.replace("_", "-"), **how)
 
 
 def _option_value(options: argparse.Namespace, name: str, default: Any) -> Any:
-    if not dataclasses.is_dataclass(default):
+    if not _has_an_option_per_field(default):
         return getattr(options, name)
     fields = (field.name for field in dataclasses.fields(default))
     return type(default)(**{key: _option_value(options, f"{name}_{key}", getattr(default, key)) for key in fields})

@@ -6,7 +6,6 @@ Everything here reads the columns ``option_type``, ``spot``, ``strike``, ``time_
 
 import math
 from functools import reduce
-from typing import TypeVar
 
 import numpy as np
 import pandas as pd
@@ -47,14 +46,9 @@ MAX_VOLATILITY = 5.0
 PRICE_MARGIN = 0.0001
 BISECTIONS = 44
 
-Number = TypeVar("Number", Column, np.ndarray)
 
-
-def _tail_ratio(distance: Number) -> Number:
-    def polynomial(coefficients: tuple[float, ...]) -> Number:
-        return reduce(lambda total, coefficient: total * distance + coefficient, coefficients)
-
-    return polynomial(TAIL_NUMERATOR) / polynomial(TAIL_DENOMINATOR)
+def _polynomial_sql(coefficients: tuple[float, ...], variable: str) -> str:
+    return reduce(lambda total, term: f"({total} * {variable} + {term})", (f"{value}D" for value in coefficients))
 
 
 def payoff_sign() -> Column:
@@ -78,25 +72,31 @@ def _d1(deviation: Column) -> Column:
     return F.try_divide(log_moneyness, deviation) + deviation / 2
 
 
+def _with_normal_cdfs(rows: DataFrame, *columns: str) -> DataFrame:
+    """Replace each column by the standard normal distribution at its value."""
+
+    def cdf(point: str) -> Column:
+        distance = f"{point}_distance"
+        ratio = f"{_polynomial_sql(TAIL_NUMERATOR, distance)} / {_polynomial_sql(TAIL_DENOMINATOR, distance)}"
+        return F.expr(f"abs(int({point} > 0) - exp({distance} * {distance} / -2) * {ratio})")
+
+    distances = {f"{point}_distance": F.expr(f"least(abs({point}), {TAIL_END}D)") for point in columns}
+    return rows.withColumns(distances).withColumns({point: cdf(point) for point in columns}).drop(*distances)
+
+
 def with_european_value(options: DataFrame, volatility: Column, name: str = "model_price") -> DataFrame:
     """Add each option's value: null if an input is, or if spot, strike, maturity or volatility is not positive.
 
-    The formula is built in steps so that every term is computed once per row in generated code.
+    The formula is built in steps so that every costly term is computed once per row in generated code.
     """
-    deviation = volatility * F.sqrt("time_to_maturity")
-    sign = F.col("_sign")
-    points = {"_spot": sign * F.col("_d1"), "_strike": sign * (F.col("_d1") - deviation)}
-    distances = {leg: F.least(F.abs(point), F.lit(TAIL_END)) for leg, point in points.items()}
-    tails = {leg: F.exp(F.col(leg) * F.col(leg) / -2) * _tail_ratio(F.col(leg)) for leg in points}
-    spot_share, strike_share = (
-        F.when(point > 0, 1 - F.col(leg)).when(point <= 0, F.col(leg)) for leg, point in points.items()
-    )
+    sign, deviation = payoff_sign(), volatility * F.sqrt("time_to_maturity")
+    value = sign * F.col("spot") * F.col("_spot_share") - sign * discounted_strike() * F.col("_strike_share")
     return (
-        options.withColumns({"_sign": payoff_sign(), "_d1": F.when(has_terms() & (volatility > 0), _d1(deviation))})
-        .withColumns(distances)
-        .withColumns(tails)
-        .withColumn(name, sign * F.col("spot") * spot_share - sign * discounted_strike() * strike_share)
-        .drop("_sign", "_d1", *points)
+        options.withColumn("_d1", F.when(has_terms() & (volatility > 0), _d1(deviation)))
+        .withColumns({"_spot_share": sign * F.col("_d1"), "_strike_share": sign * (F.col("_d1") - deviation)})
+        .transform(_with_normal_cdfs, "_spot_share", "_strike_share")
+        .withColumn(name, value)
+        .drop("_d1", "_spot_share", "_strike_share")
     )
 
 
@@ -109,7 +109,8 @@ def vega(volatility: Column) -> Column:
 
 def _normal_cdf(points: np.ndarray) -> np.ndarray:
     distance = np.minimum(np.abs(points), TAIL_END)
-    tail = np.exp(distance * distance / -2) * _tail_ratio(distance)
+    ratio = np.polyval(TAIL_NUMERATOR, distance) / np.polyval(TAIL_DENOMINATOR, distance)
+    tail = np.exp(distance * distance / -2) * ratio
     return np.where(points > 0, 1 - tail, tail)
 
 
@@ -125,7 +126,8 @@ def implied_volatility(price: Column) -> Column:
         wanted = options.dropna()
         target, sign, spot, present_strike, root_years = wanted.to_numpy(float).T
         log_moneyness = np.log(spot / present_strike)
-        low, width = np.full(len(wanted), MIN_VOLATILITY), MAX_VOLATILITY - MIN_VOLATILITY
+        low = np.full(len(wanted), MIN_VOLATILITY)
+        width = MAX_VOLATILITY - MIN_VOLATILITY
         for _ in range(BISECTIONS):
             width /= 2
             deviation = (low + width) * root_years

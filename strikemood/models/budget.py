@@ -1,6 +1,6 @@
 """How much work a hyperparameter search may spend."""
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -38,3 +38,12 @@ SCREENING_BUDGET = Budget(
     network_layers=3,
     network_epochs=15,
 )
+BUDGETS = {"study": STUDY_BUDGET, "tuning": TUNING_BUDGET, "screening": SCREENING_BUDGET}
+
+
+def parse_budget(text: str) -> Budget:
+    """A budget by name with any changes, such as ``study`` or ``screening,n_trials=5``."""
+    name, *changes = text.split(",")
+    if name not in BUDGETS:
+        raise ValueError(f"unknown budget {name!r}; choose from {', '.join(BUDGETS)}")
+    return replace(BUDGETS[name], **{key: int(value) for key, value in (change.split("=") for change in changes)})

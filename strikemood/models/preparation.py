@@ -50,7 +50,8 @@ def fit_statistics(samples: DataFrame, pool: Sequence[str], columns: Sequence[st
     fills = (f"try_divide(sum({c}_sum) {both_sides}, sum({c}_n) {both_sides}) AS {c}_fill" for c in columns)
 
     def filled_moments(c: str) -> list[str]:
-        present, gap = f"({c}_n / n_rows)", f"(if({c}_n > 0, {c}_sum / {c}_n, 0) - {c}_fill)"
+        present = f"({c}_n / n_rows)"
+        gap = f"(if({c}_n > 0, {c}_sum / {c}_n, 0) - {c}_fill)"
         variance = f"{present} * (coalesce({c}_var, 0) + (1 - {present}) * pow({gap}, 2))"
         return [f"{c}_fill", f"{c}_fill + {present} * {gap} AS {c}_mean", f"sqrt({variance}) AS {c}_std"]
 

@@ -33,7 +33,8 @@ def save_models(data: ModellingSet, learner: Forest | Boosting, seed: int, store
 
 def price_with_saved_models(quotes: DataFrame, store: Workspace) -> DataFrame:
     """Each quote with ``has_model`` and the ``predicted_price`` of its group's saved model."""
-    statistics, models = store.table(STATISTICS).read(), store.table(MODELS).read()
+    statistics = store.table(STATISTICS).read()
+    models = store.table(MODELS).read()
     columns = ("row_id", *GROUP, LABEL)
     filled = fill_gaps(quotes.select(*columns, *FEATURES), statistics, ["ticker"], FEATURES)
     priced = predict(_per_unit_of_spot(filled), models, GROUP, row_id="row_id").select(

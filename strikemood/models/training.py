@@ -22,14 +22,15 @@ from pyspark.sql import functions as F
 from strikemood.models.network import Network
 from strikemood.models.trees import Arrays, Boosting, Forest
 from strikemood.operators.ordering import running_totals, with_position
+from strikemood.operators.sizing import shuffle_partitions
 from strikemood.session import materialize, ship_with_tasks
 from strikemood.study import LABEL
 
 ship_with_tasks(__name__)
 
-CELL_ROWS = 20_000
+CELL_ROWS = 10_000
 # Fits differ in cost, so each core gets several tasks to even them out.
-TASKS_PER_CORE = 3
+TASKS_PER_CORE = 4
 
 Learner = Forest | Boosting | Network
 FAMILIES = {kind.family: kind for kind in (Forest, Boosting, Network)}
@@ -55,9 +56,7 @@ def in_cells(train: DataFrame, keys: Sequence[str], cell_rows: int = CELL_ROWS)
 
 def _by_task(rows: DataFrame, keys: Sequence[str], tasks_per_core: int = 1) -> GroupedData:
     """Group rows for costly work. A fixed partition count keeps Spark from merging tasks by their few bytes."""
-    spark = rows.sparkSession
-    usual_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_tasks = max(usual_tasks, tasks_per_core * spark.sparkContext.defaultParallelism)
+    n_tasks = max(shuffle_partitions(rows), tasks_per_core * rows.sparkSession.sparkContext.defaultParallelism)
     return rows.repartition(n_tasks, *keys).groupBy(*keys)
 
 
@@ -99,7 +98,8 @@ def fit_models(train: DataFrame, keys: Sequence[str], learners: Sequence[Learner
 
     def fit_cell(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("sample_id")
-        learner, archive = learners[rows["trial_no"][0].as_py() - 1], io.BytesIO()
+        learner = learners[rows["trial_no"][0].as_py() - 1]
+        archive = io.BytesIO()
         np.savez(archive, **_fit(learner, _matrix(rows), rows[LABEL].to_numpy(), seed))
         model = {
             "lowest_moneyness": rows["moneyness"].to_numpy().min(keepdims=True),
@@ -133,7 +133,9 @@ def held_out_errors(
     def validate_cell(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("sample_id")
         learner = learners[rows["trial_no"][0].as_py() - 1]
-        x, y, fold_of_row = _matrix(rows), rows[LABEL].to_numpy(), rows["fold_no"].to_numpy()
+        x = _matrix(rows)
+        y = rows[LABEL].to_numpy()
+        fold_of_row = rows["fold_no"].to_numpy()
         sums = {"fold_no": pa.array(folds, pa.int32()), "n_rows": [], "squared_error": []}
         for fold in folds:
             held = fold_of_row == fold

@@ -1,7 +1,9 @@
 """Random forests and boosted trees on one bounded cell of rows, inside a Spark task.
 
-The study needs thousands of independent fits. MLlib runs several Spark jobs for every tree level of
-every fit, so here Spark distributes the fits and each one is a few array operations.
+The study needs thousands of independent fits. MLlib runs a Spark job for every tree level of every
+fit, so here Spark distributes the fits instead, and a tree level is a few array operations.
+
+Features are first cut into bins. ``bins`` always has one line per feature and one column per row.
 """
 
 import math
@@ -20,8 +22,8 @@ ship_with_tasks(Budget.__module__)
 N_BINS = 128
 # A split must gain more than this share of the squared targets, which is rounding noise.
 NOISE = 1e-12
-# Trees descended at once, which bounds the memory of a prediction.
-TREES_AT_ONCE = 32
+# Trees grown or descended at once, which bounds the memory of a task.
+TREES_AT_ONCE = 16
 
 Arrays = dict[str, np.ndarray]
 
@@ -34,6 +36,21 @@ class Nodes(NamedTuple):
     jump: np.ndarray
     value: np.ndarray
 
+    def step(self, at: np.ndarray, bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Where the rows go from the nodes that they are at. A leaf keeps its rows."""
+        row_bins = bins.take(self.feature.take(at) * bins.shape[1] + rows)
+        return at + self.jump.take(at) + (row_bins > self.last_left.take(at))
+
+    def leaf_sums(self, roots: np.ndarray, depth: int, bins: np.ndarray) -> np.ndarray:
+        """Per row, the sum of the leaves that it reaches from the roots."""
+        rows, sums = np.arange(bins.shape[1]), 0.0
+        for first in range(0, len(roots), TREES_AT_ONCE):
+            at = roots[first : first + TREES_AT_ONCE, None]
+            for _ in range(depth):
+                at = self.step(at, bins, rows)
+            sums = sums + self.value.take(at).sum(axis=0)
+        return sums
+
 
 class Limits(NamedTuple):
     """When a node stops splitting, and the L1 and L2 penalties on leaf values."""
@@ -45,104 +62,115 @@ class Limits(NamedTuple):
     l1: float = 0.0
     l2: float = 0.0
 
-    def shrink(self, total: np.ndarray) -> np.ndarray:
+    def shrunk(self, total: np.ndarray) -> np.ndarray:
         return total - np.minimum(np.maximum(total, -self.l1), self.l1) if self.l1 else total
 
     def score(self, total: np.ndarray, count: np.ndarray) -> np.ndarray:
-        return self.shrink(total) ** 2 / (count + self.l2)
+        """How much a leaf over this many rows with this target sum lowers the penalised error."""
+        return self.shrunk(total) ** 2 / (count + self.l2)
+
+    def leaves(self, total: np.ndarray, count: np.ndarray) -> Nodes:
+        feature, last_left, jump = np.zeros((3, len(count)), np.intp)
+        return Nodes(feature, last_left + N_BINS, jump, self.shrunk(total) / (count + self.l2))
 
 
 def _bin_edges(x: np.ndarray) -> np.ndarray:
     """Per feature, cuts between all its distinct values, or between quantiles if there are too many."""
     edges = np.full((x.shape[1], N_BINS - 1), np.inf)
-    for feature, column in enumerate(x.T.astype(float)):
+    quantile_rows = np.linspace(0, len(x) - 1, N_BINS).astype(int)
+    for feature, column in enumerate(np.sort(x.T).astype(float)):
         levels = np.unique(column)
         if len(levels) > N_BINS:
-            levels = np.unique(np.sort(column)[np.linspace(0, len(column) - 1, N_BINS).astype(int)])
+            levels = np.unique(column[quantile_rows])
         edges[feature, : len(levels) - 1] = (levels[:-1] + levels[1:]) / 2
     return edges
 
 
 def _to_bins(x: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    return np.column_stack([cuts.searchsorted(column) for cuts, column in zip(edges, x.T)])
+    return np.array([cuts.searchsorted(column) for cuts, column in zip(edges, x.T)])
 
 
 def _histogram(slots: np.ndarray, target: np.ndarray, n_slots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The occupied slots in order, with their row counts and target sums."""
-    if n_slots > 8 * len(slots):
+    """The occupied slots in order, with their row counts and target sums. Every row fills a column of slots."""
+    slots, targets = slots.ravel(), np.concatenate([target] * len(slots))
+    if n_slots > 16 * len(slots):
         occupied, slots, counts = np.unique(slots, return_inverse=True, return_counts=True)
-        return occupied, counts, np.bincount(slots, target)
+        return occupied, counts, np.bincount(slots, targets)
     counts = np.bincount(slots)
-    occupied = (counts > 0).nonzero()[0]
-    return occupied, counts[occupied], np.bincount(slots, target)[occupied]
+    (occupied,) = (counts > 0).nonzero()
+    return occupied, counts[occupied], np.bincount(slots, targets)[occupied]
+
+
+def _best_splits(
+    row_bins: np.ndarray, node: np.ndarray, target: np.ndarray, count: np.ndarray, total: np.ndarray, limits: Limits
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The nodes worth splitting, the line of ``row_bins`` that splits each best, and the last bin to go left."""
+    n_tried = len(row_bins)
+    # Slots are ordered by node, then tried feature, then bin. One running sum over them therefore
+    # gives the rows on either side of every possible cut.
+    slots = row_bins + node * (n_tried * N_BINS)
+    slots += np.arange(0, n_tried * N_BINS, N_BINS)[:, None]
+    slot, slot_count, slot_total = _histogram(slots, target, len(count) * n_tried * N_BINS)
+    attempt, owner = slot // N_BINS, slot // (n_tried * N_BINS)
+    n_right = count.repeat(n_tried).cumsum()[attempt] - slot_count.cumsum()
+    right = total.repeat(n_tried).cumsum()[attempt] - slot_total.cumsum()
+    n_left = count[owner] - n_right
+    score = limits.score(total[owner] - right, n_left) + limits.score(right, np.maximum(n_right, 1))
+    score *= np.minimum(n_left, n_right) >= limits.min_leaf_rows
+
+    first_slots = owner.searchsorted(np.arange(len(count)))
+    best_score = np.maximum.reduceat(score, first_slots)
+    gain = best_score - limits.score(total, count)
+    (parents,) = ((gain > limits.min_gain) & (count >= limits.min_split_rows)).nonzero()
+    (winners,) = (score == best_score[owner]).nonzero()
+    best = winners[winners.searchsorted(first_slots[parents])]
+    # The cut lies halfway to the next occupied bin.
+    return parents, attempt[best] % n_tried, (slot[best] + slot[best + 1] - 1) // 2 % N_BINS
 
 
 def _grow(
-    bins: np.ndarray, rows: np.ndarray, target: np.ndarray, limits: Limits, pick: Callable[[int], np.ndarray]
+    bins: np.ndarray, rows: np.ndarray, y: np.ndarray, limits: Limits, pick: Callable[[int], np.ndarray] | None = None
 ) -> Nodes:
-    """One tree per line of ``rows``, all a level at a time. ``pick(n)`` lists the features that n nodes try."""
-    width, node = len(rows), np.arange(len(rows)).repeat(rows.shape[1])
-    target, starts, levels = target[rows.ravel()], rows.ravel() * bins.shape[1], []
-    min_gain = limits.min_gain + NOISE * (target @ target)
-    while width:
+    """One tree per line of ``rows``, all a level at a time.
+
+    ``pick(n)`` gives a column of features for each of n nodes to try. Without it they try all.
+    """
+    node, rows = np.arange(len(rows)).repeat(rows.shape[1]), rows.ravel()
+    target, levels = y[rows], []
+    limits = limits._replace(min_gain=limits.min_gain + NOISE * (target @ target))
+    while len(rows):
         count, total = np.bincount(node), np.bincount(node, target)
-        value = limits.shrink(total) / (count + limits.l2)
-        level = Nodes(np.zeros(width, np.int8), np.full(width, N_BINS, np.uint8), np.zeros(width, np.int32), value)
+        level, width = limits.leaves(total, count), len(count)
         levels.append(level)
         if len(levels) > limits.max_depth:
             break
 
-        tried = pick(width)
-        k = tried.shape[1]
-        slots = (node * k + np.arange(k)[:, None]) * N_BINS + bins.take(starts + tried.T.take(node, axis=1))
-        slot, slot_count, slot_total = _histogram(slots.ravel(), np.tile(target, k), tried.size * N_BINS)
-        trial, owner = slot // N_BINS, slot // (N_BINS * k)
-        n_right = count.repeat(k).cumsum()[trial] - slot_count.cumsum()
-        right = total.repeat(k).cumsum()[trial] - slot_total.cumsum()
-        n_left = count[owner] - n_right
-        score = limits.score(total[owner] - right, n_left) + limits.score(right, np.maximum(n_right, 1))
-        score *= np.minimum(n_left, n_right) >= limits.min_leaf_rows
-
-        first_slots = owner.searchsorted(np.arange(width))
-        best_score = np.maximum.reduceat(score, first_slots)
-        splits = (best_score - limits.score(total, count) > min_gain) & (count >= limits.min_split_rows)
-        parents, winners = splits.nonzero()[0], (score == best_score[owner]).nonzero()[0]
-        best = winners[winners.searchsorted(first_slots[parents])]
-        level.feature[parents] = tried.take(trial[best])
-        level.last_left[parents] = (slot[best] + slot[best + 1] - 1) // 2 % N_BINS
-        level.jump[parents] = width + 2 * np.arange(len(parents)) - parents
-
-        going_on = splits[node].nonzero()[0]
-        target, starts = target[going_on], starts[going_on]
-        node, width = _step(level, node[going_on], bins, starts) - width, 2 * len(parents)
+        tried = pick(width) if pick else None
+        row_bins = bins.take((tried * bins.shape[1]).take(node, axis=1) + rows) if pick else bins.take(rows, axis=1)
+        parents, line, last_left = _best_splits(row_bins, node, target, count, total, limits)
+        level.feature[parents] = tried[line, parents] if pick else line
+        level.last_left[parents] = last_left
+        level.jump[parents] = np.arange(width, width + 2 * len(parents), 2) - parents
+
+        if len(parents) < width:
+            (going_on,) = level.jump.take(node).nonzero()
+            node, rows, target = node[going_on], rows[going_on], target[going_on]
+        node = level.step(node, bins, rows) - width
     return Nodes(*map(np.concatenate, zip(*levels)))
 
 
-def _step(nodes: Nodes, at: np.ndarray, bins: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    return at + nodes.jump[at] + (bins.take(starts + nodes.feature[at]) > nodes.last_left[at])
-
-
-def _leaf_sums(nodes: Nodes, roots: np.ndarray, bins: np.ndarray) -> np.ndarray:
-    """Per row, the sum of the leaves that it reaches from the roots."""
-    starts, sums = np.arange(len(bins)) * bins.shape[1], np.zeros(len(bins))
-    for first in range(0, len(roots), TREES_AT_ONCE):
-        at = roots[first : first + TREES_AT_ONCE, None]
-        while nodes.jump[at].any():
-            at = _step(nodes, at, bins, starts)
-        sums += nodes.value[at].sum(axis=0)
-    return sums
-
-
 def _ensemble(edges: np.ndarray, batches: list[tuple[int, Nodes]]) -> Arrays:
-    """Batches of trees, each with its number of roots, as the arrays of one model."""
+    """Batches of trees, each with its number of roots, as the compact arrays of one model."""
     offsets = np.cumsum([0, *(len(nodes.value) for _, nodes in batches)])
     roots = np.concatenate([offset + np.arange(n_trees) for offset, (n_trees, _) in zip(offsets, batches)])
-    merged = Nodes(*map(np.concatenate, zip(*(nodes for _, nodes in batches))))
-    return {"edges": edges, "roots": roots, **merged._asdict()}
+    feature, last_left, jump, value = map(np.concatenate, zip(*(nodes for _, nodes in batches)))
+    nodes = Nodes(feature.astype(np.uint8), last_left.astype(np.uint8), jump.astype(np.int32), value)
+    return {"edges": edges, "roots": roots, **nodes._asdict()}
 
 
-def _ensemble_sums(model: Arrays, x: np.ndarray) -> np.ndarray:
-    return _leaf_sums(Nodes(*(model[name] for name in Nodes._fields)), model["roots"], _to_bins(x, model["edges"]))
+def _ensemble_sums(model: Arrays, depth: int, x: np.ndarray) -> np.ndarray:
+    nodes = Nodes(*(model[name].astype(np.intp) for name in ("feature", "last_left", "jump")), model["value"])
+    return nodes.leaf_sums(model["roots"], depth, _to_bins(x, model["edges"]))
 
 
 @dataclass(frozen=True)
@@ -152,12 +180,16 @@ class Forest:
     family: ClassVar[str] = "forest"
 
     n_trees: int = 100
-    max_depth: int = 16
+    max_depth: int = 12
     min_split_rows: int = 2
     min_leaf_rows: int = 1
     max_features: str = "sqrt"
     bootstrap: bool = True
 
+    def __post_init__(self) -> None:
+        if min(self.n_trees, self.max_depth, self.min_leaf_rows) < 1 or self.max_features not in ("sqrt", "log2"):
+            raise ValueError(f"sizes must be at least 1 and max_features 'sqrt' or 'log2': {self}")
+
     @classmethod
     def draw(cls, random: np.random.Generator, budget: Budget) -> "Forest":
         """A trial from the study's search ranges."""
@@ -171,23 +203,25 @@ class Forest:
         )
 
     def fit(self, x: np.ndarray, y: np.ndarray, random: np.random.Generator) -> Arrays:
-        n, n_features = x.shape
-        n_tried = max(1, int({"sqrt": math.sqrt, "log2": math.log2}[self.max_features](n_features)))
-        edges, limits = _bin_edges(x), Limits(self.max_depth, self.min_leaf_rows, self.min_split_rows)
-        bins, batches = _to_bins(x, edges), []
+        n_rows, n_features = x.shape
+        n_tried = max(1, int(math.sqrt(n_features) if self.max_features == "sqrt" else math.log2(n_features)))
+        limits = Limits(self.max_depth, self.min_leaf_rows, self.min_split_rows)
+        edges = _bin_edges(x)
+        bins = _to_bins(x, edges)
 
         def pick(n_nodes: int) -> np.ndarray:
-            return random.random((n_nodes, n_features)).argsort()[:, :n_tried]
+            return random.random((n_nodes, n_features)).argsort().T[:n_tried]
 
+        batches = []
         for first in range(0, self.n_trees, TREES_AT_ONCE):
-            shape = (min(TREES_AT_ONCE, self.n_trees - first), n)
-            rows = random.integers(n, size=shape) if self.bootstrap else np.broadcast_to(np.arange(n), shape)
+            shape = (min(TREES_AT_ONCE, self.n_trees - first), n_rows)
+            rows = random.integers(n_rows, size=shape) if self.bootstrap else np.broadcast_to(np.arange(n_rows), shape)
             batches.append((len(rows), _grow(bins, rows, y, limits, pick)))
         return {**_ensemble(edges, batches), "price_range": np.array([y.min(), y.max()])}
 
     def predict(self, model: Arrays, x: np.ndarray) -> np.ndarray:
         # Means of prices lie between the prices, but their rounding need not.
-        return np.clip(_ensemble_sums(model, x) / len(model["roots"]), *model["price_range"])
+        return np.clip(_ensemble_sums(model, self.max_depth, x) / len(model["roots"]), *model["price_range"])
 
 
 @dataclass(frozen=True)
@@ -210,6 +244,10 @@ class Boosting:
     l2: float = 1.0
     patience: int = 50
 
+    def __post_init__(self) -> None:
+        if min(self.n_rounds, self.max_depth, self.min_leaf_rows, self.patience) < 1:
+            raise ValueError(f"sizes must be at least 1: {self}")
+
     @classmethod
     def draw(cls, random: np.random.Generator, budget: Budget) -> "Boosting":
         """A trial from the study's search ranges."""
@@ -228,21 +266,23 @@ class Boosting:
     def fit(self, x: np.ndarray, y: np.ndarray, random: np.random.Generator) -> Arrays:
         limits = Limits(self.max_depth, self.min_leaf_rows, min_gain=self.min_gain, l1=self.l1, l2=self.l2)
         edges = _bin_edges(x)
-        bins, residual = _to_bins(x, edges), y - y.mean()
-        batches, best_error, best_size = [], np.inf, 0
+        bins = _to_bins(x, edges)
 
         def sample(n: int, share: float) -> np.ndarray:
-            return random.permutation(n)[None, : max(1, int(n * share))]
-
-        while len(batches) < min(self.n_rounds, best_size + self.patience):
-            rows, features = sample(len(y), self.row_share), sample(x.shape[1], self.feature_share)
-            tree = _grow(bins, rows, residual, limits, lambda n_nodes, same=features: same.repeat(n_nodes, axis=0))
-            tree = tree._replace(value=tree.value * self.learning_rate)
-            batches.append((1, tree))
-            residual -= _leaf_sums(tree, np.zeros(1, int), bins)
+            return random.permutation(n)[: max(1, int(n * share))]
+
+        residual, root = y - y.mean(), np.zeros(1, np.intp)
+        trees, best_error, best_size = [], np.inf, 0
+        while len(trees) < min(self.n_rounds, best_size + self.patience):
+            rows = sample(len(y), self.row_share)
+            features = sample(len(bins), self.feature_share)
+            tree = _grow(bins[features], rows[None], residual, limits)
+            tree = tree._replace(feature=features[tree.feature], value=tree.value * self.learning_rate)
+            trees.append((1, tree))
+            residual -= tree.leaf_sums(root, self.max_depth, bins)
             if (error := residual @ residual) < best_error:
-                best_error, best_size = error, len(batches)
-        return {**_ensemble(edges, batches), "start": y.mean()}
+                best_error, best_size = error, len(trees)
+        return {**_ensemble(edges, trees), "start": y.mean()}
 
     def predict(self, model: Arrays, x: np.ndarray) -> np.ndarray:
-        return model["start"] + _ensemble_sums(model, x)
+        return model["start"] + _ensemble_sums(model, self.max_depth, x)

@@ -1,16 +1,16 @@
 """The modelling table: study quotes with market data, the four signals and a train-test split."""
 
 from collections.abc import Sequence
-from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strikemood.operators.market import PERCENT, with_market_data
 from strikemood.operators.quality import MIN_QUOTED_VOLATILITY
 from strikemood.operators.ratios import side_volumes, volume_ratio, with_daily_ratio
 from strikemood.operators.sizing import broadcast_if_small
-from strikemood.study import LABEL, SIGNALS, TRADE_KEY
+from strikemood.operators.splits import split_cutoffs, with_split
+from strikemood.study import LABEL, SIGNALS
 
 MODEL_COLUMNS = (
     "ticker",
@@ -29,9 +29,6 @@ MODEL_COLUMNS = (
     LABEL,
 )
 SHEET_SIGNALS = ("gs", "sc")
-TEST_SHARE = Fraction(1, 5)
-# The first four hex digits of a hash cut every ticker into 65,536 even buckets.
-BUCKET_DIGITS = 4
 
 
 def ticker_signals(signal_values: DataFrame, names: Sequence[str] = SHEET_SIGNALS) -> DataFrame:
@@ -64,49 +61,9 @@ def with_features(quotes: DataFrame, closes: DataFrame, signal_values: DataFrame
     )
 
 
-def _lot(seed: int) -> Column:
-    """A trade's place in a seeded shuffle that is the same for any row order."""
-    symbol, traded = TRADE_KEY
-    return F.md5(F.concat_ws(":", F.lit(seed), symbol, F.unix_micros(traded)))
-
-
-def split_cutoffs(quotes: DataFrame, seed: int, test_share: Fraction = TEST_SHARE) -> DataFrame:
-    """Per ticker, the lot up to which exactly the given share of its quotes lies, rounded up.
-
-    Counts per hash bucket show in which bucket that lot lies, and only this bucket is sorted.
-    """
-    if not 0 < test_share <= 1:
-        raise ValueError(f"the test share must be above 0 and at most 1, not {test_share}")
-    lots = quotes.select("ticker", _lot(seed).alias("lot")).withColumn("bucket", F.substring("lot", 1, BUCKET_DIGITS))
-
-    buckets = Window.partitionBy("ticker")
-    n_test = F.ceil(F.sum("count").over(buckets) * test_share.numerator / test_share.denominator)
-    n_before = F.sum("count").over(buckets.orderBy("bucket")) - F.col("count")
-    cutoff_buckets = (
-        lots.groupBy("ticker", "bucket")
-        .count()
-        .withColumn("n_wanted", n_test - n_before)
-        .filter(F.col("n_wanted").between(1, F.col("count")))
-    )
-    return (
-        lots.join(broadcast_if_small(cutoff_buckets), ["ticker", "bucket"])
-        .withColumn("rank", F.row_number().over(Window.partitionBy("ticker", "bucket").orderBy("lot")))
-        .filter(F.col("rank") == F.col("n_wanted"))
-        .select("ticker", F.col("lot").alias("last_test_lot"))
-    )
-
-
-def with_split(quotes: DataFrame, cutoffs: DataFrame, seed: int) -> DataFrame:
-    """Add ``split_name``, which is ``test`` up to the ticker's cutoff for the same seed. No quote is shuffled."""
-    split_name = F.when(_lot(seed) <= F.col("last_test_lot"), "test").otherwise("train").alias("split_name")
-    return quotes.join(broadcast_if_small(cutoffs), "ticker", "left").select(*quotes.columns, split_name)
-
-
-def modelling_table(
-    quotes: DataFrame, closes: DataFrame, signal_values: DataFrame, seed: int, *origin_columns: str
-) -> DataFrame:
-    """Study quotes with all features and their split, led by any columns that tell where a quote came from."""
-    table = with_split(with_features(quotes, closes, signal_values), split_cutoffs(quotes, seed), seed)
+def modelling_table(quotes: DataFrame, closes: DataFrame, signal_values: DataFrame, *origin_columns: str) -> DataFrame:
+    """Study quotes that have drawn their lots, with all features and their split, led by the origin columns."""
+    table = with_split(with_features(quotes, closes, signal_values), split_cutoffs(quotes))
     return table.select(*origin_columns, *MODEL_COLUMNS, "split_name")
 
 

@@ -28,8 +28,9 @@ NORMALIZER = 15
 
 def distinct_articles(delivered: DataFrame) -> DataFrame:
     """Each delivered article once: its id, its title and ``seen_ts``, null where the time is malformed."""
-    articles = spread(delivered.select("article_id", "title", "seendate"), "article_id").dropDuplicates(["article_id"])
-    return articles.select("article_id", "title", parse_seen_time(F.col("seendate")).alias("seen_ts"))
+    articles = spread(delivered.select("article_id", "title", "seendate"), "article_id")
+    dated = articles.select("article_id", "title", parse_seen_time(F.col("seendate")).alias("seen_ts"))
+    return dated.dropDuplicates(["article_id"])
 
 
 def in_english(articles: DataFrame) -> DataFrame:

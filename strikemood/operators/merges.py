@@ -15,7 +15,7 @@ from strikemood.functions.dates import utc_midnight
 from strikemood.operators.features import with_features
 from strikemood.operators.headlines import score_titles, with_seen_date
 from strikemood.operators.news_search import match_tickers
-from strikemood.operators.quotes import first_sightings, with_maturity, with_trade_date
+from strikemood.operators.quotes import SIGHTING_ORDER, first_sightings, with_maturity, with_trade_date
 from strikemood.operators.ratios import daily_ratio
 from strikemood.operators.sentiment import TICKER_DAY, daily_statistics
 from strikemood.operators.sizing import broadcast_if_small
@@ -70,11 +70,13 @@ def merge_sightings(quotes: Table, sightings: DataFrame, batch_no: int) -> None:
     """
     if quotes.has_batch(batch_no):
         return
-    history = {"first_batch": F.lit(batch_no), "winning_batch": F.lit(batch_no), "last_snapshot_date": F.col("snapshot_date")}
+    batch = F.lit(batch_no)
+    history = {"first_batch": batch, "winning_batch": batch, "last_snapshot_date": F.col("snapshot_date")}
     arrivals = with_trade_date(sightings.withColumns(history))
     days = quotes.partitions_of(arrivals)
     merged = first_sightings(
         arrivals.unionByName(_stored(quotes, days, arrivals)),
+        order=[*SIGHTING_ORDER, "winning_batch"],
         first_batch=F.min("first_batch"),
         last_snapshot_date=F.max("last_snapshot_date"),
     )
@@ -90,7 +92,8 @@ def log_merge(log: Table, quotes: Table, batch_no: int) -> None:
     """Record how many quotes the latest merged batch inserted and replaced."""
     if log.has_batch(batch_no):
         return
-    is_new, has_won = F.col("first_batch") == batch_no, F.col("winning_batch") == batch_no
+    is_new = F.col("first_batch") == batch_no
+    has_won = F.col("winning_batch") == batch_no
     counts = quotes.read_last_write().agg(
         F.lit(batch_no).alias("batch_no"),
         F.count_if(is_new).alias("n_inserted"),
@@ -110,7 +113,9 @@ def refresh_daily_ratio(ratios: Table, quotes: Table, batch_no: int) -> None:
     ratios.write(rows, batch_no)
 
 
-def refresh_features(features: Table, quotes: Table, closes: DataFrame, signal_values: DataFrame, batch_no: int) -> None:
+def refresh_features(
+    features: Table, quotes: Table, closes: DataFrame, signal_values: DataFrame, batch_no: int
+) -> None:
     """Rebuild the modelling rows of the dates that a merged batch changed.
 
     One new trade moves its date's put-call ratio, so a date is always rebuilt whole. ``first_pcr``
@@ -118,7 +123,8 @@ def refresh_features(features: Table, quotes: Table, closes: DataFrame, signal_v
     """
     if features.has_batch(batch_no):
         return
-    days, arrival = changed_days(quotes, batch_no), ["trade_date", "winning_batch"]
+    days = changed_days(quotes, batch_no)
+    arrival = ["trade_date", "winning_batch"]
     rebuilt = with_features(with_maturity(quotes.read(days)), closes, signal_values).select(
         "row_id", *GROUP, "trade_date", *FEATURES, LABEL, "winning_batch", F.col("pcr").alias("first_pcr")
     )
@@ -151,5 +157,7 @@ def refresh_daily_statistics(daily: Table, scored: Table, batch_no: int) -> None
         return
     days = scored.partitions_of(scored.read_last_write().dropna(subset="ticker"))
     scores = scored.read(days).dropna(subset="ticker")
-    batches = scores.groupBy(*TICKER_DAY).agg(F.min("batch_no").alias("first_batch"), F.max("batch_no").alias("last_batch"))
+    batches = scores.groupBy(*TICKER_DAY).agg(
+        F.min("batch_no").alias("first_batch"), F.max("batch_no").alias("last_batch")
+    )
     daily.replace(daily_statistics(scores).join(batches, list(TICKER_DAY)), days, batch_no)

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strikemood.operators.sizing import broadcast_if_small, shuffle_partitions
 from strikemood.session import materialize
 
 
@@ -46,13 +47,32 @@ def running_totals(
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(F.asc_nulls_last("_opening"), *order)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sums = {column: F.sum(column).over(so_far) for name in amounts for column in (name, f"{name}_total")}
-    summed = sliced.unionByName(openings, allowMissingColumns=True).withColumns(sums)
+    opened = sliced.unionByName(openings, allowMissingColumns=True)
+    summed = opened.repartitionById(shuffle_partitions(rows), "_slice").withColumns(sums)
     return summed.filter(F.col("_opening").isNull()).drop("_slice", "_opening")
 
 
 def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Add ``position``, the row's rank in its group from 1, and ``position_total``, the group's size."""
-    return running_totals(rows, keys, order, {"position": F.lit(1)})
+    """Add ``position``, the row's rank from 1 among those with its non-null keys, and their number, ``position_total``.
+
+    This is a running count, but needs no second shuffle: rows are numbered as their slices are sorted,
+    and a group's rows in one slice all need the same shift.
+    """
+    ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    numbering = {"_slice": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
+    numbered = materialize(ordered.withColumns(numbering))
+
+    all_slices = Window.partitionBy(*keys)
+    slices = numbered.groupBy(*keys, "_slice").agg(F.count("*").alias("n_rows"), F.max("position").alias("last"))
+    shifts = slices.select(
+        *keys,
+        "_slice",
+        (F.sum("n_rows").over(all_slices.orderBy("_slice")) - F.col("last")).alias("_shift"),
+        F.sum("n_rows").over(all_slices).alias("position_total"),
+    )
+    return numbered.join(broadcast_if_small(shifts), [*keys, "_slice"]).select(
+        *rows.columns, (F.col("position") + F.col("_shift")).alias("position"), "position_total"
+    )
 
 
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], column: str, quantiles: Mapping[str, float]) -> DataFrame:

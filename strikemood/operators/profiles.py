@@ -41,15 +41,24 @@ def sketch_quantiles(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], quantiles: Mapping[str, float]
 ) -> DataFrame:
     """Per group and column with values: the exact count and extremes, and quantiles from a mergeable sketch."""
-    values = rows.unpivot(list(keys), list(columns), "column_name", "value").filter(F.col("value").isNotNull())
-    sketched = values.groupBy(*keys, "column_name").agg(
-        F.count("*").alias("n_values"),
-        F.min("value").alias("min_value"),
-        F.percentile_approx("value", list(quantiles.values()), QUANTILE_ACCURACY).alias("quantiles"),
-        F.max("value").alias("max_value"),
+    sketches = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(name).alias("n_values"),
+            F.min(name).alias("min_value"),
+            F.percentile_approx(name, list(quantiles.values()), QUANTILE_ACCURACY).alias("quantiles"),
+            F.max(name).alias("max_value"),
+        )
+        for name in columns
     )
     named = (F.col("quantiles")[index].alias(name) for index, name in enumerate(quantiles))
-    return sketched.select(*keys, "column_name", "n_values", "min_value", *named, "max_value")
+    return (
+        rows.groupBy(*keys)
+        .agg(F.array(*sketches).alias("sketches"))
+        .select(*keys, F.inline("sketches"))
+        .filter(F.col("n_values") > 0)
+        .select(*keys, "column_name", "n_values", "min_value", *named, "max_value")
+    )
 
 
 def sketch_distinct_trades(snapshots: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ MIN_QUOTED_VOLATILITY = 0.0001
 def _expected_symbol() -> Column:
     """The contract symbol that a row's terms spell: ticker, expiry, side letter and strike in thousandths."""
     side_letter = F.when(F.col("option_type") == "call", "C").otherwise("P")
-    digits = F.round(F.col("strike") * 1000).try_cast("decimal(38, 0)").cast("string")
+    digits = F.floor(F.col("strike") * 1000 + 0.5).cast("string")
     strike_code = F.lpad(digits, F.greatest(F.length(digits), F.lit(8)), "0")
     return F.concat("ticker", F.date_format("expiration", "yyMMdd"), side_letter, strike_code)
 
@@ -120,7 +120,8 @@ def missing_input_report(features: DataFrame, inputs: Sequence[str]) -> DataFram
 def split_report(samples: DataFrame, underlyings: DataFrame) -> DataFrame:
     """Per listed ticker its split sizes, and the test rows whose contract or day the train rows also have."""
     contract, day = "contract_symbol", "trade_date"
-    by_contract, by_day = F.grouping(contract) == 0, F.grouping(day) == 0
+    by_contract = F.grouping(contract) == 0
+    by_day = F.grouping(day) == 0
     counts = samples.groupingSets(
         [["ticker", contract], ["ticker", day], ["ticker", contract, day]], "ticker", contract, day
     ).agg(
@@ -132,7 +133,8 @@ def split_report(samples: DataFrame, underlyings: DataFrame) -> DataFrame:
     def total(column: str, level: str, condition: Column) -> Column:
         return F.sum(F.when((F.col("level") == level) & condition, F.col(column)))
 
-    in_train, has_symbol = F.col("n_train") > 0, F.col(contract).isNotNull()
+    in_train = F.col("n_train") > 0
+    has_symbol = F.col(contract).isNotNull()
     totals = counts.groupBy("ticker").agg(
         total("n_train", "day", F.lit(True)).alias("n_train"),
         total("n_test", "day", F.lit(True)).alias("n_test"),

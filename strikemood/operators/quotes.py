@@ -38,7 +38,9 @@ def listed_only(rows: DataFrame, underlyings: DataFrame) -> DataFrame:
     return rows.join(broadcast_if_small(underlyings.select("ticker")), "ticker", "left_semi").select(*rows.columns)
 
 
-def first_sightings(snapshots: DataFrame, order: Sequence[Column | str] = SIGHTING_ORDER, **extras: Column) -> DataFrame:
+def first_sightings(
+    snapshots: DataFrame, order: Sequence[Column | str] = SIGHTING_ORDER, **extras: Column
+) -> DataFrame:
     """One row per trade: that of the earliest download which shows it."""
     # Spark sorts on the first eight bytes of the leading key, which tell times apart but not symbols.
     return first_per_key(snapshots, ["last_trade_ts", "contract_symbol"], order, **extras)

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from strikemood.session import materialize
 
-# A lookup table is broadcast if the files behind it, or else its counted rows, stay within these.
-BROADCAST_BYTES = 10 * 2**20
-BROADCAST_ROWS = 250_000
+# A lookup table is broadcast if the files it comes from are this small, or else if it is within
+# the other two bounds once it is computed.
+SMALL_SOURCE_BYTES = 10 * 2**20
+BROADCAST_BYTES = 32 * 2**20
+BROADCAST_ROWS = 2_000_000
 # A Parquet file up to this size is usually one row group, which only one task can read.
 SPREAD_BYTES = 128 * 2**20
 # Rows of one key that a task handles without holding up its stage, and how many hotter keys are set apart.
@@ -24,6 +26,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the rows' session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Mark a table of narrow rows for broadcast, if a check shows that it is small.
 
@@ -31,10 +38,11 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     side before it found out. Such a summary is computed and counted first. One that really is
     large is left to a shuffle join, whose hot partitions adaptive execution splits.
     """
-    if estimated_bytes(lookup) <= BROADCAST_BYTES:
+    if estimated_bytes(lookup) <= SMALL_SOURCE_BYTES:
         return F.broadcast(lookup)
-    lookup = materialize(lookup)
-    return F.broadcast(lookup) if lookup.count() <= BROADCAST_ROWS else lookup
+    stored = materialize(lookup)
+    is_small = estimated_bytes(stored) <= BROADCAST_BYTES and stored.count() <= BROADCAST_ROWS
+    return F.broadcast(stored) if is_small else stored
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -81,7 +81,7 @@ def exercise_premiums(quotes: DataFrame, steps: int) -> DataFrame:
 
 
 def with_settled_value(options: DataFrame, step_counts: Sequence[int], tolerance: float) -> DataFrame:
-    """Add the American value on ever finer lattices, and whether it ``converged``, stayed ``open`` or is ``unpriced``."""
+    """Add the American value on ever finer lattices, with the outcome ``converged``, ``open`` or ``unpriced``."""
     priced = F.isnotnull("stop.value")
     outcome = F.when(~priced, "unpriced").when(F.col("stop.change") < tolerance, "converged").otherwise("open")
     return options.withColumn("stop", refined_lattice_value(step_counts, tolerance)).select(
@@ -151,7 +151,5 @@ def mispricing_alerts(snapshots: DataFrame, closes: DataFrame) -> DataFrame:
     cheap = F.col("model_price") > CHEAP_FACTOR * F.col("ask") + ALERT_MARGIN
     rich = F.col("model_price") < RICH_FACTOR * F.col("bid") - ALERT_MARGIN
     # Exploding null drops a row just as a filter would, but Spark doesn't copy the formula into it.
-    alert_kind = F.explode(F.when(cheap, F.lit(["cheap"])).when(rich, F.lit(["rich"])))
-    return valued.select(
-        "row_id", "ticker", "contract_symbol", "snapshot_date", "bid", "ask", "model_price", alert_kind.alias("alert_kind")
-    )
+    kind = F.explode(F.when(cheap, F.lit(["cheap"])).when(rich, F.lit(["rich"]))).alias("alert_kind")
+    return valued.select("row_id", "ticker", "contract_symbol", "snapshot_date", "bid", "ask", "model_price", kind)

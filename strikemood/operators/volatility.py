@@ -16,7 +16,7 @@ from strikemood.functions.black_scholes import (
 from strikemood.operators.sizing import broadcast_if_small
 from strikemood.session import materialize
 
-TICKER_DAY = ["ticker", "trade_date"]
+TRADING_DAY = ["ticker", "trade_date"]
 GRID_POINTS = 24
 # Newton's method doubles its correct digits with each step, so a step this short lands far closer still.
 STEP_TOLERANCE = 1e-7
@@ -53,11 +53,11 @@ def _brackets(options: DataFrame) -> DataFrame:
     grid = np.geomspace(MIN_VOLATILITY, MAX_VOLATILITY, GRID_POINTS).tolist()
     curves = (
         with_european_value(options.withColumn("vol", F.explode(F.lit(grid))), F.col("vol"))
-        .groupBy(*TICKER_DAY, "vol")
+        .groupBy(*TRADING_DAY, "vol")
         .agg(F.count("*").alias("n_quotes"), _excess().alias("excess"))
     )
     excess, point = F.col("excess"), F.struct("vol", "excess")
-    ends = curves.groupBy(*TICKER_DAY, "n_quotes").agg(
+    ends = curves.groupBy(*TRADING_DAY, "n_quotes").agg(
         ((F.min_by(excess, "vol") < -PRICE_MARGIN) & (F.max_by(excess, "vol") > PRICE_MARGIN)).alias("open"),
         F.max(F.when(excess < 0, point)).alias("below"),
         F.min(F.when(excess >= 0, point)).alias("above"),
@@ -65,7 +65,7 @@ def _brackets(options: DataFrame) -> DataFrame:
     low, high = F.col("below.vol"), F.col("above.vol")
     guess = low + (high - low) * F.col("below.excess") / (F.col("below.excess") - F.col("above.excess"))
     return ends.select(
-        *TICKER_DAY, "n_quotes", "open", low.alias("low"), high.alias("high"), F.when(ends["open"], guess).alias("vol")
+        *TRADING_DAY, "n_quotes", "open", low.alias("low"), high.alias("high"), F.when(ends["open"], guess).alias("vol")
     )
 
 
@@ -73,7 +73,7 @@ def _improve(options: DataFrame, fits: DataFrame, use_newton: bool) -> DataFrame
     """One step for every fit: Newton's where it stays inside the bracket, else the bracket's middle."""
     vol, excess = F.col("vol"), F.col("excess")
     measured = (
-        with_european_value(options.join(broadcast_if_small(fits), TICKER_DAY), vol)
+        with_european_value(options.join(broadcast_if_small(fits), TRADING_DAY), vol)
         .groupBy(*fits.columns)
         .agg(_excess().alias("excess"), F.avg(vega(vol)).alias("slope"))
     )
@@ -101,9 +101,9 @@ def daily_volatility(samples: DataFrame) -> DataFrame:
     still open, so a day of any size is spread over the cluster.
     """
     terms = ("option_type", "spot", "strike", "time_to_maturity", "risk_free_rate", "last_price")
-    options = samples.filter(has_terms() & F.isnotnull("last_price")).select(*TICKER_DAY, *terms)
+    options = samples.filter(has_terms() & F.isnotnull("last_price")).select(*TRADING_DAY, *terms)
     fits, n_passes = materialize(_brackets(options)), 0
     while not fits.filter("open").isEmpty():
         improved = _improve(options, fits.filter("open"), use_newton=n_passes < NEWTON_PASSES)
         fits, n_passes = materialize(fits.filter("not open").unionByName(improved)), n_passes + 1
-    return fits.select(*TICKER_DAY, "n_quotes", F.col("vol").alias("fitted_vol"))
+    return fits.select(*TRADING_DAY, "n_quotes", F.col("vol").alias("fitted_vol"))

@@ -16,6 +16,7 @@ from strikemood.operators.quotes import (
 )
 from strikemood.operators.sentiment import daily_statistics
 from strikemood.operators.sizing import broadcast_if_small
+from strikemood.operators.splits import split_cutoffs, with_lot, with_split
 from strikemood.plans import inputs
 from strikemood.plans.inputs import SPLIT_LAYOUT, SPLITS, Tickers
 from strikemood.plans.snapshots import parse_snapshot_files
@@ -84,7 +85,8 @@ def project_model_columns(
 ) -> DataFrame:
     """Give every study quote the five base features, the four signals and the label, without a split."""
     quotes = materialize(inputs.load_study_quotes(spark, data_dir, window, tickers=tickers))
-    closes, signals = inputs.load_study_closes(spark, data_dir, window), inputs.load_signal_values(spark, data_dir)
+    closes = inputs.load_study_closes(spark, data_dir, window)
+    signals = inputs.load_signal_values(spark, data_dir)
     return features.with_features(quotes, closes, signals).select("row_id", *features.MODEL_COLUMNS)
 
 
@@ -92,8 +94,8 @@ def split_train_test(
     spark: SparkSession, data_dir: str, *, window: StudyWindow = StudyWindow(), seed: int = SEED
 ) -> DataFrame:
     """Assign a seeded fifth of each ticker's study quotes, rounded up, to the test set."""
-    quotes = materialize(inputs.load_study_quotes(spark, data_dir, window, columns=[]))
-    return features.with_split(quotes, features.split_cutoffs(quotes, seed), seed).select("row_id", "ticker", "split_name")
+    quotes = materialize(with_lot(inputs.load_study_quotes(spark, data_dir, window, columns=[]), seed))
+    return with_split(quotes, split_cutoffs(quotes)).select("row_id", "ticker", "split_name")
 
 
 def build_feature_table(
@@ -114,12 +116,13 @@ def build_feature_table(
     workspace = Workspace(spark, output_dir)
     underlyings = inputs.load_underlyings(spark, data_dir, tickers)
     sightings = study_sightings(inputs.load_snapshots(spark, data_dir), underlyings, window)
-    trades = materialize(with_trade_date(first_sightings(sightings, n_sightings=F.count("*"))))
+    trades = materialize(with_lot(with_trade_date(first_sightings(sightings, n_sightings=F.count("*"))), seed))
     row_counts = trades.groupBy("ticker").agg(F.sum("n_sightings").alias("n_rows"), F.count("*").alias("n_trades"))
     workspace.table("row_counts").write(row_counts)
 
-    closes, signals = inputs.load_study_closes(spark, data_dir, window), inputs.load_signal_values(spark, data_dir)
-    table = features.modelling_table(with_maturity(trades), closes, signals, seed, "row_id")
+    closes = inputs.load_study_closes(spark, data_dir, window)
+    signals = inputs.load_signal_values(spark, data_dir)
+    table = features.modelling_table(with_maturity(trades), closes, signals, "row_id")
     return workspace.save(SPLITS, table, SPLIT_LAYOUT, file_format)
 
 
@@ -148,16 +151,18 @@ def process_snapshot_folders(
     A file counts only if it lies in its ticker's own sector folder. Broken lines go to ``bad_lines``
     and unusable files to ``skipped_files``.
     """
-    workspace, underlyings = Workspace(spark, output_dir), inputs.load_underlyings(spark, data_dir)
+    workspace = Workspace(spark, output_dir)
+    underlyings = inputs.load_underlyings(spark, data_dir)
     lines = parse_snapshot_files(inputs.load_snapshot_files(spark, data_dir, input_root), workspace)
-    filed_rightly = lines.join(broadcast_if_small(underlyings.select("ticker", "sector")), ["ticker", "sector"], "left_semi")
+    sectors = broadcast_if_small(underlyings.select("ticker", "sector"))
+    filed_rightly = lines.join(sectors, ["ticker", "sector"], "left_semi")
     sightings = filed_rightly.select("file_path", "line_no", *(name for name in QUOTE_COLUMNS if name != "row_id"))
     order = [F.isnull("snapshot_date"), "snapshot_date", "file_path", "line_no"]
-    quotes = materialize(study_quotes(sightings, underlyings, window, order))
+    quotes = materialize(with_lot(study_quotes(sightings, underlyings, window, order), seed))
 
     closes = inputs.load_study_closes(spark, data_dir, window)
     signals = inputs.load_signal_values(spark, data_dir, sheets_root)
-    table = features.modelling_table(quotes, closes, signals, seed, "file_path")
+    table = features.modelling_table(quotes, closes, signals, "file_path")
     return workspace.save(SPLITS, table, SPLIT_LAYOUT, "csv")
 
 

@@ -40,14 +40,17 @@ def _with_features(quotes: str) -> str:
     WITH quotes AS ({quotes}),
     closes AS (SELECT symbol AS ticker, close_date AS trade_date, close_value FROM ({STUDY_CLOSES}))
     SELECT *, implied_vol / 100 AS implied_vol_scaled,
-        if(row_number() OVER (PARTITION BY ticker ORDER BY md5(concat_ws(':', 42, contract_symbol, epoch_us(last_trade_ts))))
+        if(row_number() OVER (PARTITION BY ticker
+            ORDER BY md5(concat_ws(':', 42, contract_symbol, epoch_us(last_trade_ts))))
             <= ceil(count(*) OVER (PARTITION BY ticker) / 5), 'test', 'train') AS split_name
     FROM quotes
-    LEFT JOIN (SELECT trade_date, {RATIO} FROM (SELECT trade_date, {VOLUMES} FROM quotes GROUP BY ALL)) USING (trade_date)
+    LEFT JOIN (SELECT trade_date, {RATIO} FROM (SELECT trade_date, {VOLUMES} FROM quotes GROUP BY ALL))
+        USING (trade_date)
     LEFT JOIN ({TICKER_SIGNALS}) USING (ticker, trade_date)
     LEFT JOIN (SELECT ticker, trade_date, close_value AS spot FROM closes) USING (ticker, trade_date)
     LEFT JOIN (SELECT trade_date, close_value AS vix FROM closes WHERE ticker = '^VIX') USING (trade_date)
-    LEFT JOIN (SELECT trade_date, close_value / 100 AS risk_free_rate FROM closes WHERE ticker = '^IRX') USING (trade_date)
+    LEFT JOIN (SELECT trade_date, close_value / 100 AS risk_free_rate FROM closes WHERE ticker = '^IRX')
+        USING (trade_date)
     """
 
 
@@ -89,7 +92,8 @@ COLUMN_SUMMARIES = f"""
 WITH enriched AS ({ENRICHED_QUOTES}),
 cells AS (
     SELECT column_name, cell FROM enriched UNPIVOT INCLUDE NULLS (
-        cell FOR column_name IN (strike, implied_vol, time_to_maturity, risk_free_rate, spot, gs, sc, vix, pcr, last_price)
+        cell FOR column_name IN (strike, implied_vol, time_to_maturity,
+            risk_free_rate, spot, gs, sc, vix, pcr, last_price)
     )
     UNION ALL SELECT 'daily_pcr', max(pcr) FROM enriched GROUP BY trade_date
 )
@@ -110,7 +114,8 @@ FROM (
 
 SIGNAL_PANEL = f"""
 WITH days AS (
-    SELECT ticker, trade_date, pcr, gs, spot, vix, {VOLUMES}, avg(implied_vol) FILTER (implied_vol >= 0.0001) AS mean_implied_vol
+    SELECT ticker, trade_date, pcr, gs, spot, vix, {VOLUMES},
+        avg(implied_vol) FILTER (implied_vol >= 0.0001) AS mean_implied_vol
     FROM ({ENRICHED_QUOTES}) GROUP BY ALL
 )
 SELECT days.ticker, trade_date, n_quotes, mean_implied_vol, put_volume / nullif(call_volume, 0) AS ticker_pcr, pcr, gs,

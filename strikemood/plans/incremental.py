@@ -1,7 +1,8 @@
 """Jobs that keep a stored table current batch by batch, instead of reprocessing all history.
 
 Rows are assigned to batches by their arrival time and the ``cutoffs``. A restart in the same output
-folder continues with the first unfinished batch. For input that keeps landing, see the streaming jobs.
+folder continues with the first unfinished batch. To take in the rows that have arrived since a
+finished run, add that run's date as a further cutoff; rows that it has already merged change nothing.
 """
 
 from collections.abc import Sequence
@@ -28,8 +29,10 @@ def upsert_daily_quotes(
 
     ``merge_log`` counts the quotes that each batch inserted and replaced.
     """
-    workspace, snapshots = Workspace(spark, output_dir), load_snapshots(spark, data_dir, [*QUOTE_COLUMNS, "loaded_at"])
-    trades, log = workspace.table("trades", ["trade_date"]), workspace.table("merge_log")
+    workspace = Workspace(spark, output_dir)
+    snapshots = load_snapshots(spark, data_dir, [*QUOTE_COLUMNS, "loaded_at"])
+    trades = workspace.table("trades", ["trade_date"])
+    log = workspace.table("merge_log")
     for batch_no, arrived in enumerate(merges.arrival_batches("loaded_at", cutoffs)):
         merges.merge_sightings(trades, snapshots.filter(arrived).drop("loaded_at"), batch_no)
         merges.log_merge(log, trades, batch_no)
@@ -51,8 +54,10 @@ def refresh_feature_table(
     workspace = Workspace(spark, output_dir)
     snapshots = load_snapshots(spark, data_dir, [*QUOTE_COLUMNS, "loaded_at"])
     sightings = study_sightings(snapshots, load_underlyings(spark, data_dir), window)
-    closes, signals = load_study_closes(spark, data_dir, window), materialize(load_signal_values(spark, data_dir))
-    trades, features = workspace.table("study_trades", ["trade_date"]), workspace.table("features", ["trade_date"])
+    closes = load_study_closes(spark, data_dir, window)
+    signals = materialize(load_signal_values(spark, data_dir))
+    trades = workspace.table("study_trades", ["trade_date"])
+    features = workspace.table("features", ["trade_date"])
     for batch_no, arrived in enumerate(merges.arrival_batches("loaded_at", cutoffs)):
         merges.merge_sightings(trades, sightings.filter(arrived).drop("loaded_at"), batch_no)
         merges.refresh_features(features, trades, closes, signals, batch_no)
@@ -66,9 +71,12 @@ def refresh_daily_sentiment(
 
     Each article is scored once and kept in ``article_scores``, from which the exact median follows.
     """
-    workspace, delivered = Workspace(spark, output_dir), in_english(read_table(spark, data_dir, "news_articles"))
-    underlyings, lexicon = load_underlyings(spark, data_dir), read_table(spark, data_dir, "sentiment_lexicon")
-    scored, daily = workspace.table("article_scores", ["seen_date"]), workspace.table("daily_statistics", ["seen_date"])
+    workspace = Workspace(spark, output_dir)
+    delivered = in_english(read_table(spark, data_dir, "news_articles"))
+    underlyings = load_underlyings(spark, data_dir)
+    lexicon = read_table(spark, data_dir, "sentiment_lexicon")
+    scored = workspace.table("article_scores", ["seen_date"])
+    daily = workspace.table("daily_statistics", ["seen_date"])
     for batch_no, arrived in enumerate(merges.arrival_batches("landed_at", cutoffs)):
         merges.add_scored_articles(scored, distinct_articles(delivered.filter(arrived)), underlyings, lexicon, batch_no)
         merges.refresh_daily_statistics(daily, scored, batch_no)

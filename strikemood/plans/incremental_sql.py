@@ -26,9 +26,11 @@ WITH after_each_batch AS (
 ),
 ratios AS (
     SELECT as_of AS batch, trade_date, {RATIO}
-    FROM (SELECT as_of, trade_date, {VOLUMES} FROM after_each_batch WHERE trade_date IS DISTINCT FROM expiration GROUP BY ALL)
+    FROM (SELECT as_of, trade_date, {VOLUMES}
+        FROM after_each_batch WHERE trade_date IS DISTINCT FROM expiration GROUP BY ALL)
 )
-SELECT row_id, ticker, option_type, trade_date, strike, implied_vol, time_to_maturity, risk_free_rate, spot, gs, sc, vix,
+SELECT row_id, ticker, option_type, trade_date, strike, implied_vol,
+    time_to_maturity, risk_free_rate, spot, gs, sc, vix,
     q.pcr, last_price, batch AS winning_batch, ratios.pcr AS first_pcr
 FROM ({ENRICHED_QUOTES}) q
 JOIN (SELECT DISTINCT row_id, batch FROM ({_ARRIVALS})) USING (row_id) JOIN ratios USING (batch, trade_date)
@@ -36,6 +38,7 @@ JOIN (SELECT DISTINCT row_id, batch FROM ({_ARRIVALS})) USING (row_id) JOIN rati
 
 REFRESHED_SENTIMENT = f"""
 SELECT ticker, seen_date, {STATISTICS}, min(batch) AS first_batch, max(batch) AS last_batch
-FROM ({TICKER_SCORES}) JOIN (SELECT DISTINCT article_id, {_batch("landed_at")} AS batch FROM news_articles) USING (article_id)
+FROM ({TICKER_SCORES}) JOIN (SELECT DISTINCT article_id, {_batch("landed_at")} AS batch FROM news_articles)
+    USING (article_id)
 GROUP BY ALL
 """

@@ -10,8 +10,7 @@ from strikemood.operators.market import select_closes
 from strikemood.operators.quotes import QUOTE_COLUMNS, SIGHTING_ORDER, study_quotes
 from strikemood.operators.sentiment import ticker_scores
 from strikemood.operators.sizing import spread
-from strikemood.sources.file_trees import read_file_tree
-from strikemood.sources.folders import Folder
+from strikemood.sources.file_trees import files_fingerprint, read_file_tree
 from strikemood.sources.outputs import Workspace
 from strikemood.sources.signal_sheets import sheet_values
 from strikemood.sources.tables import read_table, table_path, with_whole_counts
@@ -31,10 +30,11 @@ def only(rows: DataFrame, column: str, values: Sequence | None) -> DataFrame:
 
 def fingerprint(spark: SparkSession, data_dir: str, *names: str) -> str:
     """A text that changes when one of these input tables does, by which a restart tells that its results are stale."""
-    return "; ".join(Folder(spark, table_path(data_dir, name)).fingerprint() for name in names)
+    return files_fingerprint(spark, *(table_path(data_dir, name) for name in names))
 
 
 def load_underlyings(spark: SparkSession, data_dir: str, tickers: Tickers = None) -> DataFrame:
+    """The listed tickers, or the chosen ones among them."""
     return only(read_table(spark, data_dir, "underlyings"), "ticker", tickers)
 
 
@@ -57,12 +57,14 @@ def load_study_quotes(
 
 
 def load_study_closes(spark: SparkSession, data_dir: str, window: StudyWindow) -> DataFrame:
+    """The closes that the study may use."""
     return select_closes(read_table(spark, data_dir, "market_closes"), window.start, window.closes_end)
 
 
 def load_signal_values(spark: SparkSession, data_dir: str, sheets_root: str | None = None) -> DataFrame:
     """The long signal table, from the landed sheets or from the files under ``sheets_root``."""
-    return sheet_values(read_file_tree(spark, sheets_root) if sheets_root else read_table(spark, data_dir, "signal_files"))
+    sheets = read_file_tree(spark, sheets_root) if sheets_root else read_table(spark, data_dir, "signal_files")
+    return sheet_values(sheets)
 
 
 def load_snapshot_files(spark: SparkSession, data_dir: str, input_root: str | None = None) -> DataFrame:
@@ -73,12 +75,14 @@ def load_snapshot_files(spark: SparkSession, data_dir: str, input_root: str | No
 
 
 def load_english_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each English article of the corpus once."""
     return distinct_articles(in_english(read_table(spark, data_dir, "news_articles")))
 
 
 def load_ticker_scores(spark: SparkSession, data_dir: str, tickers: Tickers = None) -> DataFrame:
     """The score of every dated English article, once for each ticker that it mentions."""
-    underlyings, lexicon = load_underlyings(spark, data_dir, tickers), read_table(spark, data_dir, "sentiment_lexicon")
+    underlyings = load_underlyings(spark, data_dir, tickers)
+    lexicon = read_table(spark, data_dir, "sentiment_lexicon")
     return ticker_scores(load_english_articles(spark, data_dir), underlyings, lexicon)
 
 
@@ -87,7 +91,9 @@ def as_samples(splits: DataFrame) -> DataFrame:
     return splits.withColumn("sample_id", F.xxhash64(*TRADE_KEY))
 
 
-def load_samples(spark: SparkSession, data_dir: str, tickers: Tickers = None, splits_dir: str | None = None) -> DataFrame:
+def load_samples(
+    spark: SparkSession, data_dir: str, tickers: Tickers = None, splits_dir: str | None = None
+) -> DataFrame:
     """The train and test rows: the landed ones, or those that a preprocessing job wrote to ``splits_dir``."""
     if splits_dir:
         return only(as_samples(Workspace(spark, splits_dir).table(SPLITS).read()), "ticker", tickers)
@@ -95,6 +101,7 @@ def load_samples(spark: SparkSession, data_dir: str, tickers: Tickers = None, sp
 
 
 def samples_fingerprint(spark: SparkSession, data_dir: str, splits_dir: str | None) -> str:
+    """The fingerprint of what ``load_samples`` reads."""
     if splits_dir:
-        return Folder(spark, Workspace(spark, splits_dir).table(SPLITS).path).fingerprint()
+        return files_fingerprint(spark, Workspace(spark, splits_dir).table(SPLITS).path)
     return fingerprint(spark, data_dir, "pricing_samples")

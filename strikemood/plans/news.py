@@ -36,7 +36,8 @@ def _scored_hits(spark: SparkSession, data_dir: str, tickers: Tickers, lookback:
     """The dated English hits of the listed tickers' searches inside the lookback, with their scores."""
     searched = news_search.in_lookback(F.col("window_start"), F.col("window_end"), lookback)
     hits = news_responses.search_hits(_responses(spark, data_dir)).filter(searched)
-    usable = headlines.in_english(listed_only(hits, load_underlyings(spark, data_dir, tickers))).dropna(subset="seen_ts")
+    listed = listed_only(hits, load_underlyings(spark, data_dir, tickers))
+    usable = headlines.in_english(listed).dropna(subset="seen_ts")
     titles = usable.select("request_id", "article_no", "ticker", "url", "seen_ts", "title")
     return headlines.with_seen_date(headlines.score_titles(titles, read_table(spark, data_dir, "sentiment_lexicon")))
 
@@ -187,9 +188,12 @@ def approx_sentiment_median(spark: SparkSession, data_dir: str, *, tickers: Tick
     return sentiment.sketched_daily_median(load_ticker_scores(spark, data_dir, tickers))
 
 
-def sentiment_word_drivers(spark: SparkSession, data_dir: str, *, tickers: Tickers = None, limit: int = 10) -> DataFrame:
+def sentiment_word_drivers(
+    spark: SparkSession, data_dir: str, *, tickers: Tickers = None, limit: int = 10
+) -> DataFrame:
     """Explain each ticker's news score by the lexicon words that add most to it or take most away."""
-    underlyings, lexicon = load_underlyings(spark, data_dir, tickers), read_table(spark, data_dir, "sentiment_lexicon")
+    underlyings = load_underlyings(spark, data_dir, tickers)
+    lexicon = read_table(spark, data_dir, "sentiment_lexicon")
     return sentiment.weightiest_words(load_english_articles(spark, data_dir), underlyings, lexicon, limit)
 
 

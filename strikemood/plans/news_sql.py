@@ -48,7 +48,8 @@ def _scored(titles: str, key: str) -> str:
     """The titles' rows with their score and label."""
     return f"""
     SELECT t.*, coalesce(round(s / sqrt(s * s + 15), 4), 0) AS sentiment,
-        CASE WHEN sentiment > 0.05 THEN 'positive' WHEN sentiment < -0.05 THEN 'negative' ELSE 'neutral' END AS sentiment_label
+        CASE WHEN sentiment > 0.05 THEN 'positive'
+            WHEN sentiment < -0.05 THEN 'negative' ELSE 'neutral' END AS sentiment_label
     FROM ({titles}) t
     LEFT JOIN (SELECT {key}, sum(word_value) AS s FROM ({_word_values(titles, key)}) GROUP BY ALL) USING ({key})
     """
@@ -88,7 +89,8 @@ SELECT *, {_SEEN_DATE} AS seen_date FROM ({SEARCH_HITS}) SEMI JOIN underlyings U
 WHERE {_IN_LOOKBACK} AND lang = 'English' AND seen_ts IS NOT NULL
 """
 _SCORED_HITS = f"""
-SELECT *, url IS NULL OR row_number() OVER (PARTITION BY ticker, seen_date, url ORDER BY request_id, article_no) = 1 AS is_new
+SELECT *, url IS NULL OR row_number() OVER (PARTITION BY ticker, seen_date,
+    url ORDER BY request_id, article_no) = 1 AS is_new
 FROM ({_scored(_USABLE_HITS, "request_id, article_no")})
 """
 
@@ -102,7 +104,8 @@ WITH days AS (
         (SELECT list(ticker ORDER BY ticker) FROM underlyings) AS tickers
     FROM ({SEARCH_SENTIMENT}) GROUP BY seen_date
 )
-SELECT seen_date, strftime(seen_date, '%-m/%-d/%Y') AS date_text, list_transform(tickers, lambda t: cells[t]) AS scores, n_scored
+SELECT seen_date, strftime(seen_date, '%-m/%-d/%Y') AS date_text,
+    list_transform(tickers, lambda t: cells[t]) AS scores, n_scored
 FROM days
 """
 
@@ -121,7 +124,8 @@ CLEAN_HEADLINES = f"SELECT article_id, seen_ts, seen_date, {_CLEAN_TITLE} AS cle
 HEADLINE_SCORES = f"SELECT * EXCLUDE (title, seen_ts) FROM ({_scored(ENGLISH_ARTICLES, 'article_id')})"
 
 DAILY_LABELS = f"""
-SELECT seen_date, sentiment_label, count(*) AS n_articles, min(sentiment) AS sentiment_min, max(sentiment) AS sentiment_max
+SELECT seen_date, sentiment_label, count(*) AS n_articles, min(sentiment) AS sentiment_min,
+    max(sentiment) AS sentiment_max
 FROM ({HEADLINE_SCORES}) GROUP BY ALL
 """
 
@@ -129,7 +133,8 @@ DAILY_SENTIMENT = f"SELECT seen_date, {STATISTICS} FROM ({HEADLINE_SCORES}) WHER
 
 TICKER_MATCHES = f"""
 WITH phrases AS (
-    SELECT DISTINCT ticker, {_spaced_words("keyword")} AS phrase FROM (SELECT ticker, unnest(keywords) AS keyword FROM underlyings)
+    SELECT DISTINCT ticker, {_spaced_words("keyword")} AS phrase
+    FROM (SELECT ticker, unnest(keywords) AS keyword FROM underlyings)
 ),
 titles AS (SELECT DISTINCT article_id, {_spaced_words("title")} AS words FROM news_articles)
 SELECT article_id, ticker, count(*)::INT AS n_keywords
@@ -156,7 +161,8 @@ WHERE seen_date IS NOT NULL
 CORPUS_SENTIMENT = f"SELECT ticker, seen_date, {STATISTICS} FROM ({TICKER_SCORES}) GROUP BY ALL"
 
 WEIGHTIEST_WORDS = f"""
-SELECT ticker, token, row_number() OVER (PARTITION BY ticker ORDER BY round(abs(sum(word_value)), 6) DESC, token)::INT AS word_rank,
+SELECT ticker, token, row_number() OVER (PARTITION BY ticker
+    ORDER BY round(abs(sum(word_value)), 6) DESC, token)::INT AS word_rank,
     count(*) AS n_uses, count(DISTINCT article_id) AS n_articles, sum(word_value) AS total_value
 FROM ({_word_values(ENGLISH_ARTICLES, "article_id")}) JOIN ({TICKER_MATCHES}) USING (article_id)
 GROUP BY ticker, token QUALIFY word_rank <= 10

@@ -33,7 +33,7 @@ def read_splits(
 
 
 def audit_splits(spark: SparkSession, data_dir: str, *, splits_dir: str | None = None) -> DataFrame:
-    """Tell per listed ticker whether both splits exist, and how many test rows share a contract or day with train rows."""
+    """Tell per listed ticker whether both splits exist, and how far contracts and days leak into the test set."""
     return split_report(load_samples(spark, data_dir, splits_dir=splits_dir), load_underlyings(spark, data_dir))
 
 

@@ -31,7 +31,8 @@ counts AS (
         count(*) FILTER (test AND same_both) AS n_seen_contract_day
     FROM underlyings LEFT JOIN flagged USING (ticker) GROUP BY ALL
 )
-SELECT ticker, CASE WHEN n_train = 0 THEN 'missing_train' WHEN n_test = 0 THEN 'missing_test' ELSE 'ok' END AS split_status,
+SELECT ticker, CASE WHEN n_train = 0 THEN 'missing_train'
+    WHEN n_test = 0 THEN 'missing_test' ELSE 'ok' END AS split_status,
     * EXCLUDE (ticker)
 FROM counts
 """

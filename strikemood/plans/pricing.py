@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from strikemood.functions.lattice import DEFAULT_STEPS, lattice_value
 from strikemood.models.preparation import impute_per_split, is_test
 from strikemood.operators import valuation, volatility
-from strikemood.operators.features import split_cutoffs, with_split
 from strikemood.operators.market import with_market_data
 from strikemood.operators.sizing import spread
+from strikemood.operators.splits import split_cutoffs, with_lot, with_split
 from strikemood.plans.inputs import Tickers, load_samples, load_study_closes, load_study_quotes
 from strikemood.plans.preparation import read_splits
 from strikemood.session import materialize
@@ -25,9 +25,15 @@ def _quotes_with_terms(spark: SparkSession, data_dir: str, window: StudyWindow)
     return with_market_data(quotes, load_study_closes(spark, data_dir, window))
 
 
-def price_european(spark: SparkSession, data_dir: str, *, window: StudyWindow = StudyWindow()) -> DataFrame:
-    """Value every study quote by Black-Scholes at its quoted volatility, beside the traded price."""
-    valued = valuation.with_price_error(_quotes_with_terms(spark, data_dir, window))
+def price_european(
+    spark: SparkSession, data_dir: str, *, window: StudyWindow = StudyWindow(), volatility_divisor: float = 1.0
+) -> DataFrame:
+    """Value every study quote by Black-Scholes at its quoted volatility, beside the traded price.
+
+    A ``volatility_divisor`` of 100 reads the quoted volatility as a percentage.
+    """
+    quotes = _quotes_with_terms(spark, data_dir, window)
+    valued = valuation.with_price_error(quotes.withColumn("implied_vol", quotes["implied_vol"] / volatility_divisor))
     return valued.select("row_id", *GROUP, "trade_date", "last_price", "model_price", "price_error")
 
 
@@ -83,8 +89,8 @@ def pricing_error_by_group(
     spark: SparkSession, data_dir: str, *, window: StudyWindow = StudyWindow(), seed: int = SEED
 ) -> DataFrame:
     """Go from raw snapshots to the formula's RMSE on a fresh, imputed test split, per ticker and side."""
-    quotes = materialize(_quotes_with_terms(spark, data_dir, window))
-    test_rows = with_split(quotes, split_cutoffs(quotes, seed), seed).filter(is_test())
+    quotes = materialize(with_lot(_quotes_with_terms(spark, data_dir, window), seed))
+    test_rows = with_split(quotes, materialize(split_cutoffs(quotes))).filter(is_test())
     return valuation.black_scholes_errors(impute_per_split(test_rows, [*BASE_FEATURES, LABEL]))
 
 
@@ -106,7 +112,8 @@ def calibrate_daily_volatility(spark: SparkSession, data_dir: str, *, splits_dir
 
 def put_call_parity_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find inconsistent chains by how far each downloaded expiry's quotes lie from put-call parity."""
-    snapshots, closes = read_table(spark, data_dir, "option_snapshots"), read_table(spark, data_dir, "market_closes")
+    snapshots = read_table(spark, data_dir, "option_snapshots")
+    closes = read_table(spark, data_dir, "market_closes")
     return valuation.parity_gaps(snapshots, closes)
 
 

@@ -25,7 +25,8 @@ def with_european_value(options: str, volatility: str = "implied_vol", name: str
         - strike * exp(-risk_free_rate * time_to_maturity) * {_normal_cdf("wd2")}) AS {name}
     FROM (
         SELECT *, if({_HAS_TERMS}, {volatility} * sqrt(time_to_maturity), NULL) AS deviation,
-            if({_HAS_TERMS}, ln(spot / strike) + risk_free_rate * time_to_maturity + deviation ^ 2 / 2, NULL) / deviation AS d1,
+            if({_HAS_TERMS}, ln(spot / strike) + risk_free_rate * time_to_maturity + deviation ^ 2 / 2,
+                NULL) / deviation AS d1,
             {_SIGN} * d1 AS wd1, {_SIGN} * (d1 - deviation) AS wd2
         FROM ({options})
     )
@@ -46,7 +47,8 @@ def _lattice_values(options: str, key: str) -> str:
         FROM terms WHERE p BETWEEN 0 AND 1 AND u <= 1e4
         UNION ALL
         SELECT * EXCLUDE (step, american, european), step - 1,
-            [greatest(w * (spot * u ^ (2 * j - step + 1) - strike), (p * american[j + 2] + (1 - p) * american[j + 1]) / g)
+            [greatest(w * (spot * u ^ (2 * j - step + 1) - strike),
+                (p * american[j + 2] + (1 - p) * american[j + 1]) / g)
                 FOR j IN range(step)],
             [(p * european[j + 2] + (1 - p) * european[j + 1]) / g FOR j IN range(step)]
         FROM lattice WHERE step > 0
@@ -102,7 +104,8 @@ FROM ({_VALUED_QUOTES}) WHERE price_error IS NOT NULL GROUP BY ALL
 TWO_SIDED_QUOTES = """
 SELECT *, (expiration - snapshot_date) / 365.25::DOUBLE AS time_to_maturity,
     (SELECT max(close_value) FROM market_closes WHERE symbol = ticker AND close_date = snapshot_date) AS spot,
-    (SELECT max(close_value) / 100 FROM market_closes WHERE symbol = '^IRX' AND close_date = snapshot_date) AS risk_free_rate
+    (SELECT max(close_value) / 100
+        FROM market_closes WHERE symbol = '^IRX' AND close_date = snapshot_date) AS risk_free_rate
 FROM option_snapshots WHERE bid > 0 AND ask >= bid
 """
 
@@ -125,7 +128,8 @@ RESIDUAL_CORRELATIONS = f"""
 WITH pairs AS (
     SELECT ticker, option_type, signal_name, if(cell IS NULL, NULL, (last_price - model_price) / spot) AS y,
         if(y IS NULL, NULL, cell) AS x
-    FROM ({with_european_value("FROM pricing_samples")}) UNPIVOT INCLUDE NULLS (cell FOR signal_name IN (gs, sc, vix, pcr))
+    FROM ({with_european_value("FROM pricing_samples")})
+        UNPIVOT INCLUDE NULLS (cell FOR signal_name IN (gs, sc, vix, pcr))
 ),
 fits AS (
     SELECT ticker, option_type, signal_name, count(y) AS n_pairs, corr(y, x) AS r, regr_slope(y, x) AS b,

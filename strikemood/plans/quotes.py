@@ -1,9 +1,12 @@
 """Jobs that check, deduplicate and summarise the loaded option snapshots."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strikemood.operators import profiles, quality, quotes, ratios
+from strikemood.operators.ordering import first_per_key
 from strikemood.operators.sizing import spread
 from strikemood.plans.inputs import Tickers, load_snapshots, load_study_quotes, load_underlyings
 from strikemood.sources.outputs import Workspace
@@ -28,9 +31,11 @@ def audit_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.row_count_report(read_table(spark, data_dir, "option_snapshots"))
 
 
-def dedupe_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each trade once, as the earliest download showed it."""
-    return quotes.first_sightings(load_snapshots(spark, data_dir))
+def dedupe_quotes(spark: SparkSession, data_dir: str, *, keys: Sequence[str] | None = None) -> DataFrame:
+    """Keep each trade once, as the earliest download showed it. ``keys`` names other columns to go by."""
+    if keys is None:
+        return quotes.first_sightings(load_snapshots(spark, data_dir))
+    return first_per_key(load_snapshots(spark, data_dir, [*quotes.QUOTE_COLUMNS, *keys]), keys, quotes.SIGHTING_ORDER)
 
 
 def find_duplicate_quotes(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -39,8 +44,10 @@ def find_duplicate_quotes(spark: SparkSession, data_dir: str, *, output_dir: str
     The files are in order of trade time and symbol.
     """
     columns = ("row_id", *TRADE_KEY, "ticker", "source_file", "snapshot_date", "last_price", "implied_vol")
-    repeated = quotes.repeated_sightings(load_snapshots(spark, data_dir, columns))
-    report = repeated.orderBy(F.asc_nulls_last("last_trade_ts"), F.asc_nulls_last("contract_symbol"), "row_id")
+    # Numbering the rows at the scan lets the sort share even exact copies among its tasks.
+    snapshots = load_snapshots(spark, data_dir, columns).withColumn("scan_no", F.monotonically_increasing_id())
+    order = (F.asc_nulls_last("last_trade_ts"), F.asc_nulls_last("contract_symbol"), "row_id", "scan_no")
+    report = quotes.repeated_sightings(snapshots).orderBy(*order).drop("scan_no")
     return Workspace(spark, output_dir).save("duplicate_quotes", report)
 
 

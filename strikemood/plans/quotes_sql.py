@@ -51,7 +51,8 @@ FROM option_snapshots QUALIFY n_copies > 1
 
 QUOTES_BY_SIDE = """
 SELECT * FROM (
-    SELECT unnest(['call', 'put']) AS side_name, row_id, lower(source_file) AS type_text, ticker, contract_symbol, last_price
+    SELECT unnest(['call', 'put']) AS side_name, row_id, lower(source_file) AS type_text,
+        ticker, contract_symbol, last_price
     FROM option_snapshots
 ) WHERE contains(type_text, side_name)
 """

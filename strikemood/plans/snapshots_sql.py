@@ -4,6 +4,7 @@ from strikemood.sources.snapshot_csv import HEADER_COLUMNS
 from strikemood.sources.tables import COUNT_FIELDS, QUOTE_FIELDS
 
 _NUMBERS = [name for name, kind in QUOTE_FIELDS.items() if kind == "double"]
+_WITHOUT_NAN = ", ".join(f"if(isnan({name}), NULL, {name}) AS {name}" for name in _NUMBERS)
 _WHOLE_COUNTS = ", ".join(f"{name}::BIGINT AS {name}" for name in COUNT_FIELDS)
 _FETCHES = "SELECT DISTINCT ON (fetch_id) * FROM option_chains"
 
@@ -14,8 +15,9 @@ elements AS (
     UNION ALL
     SELECT *, 'put' AS option_type, unnest(puts) AS quote FROM fetched
 ),
-quotes AS (SELECT fetch_id, ticker, snapshot_date, option_type, quote.*, expiration FROM elements WHERE quote IS NOT NULL),
-finite AS (SELECT * REPLACE ({", ".join(f"if(isnan({name}), NULL, {name}) AS {name}" for name in _NUMBERS)}) FROM quotes)
+quotes AS (SELECT fetch_id, ticker, snapshot_date, option_type, quote.*, expiration
+    FROM elements WHERE quote IS NOT NULL),
+finite AS (SELECT * REPLACE ({_WITHOUT_NAN}) FROM quotes)
 SELECT * REPLACE ({_WHOLE_COUNTS}) FROM finite
 """
 
@@ -80,10 +82,12 @@ _ALL_PARSE = " AND ".join(
 )
 _FILE_LINES = f"""
 WITH bodies AS (
-    SELECT file_path, names, string_split(unnest(lines[2:]), ',') AS fields, generate_subscripts(lines[2:], 1) AS line_no
+    SELECT file_path, names, string_split(unnest(lines[2:]), ',') AS fields,
+        generate_subscripts(lines[2:], 1) AS line_no
     FROM ({_FILE_HEADERS}) WHERE ends_with(file_path, '.csv') AND list_contains(names, 'contractSymbol')
 ),
-judged AS (SELECT *, len(fields) = len(names) AND fields <> names AND {_ALL_PARSE} AS good FROM (SELECT *, {_FIELDS} FROM bodies))
+judged AS (SELECT *, len(fields) = len(names) AND fields <> names AND {_ALL_PARSE} AS good
+    FROM (SELECT *, {_FIELDS} FROM bodies))
 SELECT * EXCLUDE (names, fields) REPLACE ({_TYPED_FIELDS}) FROM judged
 """
 
@@ -96,7 +100,8 @@ FILE_QUOTES = f"SELECT * EXCLUDE (line_no) FROM ({NUMBERED_FILE_QUOTES})"
 
 FILE_REPORT = f"""
 WITH counts AS (
-    SELECT file_path, count(*) FILTER (good) AS good, count(*) FILTER (NOT good) AS bad FROM ({_FILE_LINES}) GROUP BY ALL
+    SELECT file_path, count(*) FILTER (good) AS good, count(*) FILTER (NOT good) AS bad
+    FROM ({_FILE_LINES}) GROUP BY ALL
 ),
 judged AS (
     SELECT *, {list(HEADER_COLUMNS)} AS usual,

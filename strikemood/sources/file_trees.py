@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strikemood.sources.folders import Folder
+from strikemood.sources.tables import file_stream
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -19,6 +20,13 @@ def _text() -> Column:
     return F.try_validate_utf8(F.col("content").cast("string")).alias("file_text")
 
 
+def files_fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A short text that changes when any file under these paths comes, goes or changes. No file is opened."""
+    files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    n_files, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{n_files} files with digest {digest}"
+
+
 def list_file_tree(spark: SparkSession, root: str) -> DataFrame:
     """The ``file_path`` of every file at any depth under the root. No file is opened.
 
@@ -44,8 +52,6 @@ def read_file_tree(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_file_tree(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
     """The ``file_path`` and ``file_text`` of each file that lands under the root, however old its timestamp."""
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-    reader = reader.options(recursiveFileLookup=True, ignoreCorruptFiles=True, maxFileAge="36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(root).select(_relative_path(spark, root, F.col("_metadata.file_path")), _text())
+    reader = file_stream(spark, BINARY_FILE_SCHEMA, files_per_batch)
+    files = reader.load(root, "binaryFile", recursiveFileLookup=True, ignoreCorruptFiles=True)
+    return files.select(_relative_path(spark, root, F.col("_metadata.file_path")), _text())

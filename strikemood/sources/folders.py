@@ -23,12 +23,6 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
-    def fingerprint(self) -> str:
-        """A short text that changes when files beneath the path are added, removed or resized."""
-        content = self._files.getContentSummary(self._path)
-        modified = self._files.getFileStatus(self._path).getModificationTime()
-        return f"{self.absolute_path()}: {content.getFileCount()} files, {content.getLength()} bytes, at {modified}"
-
     def read_note(self, name: str) -> str | None:
         """The text of a small file, or None if there is no such file."""
         path = self._path_type(self._path, name)

@@ -48,14 +48,17 @@ def score_sheet(daily_sentiment: DataFrame, underlyings: DataFrame) -> DataFrame
 
     A sheet has a line per calendar day whatever the number of articles, so it is a single partition.
     """
-    tickers = [ticker for (ticker,) in underlyings.select("ticker").take(MAX_SHEET_TICKERS + 1)]
+    tickers = sorted(ticker for (ticker,) in underlyings.select("ticker").take(MAX_SHEET_TICKERS + 1))
     if len(tickers) > MAX_SHEET_TICKERS:
         raise ValueError(f"a sheet holds at most {MAX_SHEET_TICKERS} tickers; export them in several")
-    cells = F.map_from_entries(F.collect_list(F.struct("ticker", "sentiment_mean"))).alias("cells")
-    days = daily_sentiment.groupBy("seen_date").agg(cells).repartition(1).sortWithinPartitions("seen_date")
-    return days.select(
-        F.date_format("seen_date", SHEET_DATE_FORMAT).alias("date"),
-        *(days["cells"][ticker].alias(SIGNAL_PREFIXES["sc"] + ticker) for ticker in sorted(tickers)),
+    return (
+        daily_sentiment.groupBy("seen_date")
+        .pivot("ticker", tickers)
+        .max("sentiment_mean")
+        .toDF("date", *(SIGNAL_PREFIXES["sc"] + ticker for ticker in tickers))
+        .repartition(1)
+        .sortWithinPartitions("date")
+        .withColumn("date", F.date_format("date", SHEET_DATE_FORMAT))
     )
 
 

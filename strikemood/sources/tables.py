@@ -1,6 +1,7 @@
 """The landed input tables, ``<data_dir>/<name>.parquet``, and their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 # The fields of one quote in a downloaded option chain. Counts arrive as floating-point numbers.
 QUOTE_FIELDS = {
@@ -58,13 +59,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
+    """A reader of landing files that takes each one, however old its modification time."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream of the files that land in it."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the plain path of a single file; a pattern matches a file or a folder.
-    return reader.parquet(table_path(data_dir, "{" + name + "}"))
+    return file_stream(spark, SCHEMAS[name], files_per_batch).parquet(table_path(data_dir, "{" + name + "}"))
 
 
 def with_whole_counts(quotes: DataFrame) -> DataFrame:

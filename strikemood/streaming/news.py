@@ -21,7 +21,8 @@ def stream_ticker_sentiment(
     since the last run in the same ``output_dir``.
     """
     windows = Workspace(spark, output_dir).table("window_sentiment", ["month"])
-    underlyings, lexicon = read_table(spark, data_dir, "underlyings"), read_table(spark, data_dir, "sentiment_lexicon")
+    underlyings = read_table(spark, data_dir, "underlyings")
+    lexicon = read_table(spark, data_dir, "sentiment_lexicon")
     delivered = in_english(stream_table(spark, data_dir, "news_articles", files_per_batch))
 
     def store(new_articles: DataFrame, batch_no: int) -> None:

@@ -34,7 +34,8 @@ def stream_snapshot_files(
     Broken lines go to ``ingested_bad_lines``.
     """
     workspace = Workspace(spark, output_dir)
-    quotes, quarantine = workspace.table("ingested_quotes"), workspace.table("ingested_bad_lines")
+    quotes = workspace.table("ingested_quotes")
+    quarantine = workspace.table("ingested_bad_lines")
     if input_root:
         files = stream_file_tree(spark, input_root, files_per_batch)
     else:
@@ -106,7 +107,8 @@ def stream_put_call_ratio(
     ``counted_trades``, and the days on which they change are summed again.
     """
     workspace = Workspace(spark, output_dir)
-    trades, ratios = workspace.table("counted_trades", ["trade_date"]), workspace.table("daily_ratio")
+    trades = workspace.table("counted_trades", ["trade_date"])
+    ratios = workspace.table("daily_ratio")
     snapshots = with_whole_counts(stream_table(spark, data_dir, "option_snapshots", files_per_batch))
     sightings = snapshots.select(*TRADE_KEY, *SIGHTING_ORDER, *GROUP, "expiration", "volume")
 

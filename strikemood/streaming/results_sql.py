@@ -24,7 +24,8 @@ RUNNING_RATIO = f"SELECT *, {RATIO} FROM ({DAILY_VOLUMES})"
 
 ALERTS = f"""
 SELECT DISTINCT row_id, ticker, contract_symbol, snapshot_date, bid, ask, model_price,
-    CASE WHEN model_price > 1.2 * ask + 0.05 THEN 'cheap' WHEN model_price < 0.8 * bid - 0.05 THEN 'rich' END AS alert_kind
+    CASE WHEN model_price > 1.2 * ask + 0.05 THEN 'cheap'
+        WHEN model_price < 0.8 * bid - 0.05 THEN 'rich' END AS alert_kind
 FROM ({with_european_value(TWO_SIDED_QUOTES)}) WHERE implied_vol >= 0.0001 AND alert_kind IS NOT NULL
 """
 

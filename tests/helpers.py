@@ -27,7 +27,8 @@ class Landing:
             Path(table_path(self.path, name)).mkdir(parents=True)
 
     def add(self, name, *rows):
-        folder, schema = Path(table_path(self.path, name)), to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
+        folder = Path(table_path(self.path, name))
+        schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
         pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / f"{len(list(folder.iterdir()))}.parquet")
         return self
 

@@ -70,7 +70,9 @@ def test_a_node_with_too_few_rows_is_not_split(random):
 
 @pytest.mark.parametrize("activation", ACTIVATIONS)
 def test_gradients_match_finite_differences(random, activation):
-    network, x, y = Network((4, 3), activation), random.normal(size=(9, 2)), random.normal(size=9)
+    network = Network((4, 3), activation)
+    x = random.normal(size=(9, 2))
+    y = random.normal(size=9)
     parameters = random.normal(size=3 * 4 + 5 * 3 + 4)
 
     def loss(values):
@@ -78,19 +80,22 @@ def test_gradients_match_finite_differences(random, activation):
 
     gradient = np.zeros_like(parameters)
     network.backpropagate(network.layers(parameters, 2), x, y, network.layers(gradient, 2))
-    differences = [(loss(parameters + step) - loss(parameters - step)) / 2e-6 for step in 1e-6 * np.eye(len(parameters))]
+    steps = 1e-6 * np.eye(len(parameters))
+    differences = [(loss(parameters + step) - loss(parameters - step)) / 2e-6 for step in steps]
     assert gradient == pytest.approx(differences, rel=1e-5, abs=1e-7)
 
 
 @pytest.mark.parametrize("optimizer", OPTIMIZERS)
 def test_every_optimizer_learns_a_plane(random, optimizer):
     x = random.normal(size=(300, 2)).astype(np.float32)
-    y, network = 200 + 30 * x[:, 0].astype(float), Network((16, 16), "tanh", optimizer, learning_rate=0.01)
+    y = 200 + 30 * x[:, 0].astype(float)
+    network = Network((16, 16), "tanh", optimizer, learning_rate=0.01)
     assert np.abs(network.predict(network.fit(x, y, random), x) - y).mean() < 0.1 * y.std()
 
 
 def test_trials_span_the_search_ranges_and_a_budget_changes_only_sizes():
-    forests, boosted, networks = (draw_trials(name, Budget(n_trials=4000), 1) for name in ("forest", "boosting", "network"))
+    many = Budget(n_trials=4000)
+    forests, boosted, networks = (draw_trials(name, many, 1) for name in ("forest", "boosting", "network"))
 
     def span(values):
         return min(values), max(values)
@@ -101,5 +106,6 @@ def test_trials_span_the_search_ranges_and_a_budget_changes_only_sizes():
     assert span([len(trial.layer_widths) for trial in networks]) == (2, 10)
     assert span([width for trial in networks for width in trial.layer_widths]) == (2, 128)
 
-    full, capped = draw_trials("boosting", STUDY_BUDGET, 42), draw_trials("boosting", Budget(boosting_rounds=7), 42)
+    full = draw_trials("boosting", STUDY_BUDGET, 42)
+    capped = draw_trials("boosting", Budget(boosting_rounds=7), 42)
     assert [(7, trial.learning_rate) for trial in full] == [(trial.n_rounds, trial.learning_rate) for trial in capped]

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from strikemood import cli
+from strikemood.models.budget import Budget
 from strikemood.sources.outputs import Table
 from tests.helpers import column, sighting, utc
 
@@ -24,6 +25,11 @@ def test_options_take_the_types_of_the_jobs_parameters():
     assert (options.lookback_skip_weekends, options.tickers) == (False, None)
 
 
+def test_a_budget_is_named_and_may_be_changed():
+    options = cli.build_parser().parse_args(["run_forest_ablation", "in", "--design-budget", "study,n_trials=4"])
+    assert options.design_budget == Budget(n_trials=4)
+
+
 def test_a_job_runs_with_its_options_and_writes_its_result(spark, landing, output_dir):
     landing.list_tickers("AA", "BB").add(
         "option_snapshots",

@@ -109,7 +109,8 @@ def test_late_articles_refresh_only_their_days_after_an_empty_batch(spark, landi
 def test_a_quote_stream_resumes_after_a_stop_without_loss_or_doubling(
     spark, landing, output_dir, job, table, columns, expected
 ):
-    closes = [{"symbol": symbol, "close_date": SECOND, "close_value": value} for symbol, value in (("AA", 120), ("^IRX", 4))]
+    values = {"AA": 120, "^IRX": 4}
+    closes = [{"symbol": symbol, "close_date": SECOND, "close_value": value} for symbol, value in values.items()]
     landing.list_tickers("AA").add("market_closes", *closes * 2).add("option_snapshots", *ON_TIME * 2)
     with stopping_after_write_to(table, 0):
         job(spark, landing.path, output_dir=output_dir)
@@ -119,7 +120,8 @@ def test_a_quote_stream_resumes_after_a_stop_without_loss_or_doubling(
 
 def test_every_trade_of_the_landed_snapshots_is_emitted_once_as_one_of_its_rows(spark, data_dir, duck):
     trades = quote_streams.stream_dedupe_quotes(spark, data_dir)
-    stored, found = set(duck.sql(f"SELECT {', '.join(trades.columns)} FROM option_snapshots").fetchall()), tuples(trades)
+    stored = set(duck.sql(f"SELECT {', '.join(trades.columns)} FROM option_snapshots").fetchall())
+    found = tuples(trades)
     assert set(found) <= stored
     assert len(found) == len({row[:2] for row in found}) == len({row[:2] for row in stored})
 
@@ -144,7 +146,8 @@ def test_files_landing_in_a_folder_tree_are_ingested_once(spark, landing, output
         (tmp_path / "raw" / folder / "AA_calls_2025-10-01.csv").write_text("contractSymbol,volume\nA,2\nB,\ncut\n")
 
     def run():
-        return quote_streams.stream_snapshot_files(spark, landing.path, input_root=str(tmp_path / "raw"), output_dir=output_dir)
+        root = str(tmp_path / "raw")
+        return quote_streams.stream_snapshot_files(spark, landing.path, input_root=root, output_dir=output_dir)
 
     land("Tech/desk 1")
     with stopping_after_write_to("ingested_quotes", 0):

@@ -1,14 +1,17 @@
 """Preparation and ridge regression against row-by-row NumPy versions."""
 
+from itertools import groupby
+
 import numpy as np
 import pytest
 
-from strikemood.models.preparation import feature_names
+from strikemood.models.preparation import ModellingSet, feature_names
 from strikemood.models.ridge import TRIAL_PENALTIES
 from strikemood.models.search import rank_subsets
 from strikemood.plans import linear, preparation
+from strikemood.plans.inputs import load_samples
 from strikemood.study import ALL_SIGNALS, LABEL, SIGNAL_SUBSETS
-from tests.helpers import assert_same_rows, tuples, written
+from tests.helpers import assert_same_rows, column, tuples, written
 from tests.samples import model_groups, planted_samples, rmse
 
 
@@ -26,7 +29,8 @@ def ridge_errors(train, test, penalty):
 
 def fold_errors(train, penalty):
     folds = np.array_split(np.arange(len(train)), 5)
-    return [(len(fold), rmse(ridge_errors(np.delete(train, fold, axis=0), train[fold], penalty)) ** 2) for fold in folds]
+    errors = [ridge_errors(np.delete(train, fold, axis=0), train[fold], penalty) for fold in folds]
+    return [(len(fold), rmse(fold) ** 2) for fold in errors]
 
 
 def expected_ablation(data_dir):
@@ -74,6 +78,16 @@ def test_search_picks_the_first_best_penalty_and_records_every_trial(spark, samp
     assert written(spark, output_dir, "ridge_trials").count() == len(expected) * len(TRIAL_PENALTIES)
 
 
+def test_ranking_matches_row_by_row_fits(spark, data_dir):
+    expected = []
+    for key, rows in groupby(expected_ablation(data_dir), key=lambda row: row[:2]):
+        errors = {row[2]: row[5:] for row in rows}
+        (_, none, _), (_, every, _) = errors.pop("none"), errors.pop(ALL_SIGNALS)
+        reported, _, best = min((round(error, 3), name.count("+"), name) for name, (_, error, _) in errors.items())
+        expected.append((*key, none, best, *errors[best], every, reported < round(none, 3)))
+    assert_same_rows(tuples(linear.rank_signal_subsets(spark, data_dir)), expected)
+
+
 def test_the_planted_signal_ranks_first(spark, landing):
     landing.add("pricing_samples", *planted_samples(300))
     ((best, helps),) = tuples(linear.rank_signal_subsets(spark, landing.path), "best_signals", "signals_help")
@@ -103,3 +117,11 @@ def test_scaling_of_spread_constant_and_absent_columns(spark, landing):
     assert_same_rows(by_own, [(n, strike, 0, None) for n, strike in enumerate((-z, 0, z, 0, 0), start=1)])
     by_train = tuples(preparation.prepare_with_train_statistics(spark, landing.path), *columns)
     assert_same_rows(by_train, [(n, strike, 0, 0) for n, strike in enumerate((-z, 0, z, 0), start=1)])
+
+
+def test_test_rows_are_scaled_by_the_train_rows_unless_asked_otherwise(spark, landing):
+    rows = [{**row, "spot": row["spot"] + 10 * (row["split_name"] == "test")} for row in planted_samples(30)]
+    data = ModellingSet(load_samples(spark, landing.add("pricing_samples", *rows).path))
+    assert min(column(data.test(), "spot")) > 10
+    own = column(data.test(per_split=True), "spot")
+    assert (np.mean(own), np.std(own)) == pytest.approx((0, 1), abs=1e-9)

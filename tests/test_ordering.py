@@ -47,7 +47,7 @@ def test_describing_columns_with_no_or_one_value(spark):
 
 @pytest.mark.parametrize(("n_rows", "is_broadcast"), [(10, True), (11, False)])
 def test_a_lookup_is_broadcast_only_within_its_bound(spark, monkeypatch, n_rows, is_broadcast):
-    monkeypatch.setattr(sizing, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(sizing, "SMALL_SOURCE_BYTES", 0)
     monkeypatch.setattr(sizing, "BROADCAST_ROWS", 10)
     lookup = sizing.broadcast_if_small(spark.range(n_rows))
     assert ("broadcast" in lookup._jdf.queryExecution().analyzed().toString()) is is_broadcast

@@ -21,7 +21,8 @@ def workspace(spark, output_dir):
 def test_csv_keeps_awkward_values_exactly(spark, workspace):
     texts = [None, "", " padded ", 'say "x", y', "two\nlines", "cr\r\nlf", "back\\slash", "été 舟", "#hash"]
     rows = [(text, "Real Estate", 1e-05 * n, utc(f"1970-01-01 00:00:0{n}.000123")) for n, text in enumerate(texts)]
-    frame = spark.createDataFrame([*rows, (None, "007", None, None)], "text string, part string, x double, at timestamp")
+    rows.append((None, "007", None, None))
+    frame = spark.createDataFrame(rows, "text string, part string, x double, at timestamp")
     assert tuples(workspace.save("odd", frame, ["part"], "csv")) == tuples(frame)
 
 

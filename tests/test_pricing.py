@@ -2,7 +2,8 @@
 
 import math
 from collections import defaultdict
-from statistics import NormalDist, fmean
+from datetime import date
+from statistics import fmean
 
 import pytest
 from hypothesis import given, settings
@@ -15,7 +16,8 @@ from strikemood.operators import volatility
 from strikemood.operators.valuation import with_settled_value
 from strikemood.plans import pricing
 from strikemood.plans.features_sql import ENRICHED_QUOTES
-from tests.helpers import assert_same_rows, physical_plan, tuples
+from tests.helpers import assert_same_rows, physical_plan, sighting, tuples
+from tests.scalar_pricing import formula, scalar_lattice
 
 TERMS = "option_type, spot, strike, time_to_maturity, risk_free_rate"
 SCHEMA = """option_type string, spot double, strike double, time_to_maturity double, risk_free_rate double,
@@ -23,32 +25,27 @@ SCHEMA = """option_type string, spot double, strike double, time_to_maturity dou
 TEXTBOOK = [(side, 100.0, 100.0, 1.0, 0.05, 0.2) for side in ("call", "put")]
 
 
-def formula(side, spot, strike, years, rate, vol):
-    sign, cdf = (1 if side == "call" else -1), NormalDist().cdf
-    d1 = (math.log(spot / strike) + (rate + vol * vol / 2) * years) / (vol * math.sqrt(years))
-    return sign * (spot * cdf(sign * d1) - strike * math.exp(-rate * years) * cdf(sign * (d1 - vol * math.sqrt(years))))
-
-
-def scalar_lattice(side, spot, strike, years, rate, vol, steps):
-    sign, up, growth = (1 if side == "call" else -1), math.exp(vol * math.sqrt(years / steps)), math.exp(rate * years / steps)
-    chance, later = (growth - 1 / up) / (up - 1 / up), [0.0] * (steps + 2)
-    for step in range(steps, -1, -1):
-        held = [(chance * later[ups + 1] + (1 - chance) * later[ups]) / growth for ups in range(step + 1)]
-        later = [max(value, sign * (spot * up ** (2 * ups - step) - strike)) for ups, value in enumerate(held)]
-    return later[0]
-
-
 def valued(spark, options):
     frame = with_european_value(spark.createDataFrame(options, SCHEMA), F.col("implied_vol"))
     return frame.withColumn("american", lattice_value())
 
 
 def test_textbook_values(spark):
-    call, put = tuples(valued(spark, TEXTBOOK), "option_type", "model_price", *(lattice_value(n).alias(f"n{n}") for n in (1, 2, 50, 100)))
+    lattices = (lattice_value(steps).alias(f"steps_{steps}") for steps in (1, 2, 50, 100))
+    call, put = tuples(valued(spark, TEXTBOOK), "option_type", "model_price", *lattices)
     assert call[1:] == pytest.approx((10.450584, 12.162285, 9.540501, 10.410692, 10.430612), abs=1e-6)
     assert put[1:] == pytest.approx((5.573526, 7.285227, 5.737654, 6.073728, 6.082354), abs=1e-6)
 
 
+def test_a_volatility_read_as_a_percentage_leaves_only_the_forward_value(spark, landing):
+    closes = {"AA": 100.0, "^IRX": 5.0}
+    day = {"close_date": date(2025, 10, 1)}
+    landing.add("market_closes", *({"symbol": symbol, "close_value": value, **day} for symbol, value in closes.items()))
+    landing.list_tickers("AA").add("option_snapshots", sighting(1), sighting(2, option_type="put", contract_symbol="P"))
+    found = tuples(pricing.price_european(spark, landing.path, volatility_divisor=100), "row_id", "model_price")
+    assert_same_rows(found, [(1, 100 - 100 * math.exp(-0.05 * 51 / 365.25)), (2, 0.0)])
+
+
 def test_unusable_terms_give_null_and_no_error(spark):
     call = TEXTBOOK[0]
     faults = [(place, bad) for place in (1, 2, 3, 5) for bad in (None, 0.0, -1.0)] + [(4, None)]
@@ -61,7 +58,8 @@ def test_extreme_volatilities_have_a_formula_value_but_no_lattice(spark):
     assert found == [(pytest.approx(100 - 100 * math.exp(-0.05)), None), (pytest.approx(100), None)]
 
 
-market_terms = st.tuples(st.floats(1, 500), st.floats(1, 500), st.floats(0.01, 3), st.floats(0, 0.1), st.floats(0.05, 2))
+prices = st.floats(1, 500)
+market_terms = st.tuples(prices, prices, st.floats(0.01, 3), st.floats(0, 0.1), st.floats(0.05, 2))
 
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
@@ -70,7 +68,8 @@ def test_values_obey_parity_and_exercise_bounds(spark, markets):
     rows = tuples(valued(spark, [(side, *terms) for terms in markets for side in ("call", "put")]))
     values = {row[:6]: row[6:] for row in rows}
     for spot, strike, years, rate, vol in markets:
-        (call, american_call), (put, american_put) = (values[s, spot, strike, years, rate, vol] for s in ("call", "put"))
+        call, american_call = values["call", spot, strike, years, rate, vol]
+        put, american_put = values["put", spot, strike, years, rate, vol]
         assert call == pytest.approx(formula("call", spot, strike, years, rate, vol), abs=1e-10)
         assert call - put == pytest.approx(spot - strike * math.exp(-rate * years), abs=1e-10)
         assert american_put >= max(strike - spot, 0) and american_call >= max(spot - strike, 0)
@@ -100,7 +99,8 @@ def test_lattices_that_settle_at_fifty_steps_have_the_american_value(spark, data
 
 
 def test_solved_volatility_reproduces_each_trade(spark, data_dir, duck):
-    quotes = {row[0]: row[1:] for row in duck.sql(f"SELECT row_id, last_price, {TERMS} FROM ({ENRICHED_QUOTES})").fetchall()}
+    enriched = duck.sql(f"SELECT row_id, last_price, {TERMS} FROM ({ENRICHED_QUOTES})").fetchall()
+    quotes = {row[0]: row[1:] for row in enriched}
     found = tuples(pricing.solve_implied_volatility(spark, data_dir), "row_id", "outcome", "solved_vol")
     assert len(found) == len(quotes)
     for row_id, outcome, vol in found:
@@ -117,7 +117,8 @@ def test_solved_volatility_reproduces_each_trade(spark, data_dir, duck):
 
 def test_daily_volatility_reproduces_each_days_mean_price(spark, data_dir, duck):
     days = defaultdict(list)
-    for ticker, day, *option in duck.sql(f"SELECT ticker, trade_date, last_price, {TERMS} FROM pricing_samples").fetchall():
+    samples = duck.sql(f"SELECT ticker, trade_date, last_price, {TERMS} FROM pricing_samples").fetchall()
+    for ticker, day, *option in samples:
         if None not in option and min(option[2:5]) > 0:
             days[ticker, day].append(option)
 
@@ -140,7 +141,7 @@ def test_daily_volatility_of_flat_curves_and_impossible_prices(spark):
     rows += [("free", 1, *TEXTBOOK[0][:5], 0.0), ("dear", 1, *TEXTBOOK[0][:5], 100.0)]
     frame = spark.createDataFrame(rows, f"ticker, trade_date, {TERMS}, last_price".split(", "))
     found = dict(tuples(volatility.daily_volatility(frame), "ticker", "fitted_vol"))
-    assert found == {"far": pytest.approx(1.1, abs=1e-9), "wild": pytest.approx(4.9, abs=1e-9), "free": None, "dear": None}
+    assert found == pytest.approx({"far": 1.1, "wild": 4.9, "free": None, "dear": None}, abs=1e-9)
 
 
 def test_the_formula_runs_no_python(spark, data_dir):

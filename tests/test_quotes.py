@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from strikemood.operators.features import split_cutoffs, with_split
+from strikemood.operators.splits import split_cutoffs, with_lot, with_split
 from strikemood.plans import features, quotes
 from tests.helpers import column, physical_plan, records, sighting, tuples, utc, written
 
@@ -30,6 +30,7 @@ def test_the_earliest_download_wins_and_nulls_match_nulls(spark, landing):
         (5, 2, None),
         (6, 2, None),
     ]
+    assert column(quotes.dedupe_quotes(spark, landing.path, keys=["ticker"]), "row_id") == [2, 5]
     counts = tuples(quotes.audit_row_counts(spark, landing.path), "ticker", "n_rows", "n_duplicated", "n_quotes")
     assert counts == [("AA", 6, 5, 2), ("BB", 1, 1, 1)]
 
@@ -132,7 +133,8 @@ def test_the_split_is_an_exact_fifth_that_depends_on_the_seed_and_not_on_row_ord
     )
 
     def test_sets(rows, seed):
-        tested = with_split(rows, split_cutoffs(rows, seed), seed).filter("split_name = 'test'")
+        drawn = with_lot(rows, seed)
+        tested = with_split(drawn, split_cutoffs(drawn)).filter("split_name = 'test'")
         return tuples(tested.groupBy("ticker").agg(F.count("*"), F.sum("id")))
 
     chosen = test_sets(trades, 42)
@@ -165,12 +167,14 @@ def test_sketched_quantiles_keep_their_rank_error(spark, data_dir, duck):
 
 def test_sketched_distinct_counts_are_within_five_percent(spark, data_dir, duck):
     exact = """
-        SELECT level, member, count(*), count(DISTINCT contract_symbol), count(DISTINCT (contract_symbol, last_trade_ts))
+        SELECT level, member, count(*), count(DISTINCT contract_symbol),
+            count(DISTINCT (contract_symbol, last_trade_ts))
         FROM (
             SELECT *, unnest(['ticker', 'sector', 'market']) AS level, unnest([ticker, sector, 'ALL']) AS member
             FROM option_snapshots WHERE contract_symbol IS NOT NULL AND last_trade_ts IS NOT NULL
         ) GROUP BY ALL"""
-    found, expected = tuples(quotes.approx_distinct_quotes(spark, data_dir)), sorted(duck.sql(exact).fetchall())
+    found = tuples(quotes.approx_distinct_quotes(spark, data_dir))
+    expected = sorted(duck.sql(exact).fetchall())
     assert [row[:3] for row in found] == [row[:3] for row in expected]
     for estimate, truth in zip(found, expected):
         assert estimate[3:] == pytest.approx(truth[3:], rel=0.05, abs=2)
