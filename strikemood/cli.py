@@ -50,6 +50,19 @@ JOB_MODULES = (
 # How an option's text becomes a value, for the types whose constructor doesn't do that.
 PARSERS = {date: date.fromisoformat, Budget: parse_budget}
 
+# Help for the options that many jobs share. A job's description explains its other ones.
+OPTION_HELP = {
+    "output_dir": "where the job's tables go; by default a new folder under spark.checkpoint.dir",
+    "tickers": "only these tickers",
+    "sides": "only these of call and put",
+    "splits_dir": "the output folder of a preprocessing job, to use instead of the landed samples",
+    "input_root": "a folder tree of raw snapshot files, to use instead of the landed ones",
+    "sheets_root": "a folder of signal sheets, to use instead of the landed ones",
+    "budget": "study, tuning or screening, with any changes: screening,n_trials=5 (default: %(default)s)",
+    "files_per_batch": "the most files in one micro-batch; by default all that have landed",
+    "window_closes_before": "use closes before this date; by default the window's end",
+}
+
 Job = Callable[..., DataFrame]
 
 
@@ -70,15 +83,19 @@ def _has_an_option_per_field(default: Any) -> bool:
     return dataclasses.is_dataclass(default) and type(default) not in PARSERS
 
 
+def _field_option(parameter: str, field: str) -> str:
+    return field if parameter == "settings" else f"{parameter}_{field}"
+
+
 def _add_option(parser: argparse.ArgumentParser, name: str, kind: Any, default: Any) -> None:
     """Add the option for one parameter, or one option per field for a settings object."""
     if _has_an_option_per_field(default):
         for field in dataclasses.fields(default):
-            _add_option(parser, f"{name}_{field.name}", field.type, getattr(default, field.name))
+            _add_option(parser, _field_option(name, field.name), field.type, getattr(default, field.name))
         return
     if isinstance(kind, types.UnionType):
         (kind,) = set(typing.get_args(kind)) - {types.NoneType}
-    how: dict[str, Any] = {"default": default, "help": "default: %(default)s"}
+    how: dict[str, Any] = {"default": default, "help": OPTION_HELP.get(name, "default: %(default)s")}
     if typing.get_origin(kind) is Sequence:
         how["nargs"], (kind,) = "+", typing.get_args(kind)
     if kind is bool:
@@ -92,7 +109,7 @@ def _option_value(options: argparse.Namespace, name: str, default: Any) -> Any:
     if not _has_an_option_per_field(default):
         return getattr(options, name)
     fields = (field.name for field in dataclasses.fields(default))
-    return type(default)(**{key: _option_value(options, f"{name}_{key}", getattr(default, key)) for key in fields})
+    return type(default)(**{field: getattr(options, _field_option(name, field)) for field in fields})
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -14,7 +14,7 @@ def path_identity(path: Column) -> dict[str, Column]:
     name = F.substring_index(path, "/", -1)
     return {
         "source_file": name,
-        "sector": F.substring_index(path, "/", 1),
+        "sector": F.when(path.contains("/"), F.substring_index(path, "/", 1)),
         "snapshot_date": parse_iso_date(F.regexp_extract(name, ISO_DATE_FORM, 0)),
         "ticker": F.substring_index(name, "_", 1),
         "option_type": F.when(name.contains("call"), "call").otherwise("put"),

@@ -1,0 +1,67 @@
+"""Cutting groups of any size into pieces that one task can hold.
+
+A group's train rows are ordered by ``moneyness`` and cut into cells, and each cell gets its own
+fit. A row to be priced goes to the one cell that covers its moneyness. A group that fits in a cell
+therefore has exactly one model. A larger one uses all its rows too, and both training and
+prediction stay linear in its size, which an average over random shards would not.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from strikemood.operators.ordering import running_totals, with_position
+from strikemood.operators.sizing import broadcast_if_small
+from strikemood.session import materialize
+
+# The most rows that a task trains on, and about the most that it prices, at a time.
+CELL_ROWS = 10_000
+BLOCK_ROWS = 30_000
+
+
+def with_moneyness(rows: DataFrame) -> DataFrame:
+    """Add strike over spot. Where that is unknown, a row counts as at the money."""
+    return rows.withColumn("moneyness", F.coalesce(F.try_divide("strike", "spot"), F.lit(1.0)).cast("float"))
+
+
+def _oversized_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    return rows.groupBy(*keys).count().filter(F.col("count") > limit).select(*keys)
+
+
+def in_cells(train: DataFrame, keys: Sequence[str], cell_rows: int = CELL_ROWS) -> DataFrame:
+    """Add ``cell``, from 0: the fewest equal bands of moneyness that keep a key's rows within the bound."""
+    if _oversized_keys(train, keys, cell_rows).isEmpty():
+        return train.withColumn("cell", F.lit(0).cast("long"))
+    n_rows = F.col("position_total")
+    cell_size = F.ceil(n_rows / F.ceil(n_rows / cell_rows))
+    ranked = with_position(train, keys, ["moneyness", F.xxhash64("sample_id")])
+    return ranked.select(*train.columns, F.floor((F.col("position") - 1) / cell_size).alias("cell"))
+
+
+def in_blocks(
+    cells: DataFrame, rows: DataFrame, keys: Sequence[str], row_id: str = "sample_id", block_rows: int = BLOCK_ROWS
+) -> tuple[DataFrame, DataFrame]:
+    """Pair the content of cells, be it train rows or models, with the rows that they are to price.
+
+    A row's ``cell`` is the number of cell borders at or below its moneyness. Any number of rows may
+    fall into one cell, so they also get a ``block`` of bounded size, and the cell's content is
+    returned once for each of its blocks. Usually there is just one.
+    """
+    borders = cells.filter(F.col("cell") > 0).groupBy(*keys, "cell").agg(F.min("moneyness").alias("moneyness"))
+    if _oversized_keys(rows, keys, block_rows).unionByName(borders.select(*keys)).isEmpty():
+        undivided = {"cell": F.lit(0), "block": F.lit(0)}
+        return cells.withColumns(undivided), rows.withColumns(undivided)
+
+    merged = rows.unionByName(borders.drop("cell"), allowMissingColumns=True)
+    counted = running_totals(merged, keys, ["moneyness", row_id], {"cell": F.isnull(row_id).cast("int")})
+    routed = materialize(counted.dropna(subset=row_id).select(*rows.columns, "cell"))
+
+    cell_key = [*keys, "cell"]
+    sizes = broadcast_if_small(routed.groupBy(cell_key).agg(F.ceil(F.count("*") / block_rows).alias("n_blocks")))
+    every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block")
+    own_block = F.pmod(F.xxhash64(row_id), "n_blocks").alias("block")
+    return (
+        cells.join(sizes, cell_key).select(*cells.columns, every_block),
+        routed.join(sizes, cell_key).select(*routed.columns, own_block),
+    )

@@ -10,6 +10,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strikemood.models.cells import with_moneyness
 from strikemood.operators.ordering import with_position
 from strikemood.operators.sizing import broadcast_if_small
 from strikemood.session import materialize
@@ -127,11 +128,6 @@ def under_subsets(rows: DataFrame, subsets: Iterable[str] = tuple(SIGNAL_SUBSETS
     return rows.selectExpr(*others, f"inline(array({', '.join(vectors)}))")
 
 
-def with_moneyness(rows: DataFrame) -> DataFrame:
-    """Add strike over spot, by which large groups are cut into cells. Unknown counts as at the money."""
-    return rows.withColumn("moneyness", F.coalesce(F.try_divide("strike", "spot"), F.lit(1.0)).cast("float"))
-
-
 class ModellingSet:
     """The samples that models are fitted on and scored with.
 
@@ -166,9 +162,11 @@ class ModellingSet:
         return prepare_features(with_moneyness(rows), statistics, pool, fill=False)
 
     def train(self) -> DataFrame:
+        """The standardized train rows."""
         return self.standardized(self.rows.filter(is_train()))
 
     def test(self, per_split: bool = False) -> DataFrame:
+        """The standardized test rows."""
         return self.standardized(self.rows.filter(is_test()), per_split)
 
     def with_sizes(self, results: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ strike, and predict the price, as multiples of the spot.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strikemood.models.preparation import ModellingSet, fill_gaps, is_train, under_subsets, with_moneyness
-from strikemood.models.training import fit_one_learner, predict
+from strikemood.models.cells import in_blocks, in_cells, with_moneyness
+from strikemood.models.preparation import ModellingSet, fill_gaps, is_train, under_subsets
+from strikemood.models.training import fit_models, predict
 from strikemood.models.trees import Boosting, Forest
 from strikemood.operators.sizing import broadcast_if_small
 from strikemood.sources.outputs import Workspace
@@ -27,7 +28,7 @@ def _per_unit_of_spot(filled: DataFrame) -> DataFrame:
 def save_models(data: ModellingSet, learner: Forest | Boosting, seed: int, store: Workspace) -> None:
     """Fit a model per group and save it with the statistics that fill a quote's gaps."""
     train = _per_unit_of_spot(data.rows.filter(is_train())).withColumn(LABEL, F.col(LABEL) / F.col("unit"))
-    store.table(MODELS).write(fit_one_learner(train, GROUP, learner, seed))
+    store.table(MODELS).write(fit_models(in_cells(train, GROUP), GROUP, learner, seed))
     store.table(STATISTICS).write(data.train_statistics)
 
 
@@ -37,7 +38,7 @@ def price_with_saved_models(quotes: DataFrame, store: Workspace) -> DataFrame:
     models = store.table(MODELS).read()
     columns = ("row_id", *GROUP, LABEL)
     filled = fill_gaps(quotes.select(*columns, *FEATURES), statistics, ["ticker"], FEATURES)
-    priced = predict(_per_unit_of_spot(filled), models, GROUP, row_id="row_id").select(
+    priced = predict(*in_blocks(models, _per_unit_of_spot(filled), GROUP, row_id="row_id"), GROUP).select(
         *columns, F.lit(True).alias("has_model"), (F.col("predicted_price") * F.col("unit")).alias("predicted_price")
     )
     unpriced = quotes.join(broadcast_if_small(statistics.select(*GROUP)), list(GROUP), "left_anti")

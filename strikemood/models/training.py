@@ -1,17 +1,13 @@
-"""Fitting and applying many models at once, with a bounded number of rows in every task.
+"""Fitting, validating and applying the models of all keys and cells in one Spark stage.
 
-The rows of a model's key, such as a ticker, side and signal subset, are ordered by moneyness and
-cut into cells of at most ``CELL_ROWS`` rows. Each cell gets its own fit, and a row to be priced goes
-to the one cell that covers its moneyness. A group that fits in a cell has exactly one model. A
-larger one uses all its rows too, and both training and prediction stay linear in its size, which
-an average over random shards would not.
-
-Rows carry ``sample_id``, ``moneyness``, ``features`` and, for training, ``last_price``.
+A key is whatever has its own model, such as a ticker, side and signal subset. Rows carry
+``features`` and come cut into cells and blocks; train rows also have ``sample_id`` and
+``last_price``. Where there are several learners, a row's ``trial_no`` names its own, from 1.
 """
 
 import io
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict
 
 import numpy as np
@@ -21,14 +17,12 @@ from pyspark.sql import functions as F
 
 from strikemood.models.network import Network
 from strikemood.models.trees import Arrays, Boosting, Forest
-from strikemood.operators.ordering import running_totals, with_position
 from strikemood.operators.sizing import shuffle_partitions
-from strikemood.session import materialize, ship_with_tasks
+from strikemood.session import ship_with_tasks
 from strikemood.study import LABEL
 
 ship_with_tasks(__name__)
 
-CELL_ROWS = 10_000
 # Fits differ in cost, so each core gets several tasks to even them out.
 TASKS_PER_CORE = 4
 
@@ -40,36 +34,26 @@ def settings_json(learner: Learner) -> str:
     return json.dumps(asdict(learner))
 
 
-def _oversized_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
-    return rows.groupBy(*keys).count().filter(F.col("count") > limit).select(*keys)
-
-
-def in_cells(train: DataFrame, keys: Sequence[str], cell_rows: int = CELL_ROWS) -> DataFrame:
-    """Add ``cell``, from 0: the fewest equal bands of moneyness that keep a key's rows within the bound."""
-    if _oversized_keys(train, keys, cell_rows).isEmpty():
-        return train.withColumn("cell", F.lit(0).cast("long"))
-    index, n = F.col("position") - 1, F.col("position_total")
-    cell = F.floor(index / F.ceil(n / F.ceil(n / cell_rows)))
-    ranked = with_position(train, keys, ["moneyness", F.xxhash64("sample_id")])
-    return ranked.select(*train.columns, cell.alias("cell"))
-
-
-def _by_task(rows: DataFrame, keys: Sequence[str], tasks_per_core: int = 1) -> GroupedData:
+def _by_task(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
     """Group rows for costly work. A fixed partition count keeps Spark from merging tasks by their few bytes."""
-    n_tasks = max(shuffle_partitions(rows), tasks_per_core * rows.sparkSession.sparkContext.defaultParallelism)
+    n_tasks = max(shuffle_partitions(rows), TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
     return rows.repartition(n_tasks, *keys).groupBy(*keys)
 
 
 def _training_tasks(train: DataFrame, keys: Sequence[str], *columns: str) -> GroupedData:
     # Single precision halves the shuffle and rounds away the noise of summing means in any order.
     features = F.col("features").cast("array<float>")
-    return _by_task(train.select(*keys, "sample_id", features, LABEL, *columns), keys, TASKS_PER_CORE)
+    return _by_task(train.select(*keys, "sample_id", features, LABEL, *columns), keys)
 
 
 def _schema(rows: DataFrame, kept: Sequence[str], added: str) -> str:
     return ", ".join([*(f"{name} {kind}" for name, kind in rows.select(*kept).dtypes), added])
 
 
+def _kept_columns(rows: DataFrame) -> list[str]:
+    return [name for name in rows.columns if name not in ("features", "moneyness", "cell", "block")]
+
+
 def _matrix(rows: pa.Table) -> np.ndarray:
     return rows["features"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1).astype(np.float32)
 
@@ -83,68 +67,69 @@ def _fit(learner: Learner, x: np.ndarray, y: np.ndarray, seed: int) -> Arrays:
     return {**fitted, "varying": varying, "mean_price": np.clip(y.mean(), y.min(), y.max())}
 
 
-def _predict(learner: Learner, model: Mapping[str, np.ndarray], x: np.ndarray) -> np.ndarray:
+def _predict(learner: Learner, model: Arrays, x: np.ndarray) -> np.ndarray:
     varying = model["varying"]
     return learner.predict(model, x[:, varying]) if varying.any() else np.full(len(x), model["mean_price"])
 
 
-def fit_models(train: DataFrame, keys: Sequence[str], learners: Sequence[Learner], seed: int) -> DataFrame:
-    """One fitted model per key and cell, by the learner that the rows' ``trial_no`` names, counting from 1.
-
-    A model row describes itself: it holds the learner's family and settings, the lowest moneyness of
-    its cell, and its arrays in NumPy's archive format.
-    """
-    task_keys = list(dict.fromkeys([*keys, "cell", "trial_no"]))
+def _fit_cell(learner: Learner, cell: pa.Table, seed: int) -> Arrays:
+    ordered = cell.sort_by("sample_id")
+    return _fit(learner, _matrix(ordered), ordered[LABEL].to_numpy(), seed)
 
-    def fit_cell(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("sample_id")
-        learner = learners[rows["trial_no"][0].as_py() - 1]
-        archive = io.BytesIO()
-        np.savez(archive, **_fit(learner, _matrix(rows), rows[LABEL].to_numpy(), seed))
-        model = {
-            "lowest_moneyness": rows["moneyness"].to_numpy().min(keepdims=True),
-            "family": [learner.family],
-            "settings": [settings_json(learner)],
-            "arrays": [archive.getvalue()],
-        }
-        return pa.table({**{key: rows[key][:1] for key in task_keys}, **model})
 
-    schema = _schema(train, task_keys, "lowest_moneyness float, family string, settings string, arrays binary")
-    return _training_tasks(train, task_keys, "moneyness").applyInArrow(fit_cell, schema)
+def _prices(learner: Learner, model: Arrays, block: pa.Table) -> pa.Array:
+    """The block's predictions. A network that diverged gives its cell's mean price."""
+    predicted = _predict(learner, model, _matrix(block))
+    return pa.array(np.where(np.isfinite(predicted), predicted, model["mean_price"]))
 
 
-def fit_one_learner(
-    train: DataFrame, keys: Sequence[str], learner: Learner, seed: int, cell_rows: int = CELL_ROWS
+def fit_and_predict(
+    train: DataFrame, rows: DataFrame, keys: Sequence[str], learners: Sequence[Learner], seed: int
 ) -> DataFrame:
-    """The models of one learner for every key."""
-    return fit_models(in_cells(train, keys, cell_rows).withColumn("trial_no", F.lit(1)), keys, [learner], seed)
+    """Replace the rows' ``features`` by ``predicted_price``, which is null where a key has no train rows.
+
+    A forest is many times larger than its rows, so a model is used in the task that fits it and never stored.
+    """
+    task_keys, kept = [*keys, "cell", "block"], _kept_columns(rows)
+    if len(learners) == 1:
+        train = train.withColumn("trial_no", F.lit(1))
+
+    def price_block(cell: pa.Table, block: pa.Table) -> pa.Table:
+        prices = pa.nulls(len(block), pa.float64())
+        if len(cell) and len(block):
+            learner = learners[cell["trial_no"][0].as_py() - 1]
+            prices = _prices(learner, _fit_cell(learner, cell, seed), block)
+        return block.select(kept).append_column("predicted_price", prices)
+
+    # Both sides usually come from one table. Naming the columns anew lets Spark tell them apart.
+    paired = _training_tasks(train, task_keys, "trial_no").cogroup(_by_task(rows.toDF(*rows.columns), task_keys))
+    return paired.applyInArrow(price_block, _schema(rows, kept, "predicted_price double"))
 
 
 def held_out_errors(
     train: DataFrame, keys: Sequence[str], learners: Sequence[Learner], folds: Sequence[int], seed: int
 ) -> DataFrame:
-    """Per key, learner (``trial_no``) and fold, the ``fold_mse`` of a fit on the other folds.
+    """Per key, learner (``trial_no``) and ``fold_no``, the ``fold_mse`` of a fit on the other folds.
 
-    The rows carry their ``cell`` and ``fold_no``. The error is NaN or infinite if training diverged.
+    The error is NaN or infinite if training diverged.
     """
     trials = train.withColumn("trial_no", F.explode(F.sequence(F.lit(1), F.lit(len(learners)))))
     task_keys = [*keys, "cell", "trial_no"]
 
-    def validate_cell(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("sample_id")
-        learner = learners[rows["trial_no"][0].as_py() - 1]
-        x = _matrix(rows)
-        y = rows[LABEL].to_numpy()
-        fold_of_row = rows["fold_no"].to_numpy()
+    def validate_cell(cell: pa.Table) -> pa.Table:
+        cell = cell.sort_by("sample_id")
+        learner = learners[cell["trial_no"][0].as_py() - 1]
+        x, y = _matrix(cell), cell[LABEL].to_numpy()
         sums = {"fold_no": pa.array(folds, pa.int32()), "n_rows": [], "squared_error": []}
         for fold in folds:
-            held = fold_of_row == fold
+            held = cell["fold_no"].to_numpy() == fold
+            # A fold that makes up its whole cell leaves nothing to learn from, and costs all trials alike.
             predicted = np.zeros(held.sum())
             if held.any() and not held.all():
                 predicted = _predict(learner, _fit(learner, x[~held], y[~held], seed), x[held])
             sums["n_rows"].append(len(predicted))
             sums["squared_error"].append(float(np.sum((predicted - y[held]) ** 2)))
-        return pa.table({**{key: rows[key].take([0] * len(folds)) for key in task_keys}, **sums})
+        return pa.table({**{key: cell[key].take([0] * len(folds)) for key in task_keys}, **sums})
 
     schema = _schema(trials, task_keys, "fold_no int, n_rows bigint, squared_error double")
     return (
@@ -155,50 +140,40 @@ def held_out_errors(
     )
 
 
-def _in_blocks(
-    rows: DataFrame, models: DataFrame, keys: Sequence[str], row_id: str, block_rows: int
-) -> tuple[DataFrame, DataFrame]:
-    """The rows with their ``cell`` and a ``block`` of bounded size, and the models once per block of their cell.
+def fit_models(train: DataFrame, keys: Sequence[str], learner: Learner, seed: int) -> DataFrame:
+    """One row per key and cell with a model that can be stored.
 
-    A row's cell is the number of cell borders at or below its moneyness.
+    The row describes itself: it holds the learner's family and settings, the lowest ``moneyness`` of
+    its cell, and the fitted arrays in NumPy's archive format.
     """
-    borders = models.filter(F.col("cell") > 0).select(*keys, F.col("lowest_moneyness").alias("moneyness"))
-    if _oversized_keys(rows, keys, block_rows).unionByName(borders.select(*keys)).isEmpty():
-        undivided = {"cell": F.lit(0), "block": F.lit(0)}
-        return rows.withColumns(undivided), models.withColumns(undivided)
-
-    is_row = F.isnotnull(row_id).cast("int")
-    merged = rows.unionByName(borders, allowMissingColumns=True)
-    routed = (
-        running_totals(merged, keys, ["moneyness", row_id], {"cell": 1 - is_row, "position": is_row})
-        .dropna(subset=row_id)
-        .select(*rows.columns, "cell", F.ceil(F.col("position") / block_rows).alias("block"))
-    )
-    blocks = materialize(routed.select(*keys, "cell", "block").distinct())
-    return routed, models.join(blocks, [*keys, "cell"])
+    task_keys = [*keys, "cell"]
 
+    def model_row(cell: pa.Table) -> pa.Table:
+        archive = io.BytesIO()
+        np.savez(archive, **_fit_cell(learner, cell, seed))
+        model = {
+            "moneyness": cell["moneyness"].to_numpy().min(keepdims=True),
+            "family": [learner.family],
+            "settings": [settings_json(learner)],
+            "arrays": [archive.getvalue()],
+        }
+        return pa.table({**{key: cell[key][:1] for key in task_keys}, **model})
 
-def predict(
-    rows: DataFrame, models: DataFrame, keys: Sequence[str], row_id: str = "sample_id", block_rows: int = CELL_ROWS
-) -> DataFrame:
-    """Replace ``features`` and ``moneyness`` by ``predicted_price``, which is null where a key has no model.
+    schema = _schema(train, task_keys, "moneyness float, family string, settings string, arrays binary")
+    return _training_tasks(train, task_keys, "moneyness").applyInArrow(model_row, schema)
 
-    Rows meet their model in bounded blocks, however many of them fall into one cell. A network that
-    diverged gives its cell's mean price. The models are read twice, so they should be stored.
-    """
-    routed, block_models = _in_blocks(rows, models, keys, row_id, block_rows)
-    task_keys = [*keys, "cell", "block"]
-    kept = [name for name in rows.columns if name not in ("features", "moneyness")]
 
-    def predict_block(block: pa.Table, model_rows: pa.Table) -> pa.Table:
+def predict(models: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Replace the rows' ``features`` by a stored model's ``predicted_price``, which is null without a model."""
+    task_keys, kept = [*keys, "cell", "block"], _kept_columns(rows)
+
+    def price_block(model_rows: pa.Table, block: pa.Table) -> pa.Table:
         prices = pa.nulls(len(block), pa.float64())
-        if len(block) and len(model_rows):
+        if len(model_rows) and len(block):
             (stored,) = model_rows.to_pylist()
             learner = FAMILIES[stored["family"]](**json.loads(stored["settings"]))
-            model = dict(np.load(io.BytesIO(stored["arrays"])))
-            predicted = _predict(learner, model, _matrix(block))
-            prices = pa.array(np.where(np.isfinite(predicted), predicted, model["mean_price"]))
+            prices = _prices(learner, dict(np.load(io.BytesIO(stored["arrays"]))), block)
         return block.select(kept).append_column("predicted_price", prices)
 
-    paired = _by_task(routed, task_keys).cogroup(_by_task(block_models, task_keys))
-    return paired.applyInArrow(predict_block, _schema(rows, kept, "predicted_price double"))
+    paired = _by_task(models, task_keys).cogroup(_by_task(rows, task_keys))
+    return paired.applyInArrow(price_block, _schema(rows, kept, "predicted_price double"))

@@ -21,9 +21,10 @@ HOT_KEY_ROWS = 10_000
 HOT_KEYS = 10_000
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, which costs no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def source_bytes(rows: DataFrame) -> int:
+    """The size of all the files that the rows are computed from, which costs no job."""
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(scans.apply(index).stats().sizeInBytes()) for index in range(scans.size()))
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -34,20 +35,20 @@ def shuffle_partitions(rows: DataFrame) -> int:
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Mark a table of narrow rows for broadcast, if a check shows that it is small.
 
-    The estimate for a summary of a large table is far too high, and Spark would shuffle the large
-    side before it found out. Such a summary is computed and counted first. One that really is
-    large is left to a shuffle join, whose hot partitions adaptive execution splits.
+    Spark takes a summary of a large table to be large too, and would shuffle the other side before
+    it found out. So such a summary is computed and measured first. One that really is large is left
+    to a shuffle join, whose hot partitions adaptive execution splits.
     """
-    if estimated_bytes(lookup) <= SMALL_SOURCE_BYTES:
+    if source_bytes(lookup) <= SMALL_SOURCE_BYTES:
         return F.broadcast(lookup)
     stored = materialize(lookup)
-    is_small = estimated_bytes(stored) <= BROADCAST_BYTES and stored.count() <= BROADCAST_ROWS
+    is_small = source_bytes(stored) <= BROADCAST_BYTES and stored.count() <= BROADCAST_ROWS
     return F.broadcast(stored) if is_small else stored
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Share a single small file among all cores before costly per-row work. Other input is left as it is."""
-    if estimated_bytes(rows) > SPREAD_BYTES or len(rows.inputFiles()) > 1:
+    if source_bytes(rows) > SPREAD_BYTES or len(rows.inputFiles()) > 1:
         return rows
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 

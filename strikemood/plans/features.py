@@ -123,7 +123,7 @@ def build_feature_table(
     closes = inputs.load_study_closes(spark, data_dir, window)
     signals = inputs.load_signal_values(spark, data_dir)
     table = features.modelling_table(with_maturity(trades), closes, signals, "row_id")
-    return workspace.save(SPLITS, table, SPLIT_LAYOUT, file_format)
+    return workspace.save(SPLITS, table, partition_by=SPLIT_LAYOUT, file_format=file_format)
 
 
 def write_splits(
@@ -163,7 +163,7 @@ def process_snapshot_folders(
     closes = inputs.load_study_closes(spark, data_dir, window)
     signals = inputs.load_signal_values(spark, data_dir, sheets_root)
     table = features.modelling_table(quotes, closes, signals, "file_path")
-    return workspace.save(SPLITS, table, SPLIT_LAYOUT, "csv")
+    return workspace.save(SPLITS, table, partition_by=SPLIT_LAYOUT, file_format="csv")
 
 
 def describe_columns(spark: SparkSession, data_dir: str, *, window: StudyWindow = StudyWindow()) -> DataFrame:

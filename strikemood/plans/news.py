@@ -25,7 +25,10 @@ from strikemood.sources.outputs import Workspace
 from strikemood.sources.tables import read_table
 from strikemood.study import Lookback, StudyWindow
 
-DAILY_SENTIMENT = "daily_sentiment"
+
+def _export_daily(scored: DataFrame, workspace: Workspace) -> DataFrame:
+    daily = sentiment.daily_statistics(scored)
+    return workspace.save("daily_sentiment", daily, partition_by=["ticker"], file_format="csv")
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,8 +82,7 @@ def build_news_sentiment(
     workspace = Workspace(spark, output_dir)
     workspace.table("failed_requests").write(news_responses.failed_requests(_responses(spark, data_dir)))
     scored = workspace.save("scored_articles", _scored_hits(spark, data_dir, tickers, lookback))
-    counted = sentiment.distinct_hits(scored) if count_once else scored
-    return workspace.save(DAILY_SENTIMENT, sentiment.daily_statistics(counted), ["ticker"], "csv")
+    return _export_daily(sentiment.distinct_hits(scored) if count_once else scored, workspace)
 
 
 def write_daily_sentiment(
@@ -179,8 +181,7 @@ def build_corpus_sentiment(
 
     Unlike the searches, this has no article limit, no skipped weekends and no overlap.
     """
-    daily = sentiment.daily_statistics(load_ticker_scores(spark, data_dir, tickers))
-    return Workspace(spark, output_dir).save(DAILY_SENTIMENT, daily, ["ticker"], "csv")
+    return _export_daily(load_ticker_scores(spark, data_dir, tickers), Workspace(spark, output_dir))
 
 
 def approx_sentiment_median(spark: SparkSession, data_dir: str, *, tickers: Tickers = None) -> DataFrame:

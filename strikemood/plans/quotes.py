@@ -57,7 +57,7 @@ def split_calls_puts(
     """Write ``quotes_by_side``, with one data set of calls and one of puts, as a free-text column names them."""
     sides = quotes.split_by_side(read_table(spark, data_dir, "option_snapshots"), type_column)
     rows = sides.select("side_name", "row_id", "type_text", "ticker", "contract_symbol", "last_price")
-    return Workspace(spark, output_dir).save("quotes_by_side", rows, ["side_name"])
+    return Workspace(spark, output_dir).save("quotes_by_side", rows, partition_by=["side_name"], rebalance=False)
 
 
 def normalize_quote_dates(spark: SparkSession, data_dir: str) -> DataFrame:

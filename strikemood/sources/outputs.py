@@ -17,7 +17,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from strikemood.session import default_setting, scratch_path
+from strikemood.operators.sizing import source_bytes
+from strikemood.session import default_settings, scratch_path
 from strikemood.sources.folders import Folder
 
 logger = logging.getLogger(__name__)
@@ -26,30 +27,49 @@ MANIFEST = "_manifest.json"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Partitions are calendar days or hash buckets. More than this in one batch points to a wrong column.
 MAX_PARTITIONS = 100_000
+MIN_TASK_BYTES, MAX_TASK_BYTES = 2**20, 128 * 2**20
 
 # With these, padded, empty, quoted and multi-line text and microseconds all survive a CSV round trip.
 _CSV = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-WRITE_OPTIONS = {"parquet": {}, "csv": {**_CSV, "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX"}}
+WRITE_OPTIONS = {
+    # A saved model is a row of several megabytes, and Parquet would buffer a hundred before it looked.
+    "parquet": {"parquet.page.size.row.check.min": "1"},
+    "csv": {**_CSV, "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX"},
+}
 READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": "true", "lineSep": "\n", "nullValue": "\0"}}
 
 Partition = date | int | None
 Mark = int | str | None
 
 
+def _settings_for_all_cores(rows: DataFrame) -> dict[str, str]:
+    """Task sizes that share a write among all cores. Opening many files takes time that their bytes don't show."""
+    share = source_bytes(rows) // rows.sparkSession.sparkContext.defaultParallelism
+    return {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(min(max(share, MIN_TASK_BYTES), MAX_TASK_BYTES)),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet or CSV table. Values of the first partition column can be replaced one by one.
 
     A write may carry a mark, such as a batch number, which is published together with its rows. A
     restarted job reads the mark to learn how far it got.
+
+    Rows are rebalanced before a write, which gives a small partition one file and shares a hot one
+    among many tasks. A table with only a handful of partitions can do without that shuffle.
     """
 
     spark: SparkSession
     path: str
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
+    rebalance: bool = True
 
     def exists(self) -> bool:
+        """Whether any write has been published."""
         return bool(self._manifest())
 
     def mark(self) -> Mark:
@@ -99,8 +119,8 @@ class Table:
         schema = StructType.fromJson(manifest["schema"])
         reader = self.spark.read.schema(schema).options(basePath=self.path, **READ_OPTIONS[manifest["format"]])
         # Spark would otherwise start a task for every folder that it lists.
-        listing_tasks = str(self.spark.sparkContext.defaultParallelism)
-        with default_setting(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", listing_tasks):
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with default_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
             rows = reader.load([f"{self.path}/{folder}" for folder in folders], manifest["format"])
         return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
@@ -134,11 +154,11 @@ class Table:
         logger.info("published %s/%s", self.path, version)
 
     def _write_files(self, rows: DataFrame, path: str) -> None:
-        if self.partition_by:
-            # Rebalancing gives a small partition one file and shares a hot one among many tasks.
+        settings = {}
+        if self.partition_by and self.rebalance:
+            settings = _settings_for_all_cores(rows)
             rows = rows.hint("rebalance", *self.partition_by)
-        # Opening many small files takes time that their bytes don't show, so keep all cores on it.
-        with default_setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
+        with default_settings(rows.sparkSession, settings):
             writer = rows.write.options(**WRITE_OPTIONS[self.file_format]).partitionBy(*self.partition_by)
             writer.save(path, self.file_format)
 
@@ -153,14 +173,15 @@ class Workspace:
         self.spark = spark
         self.path = output_dir or scratch_path(spark)
 
-    def table(self, name: str, partition_by: Sequence[str] = (), file_format: str = "parquet") -> Table:
-        return Table(self.spark, f"{self.path}/{name}", partition_by, file_format)
+    def table(
+        self, name: str, partition_by: Sequence[str] = (), file_format: str = "parquet", rebalance: bool = True
+    ) -> Table:
+        """The table of this name, which need not exist yet. Reading it needs none of the layout arguments."""
+        return Table(self.spark, f"{self.path}/{name}", partition_by, file_format, rebalance)
 
-    def save(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet"
-    ) -> DataFrame:
+    def save(self, name: str, rows: DataFrame, **layout: Any) -> DataFrame:
         """Write the rows as a table and return them as read back from it."""
-        table = self.table(name, partition_by, file_format)
+        table = self.table(name, **layout)
         table.write(rows)
         return table.read()
 

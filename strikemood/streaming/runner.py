@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from strikemood.operators.merges import append_once
 from strikemood.operators.ordering import first_per_key
-from strikemood.session import default_setting, materialize
+from strikemood.session import default_settings, materialize
 from strikemood.sources.outputs import Table
 
 # No row is ever too late, so state never expires. RocksDB keeps it off the executors' heaps.
@@ -31,7 +31,7 @@ def drain(stream: DataFrame, table: Table, store: Callable[[DataFrame, int], Non
         store(materialize(batch, table.spark), batch_no)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(availableNow=True)
-    with default_setting(table.spark, STATE_STORE_SETTING, ROCKSDB):
+    with default_settings(table.spark, {STATE_STORE_SETTING: ROCKSDB}):
         query = writer.start(checkpointLocation=f"{table.path}_progress")
     try:
         query.awaitTermination()

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from strikemood.session import default_setting
+from strikemood.session import default_settings
 from tests.helpers import Landing, connect_duckdb
 
 
@@ -53,7 +53,7 @@ def landing(spark, tmp_path):
 @pytest.fixture
 def many_slices(spark):
     """Keep Spark from merging small partitions, so that a few rows are spread as a large table's would be."""
-    with default_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
 

@@ -26,8 +26,8 @@ def test_options_take_the_types_of_the_jobs_parameters():
 
 
 def test_a_budget_is_named_and_may_be_changed():
-    options = cli.build_parser().parse_args(["run_forest_ablation", "in", "--design-budget", "study,n_trials=4"])
-    assert options.design_budget == Budget(n_trials=4)
+    options = cli.build_parser().parse_args(["run_forest_ablation", "in", "--budget", "study,n_trials=4"])
+    assert options.budget == Budget(n_trials=4)
 
 
 def test_a_job_runs_with_its_options_and_writes_its_result(spark, landing, output_dir):

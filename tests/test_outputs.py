@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from strikemood.session import default_setting, materialize, shared_folder
+from strikemood.session import default_settings, materialize, shared_folder
 from strikemood.sources.outputs import Workspace
 from tests.helpers import column, tuples, utc
 
@@ -23,7 +23,7 @@ def test_csv_keeps_awkward_values_exactly(spark, workspace):
     rows = [(text, "Real Estate", 1e-05 * n, utc(f"1970-01-01 00:00:0{n}.000123")) for n, text in enumerate(texts)]
     rows.append((None, "007", None, None))
     frame = spark.createDataFrame(rows, "text string, part string, x double, at timestamp")
-    assert tuples(workspace.save("odd", frame, ["part"], "csv")) == tuples(frame)
+    assert tuples(workspace.save("odd", frame, partition_by=["part"], file_format="csv")) == tuples(frame)
 
 
 def test_replacing_partitions_leaves_the_others_and_can_empty_one(spark, workspace):
@@ -66,8 +66,7 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
 
 
 def test_a_default_setting_yields_to_the_sessions_choice_and_does_not_linger(spark):
-    with default_setting(spark, "spark.sql.shuffle.partitions", "3"):
+    with default_settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.pivotMaxValues": "3"}):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
-    with default_setting(spark, "spark.sql.pivotMaxValues", "3"):
         assert spark.conf.get("spark.sql.pivotMaxValues") == "3"
     assert spark.conf.get("spark.sql.pivotMaxValues") == "10000"
