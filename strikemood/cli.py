@@ -59,7 +59,8 @@ OPTION_HELP = {
     "input_root": "a folder tree of raw snapshot files, to use instead of the landed ones",
     "sheets_root": "a folder of signal sheets, to use instead of the landed ones",
     "budget": "study, tuning or screening, with any changes: screening,n_trials=5 (default: %(default)s)",
-    "files_per_batch": "the most files in one micro-batch; by default all that have landed",
+    "pace_files_per_batch": "the most files in one micro-batch; by default all that have landed",
+    "pace_poll_seconds": "keep running and look for new files this often; by default end when all are consumed",
     "window_closes_before": "use closes before this date; by default the window's end",
 }
 
@@ -113,6 +114,7 @@ def _option_value(options: argparse.Namespace, name: str, default: Any) -> Any:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser whose options follow from the jobs' signatures, so that a new job needs nothing here."""
     parser = argparse.ArgumentParser(prog="strikemood", description="Option pricing with sentiment signals, on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in all_jobs().items():
@@ -128,6 +130,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the job that the arguments name, and show or write its result."""
     options = build_parser().parse_args(arguments)
     defaults = options.job.__kwdefaults__ or {}
     settings = {name: _option_value(options, name, default) for name, default in defaults.items()}

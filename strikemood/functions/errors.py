@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 
 def root_mean_square(error: Column) -> Column:
+    """The root mean square of the non-null errors."""
     return F.sqrt(F.avg(error * error))
 
 

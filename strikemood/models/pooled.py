@@ -41,6 +41,7 @@ class Pooled:
     max_depth: int = 7
 
     def regressor(self, seed: int) -> RandomForestRegressor | GBTRegressor:
+        """The MLlib estimator with these settings."""
         shared = {"labelCol": "relative_price", "maxDepth": self.max_depth, "minInstancesPerNode": 3, "seed": seed}
         if self.family == "forest":
             return RandomForestRegressor(numTrees=self.n_trees, featureSubsetStrategy="0.6", **shared)
@@ -64,7 +65,12 @@ def fit_pooled(train: DataFrame, settings: Pooled, seed: int) -> PipelineModel:
     ]
     # MLlib draws its samples per partition, so a rerun agrees only if the rows lie in the same places.
     n_partitions = max(MIN_PARTITIONS, math.ceil(counts[LABEL] / ROWS_PER_PARTITION))
-    return Pipeline(stages=stages).fit(rows.repartition(n_partitions, "sample_id").sortWithinPartitions("sample_id"))
+    placed = rows.repartition(n_partitions, "sample_id").sortWithinPartitions("sample_id")
+    inputs = placed.select(*informative, "relative_price").persist()
+    try:
+        return Pipeline(stages=stages).fit(inputs)
+    finally:
+        inputs.unpersist()
 
 
 def predict_pooled(rows: DataFrame, model: PipelineModel) -> DataFrame:

@@ -31,6 +31,7 @@ FAMILIES = {kind.family: kind for kind in (Forest, Boosting, Network)}
 
 
 def settings_json(learner: Learner) -> str:
+    """The learner's settings as they are reported and stored."""
     return json.dumps(asdict(learner))
 
 

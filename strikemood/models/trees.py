@@ -63,6 +63,7 @@ class Limits(NamedTuple):
     l2: float = 0.0
 
     def shrunk(self, total: np.ndarray) -> np.ndarray:
+        """Target sums moved towards zero by the L1 penalty."""
         return total - np.minimum(np.maximum(total, -self.l1), self.l1) if self.l1 else total
 
     def score(self, total: np.ndarray, count: np.ndarray) -> np.ndarray:
@@ -70,6 +71,7 @@ class Limits(NamedTuple):
         return self.shrunk(total) ** 2 / (count + self.l2)
 
     def leaves(self, total: np.ndarray, count: np.ndarray) -> Nodes:
+        """A level of nodes that don't split."""
         feature, last_left, jump = np.zeros((3, len(count)), np.intp)
         return Nodes(feature, last_left + N_BINS, jump, self.shrunk(total) / (count + self.l2))
 
@@ -203,6 +205,7 @@ class Forest:
         )
 
     def fit(self, x: np.ndarray, y: np.ndarray, random: np.random.Generator) -> Arrays:
+        """Grow the trees independently, each node choosing among a few random features."""
         n_rows, n_features = x.shape
         n_tried = max(1, int(math.sqrt(n_features) if self.max_features == "sqrt" else math.log2(n_features)))
         limits = Limits(self.max_depth, self.min_leaf_rows, self.min_split_rows)
@@ -220,6 +223,7 @@ class Forest:
         return {**_ensemble(edges, batches), "price_range": np.array([y.min(), y.max()])}
 
     def predict(self, model: Arrays, x: np.ndarray) -> np.ndarray:
+        """The mean of the trees."""
         # Means of prices lie between the prices, but their rounding need not.
         return np.clip(_ensemble_sums(model, self.max_depth, x) / len(model["roots"]), *model["price_range"])
 
@@ -264,6 +268,7 @@ class Boosting:
         )
 
     def fit(self, x: np.ndarray, y: np.ndarray, random: np.random.Generator) -> Arrays:
+        """Grow each tree on what the earlier ones leave unexplained, from a sample of rows and features."""
         limits = Limits(self.max_depth, self.min_leaf_rows, min_gain=self.min_gain, l1=self.l1, l2=self.l2)
         edges = _bin_edges(x)
         bins = _to_bins(x, edges)
@@ -285,4 +290,5 @@ class Boosting:
         return {**_ensemble(edges, trees), "start": y.mean()}
 
     def predict(self, model: Arrays, x: np.ndarray) -> np.ndarray:
+        """The mean train price plus the sum of the trees."""
         return model["start"] + _ensemble_sums(model, self.max_depth, x)

@@ -10,13 +10,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strikemood.operators import merges
 from strikemood.operators.headlines import distinct_articles, in_english
 from strikemood.operators.quotes import QUOTE_COLUMNS, study_sightings
 from strikemood.plans.inputs import load_signal_values, load_snapshots, load_study_closes, load_underlyings
 from strikemood.session import materialize
 from strikemood.sources.outputs import Workspace
 from strikemood.sources.tables import read_table
+from strikemood.streaming import merges
 from strikemood.study import StudyWindow
 
 BATCH_CUTOFFS = (date(2025, 11, 15), date(2025, 12, 1), date(2025, 12, 15))

@@ -86,9 +86,9 @@ WITH bodies AS (
         generate_subscripts(lines[2:], 1) AS line_no
     FROM ({_FILE_HEADERS}) WHERE ends_with(file_path, '.csv') AND list_contains(names, 'contractSymbol')
 ),
-judged AS (SELECT *, len(fields) = len(names) AND fields <> names AND {_ALL_PARSE} AS good
+checked AS (SELECT *, len(fields) = len(names) AND fields <> names AND {_ALL_PARSE} AS good
     FROM (SELECT *, {_FIELDS} FROM bodies))
-SELECT * EXCLUDE (names, fields) REPLACE ({_TYPED_FIELDS}) FROM judged
+SELECT * EXCLUDE (names, fields) REPLACE ({_TYPED_FIELDS}) FROM checked
 """
 
 NUMBERED_FILE_QUOTES = f"""
@@ -103,7 +103,7 @@ WITH counts AS (
     SELECT file_path, count(*) FILTER (good) AS good, count(*) FILTER (NOT good) AS bad
     FROM ({_FILE_LINES}) GROUP BY ALL
 ),
-judged AS (
+checked AS (
     SELECT *, {list(HEADER_COLUMNS)} AS usual,
         CASE WHEN NOT ends_with(file_path, '.csv') THEN 'ignored' WHEN lines IS NULL THEN 'unreadable'
             WHEN len(lines) = 0 THEN 'empty' WHEN NOT list_contains(names, 'contractSymbol') THEN 'bad_header'
@@ -114,7 +114,7 @@ judged AS (
 SELECT file_path, file_status, if(loads, coalesce(good, 0), NULL) AS n_good, if(loads, coalesce(bad, 0), NULL) AS n_bad,
     if(loads, len(list_filter(usual, lambda n: NOT list_contains(names, n))), NULL)::INT AS n_missing_columns,
     if(loads, len(list_filter(names, lambda n: NOT list_contains(usual, n))), NULL)::INT AS n_extra_columns
-FROM judged
+FROM checked
 """
 
 STACKED_QUOTES = f"""

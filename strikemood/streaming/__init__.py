@@ -1 +1 @@
-"""Structured Streaming jobs that keep stored tables current as files land."""
+"""Keeping stored tables current as files land: Structured Streaming jobs and the merges behind them."""

@@ -2,7 +2,7 @@
 
 Each table is marked with the last batch that it holds, so applying a batch again changes nothing,
 and a job that stopped between two tables catches up on the second. Tables are partitioned by a date
-that follows from their key, and a batch reads and rewrites only the dates it touches.
+or bucket that follows from their key, and a batch reads and rewrites only the partitions it touches.
 """
 
 from collections.abc import Collection, Sequence

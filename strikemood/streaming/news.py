@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strikemood.operators import merges
 from strikemood.operators.headlines import distinct_articles, in_english
 from strikemood.operators.sentiment import mean_score, ticker_scores, window_sums
 from strikemood.sources.outputs import Workspace
 from strikemood.sources.tables import read_table, stream_table
-from strikemood.streaming.runner import drain, first_arrivals
+from strikemood.streaming import merges
+from strikemood.streaming.runner import Pace, drain, first_arrivals
 
 
 def stream_ticker_sentiment(
-    spark: SparkSession, data_dir: str, *, files_per_batch: int | None = None, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, pace: Pace = Pace(), output_dir: str | None = None
 ) -> DataFrame:
     """Score headlines as they land and keep each ticker's sentiment over overlapping two-day windows.
 
@@ -23,12 +23,12 @@ def stream_ticker_sentiment(
     windows = Workspace(spark, output_dir).table("window_sentiment", ["month"])
     underlyings = read_table(spark, data_dir, "underlyings")
     lexicon = read_table(spark, data_dir, "sentiment_lexicon")
-    delivered = in_english(stream_table(spark, data_dir, "news_articles", files_per_batch))
+    delivered = in_english(stream_table(spark, data_dir, "news_articles", pace.files_per_batch))
 
     def store(new_articles: DataFrame, batch_no: int) -> None:
         sums = window_sums(ticker_scores(distinct_articles(new_articles), underlyings, lexicon))
         by_month = sums.withColumn("month", F.trunc("window_end", "month"))
         merges.add_to_sums(windows, by_month, ["ticker", "window_end", "month"], batch_no)
 
-    drain(first_arrivals(delivered.select("article_id", "title", "seendate"), ["article_id"]), windows, store)
+    drain(first_arrivals(delivered.select("article_id", "title", "seendate"), ["article_id"]), windows, pace, store)
     return windows.read().withColumn("sentiment_mean", mean_score("ticks", "n_articles")).drop("month", "ticks")

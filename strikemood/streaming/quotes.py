@@ -1,20 +1,20 @@
 """Streaming jobs over option snapshots.
 
-Each run consumes the files that have landed since the last run in the same ``output_dir``, at most
-``files_per_batch`` at a time, and returns the table as it then stands.
+Each run consumes the files that have landed since the last run in the same ``output_dir``, and
+returns the table as it then stands. Its ``pace`` can keep it running instead.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strikemood.operators import merges
 from strikemood.operators.quotes import SIGHTING_ORDER, study_sightings
 from strikemood.operators.valuation import mispricing_alerts
 from strikemood.sources import snapshot_csv
 from strikemood.sources.file_trees import stream_file_tree
 from strikemood.sources.outputs import Workspace
 from strikemood.sources.tables import read_table, stream_table, with_whole_counts
-from strikemood.streaming.runner import drain, first_arrivals
+from strikemood.streaming import merges
+from strikemood.streaming.runner import Pace, drain, first_arrivals
 from strikemood.study import GROUP, TRADE_KEY, StudyWindow
 
 # The current chain is stored in this many hash buckets of the symbol. Stored tables depend on it.
@@ -26,7 +26,7 @@ def stream_snapshot_files(
     data_dir: str,
     *,
     input_root: str | None = None,
-    files_per_batch: int | None = None,
+    pace: Pace = Pace(),
     output_dir: str | None = None,
 ) -> DataFrame:
     """Append each landed snapshot file once to ``ingested_quotes``, and summarise them per download and side.
@@ -37,15 +37,15 @@ def stream_snapshot_files(
     quotes = workspace.table("ingested_quotes")
     quarantine = workspace.table("ingested_bad_lines")
     if input_root:
-        files = stream_file_tree(spark, input_root, files_per_batch)
+        files = stream_file_tree(spark, input_root, pace.files_per_batch)
     else:
-        files = stream_table(spark, data_dir, "snapshot_files", files_per_batch)
+        files = stream_table(spark, data_dir, "snapshot_files", pace.files_per_batch)
 
     def store(lines: DataFrame, batch_no: int) -> None:
         merges.append_once(quotes, snapshot_csv.good_quotes(lines), batch_no)
         merges.append_once(quarantine, snapshot_csv.bad_lines(lines), batch_no)
 
-    drain(snapshot_csv.parse_lines(files), quotes, store)
+    drain(snapshot_csv.parse_lines(files), quotes, pace, store)
     return (
         quotes.read()
         .groupBy("ticker", "snapshot_date", "option_type")
@@ -60,18 +60,18 @@ def stream_snapshot_files(
 
 
 def stream_dedupe_quotes(
-    spark: SparkSession, data_dir: str, *, files_per_batch: int | None = None, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, pace: Pace = Pace(), output_dir: str | None = None
 ) -> DataFrame:
     """Append each trade to ``new_trades`` when it first arrives, however often or late it shows again."""
     trades = Workspace(spark, output_dir).table("new_trades")
-    snapshots = stream_table(spark, data_dir, "option_snapshots", files_per_batch)
+    snapshots = stream_table(spark, data_dir, "option_snapshots", pace.files_per_batch)
     sightings = snapshots.select(*TRADE_KEY, "row_id", *GROUP, "snapshot_date", "last_price", "implied_vol")
-    drain(first_arrivals(sightings, TRADE_KEY), trades)
+    drain(first_arrivals(sightings, TRADE_KEY), trades, pace)
     return trades.read()
 
 
 def stream_latest_quotes(
-    spark: SparkSession, data_dir: str, *, files_per_batch: int | None = None, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, pace: Pace = Pace(), output_dir: str | None = None
 ) -> DataFrame:
     """Keep every contract's newest download in ``current_chain``; a late, older file never replaces it."""
     chain = Workspace(spark, output_dir).table("current_chain", ["bucket"])
@@ -79,7 +79,7 @@ def stream_latest_quotes(
     quote = ("last_trade_ts", "last_price", "bid", "ask", "implied_vol", "open_interest")
     bucket = F.pmod(F.xxhash64("contract_symbol"), CHAIN_BUCKETS).alias("bucket")
     latest = (
-        with_whole_counts(stream_table(spark, data_dir, "option_snapshots", files_per_batch))
+        with_whole_counts(stream_table(spark, data_dir, "option_snapshots", pace.files_per_batch))
         .dropna(subset="contract_symbol")
         .groupBy("contract_symbol")
         .agg(
@@ -89,7 +89,7 @@ def stream_latest_quotes(
         .select("*", "newest.*")
         .select("contract_symbol", *identity, "first_snapshot_date", *quote, bucket)
     )
-    drain(latest, chain, lambda changed, batch_no: merges.upsert(chain, changed, ["contract_symbol"], batch_no))
+    drain(latest, chain, pace, lambda changed, batch_no: merges.upsert(chain, changed, ["contract_symbol"], batch_no))
     return chain.read().drop("bucket")
 
 
@@ -98,7 +98,7 @@ def stream_put_call_ratio(
     data_dir: str,
     *,
     window: StudyWindow = StudyWindow(),
-    files_per_batch: int | None = None,
+    pace: Pace = Pace(),
     output_dir: str | None = None,
 ) -> DataFrame:
     """Keep ``daily_ratio``, the market-wide put-call ratio, current without counting a trade twice.
@@ -109,23 +109,23 @@ def stream_put_call_ratio(
     workspace = Workspace(spark, output_dir)
     trades = workspace.table("counted_trades", ["trade_date"])
     ratios = workspace.table("daily_ratio")
-    snapshots = with_whole_counts(stream_table(spark, data_dir, "option_snapshots", files_per_batch))
+    snapshots = with_whole_counts(stream_table(spark, data_dir, "option_snapshots", pace.files_per_batch))
     sightings = snapshots.select(*TRADE_KEY, *SIGHTING_ORDER, *GROUP, "expiration", "volume")
 
     def store(arrivals: DataFrame, batch_no: int) -> None:
         merges.merge_sightings(trades, arrivals, batch_no)
         merges.refresh_daily_ratio(ratios, trades, batch_no)
 
-    drain(study_sightings(sightings, read_table(spark, data_dir, "underlyings"), window), ratios, store)
+    drain(study_sightings(sightings, read_table(spark, data_dir, "underlyings"), window), ratios, pace, store)
     return ratios.read()
 
 
 def stream_mispricing_alerts(
-    spark: SparkSession, data_dir: str, *, files_per_batch: int | None = None, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, pace: Pace = Pace(), output_dir: str | None = None
 ) -> DataFrame:
     """Append to ``alerts``, once per snapshot row, quotes whose formula value lies well outside bid and ask."""
     alerts = Workspace(spark, output_dir).table("alerts")
-    snapshots = stream_table(spark, data_dir, "option_snapshots", files_per_batch)
+    snapshots = stream_table(spark, data_dir, "option_snapshots", pace.files_per_batch)
     raised = mispricing_alerts(snapshots, read_table(spark, data_dir, "market_closes"))
-    drain(first_arrivals(raised, ["row_id"]), alerts)
+    drain(first_arrivals(raised, ["row_id"]), alerts, pace)
     return alerts.read()

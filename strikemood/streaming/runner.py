@@ -1,38 +1,55 @@
-"""Running a stream over everything that has landed, and passing each key on once."""
+"""Running a stream into a stored table, and passing each key on once."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strikemood.operators.merges import append_once
 from strikemood.operators.ordering import first_per_key
 from strikemood.session import default_settings, materialize
+from strikemood.sources.folders import Folder
 from strikemood.sources.outputs import Table
+from strikemood.streaming.merges import append_once
 
 # No row is ever too late, so state never expires. RocksDB keeps it off the executors' heaps.
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def drain(stream: DataFrame, table: Table, store: Callable[[DataFrame, int], None] | None = None) -> None:
-    """Bring each micro-batch's new and changed rows into a table, until all landed files are consumed.
+@dataclass(frozen=True)
+class Pace:
+    """How a stream takes its files. By default it takes all that have landed in one micro-batch, and ends.
+
+    With ``poll_seconds`` it keeps looking for new files until its query is stopped.
+    """
+
+    files_per_batch: int | None = None
+    poll_seconds: int | None = None
+
+
+def drain(stream: DataFrame, table: Table, pace: Pace, store: Callable[[DataFrame, int], None] | None = None) -> None:
+    """Bring each micro-batch's new and changed rows into a table.
 
     They are appended, unless ``store`` has another way. Progress and state are checkpointed beside
     the table, so the next call resumes there. After a stop Spark may replay the last batch under the
     same number, which ``store`` must then skip.
     """
     store = store or partial(append_once, table)
+    progress = f"{table.path}_progress"
+    if table.has_batch(0) and not Folder(table.spark, progress).children():
+        raise RuntimeError(f"{progress} is gone, so new batches would be mistaken for those that the table holds")
 
     def handle(batch: DataFrame, batch_no: int) -> None:
         # Every action on a micro-batch would rerun it and its state update, so it is written once.
         # Reading it back in the job's session restores adaptive execution, which streams turn off.
         store(materialize(batch, table.spark), batch_no)
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(availableNow=True)
+    trigger = {"processingTime": f"{pace.poll_seconds} seconds"} if pace.poll_seconds else {"availableNow": True}
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
     with default_settings(table.spark, {STATE_STORE_SETTING: ROCKSDB}):
-        query = writer.start(checkpointLocation=f"{table.path}_progress")
+        query = writer.start(checkpointLocation=progress)
     try:
         query.awaitTermination()
     finally:

@@ -29,7 +29,10 @@ class Landing:
     def add(self, name, *rows):
         folder = Path(table_path(self.path, name))
         schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
-        pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / f"{len(list(folder.iterdir()))}.parquet")
+        target = folder / f"{len(list(folder.iterdir()))}.parquet"
+        # Written under a name that Spark ignores, so that a running stream never sees half a file.
+        pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / "_landing")
+        (folder / "_landing").rename(target)
         return self
 
     def list_tickers(self, *tickers, **keywords):

@@ -1,5 +1,7 @@
 """Incremental and streaming jobs under late rows, repeats, stops and restarts."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
@@ -10,6 +12,7 @@ from strikemood.plans import incremental
 from strikemood.sources.outputs import Table
 from strikemood.streaming import news as news_streams
 from strikemood.streaming import quotes as quote_streams
+from strikemood.streaming.runner import Pace
 from tests.helpers import LEXICON, article, column, sighting, tuples, utc, written
 
 FIRST, SECOND = date(2025, 10, 1), date(2025, 10, 2)
@@ -126,6 +129,34 @@ def test_every_trade_of_the_landed_snapshots_is_emitted_once_as_one_of_its_rows(
     assert len(found) == len({row[:2] for row in found}) == len({row[:2] for row in stored})
 
 
+def test_a_polling_stream_takes_files_that_land_while_it_runs(spark, landing, output_dir):
+    def wait_for_batch(batch_no):
+        deadline = time.monotonic() + 120
+        while not Table(spark, f"{output_dir}/new_trades").has_batch(batch_no):
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    landing.add("option_snapshots", ON_TIME[0])
+    with ThreadPoolExecutor(1) as pool:
+        options = {"pace": Pace(files_per_batch=1, poll_seconds=1), "output_dir": output_dir}
+        running = pool.submit(quote_streams.stream_dedupe_quotes, spark, landing.path, **options)
+        try:
+            wait_for_batch(0)
+            landing.add("option_snapshots", *ON_TIME)
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+        assert column(running.result(), "row_id") == [2, 3, 4]
+
+
+def test_a_stream_refuses_a_table_whose_progress_is_unknown(spark, landing, output_dir):
+    Table(spark, f"{output_dir}/new_trades").write(spark.range(1), mark=3)
+    with pytest.raises(RuntimeError, match="is gone"):
+        quote_streams.stream_dedupe_quotes(spark, landing.path, output_dir=output_dir)
+
+
 def test_an_article_counts_once_in_each_of_its_two_windows(spark, landing, output_dir):
     def run():
         return news_streams.stream_ticker_sentiment(spark, landing.path, output_dir=output_dir)
