@@ -31,7 +31,7 @@ MODEL_COLUMNS = (
 SHEET_SIGNALS = ("gs", "sc")
 
 
-def ticker_signals(signal_values: DataFrame, names: Sequence[str] = SHEET_SIGNALS) -> DataFrame:
+def _ticker_signals(signal_values: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per ticker and trade date with a column for each named signal."""
     columns = (F.max(F.when(F.col("signal_name") == name, F.col("signal_value"))).alias(name) for name in names)
     return (
@@ -43,7 +43,7 @@ def ticker_signals(signal_values: DataFrame, names: Sequence[str] = SHEET_SIGNAL
 
 def with_ticker_signals(rows: DataFrame, signal_values: DataFrame, names: Sequence[str] = SHEET_SIGNALS) -> DataFrame:
     """Add the signals of the row's own ticker on exactly its trade date, or null."""
-    return rows.join(broadcast_if_small(ticker_signals(signal_values, names)), ["ticker", "trade_date"], "left")
+    return rows.join(broadcast_if_small(_ticker_signals(signal_values, names)), ["ticker", "trade_date"], "left")
 
 
 def with_scaled_volatility(quotes: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 Nothing is carried over from another day, and no join here adds or drops a row.
 """
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -15,10 +14,16 @@ from strikemood.study import INTEREST_RATE, VOLATILITY_INDEX
 PERCENT = 100
 
 
-def select_closes(closes: DataFrame, start: date, before: date, symbols: Sequence[str] | None = None) -> DataFrame:
+def select_closes(closes: DataFrame, start: date, before: date) -> DataFrame:
     """The closes from ``start`` up to, but not on, ``before``."""
-    selected = closes.filter((F.col("close_date") >= start) & (F.col("close_date") < before))
-    return selected if symbols is None else selected.filter(F.col("symbol").isin(*symbols))
+    return closes.filter((F.col("close_date") >= start) & (F.col("close_date") < before))
+
+
+def closes_for(closes: DataFrame, quotes: DataFrame) -> DataFrame:
+    """The closes that these quotes need: those of their tickers, the volatility index and the interest rate."""
+    needed = F.array("ticker", F.lit(VOLATILITY_INDEX), F.lit(INTEREST_RATE))
+    symbols = quotes.select("ticker").distinct().select(F.explode(needed).alias("symbol"))
+    return closes.join(symbols, "symbol", "left_semi")
 
 
 def with_spot(rows: DataFrame, closes: DataFrame, day: str = "trade_date", name: str = "spot") -> DataFrame:

@@ -32,16 +32,23 @@ def read_signal_tables(spark: SparkSession, data_dir: str, *, sheets_root: str |
 
 
 def select_ticker_signal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each ticker's search interest and news score side by side per day, as quotes look them up."""
-    return features.ticker_signals(inputs.load_signal_values(spark, data_dir))
+    """Give every snapshot row the cells of its own ticker and trade date from the wide signal sheets."""
+    rows = with_trade_date(inputs.load_snapshots(spark, data_dir, ["ticker"]))
+    joined = features.with_ticker_signals(rows, inputs.load_signal_values(spark, data_dir))
+    return joined.select("row_id", "ticker", "trade_date", *features.SHEET_SIGNALS)
 
 
 def read_market_closes(
     spark: SparkSession, data_dir: str, *, symbols: Sequence[str] | None = None, window: StudyWindow = StudyWindow()
 ) -> DataFrame:
-    """Select one close per symbol and day from the start of the study up to, but not on, its last day."""
-    closes = read_table(spark, data_dir, "market_closes")
-    return market.select_closes(closes, window.start, window.closes_end, symbols).distinct()
+    """Select one close per symbol and day from the start of the study up to, but not on, its last day.
+
+    The symbols default to those that the snapshots call for: their tickers and the two indices.
+    """
+    closes = inputs.only(inputs.load_study_closes(spark, data_dir, window), "symbol", symbols).distinct()
+    if symbols is not None:
+        return closes
+    return market.closes_for(closes, read_table(spark, data_dir, "option_snapshots"))
 
 
 def join_put_call_ratio(spark: SparkSession, data_dir: str, *, window: StudyWindow = StudyWindow()) -> DataFrame:

@@ -1,7 +1,7 @@
 """The results of the feature jobs in DuckDB SQL, over views named after the input tables."""
 
 from strikemood.plans.news_sql import CORPUS_SENTIMENT
-from strikemood.plans.quotes_sql import IN_WINDOW, MATURITY, RATIO, SAME_TRADE, STUDY_QUOTES, VOLUMES
+from strikemood.plans.quotes_sql import IN_WINDOW, MATURITY, RATIO, SAME_TRADE, STUDY_QUOTES, TRADE_DATE, VOLUMES
 from strikemood.plans.snapshots_sql import NUMBER, NUMBERED_FILE_QUOTES, TEXT_LINES
 
 SIGNAL_VALUES = f"""
@@ -11,23 +11,32 @@ WITH sheet_rows AS (
 ),
 cells AS (
     SELECT try_strptime(fields[1], '%m/%d/%Y')::DATE AS signal_date, unnest(names) AS heading, unnest(fields) AS cell
-    FROM sheet_rows
+    FROM sheet_rows WHERE regexp_full_match(fields[1], '[0-9]+/[0-9]+/[0-9]{{4}}')
 )
 SELECT lower(heading[:2]) AS signal_name, heading[4:] AS ticker, signal_date, avg(DISTINCT cell::DOUBLE) AS signal_value
 FROM cells WHERE heading[:3] IN ('GS_', 'SC_') AND signal_date IS NOT NULL AND regexp_full_match(cell, '{NUMBER}')
 GROUP BY ALL
 """
 
-TICKER_SIGNALS = f"""
+_TICKER_SIGNALS = f"""
 SELECT ticker, signal_date AS trade_date, max(signal_value) FILTER (signal_name = 'gs') AS gs,
     max(signal_value) FILTER (signal_name = 'sc') AS sc
 FROM ({SIGNAL_VALUES}) GROUP BY ALL
 """
 
-STUDY_CLOSES = """
+_STUDY_CLOSES = """
 SELECT DISTINCT * FROM market_closes WHERE close_date >= DATE '2025-09-12' AND close_date < DATE '2025-12-12'
 """
 
+SNAPSHOT_SIGNALS = f"""
+SELECT * FROM (SELECT row_id, ticker, {TRADE_DATE} AS trade_date FROM option_snapshots)
+LEFT JOIN ({_TICKER_SIGNALS}) USING (ticker, trade_date)
+"""
+
+NEEDED_CLOSES = f"""
+SELECT * FROM ({_STUDY_CLOSES}) WHERE symbol IN ('^VIX', '^IRX') OR symbol IN (SELECT ticker FROM option_snapshots)
+"""
+
 _MODEL_COLUMNS = """
 ticker, option_type, contract_symbol, snapshot_date, trade_date, last_trade_ts, strike, implied_vol, implied_vol_scaled,
 time_to_maturity, risk_free_rate, spot, gs, sc, vix, pcr, last_price
@@ -38,7 +47,7 @@ def _with_features(quotes: str) -> str:
     """Study quotes with every model input and their split."""
     return f"""
     WITH quotes AS ({quotes}),
-    closes AS (SELECT symbol AS ticker, close_date AS trade_date, close_value FROM ({STUDY_CLOSES}))
+    closes AS (SELECT symbol AS ticker, close_date AS trade_date, close_value FROM ({_STUDY_CLOSES}))
     SELECT *, implied_vol / 100 AS implied_vol_scaled,
         if(row_number() OVER (PARTITION BY ticker
             ORDER BY md5(concat_ws(':', 42, contract_symbol, epoch_us(last_trade_ts))))
@@ -46,7 +55,7 @@ def _with_features(quotes: str) -> str:
     FROM quotes
     LEFT JOIN (SELECT trade_date, {RATIO} FROM (SELECT trade_date, {VOLUMES} FROM quotes GROUP BY ALL))
         USING (trade_date)
-    LEFT JOIN ({TICKER_SIGNALS}) USING (ticker, trade_date)
+    LEFT JOIN ({_TICKER_SIGNALS}) USING (ticker, trade_date)
     LEFT JOIN (SELECT ticker, trade_date, close_value AS spot FROM closes) USING (ticker, trade_date)
     LEFT JOIN (SELECT trade_date, close_value AS vix FROM closes WHERE ticker = '^VIX') USING (trade_date)
     LEFT JOIN (SELECT trade_date, close_value / 100 AS risk_free_rate FROM closes WHERE ticker = '^IRX')

@@ -49,7 +49,8 @@ FROM downloads
 """
 
 FILE_IDENTITIES = r"""
-SELECT file_path, split_part(file_path, '/', -1) AS source_file, split_part(file_path, '/', 1) AS sector,
+SELECT file_path, split_part(file_path, '/', -1) AS source_file,
+    if(contains(file_path, '/'), split_part(file_path, '/', 1), NULL) AS sector,
     try_cast(regexp_extract(source_file, '\d{4}-\d\d-\d\d') AS DATE) AS snapshot_date,
     split_part(source_file, '_', 1) AS ticker, if(contains(source_file, 'call'), 'call', 'put') AS option_type
 FROM snapshot_files
