@@ -1,7 +1,7 @@
 """One MLlib model over all tickers and both sides.
 
-Prices of different stocks compare only as multiples of their spot, so the model sees strike over
-spot and predicts price over spot. Where the spot is unknown, the strike is the unit.
+Prices of different stocks compare only in relative terms, so the model also sees how far an option is
+in the money, and predicts its price as a share of spot or strike.
 """
 
 import math
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strikemood.functions.black_scholes import payoff_sign
+from strikemood.models.preparation import price_unit
 from strikemood.study import FEATURES, LABEL
 
 INPUTS = ("side", "log_moneyness", *FEATURES)
@@ -27,7 +28,7 @@ def _with_inputs(samples: DataFrame) -> DataFrame:
         {
             "side": payoff_sign(),
             "log_moneyness": payoff_sign() * F.log(spot / strike),
-            "unit": F.coalesce(spot, strike, F.lit(1.0)),
+            "unit": price_unit(),
         }
     )
 

@@ -34,6 +34,15 @@ def is_test() -> Column:
     return F.col("split_name") == "test"
 
 
+def price_unit() -> Column:
+    """A yardstick that makes prices of different stocks and periods comparable.
+
+    No option is worth more than the larger of spot and strike. The floor of one dollar keeps a
+    faulty, tiny spot from turning one row's relative price into an outlier that ruins a fit.
+    """
+    return F.greatest("spot", "strike", F.lit(1.0))
+
+
 def _per_side(pool: Sequence[str]) -> list[str]:
     return list(dict.fromkeys([*pool, "option_type"]))
 

@@ -1,14 +1,14 @@
 """Models that are saved once and price quotes from another period.
 
 Stock prices drift between periods, and trees can't extrapolate. These models therefore see the
-strike, and predict the price, as multiples of the spot.
+strike as a multiple of the spot, and predict a relative price.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strikemood.models.cells import in_blocks, in_cells, with_moneyness
-from strikemood.models.preparation import ModellingSet, fill_gaps, is_train, under_subsets
+from strikemood.models.preparation import ModellingSet, fill_gaps, is_train, price_unit, under_subsets
 from strikemood.models.training import fit_models, predict
 from strikemood.models.trees import Boosting, Forest
 from strikemood.operators.sizing import broadcast_if_small
@@ -18,16 +18,15 @@ from strikemood.study import ALL_SIGNALS, FEATURES, GROUP, LABEL
 MODELS, STATISTICS = "models", "model_statistics"
 
 
-def _per_unit_of_spot(filled: DataFrame) -> DataFrame:
+def _relative_inputs(filled: DataFrame) -> DataFrame:
     """Model input with the ``unit`` in which its prices are measured."""
-    rows = with_moneyness(filled).withColumn("unit", F.when(F.col("spot") > 0, F.col("spot")).otherwise(1.0))
-    relative = rows.withColumn("strike", F.col("strike") / F.col("unit")).fillna(0.0, list(FEATURES))
-    return under_subsets(relative, [ALL_SIGNALS])
+    relative = with_moneyness(filled).withColumns({"unit": price_unit(), "strike": F.col("moneyness")})
+    return under_subsets(relative.fillna(0.0, list(FEATURES)), [ALL_SIGNALS])
 
 
 def save_models(data: ModellingSet, learner: Forest | Boosting, seed: int, store: Workspace) -> None:
     """Fit a model per group and save it with the statistics that fill a quote's gaps."""
-    train = _per_unit_of_spot(data.rows.filter(is_train())).withColumn(LABEL, F.col(LABEL) / F.col("unit"))
+    train = _relative_inputs(data.rows.filter(is_train())).withColumn(LABEL, F.col(LABEL) / F.col("unit"))
     store.table(MODELS).write(fit_models(in_cells(train, GROUP), GROUP, learner, seed))
     store.table(STATISTICS).write(data.train_statistics)
 
@@ -38,7 +37,7 @@ def price_with_saved_models(quotes: DataFrame, store: Workspace) -> DataFrame:
     models = store.table(MODELS).read()
     columns = ("row_id", *GROUP, LABEL)
     filled = fill_gaps(quotes.select(*columns, *FEATURES), statistics, ["ticker"], FEATURES)
-    priced = predict(*in_blocks(models, _per_unit_of_spot(filled), GROUP, row_id="row_id"), GROUP).select(
+    priced = predict(*in_blocks(models, _relative_inputs(filled), GROUP, row_id="row_id"), GROUP).select(
         *columns, F.lit(True).alias("has_model"), (F.col("predicted_price") * F.col("unit")).alias("predicted_price")
     )
     unpriced = quotes.join(broadcast_if_small(statistics.select(*GROUP)), list(GROUP), "left_anti")

@@ -38,7 +38,8 @@ def settings_json(learner: Learner) -> str:
 def _by_task(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
     """Group rows for costly work. A fixed partition count keeps Spark from merging tasks by their few bytes."""
     n_tasks = max(shuffle_partitions(rows), TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(n_tasks, *keys).groupBy(*keys)
+    # With the keys as separate columns, a constant one would be folded away and the rows shuffled again.
+    return rows.withColumn("_task", F.struct(*keys)).repartition(n_tasks, "_task").groupBy("_task")
 
 
 def _training_tasks(train: DataFrame, keys: Sequence[str], *columns: str) -> GroupedData:
@@ -112,7 +113,8 @@ def held_out_errors(
 ) -> DataFrame:
     """Per key, learner (``trial_no``) and ``fold_no``, the ``fold_mse`` of a fit on the other folds.
 
-    The error is NaN or infinite if training diverged.
+    The error is NaN or infinite if training diverged. Each trial gets its own copy of a cell: fitting
+    a row costs far more than shuffling it, and short tasks are cheap to repeat after a failure.
     """
     trials = train.withColumn("trial_no", F.explode(F.sequence(F.lit(1), F.lit(len(learners)))))
     task_keys = [*keys, "cell", "trial_no"]
