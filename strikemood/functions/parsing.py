@@ -6,7 +6,7 @@ Spark's casts alone are too lenient for data checks: they read ``1d`` as a numbe
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NUMBER_FORM = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
+NUMBER_FORM = r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?"
 YEAR_FORM = r"(?!0000)\d{4}"
 ISO_DATE_FORM = YEAR_FORM + r"-\d\d-\d\d"
 TRADE_TIME_FORM = ISO_DATE_FORM + r" \d\d:\d\d:\d\d[+-]\d\d:\d\d"

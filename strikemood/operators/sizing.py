@@ -16,6 +16,8 @@ BROADCAST_BYTES = 32 * 2**20
 BROADCAST_ROWS = 2_000_000
 # A Parquet file up to this size is usually one row group, which only one task can read.
 SPREAD_BYTES = 128 * 2**20
+# Spark would merge the shuffle partitions of a file up to this size into fewer tasks than cores.
+SPREAD_BY_KEY_BYTES = 8 * 2**20
 # Rows of one key that a task handles without holding up its stage, and how many hotter keys are set apart.
 HOT_KEY_ROWS = 10_000
 HOT_KEYS = 10_000
@@ -47,8 +49,12 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Share a single small file among all cores before costly per-row work. Other input is left as it is."""
-    if source_bytes(rows) > SPREAD_BYTES or len(rows.inputFiles()) > 1:
+    """Share a single small file among all cores before costly per-row work. Other input is left as it is.
+
+    With ``keys``, a later aggregation on them needs no shuffle of its own. But copies of a key are then
+    not combined first, so that is done for tiny files only.
+    """
+    if source_bytes(rows) > (SPREAD_BY_KEY_BYTES if keys else SPREAD_BYTES) or len(rows.inputFiles()) > 1:
         return rows
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 

@@ -71,7 +71,7 @@ def load_snapshot_files(spark: SparkSession, data_dir: str, input_root: str | No
     """The raw snapshot files, from the landed table or from the folder tree under ``input_root``."""
     if input_root:
         return read_file_tree(spark, input_root)
-    return spread(read_table(spark, data_dir, "snapshot_files"), "file_path")
+    return spread(read_table(spark, data_dir, "snapshot_files"))
 
 
 def load_english_articles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,7 @@ def price_american(
     spark: SparkSession, data_dir: str, *, steps: int = DEFAULT_STEPS, splits_dir: str | None = None
 ) -> DataFrame:
     """Value every sample on a binomial lattice that allows exercise at each step."""
-    samples = spread(load_samples(spark, data_dir, splits_dir=splits_dir), "sample_id")
+    samples = spread(load_samples(spark, data_dir, splits_dir=splits_dir))
     return samples.select("sample_id", *GROUP, lattice_value(steps).alias("american_price"))
 
 
@@ -54,7 +54,7 @@ def lattice_convergence(
     splits_dir: str | None = None,
 ) -> DataFrame:
     """Refine each sample's lattice until its American value moves by less than the tolerance."""
-    samples = spread(load_samples(spark, data_dir, splits_dir=splits_dir), "sample_id")
+    samples = spread(load_samples(spark, data_dir, splits_dir=splits_dir))
     settled = valuation.with_settled_value(samples, step_counts, tolerance)
     return settled.select("sample_id", "outcome", "n_steps", "american_price", "last_change")
 
@@ -107,7 +107,7 @@ def solve_implied_volatility(spark: SparkSession, data_dir: str, *, window: Stud
 
 def calibrate_daily_volatility(spark: SparkSession, data_dir: str, *, splits_dir: str | None = None) -> DataFrame:
     """Fit the one volatility per ticker and day at which the formula reproduces the mean traded price."""
-    return volatility.daily_volatility(spread(load_samples(spark, data_dir, splits_dir=splits_dir), "sample_id"))
+    return volatility.daily_volatility(spread(load_samples(spark, data_dir, splits_dir=splits_dir)))
 
 
 def put_call_parity_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

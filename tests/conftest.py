@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 from strikemood.session import default_settings
 from tests.helpers import Landing, connect_duckdb
 
+# The tests run thousands of tiny tasks, for which the optimizing compiler costs more than it saves.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+
 
 def pytest_addoption(parser):
     parser.addoption("--scale", default="sf0.01", help="the subfolder of TEST_DATA_DIR that the jobs are run on")
@@ -22,8 +25,9 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", "4g")
-        # The tests run thousands of tiny tasks, for which the optimizing compiler costs more than it saves.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         # Far from UTC, so that any dependence on the session's zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .getOrCreate()
