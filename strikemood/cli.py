@@ -98,11 +98,12 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: Any, default:
         (kind,) = set(typing.get_args(kind)) - {types.NoneType}
     how: dict[str, Any] = {"default": default, "help": OPTION_HELP.get(name, "default: %(default)s")}
     if typing.get_origin(kind) is Sequence:
-        how["nargs"], (kind,) = "+", typing.get_args(kind)
+        (kind,) = typing.get_args(kind)
+        how["nargs"] = "+"
     if kind is bool:
         how["action"] = argparse.BooleanOptionalAction
     else:
-        how["type"], how["metavar"] = PARSERS.get(kind, kind), kind.__name__.upper()
+        how.update(type=PARSERS.get(kind, kind), metavar=kind.__name__.upper())
     parser.add_argument("--" + name.replace("_", "-"), **how)
 
 

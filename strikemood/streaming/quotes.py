@@ -1,7 +1,8 @@
 """Streaming jobs over option snapshots.
 
 Each run consumes the files that have landed since the last run in the same ``output_dir``, and
-returns the table as it then stands. Its ``pace`` can keep it running instead.
+returns the table as it then stands. Its ``pace`` can keep it running instead; the tickers and closes
+are then those that had landed at its start.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,11 +32,12 @@ def stream_snapshot_files(
 ) -> DataFrame:
     """Append each landed snapshot file once to ``ingested_quotes``, and summarise them per download and side.
 
-    Broken lines go to ``ingested_bad_lines``.
+    Broken lines go to ``ingested_bad_lines`` and unusable files to ``ingested_skipped_files``.
     """
     workspace = Workspace(spark, output_dir)
     quotes = workspace.table("ingested_quotes")
     quarantine = workspace.table("ingested_bad_lines")
+    skipped = workspace.table("ingested_skipped_files")
     if input_root:
         files = stream_file_tree(spark, input_root, pace.files_per_batch)
     else:
@@ -44,6 +46,7 @@ def stream_snapshot_files(
     def store(lines: DataFrame, batch_no: int) -> None:
         merges.append_once(quotes, snapshot_csv.good_quotes(lines), batch_no)
         merges.append_once(quarantine, snapshot_csv.bad_lines(lines), batch_no)
+        merges.append_once(skipped, snapshot_csv.skipped_files(lines), batch_no)
 
     drain(snapshot_csv.parse_lines(files), quotes, pace, store)
     return (
