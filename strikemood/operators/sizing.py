@@ -21,6 +21,8 @@ SPREAD_BY_KEY_BYTES = 8 * 2**20
 # Rows of one key that a task handles without holding up its stage, and how many hotter keys are set apart.
 HOT_KEY_ROWS = 10_000
 HOT_KEYS = 10_000
+# The most rows that a stored lookup table may have to be broadcast instead of salted.
+LOOKUP_ROWS = 500_000
 
 
 def source_bytes(rows: DataFrame) -> int:
@@ -72,3 +74,23 @@ def join_key_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], r
     hot_rows = rows.join(F.broadcast(hot), same_key)
     other_rows = rows.join(F.broadcast(hot), same_key, "left_anti").join(summary, same_key)
     return hot_rows.unionByName(other_rows).drop(*summary_keys)
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", salt_by: Sequence[str] = ()
+) -> DataFrame:
+    """Join rows to a stored table with one row per key, however many of the rows share a key.
+
+    A lookup that is small both in bytes and in rows is broadcast. Otherwise the rows are counted by key,
+    those of a hot key are dealt over several salts by a hash of the columns ``salt_by`` (or of all),
+    and its lookup row is copied to each of them.
+    """
+    keys = list(keys)
+    if source_bytes(lookup) <= SMALL_SOURCE_BYTES and lookup.count() <= LOOKUP_ROWS:
+        return rows.join(F.broadcast(lookup), keys, how)
+    counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / HOT_KEY_ROWS).alias("_salts"))
+    hot = F.broadcast(counts.filter(F.col("_salts") > 1).orderBy(F.desc("_salts"), *keys).limit(HOT_KEYS))
+    n_salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(shuffle_partitions(rows)))
+    salted = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*(salt_by or rows.columns)), n_salts))
+    copies = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")

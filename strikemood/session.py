@@ -3,13 +3,15 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Once a table is written, nothing reads the shuffles that produced it, so Spark may free them at once.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def build_session(app_name: str = "strikemood") -> SparkSession:
@@ -48,8 +50,26 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     Unlike a checkpoint, Parquet lets later steps skip columns and tells the optimizer the true size.
     The table is read back in the rows' own session, unless another ``reader`` is given.
     """
-    path = scratch_path(rows.sparkSession)
-    rows.write.parquet(path)
+    return _store(rows, scratch_path(rows.sparkSession), reader)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like ``materialize`` for tables that are needed only inside the block.
+
+    They go to a new folder of their own, which is removed when the block ends.
+    """
+    folder = scratch_path(spark)
+    try:
+        yield lambda rows: _store(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _store(rows: DataFrame, path: str, reader: SparkSession | None = None) -> DataFrame:
+    with default_settings(rows.sparkSession, _FREE_SHUFFLES):
+        rows.write.parquet(path, compression="zstd")
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
