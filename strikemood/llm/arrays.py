@@ -5,7 +5,7 @@ Words and shingles are represented by 64-bit hashes, so two different ones coinc
 """
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -18,9 +18,6 @@ from pyspark.sql.types import StructType
 
 from strikemood.llm.documents import whole_text
 from strikemood.operators.sizing import spread
-from strikemood.session import ship_with_tasks
-
-ship_with_tasks(__name__)
 
 # A task works on about this much text at a time, or on one longer text.
 BATCH_BYTES = 2**20
@@ -73,15 +70,29 @@ def map_texts(
 
     def compute_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            part = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1] // batch_bytes
-            for start, end in pairwise([*np.flatnonzero(np.diff(part, prepend=-1)), batch.num_rows]):
-                yield pa.RecordBatch.from_pydict(compute(batch.slice(start, end - start)), schema=arrow_schema)
+            for part in _parts(batch["text"], batch_bytes):
+                yield pa.RecordBatch.from_pydict(compute(batch[part]), schema=arrow_schema)
 
     columns = (F.col("doc_id").cast("long"),) if columns is None else columns
     texts = docs.select(*columns, F.make_valid_utf8(whole_text()).alias("text"))
     return spread(texts).mapInArrow(compute_all, schema)
 
 
+def filter_texts(docs: DataFrame, keeps: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The rows, with all their columns, whose text passes a test that gets texts as ``map_texts`` gives them."""
+
+    @F.arrow_udf("boolean")
+    def passes(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([pa.array(keeps(texts[part])) for part in _parts(texts, BATCH_BYTES)])
+
+    return spread(docs).filter(passes(F.make_valid_utf8(whole_text())))
+
+
+def _parts(texts: pa.Array, batch_bytes: int) -> Iterator[slice]:
+    part = offsets_of(pc.binary_length(texts).to_numpy())[:-1] // batch_bytes
+    return starmap(slice, pairwise([*np.flatnonzero(np.diff(part, prepend=-1)).tolist(), len(texts)]))
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
 
@@ -126,15 +137,18 @@ def code_point_spans(texts: Ragged, starts: np.ndarray, ends: np.ndarray) -> tup
     return rows, starts - origins, ends - origins
 
 
+def leading_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """One to eight bytes from each start, as the upper bytes of an unsigned integer."""
+    eight_bytes_at = np.ndarray(len(data), "<u8", np.concatenate((data, np.zeros(8, np.uint8))), strides=(1,))
+    return eight_bytes_at[starts] << (64 - 8 * lengths).view(np.uint64)
+
+
 def hash_runs(texts: Ragged, starts: np.ndarray, ends: np.ndarray) -> Ragged:
     """The hashes of each text's runs of bytes, which are read eight bytes at a time."""
-    padded = np.concatenate((texts.values, np.zeros(8, np.uint8)))
-    eight_bytes_at = np.ndarray(len(texts.values), "<u8", padded, strides=(1,))
     lengths = ends - starts
     run, chunk = expand((lengths + 7) // 8)
     at = starts[run] + 8 * chunk
-    excess_bits = 8 * np.maximum(at + 8 - ends[run], 0)
-    chunks = _mix((eight_bytes_at[at] << excess_bits.view(np.uint64)) + chunk.view(np.uint64) * _GOLDEN)
+    chunks = _mix(leading_bytes(texts.values, at, np.minimum(ends[run] - at, 8)) + chunk.view(np.uint64) * _GOLDEN)
     hashes = _mix(np.add.reduceat(chunks, np.flatnonzero(chunk == 0)) + lengths.view(np.uint64))
     return Ragged(hashes.view(np.int64), np.searchsorted(starts, texts.offsets))
 

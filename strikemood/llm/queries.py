@@ -1,11 +1,25 @@
 """Each operator with its production settings, as a job over the whole ``documents`` table of a folder."""
 
 import os
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strikemood.llm import decontamination, exact_dedup, jaccard_join, line_dedup, mixing, token_counts
+from strikemood.llm import (
+    decontamination,
+    exact_dedup,
+    jaccard_join,
+    licenses,
+    line_dedup,
+    mixing,
+    pii,
+    pii_candidates,
+    pii_examples,
+    secret_scan,
+    token_counts,
+    toxicity,
+)
 from strikemood.llm.documents import read_corpus_table
 from strikemood.session import materialize
 
@@ -33,6 +47,34 @@ def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_dedup.dedupe_lines(read_corpus_table(spark, data_dir).select("doc_id", "text"))
 
 
+def fit_corpus_toxicity(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The toxicity model of a folder's documents and labels. It never sees the labels of a fifth of the ids."""
+    labels = read_corpus_table(spark, data_dir, "labels").filter(~_is_held_out())
+    return toxicity.fit_toxicity(read_corpus_table(spark, data_dir), labels)
+
+
+def score_document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its probability of being toxic, the verdict, and its toxic passages."""
+    scores = toxicity.score_toxicity(read_corpus_table(spark, data_dir), fit_corpus_toxicity(spark, data_dir))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scores.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"), "passages")
+
+
+def scan_document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell where each document names a license family (the base), all licenses it carries, and the best coverage."""
+    scanned = licenses.scan_licenses(read_corpus_table(spark, data_dir))
+    return scanned.withColumn("names", F.filter("matches", lambda match: match["kind"] == "name")).select(
+        "doc_id",
+        "n_words",
+        F.size("names").cast("long").alias("n_base"),
+        F.array_min("names.word").alias("first_word"),
+        F.array_max("names.word").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct("names.label")), ",").alias("base_labels"),
+        F.array_join(F.sort_array(F.array_distinct("matches.label")), ",").alias("labels"),
+        F.coalesce(F.array_max("matches.coverage"), F.lit(0.0)).alias("score"),
+    )
+
+
 def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are connected by a Jaccard similarity of 0.85 or more on four-word shingles."""
     similarity = jaccard_join.Similarity(width=4, threshold=0.85)
@@ -49,6 +91,15 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def scan_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and digest each document's certain personal data (the base), and list all spans, by kind and start."""
+    model = pii.fit_span_model(pii_examples.synthetic_annotations(spark))
+    found = pii.find_personal_data(read_corpus_table(spark, data_dir), model)
+    by_kind = F.concat(*(_of_kind(F.col("spans"), kind) for kind in pii_candidates.KINDS))
+    found = found.select("doc_id", by_kind.alias("spans"))
+    return _span_report(found, F.filter("spans", lambda span: span["certain"]), ("email", "ip", "card", "phone"))
+
+
 def plan_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how many words a weighted mix of the corpus's own size takes of each document, at most three times over."""
     docs = read_corpus_table(spark, data_dir).select("doc_id", "source", mixing.word_count().alias("size"))
@@ -57,3 +108,29 @@ def plan_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = mixing.plan_copies(docs, mixing.repetition_rates(sources))
     taken = F.col("n_copies") * F.col("doc.size")
     return plan.select("doc.doc_id", "doc.size", "source_size", "target", taken.alias("taken"), "n_copies")
+
+
+def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and digest each document's secrets of a known form (the base), and list all spans, by start and kind."""
+    found = secret_scan.find_secrets(read_corpus_table(spark, data_dir))
+    return _span_report(found, F.filter("spans", lambda span: span["kind"] != "random"), ("assign", "access", "hex"))
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def _of_kind(spans: Column, kind: str) -> Column:
+    return F.filter(spans, lambda span: span["kind"] == kind)
+
+
+def _span_report(found: DataFrame, base: Column, base_kinds: Sequence[str]) -> DataFrame:
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    return found.withColumn("base", base).select(
+        "doc_id",
+        *(F.size(_of_kind(F.col("base"), kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listed("base"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )

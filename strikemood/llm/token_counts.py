@@ -13,9 +13,6 @@ from pyspark.sql import DataFrame
 from tokenizers.pre_tokenizers import ByteLevel
 
 from strikemood.llm.arrays import Ragged, expand, map_texts, offsets_of, text_bytes, translate
-from strikemood.session import ship_with_tasks
-
-ship_with_tasks(__name__)
 
 # Larger than usual, because each distinct pre-token of a batch is merged only once.
 _BATCH_BYTES = 4 * 2**20
