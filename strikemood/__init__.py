@@ -1,3 +1,10 @@
 """Spark jobs that measure whether market sentiment helps to price listed options."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The code that a task calls travels with the task, so executors need no install of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

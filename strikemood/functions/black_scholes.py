@@ -12,10 +12,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strikemood.session import ship_with_tasks
-
-ship_with_tasks(__name__)
-
 # Hart's rational approximation of the normal tail (West, 2005), highest power first. It is exact
 # to double precision in absolute terms; neither Spark nor NumPy has an error function.
 TAIL_NUMERATOR = (

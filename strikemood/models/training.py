@@ -18,11 +18,8 @@ from pyspark.sql import functions as F
 from strikemood.models.network import Network
 from strikemood.models.trees import Arrays, Boosting, Forest
 from strikemood.operators.sizing import shuffle_partitions
-from strikemood.session import ship_with_tasks
 from strikemood.study import LABEL
 
-ship_with_tasks(__name__)
-
 # Fits differ in cost, so each core gets several tasks to even them out.
 TASKS_PER_CORE = 4
 

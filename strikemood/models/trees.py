@@ -14,10 +14,6 @@ from typing import ClassVar, NamedTuple
 import numpy as np
 
 from strikemood.models.budget import Budget
-from strikemood.session import ship_with_tasks
-
-ship_with_tasks(__name__)
-ship_with_tasks(Budget.__module__)
 
 N_BINS = 128
 # A split must gain more than this share of the squared targets, which is rounding noise.

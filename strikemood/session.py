@@ -1,12 +1,10 @@
 """Session settings, the cluster's shared folder and lineage cuts."""
 
-import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -84,8 +82,3 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for name in unset:
             spark.conf.unset(name)
-
-
-def ship_with_tasks(module_name: str) -> None:
-    """Send a module's code along with the tasks that call it, so that executors need no install."""
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])
