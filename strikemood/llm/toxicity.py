@@ -28,6 +28,7 @@ _MIN_LOG_ODDS = 2.0
 _MIN_DEVIATION = 3.0
 # The weight of a Dirichlet prior, in documents.
 _PRIOR_WEIGHT = 1.0
+_PRIOR_SLOPE = 2.0
 _PASSAGES = "array<struct<start: long, end: long, log_odds: double, e_value: double>>"
 
 # The positions of the first and the last token, and the score.
@@ -133,15 +134,15 @@ def fit_toxicity(
             return ToxicityModel(Lexicon(nothing, nothing, -1.0), CleanTail(1.0, 0.0), -np.inf, 0.0)
         telling = _telling_words(counts, totals[:, 1].sum() / totals.sum(), max_words).toArrow()
 
-        tokens, cells = telling["token"].to_numpy(), arrays.from_arrow(telling["cells"]).values.reshape(-1, N_FOLDS, 2)
+        cells = arrays.from_arrow(telling["cells"]).values.reshape(-1, N_FOLDS, 2)
         whole, whole_totals = cells.sum(axis=1), totals.sum(axis=0)
-        lexicons = [_lexicon(tokens, whole - cells[:, fold], whole_totals - totals[fold]) for fold in range(N_FOLDS)]
+        lexicons = [_lexicon(telling, whole - cells[:, fold], whole_totals - totals[fold]) for fold in range(N_FOLDS)]
         unseen = _out_of_fold_segments(examples, lexicons).toArrow().sort_by("doc_id").to_pandas()
 
     tail = _fit_tail(unseen[unseen["toxic"] == 0])
     evidence = np.array([tail.evidence(*text) for text in zip(unseen["scores"], unseen["n_tokens"])])
     intercept, slope = _fit_logistic(np.log1p(evidence), unseen["toxic"].to_numpy())
-    return ToxicityModel(_lexicon(tokens, whole, whole_totals), tail, intercept, slope)
+    return ToxicityModel(_lexicon(telling, whole, whole_totals), tail, intercept, slope)
 
 
 def maximal_segments(positions: list[int], scores: list[float], background: float) -> list[Segment]:
@@ -239,15 +240,17 @@ def _telling_words(counts: DataFrame, share: float, max_words: int) -> DataFrame
     stems = stems.filter(F.col("of_stem") >= _MIN_DEVIATION).orderBy(F.desc("of_stem"), "stem").limit(max_words)
     best = F.greatest(deviation(n_toxic, n_all), "of_stem")
     telling = words.join(F.broadcast(stems), "stem", "left").filter(best >= _MIN_DEVIATION)
-    return telling.orderBy(best.desc(), "token").limit(max_words).select("token", "cells")
+    by_stem = F.col("of_stem").isNotNull().alias("by_stem")
+    return telling.orderBy(best.desc(), "token").limit(max_words).select("token", "cells", by_stem)
 
 
-def _lexicon(tokens: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> Lexicon:
+def _lexicon(words: pa.Table, counts: np.ndarray, totals: np.ndarray) -> Lexicon:
     """Log-odds from clean and toxic counts. A word's prior is its stem's posterior, if the stem is telling.
 
     Each distinct word counts once towards its stem, so one frequent word doesn't taint the others.
     """
-    tokens, counts = tokens[counts.any(axis=1)], counts[counts.any(axis=1)]
+    words, counts = words.filter(counts.any(axis=1)), counts[counts.any(axis=1)]
+    tokens = words["token"].to_numpy()
     chance = (totals + 1) / (totals + 1).sum()
 
     def posterior(observed: np.ndarray, prior: np.ndarray) -> np.ndarray:
@@ -264,7 +267,9 @@ def _lexicon(tokens: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> Lexi
     stem_counts = np.zeros((len(stems), 2))
     np.add.at(stem_counts, stem_of, counts / counts.sum(axis=1, keepdims=True))
     stem_shares = posterior(stem_counts, chance)
-    stem_tells = is_significant(stem_counts) & (log_odds(stem_shares) >= _MIN_LOG_ODDS)
+    # Of any other stem only the most toxic words are at hand.
+    is_complete = np.bincount(stem_of, words["by_stem"].to_numpy(), len(stems)) > 0
+    stem_tells = is_complete & is_significant(stem_counts) & (log_odds(stem_shares) >= _MIN_LOG_ODDS)
 
     scores = log_odds(posterior(counts, np.where(stem_tells[:, None], stem_shares, chance)[stem_of]))
     tells = (stem_tells[stem_of] | is_significant(counts)) & (scores >= _MIN_LOG_ODDS)
@@ -300,13 +305,16 @@ def _fit_tail(clean: pd.DataFrame) -> CleanTail:
 
 
 def _fit_logistic(values: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Intercept and slope by Newton's method, with Platt's softened labels so that they stay finite."""
+    """Intercept and slope by Newton's method, with Platt's softened labels so that they stay finite.
+
+    Where the examples say little, the slope stays near its prior mean.
+    """
     targets = np.where(labels == 1, 1 - 1 / (labels.sum() + 2), 1 / (len(labels) - labels.sum() + 2))
     inputs, weights = np.column_stack((np.ones(len(values)), values)), np.zeros(2)
     for _ in range(100):
         fitted = _logistic(inputs @ weights)
-        curvature = inputs.T * (fitted * (1 - fitted)) @ inputs + 1e-6 * np.eye(2)
-        step = np.linalg.solve(curvature, inputs.T @ (targets - fitted))
+        curvature = inputs.T * (fitted * (1 - fitted)) @ inputs + np.diag([0.0, 1.0])
+        step = np.linalg.solve(curvature, inputs.T @ (targets - fitted) + [0.0, _PRIOR_SLOPE - weights[1]])
         weights += step / max(1.0, np.abs(step).max())
     return weights
 
