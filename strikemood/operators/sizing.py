@@ -21,6 +21,9 @@ SPREAD_BY_KEY_BYTES = 8 * 2**20
 # Rows of one key that a task handles without holding up its stage, and how many hotter keys are set apart.
 HOT_KEY_ROWS = 10_000
 HOT_KEYS = 10_000
+# Copies of a lookup table may add this share to the bytes that its join shuffles, and there are at most this many.
+SALTED_SHARE = 0.1
+MAX_SALTS = 256
 # The most rows that a stored lookup table may have to be broadcast instead of salted.
 LOOKUP_ROWS = 500_000
 
@@ -36,18 +39,41 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a table of narrow rows for broadcast, if a check shows that it is small.
+def _measured(lookup: DataFrame) -> tuple[DataFrame, bool]:
+    """The lookup, and whether it is small enough to broadcast.
 
-    Spark takes a summary of a large table to be large too, and would shuffle the other side before
-    it found out. So such a summary is computed and measured first. One that really is large is left
-    to a shuffle join, whose hot partitions adaptive execution splits.
+    Spark takes a summary of a large table to be large too, and would shuffle the other side before it found
+    out. And a small file can explode into many rows. So in both cases the lookup is computed and measured first.
     """
-    if source_bytes(lookup) <= SMALL_SOURCE_BYTES:
-        return F.broadcast(lookup)
+    if source_bytes(lookup) <= SMALL_SOURCE_BYTES and not _explodes(lookup):
+        return lookup, True
     stored = materialize(lookup)
-    is_small = source_bytes(stored) <= BROADCAST_BYTES and stored.count() <= BROADCAST_ROWS
-    return F.broadcast(stored) if is_small else stored
+    return stored, source_bytes(stored) <= BROADCAST_BYTES and stored.count() <= BROADCAST_ROWS
+
+
+def _explodes(rows: DataFrame) -> bool:
+    generator = rows.sparkSession._jvm.org.apache.spark.sql.catalyst.trees.TreePattern.GENERATE()
+    return rows._jdf.queryExecution().analyzed().containsPattern(generator)
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a table of narrow rows for broadcast, if a check shows that it is small."""
+    lookup, is_small = _measured(lookup)
+    return F.broadcast(lookup) if is_small else lookup
+
+
+def attach(rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows that may share a few keys to a table of narrow rows, reading the rows only once.
+
+    A small table is broadcast. A large one is copied to as many salts as its size allows, and the rows are dealt
+    over those.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    lookup, is_small = _measured(lookup)
+    if is_small:
+        return rows.join(F.broadcast(lookup), keys, how)
+    n_salts = min(max(int(SALTED_SHARE * source_bytes(rows) / source_bytes(lookup)), 2), MAX_SALTS)
+    return _salted_join(rows, lookup, keys, how, rows.columns, F.lit(n_salts))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -77,20 +103,28 @@ def join_key_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], r
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", salt_by: Sequence[str] = ()
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", salt_by: Sequence[str] | None = ()
 ) -> DataFrame:
     """Join rows to a stored table with one row per key, however many of the rows share a key.
 
-    A lookup that is small both in bytes and in rows is broadcast. Otherwise the rows are counted by key,
-    those of a hot key are dealt over several salts by a hash of the columns ``salt_by`` (or of all),
-    and its lookup row is copied to each of them.
+    A lookup that is small both in bytes and in rows is broadcast. Otherwise the rows are counted by key, and
+    only the hot keys are salted, by a hash of the columns ``salt_by``, by default of all. None says that no key
+    is hot, which saves the count.
     """
-    keys = list(keys)
     if source_bytes(lookup) <= SMALL_SOURCE_BYTES and lookup.count() <= LOOKUP_ROWS:
-        return rows.join(F.broadcast(lookup), keys, how)
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    if salt_by is None:
+        return rows.join(lookup, list(keys), how)
     counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / HOT_KEY_ROWS).alias("_salts"))
     hot = F.broadcast(counts.filter(F.col("_salts") > 1).orderBy(F.desc("_salts"), *keys).limit(HOT_KEYS))
     n_salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(shuffle_partitions(rows)))
-    salted = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*(salt_by or rows.columns)), n_salts))
-    copies = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    sides = (side.join(hot, list(keys), "left") for side in (rows, lookup))
+    return _salted_join(*sides, list(keys), how, salt_by or rows.columns, n_salts)
+
+
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, salt_by: Sequence[str], n_salts: Column
+) -> DataFrame:
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*salt_by), n_salts))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")

@@ -11,6 +11,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Once a table is written, nothing reads the shuffles that produced it, so Spark may free them at once.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# Computes rows into a table and returns them as read back from it.
+Store = Callable[[DataFrame], DataFrame]
+
 
 def build_session(app_name: str = "strikemood") -> SparkSession:
     """The session of the command line. Master, memory and partition counts come from spark-submit."""
@@ -52,7 +55,7 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """A function like ``materialize`` for tables that are needed only inside the block.
 
     They go to a new folder of their own, which is removed when the block ends.
