@@ -1,14 +1,26 @@
 """How much work a hyperparameter search may spend."""
 
+import math
 from dataclasses import asdict, dataclass, replace
 
+import numpy as np
+
+# The ranges from which the study draws the size of a model, and the least size that is still worth fitting.
+_SIZES = {
+    "forest_trees": (100, 800, 4),
+    "forest_depth": (5, 50, 5),
+    "boosting_rounds": (100, 800, 8),
+    "boosting_depth": (3, 12, 2),
+    "network_layers": (2, 10, 2),
+}
+
 
 @dataclass(frozen=True)
 class Budget:
-    """The number of trials, and caps on the size of the models that they draw.
+    """The number of trials, and the largest models that they may draw.
 
-    The defaults cap nothing: they are the upper ends of the study's search ranges. Caps apply after
-    the draw, so every budget tries the same learning rates, leaf sizes and activations.
+    The defaults are the study's. A lower limit scales that size's whole range down, so trials still differ
+    in size, and every budget tries the same learning rates, leaf sizes and activations.
     """
 
     n_trials: int = 10
@@ -24,11 +36,18 @@ class Budget:
             if value < 1:
                 raise ValueError(f"{name} must be at least 1, not {value}")
 
+    def draw(self, size: str, random: np.random.Generator) -> int:
+        """A uniform draw of the named size."""
+        study_low, study_high, least = _SIZES[size]
+        high = getattr(self, size)
+        low = min(max(math.ceil(study_low * high / study_high), least), high)
+        return low + int(random.random() * (high - low + 1))
+
 
 STUDY_BUDGET = Budget()
-# All ten trials, with models small enough for a daily run.
-TUNING_BUDGET = Budget(forest_trees=16, forest_depth=12, boosting_rounds=30, boosting_depth=4, network_layers=4)
-# An ablation repeats the search for 16 subsets, so by default it screens them with fewer, smaller models.
+# All ten trials, with trees small enough for a daily run.
+TUNING_BUDGET = Budget(forest_trees=24, forest_depth=14, boosting_rounds=40, boosting_depth=4)
+# An ablation repeats the search for 16 subsets. This screens them with fewer, smaller models.
 SCREENING_BUDGET = Budget(
     n_trials=3,
     forest_trees=8,

@@ -10,9 +10,8 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strikemood.models.cells import with_moneyness
 from strikemood.operators.ordering import with_position
-from strikemood.operators.sizing import broadcast_if_small
+from strikemood.operators.sizing import attach
 from strikemood.session import materialize
 from strikemood.study import BASE_FEATURES, FEATURES, GROUP, LABEL, SIGNAL_SUBSETS
 
@@ -76,7 +75,7 @@ def _apply(rows: DataFrame, statistics: DataFrame, pool: Sequence[str], expressi
     """Set columns to SQL expressions over the row and its statistics. Rows without statistics drop out."""
     keys = _per_side(pool)
     fitted = [name for name in statistics.columns if name.endswith(("_fill", "_mean", "_std"))]
-    joined = rows.join(broadcast_if_small(statistics.selectExpr(*keys, *fitted)), keys)
+    joined = attach(rows, statistics.selectExpr(*keys, *fitted), keys)
     outputs = {name: name for name in rows.columns} | expressions
     return joined.selectExpr(*(f"{expression} AS {name}" for name, expression in outputs.items()))
 
@@ -163,12 +162,12 @@ class ModellingSet:
         self.rows = fill_gaps(samples.select(*SAMPLE_KEY, *NUMERIC_COLUMNS), self.statistics, TICKER_SPLIT)
 
     def standardized(self, rows: DataFrame, per_split: bool = False) -> DataFrame:
-        """Some of the set's rows as model input, with ``moneyness`` and z-scores that are never null.
+        """Some of the set's rows as model input, with z-scores that are never null.
 
         Both splits are scaled by the train rows' statistics, or with ``per_split`` each by its own.
         """
         statistics, pool = (self.statistics, TICKER_SPLIT) if per_split else (self.train_statistics, ["ticker"])
-        return prepare_features(with_moneyness(rows), statistics, pool, fill=False)
+        return prepare_features(rows, statistics, pool, fill=False)
 
     def train(self) -> DataFrame:
         """The standardized train rows."""
@@ -180,4 +179,4 @@ class ModellingSet:
 
     def with_sizes(self, results: DataFrame) -> DataFrame:
         """Add each result's ``n_train`` and ``n_test``."""
-        return results.join(broadcast_if_small(self.groups), list(GROUP))
+        return attach(results, self.groups, list(GROUP))

@@ -4,41 +4,82 @@ Stock prices drift between periods, and trees can't extrapolate. These models th
 strike as a multiple of the spot, and predict a relative price.
 """
 
+import json
+from collections.abc import Iterator
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strikemood.models.cells import in_blocks, in_cells, with_moneyness
-from strikemood.models.preparation import ModellingSet, fill_gaps, is_train, price_unit, under_subsets
-from strikemood.models.training import fit_models, predict
-from strikemood.models.trees import Boosting, Forest
-from strikemood.operators.sizing import broadcast_if_small
+from strikemood.models.ensembles import Ensembles, Nodes
+from strikemood.models.learners import FAMILIES, Boosting, Forest, settings_json
+from strikemood.models.preparation import ModellingSet, fill_gaps, is_train, price_unit
+from strikemood.models.shards import NO_FOLD, Case
+from strikemood.models.training import apply_batches, every_case, fitted_batches
+from strikemood.operators.sizing import attach
+from strikemood.session import materialize
 from strikemood.sources.outputs import Workspace
 from strikemood.study import ALL_SIGNALS, FEATURES, GROUP, LABEL
 
-MODELS, STATISTICS = "models", "model_statistics"
+# One row per group's model, per tree node, and per group's statistics. ``group`` is a hash of ticker and side.
+MODELS, NODES, STATISTICS = "models", "model_nodes", "model_statistics"
+_MODEL_COLUMNS = """batch long, group long, n_rows long, family string, settings string,
+    first_root long, n_trees long, min_price double, max_price double"""
+_NODE_COLUMNS = "batch long, node long, feature tinyint, cut float, child int, value double"
 
 
 def _relative_inputs(filled: DataFrame) -> DataFrame:
-    """Model input with the ``unit`` in which its prices are measured."""
-    relative = with_moneyness(filled).withColumns({"unit": price_unit(), "strike": F.col("moneyness")})
-    return under_subsets(relative.fillna(0.0, list(FEATURES)), [ALL_SIGNALS])
+    """Model input with the ``unit`` in which its prices are measured. Without a spot, a row is at the money."""
+    moneyness = F.coalesce(F.try_divide("strike", "spot"), F.lit(1.0))
+    return filled.withColumns({"unit": price_unit(), "strike": moneyness}).fillna(0.0, list(FEATURES))
 
 
 def save_models(data: ModellingSet, learner: Forest | Boosting, seed: int, store: Workspace) -> None:
     """Fit a model per group and save it with the statistics that fill a quote's gaps."""
+    spark = store.spark
     train = _relative_inputs(data.rows.filter(is_train())).withColumn(LABEL, F.col(LABEL) / F.col("unit"))
-    store.table(MODELS).write(fit_models(in_cells(train, GROUP), GROUP, learner, seed))
+    cases = every_case(data.groups, [ALL_SIGNALS])
+    listings, node_tables = [spark.createDataFrame([], _MODEL_COLUMNS)], [spark.createDataFrame([], _NODE_COLUMNS)]
+    for batch, models in enumerate(fitted_batches(train, cases, GROUP, [learner], seed)):
+        extents = zip(models.first_root.tolist(), np.diff(models.first_root).tolist(), models.price_ranges.tolist())
+        listing = [
+            (batch, case.group, case.n_rows, learner.family, settings_json(learner), first, n_trees, *prices)
+            for case, (first, n_trees, prices) in zip(models.cases, extents)
+        ]
+        numbers = np.arange(len(models.nodes.value))
+        nodes = pa.table({"batch": np.full_like(numbers, batch), "node": numbers, **models.nodes._asdict()})
+        listings.append(spark.createDataFrame(listing, _MODEL_COLUMNS))
+        node_tables.append(materialize(spark.createDataFrame(nodes)))
+    store.table(NODES).write(reduce(DataFrame.union, node_tables))
+    store.table(MODELS).write(reduce(DataFrame.union, listings))
     store.table(STATISTICS).write(data.train_statistics)
 
 
 def price_with_saved_models(quotes: DataFrame, store: Workspace) -> DataFrame:
     """Each quote with ``has_model`` and the ``predicted_price`` of its group's saved model."""
     statistics = store.table(STATISTICS).read()
-    models = store.table(MODELS).read()
     columns = ("row_id", *GROUP, LABEL)
-    filled = fill_gaps(quotes.select(*columns, *FEATURES), statistics, ["ticker"], FEATURES)
-    priced = predict(*in_blocks(models, _relative_inputs(filled), GROUP, row_id="row_id"), GROUP).select(
+    quotes = materialize(quotes.select(*columns, *FEATURES))
+    inputs = _relative_inputs(fill_gaps(quotes, statistics, ["ticker"], FEATURES))
+    priced = apply_batches(_load_models(store), inputs, GROUP).select(
         *columns, F.lit(True).alias("has_model"), (F.col("predicted_price") * F.col("unit")).alias("predicted_price")
     )
-    unpriced = quotes.join(broadcast_if_small(statistics.select(*GROUP)), list(GROUP), "left_anti")
+    unpriced = attach(quotes, statistics.select(*GROUP), list(GROUP), "left_anti")
     return priced.unionByName(unpriced.select(*columns, F.lit(False).alias("has_model")), allowMissingColumns=True)
+
+
+def _load_models(store: Workspace) -> Iterator[Ensembles]:
+    """The saved models, in the bounded batches that they were fitted in."""
+    listings, all_nodes = store.table(MODELS).read(), store.table(NODES).read()
+    for batch in range(listings.select("batch").distinct().count()):
+        listing = listings.filter(F.col("batch") == batch).orderBy("first_root").collect()
+        nodes = all_nodes.filter(F.col("batch") == batch).toArrow().sort_by("node")
+        learner = FAMILIES[listing[0].family](**json.loads(listing[0].settings))
+        yield Ensembles(
+            cases=[Case(row.group, row.n_rows, ALL_SIGNALS, 1, NO_FOLD, learner) for row in listing],
+            first_root=np.cumsum([0, *(row.n_trees for row in listing)]),
+            price_ranges=np.array([(row.min_price, row.max_price) for row in listing]),
+            nodes=Nodes(*(nodes[name].to_numpy() for name in Nodes._fields)),
+        )

@@ -1,179 +1,140 @@
-"""Fitting, validating and applying the models of all keys and cells in one Spark stage.
+"""Fitting, validating and applying one model per case.
 
-A key is whatever has its own model, such as a ticker, side and signal subset. Rows carry
-``features`` and come cut into cells and blocks; train rows also have ``sample_id`` and
-``last_price``. Where there are several learners, a row's ``trial_no`` names its own, from 1.
+A case is a row of the ``keys`` of a group with ``signals``, a ``trial_no`` that names its learner from 1, and
+optionally the ``fold_no`` that it holds out. Subsets, trials and folds are masks over one copy of the train rows.
+Cases are fitted in batches whose models together have a bounded size, since these travel with every pass.
 """
 
-import io
-import json
-from collections.abc import Sequence
-from dataclasses import asdict
+import logging
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strikemood.models.network import Network
-from strikemood.models.trees import Arrays, Boosting, Forest
-from strikemood.operators.sizing import shuffle_partitions
-from strikemood.study import LABEL
+from strikemood.models.ensembles import Ensembles, ensemble_size, fit_ensembles
+from strikemood.models.learners import Learner, Network, settings_json
+from strikemood.models.network import Networks, fit_networks, network_size
+from strikemood.models.shards import NO_FOLD, Case, in_shards
+from strikemood.session import materialize, scratch_tables
+from strikemood.study import FEATURES, LABEL
 
-# Fits differ in cost, so each core gets several tasks to even them out.
-TASKS_PER_CORE = 4
+logger = logging.getLogger(__name__)
 
-Learner = Forest | Boosting | Network
-FAMILIES = {kind.family: kind for kind in (Forest, Boosting, Network)}
+# The most tree nodes or network weights in a batch, unless a single case has more.
+BATCH_SIZE = 8_000_000
+# How often a final network that diverges is trained again at a tenth of the learning rate.
+MAX_RESTARTS = 6
 
+Models = Ensembles | Networks
 
-def settings_json(learner: Learner) -> str:
-    """The learner's settings as they are reported and stored."""
-    return json.dumps(asdict(learner))
 
+def every_case(groups: DataFrame, subsets: Sequence[str], n_trials: int = 1) -> DataFrame:
+    """Each group's row once per signal subset and trial."""
+    by_subset = groups.withColumn("signals", F.explode(F.lit(list(subsets))))
+    return by_subset.withColumn("trial_no", F.explode(F.sequence(F.lit(1), F.lit(n_trials))))
 
-def _by_task(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
-    """Group rows for costly work. A fixed partition count keeps Spark from merging tasks by their few bytes."""
-    n_tasks = max(shuffle_partitions(rows), TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
-    # With the keys as separate columns, a constant one would be folded away and the rows shuffled again.
-    return rows.withColumn("_task", F.struct(*keys)).repartition(n_tasks, "_task").groupBy("_task")
 
+def fitted_batches(
+    train: DataFrame, cases: DataFrame, keys: Sequence[str], learners: Sequence[Learner], seed: int
+) -> Iterator[Models]:
+    """Fit the cases whose group has train rows, on all of those rows. The learners are of one family."""
+    lot = F.xxhash64(F.lit(seed), "sample_id").alias("lot")
+    with scratch_tables(train.sparkSession) as store:
+        rows = store(train.select(*_model_input(train, keys), lot, LABEL))
+        listed = cases.select(F.xxhash64(*keys).alias("group"), "signals", "trial_no", _fold(cases))
+        sized = rows.groupBy("group").count().join(listed, "group").orderBy("group", "signals", "trial_no", "fold_no")
+        for batch in _batches(Case(*row, learners[row.trial_no - 1]) for row in sized.toLocalIterator()):
+            with scratch_tables(train.sparkSession) as store_shards:
+                shards = store_shards(in_shards(rows, batch))
+                fit = _fit_with_restarts if isinstance(learners[0], Network) else fit_ensembles
+                models = fit(shards, batch, seed)
+            yield models
 
-def _training_tasks(train: DataFrame, keys: Sequence[str], *columns: str) -> GroupedData:
-    # Single precision halves the shuffle and rounds away the noise of summing means in any order.
-    features = F.col("features").cast("array<float>")
-    return _by_task(train.select(*keys, "sample_id", features, LABEL, *columns), keys)
 
+def predict(models: Models, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each row once per case of its group, with ``signals, trial_no, settings, predicted_price`` for its features.
 
-def _schema(rows: DataFrame, kept: Sequence[str], added: str) -> str:
-    return ", ".join([*(f"{name} {kind}" for name, kind in rows.select(*kept).dtypes), added])
-
-
-def _kept_columns(rows: DataFrame) -> list[str]:
-    return [name for name in rows.columns if name not in ("features", "moneyness", "cell", "block")]
-
-
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return rows["features"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1).astype(np.float32)
-
-
-def _fit(learner: Learner, x: np.ndarray, y: np.ndarray, seed: int) -> Arrays:
-    """Fit on the features that vary. Without any, the model is just the mean price."""
-    # Imputed prices differ between runs in their last digits, which must not decide a tied split.
-    y = np.clip(y.astype(np.float32).astype(float), y.min(), y.max())
-    varying = np.ptp(x, axis=0) > 0
-    fitted = learner.fit(x[:, varying], y, np.random.default_rng(seed)) if varying.any() else {}
-    return {**fitted, "varying": varying, "mean_price": np.clip(y.mean(), y.min(), y.max())}
-
-
-def _predict(learner: Learner, model: Arrays, x: np.ndarray) -> np.ndarray:
-    varying = model["varying"]
-    return learner.predict(model, x[:, varying]) if varying.any() else np.full(len(x), model["mean_price"])
-
-
-def _fit_cell(learner: Learner, cell: pa.Table, seed: int) -> Arrays:
-    ordered = cell.sort_by("sample_id")
-    return _fit(learner, _matrix(ordered), ordered[LABEL].to_numpy(), seed)
-
-
-def _prices(learner: Learner, model: Arrays, block: pa.Table) -> pa.Array:
-    """The block's predictions. A network that diverged gives its cell's mean price."""
-    predicted = _predict(learner, model, _matrix(block))
-    return pa.array(np.where(np.isfinite(predicted), predicted, model["mean_price"]))
-
-
-def fit_and_predict(
-    train: DataFrame, rows: DataFrame, keys: Sequence[str], learners: Sequence[Learner], seed: int
-) -> DataFrame:
-    """Replace the rows' ``features`` by ``predicted_price``, which is null where a key has no train rows.
-
-    A forest is many times larger than its rows, so a model is used in the task that fits it and never stored.
+    A row with a ``fold_no`` meets the cases that held this fold out. ``settings`` are those that ran, as JSON.
     """
-    task_keys, kept = [*keys, "cell", "block"], _kept_columns(rows)
-    if len(learners) == 1:
-        train = train.withColumn("trial_no", F.lit(1))
-
-    def price_block(cell: pa.Table, block: pa.Table) -> pa.Table:
-        prices = pa.nulls(len(block), pa.float64())
-        if len(cell) and len(block):
-            learner = learners[cell["trial_no"][0].as_py() - 1]
-            prices = _prices(learner, _fit_cell(learner, cell, seed), block)
-        return block.select(kept).append_column("predicted_price", prices)
-
-    # Both sides usually come from one table. Naming the columns anew lets Spark tell them apart.
-    paired = _training_tasks(train, task_keys, "trial_no").cogroup(_by_task(rows.toDF(*rows.columns), task_keys))
-    return paired.applyInArrow(price_block, _schema(rows, kept, "predicted_price double"))
-
-
-def held_out_errors(
-    train: DataFrame, keys: Sequence[str], learners: Sequence[Learner], folds: Sequence[int], seed: int
+    kept = rows.drop(*FEATURES)
+    places = defaultdict(list)
+    for place, case in enumerate(models.cases):
+        places[case.group, case.fold_no].append(place)
+    names = kept.columns
+
+    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            inputs = pa.RecordBatch.from_struct_array(batch["input"])
+            x = inputs["features"].flatten().to_numpy().reshape(batch.num_rows, -1)
+            for key, own in inputs.select(["group", "fold_no"]).to_pandas().groupby(["group", "fold_no"]).indices.items():
+                if key in places:
+                    priced = batch.select(names).take(np.tile(own, len(places[key])))
+                    priced = priced.append_column("place", pa.array(np.repeat(places[key], len(own))))
+                    yield priced.append_column("predicted_price", pa.array(models.predict(places[key], x[own]).ravel()))
+
+    schema = kept.selectExpr("*", "bigint(NULL) AS place", "double(NULL) AS predicted_price").schema
+    priced = rows.select(*names, F.struct(*_model_input(rows, keys)).alias("input")).mapInArrow(price, schema)
+    settings = {learner: settings_json(learner) for learner in {case.learner for case in models.cases}}
+    labels = {
+        "place": pa.array(range(len(models.cases)), pa.int64()),
+        "signals": pa.array([case.signals for case in models.cases], pa.string()),
+        "trial_no": pa.array([case.trial_no for case in models.cases], pa.int32()),
+        "settings": pa.array([settings[case.learner] for case in models.cases], pa.string()),
+    }
+    return priced.join(F.broadcast(rows.sparkSession.createDataFrame(pa.table(labels))), "place").drop("place")
+
+
+def apply_batches(
+    batches: Iterable[Models],
+    rows: DataFrame,
+    keys: Sequence[str],
+    summarise: Callable[[DataFrame], DataFrame] = lambda predictions: predictions,
 ) -> DataFrame:
-    """Per key, learner (``trial_no``) and ``fold_no``, the ``fold_mse`` of a fit on the other folds.
-
-    The error is NaN or infinite if training diverged. Each trial gets its own copy of a cell: fitting
-    a row costs far more than shuffling it, and short tasks are cheap to repeat after a failure.
-    """
-    trials = train.withColumn("trial_no", F.explode(F.sequence(F.lit(1), F.lit(len(learners)))))
-    task_keys = [*keys, "cell", "trial_no"]
-
-    def validate_cell(cell: pa.Table) -> pa.Table:
-        cell = cell.sort_by("sample_id")
-        learner = learners[cell["trial_no"][0].as_py() - 1]
-        x, y = _matrix(cell), cell[LABEL].to_numpy()
-        sums = {"fold_no": pa.array(folds, pa.int32()), "n_rows": [], "squared_error": []}
-        for fold in folds:
-            held = cell["fold_no"].to_numpy() == fold
-            # A fold that makes up its whole cell leaves nothing to learn from, and costs all trials alike.
-            predicted = np.zeros(held.sum())
-            if held.any() and not held.all():
-                predicted = _predict(learner, _fit(learner, x[~held], y[~held], seed), x[held])
-            sums["n_rows"].append(len(predicted))
-            sums["squared_error"].append(float(np.sum((predicted - y[held]) ** 2)))
-        return pa.table({**{key: cell[key].take([0] * len(folds)) for key in task_keys}, **sums})
-
-    schema = _schema(trials, task_keys, "fold_no int, n_rows bigint, squared_error double")
-    return (
-        _training_tasks(trials, task_keys, "fold_no")
-        .applyInArrow(validate_cell, schema)
-        .groupBy(*keys, "trial_no", "fold_no")
-        .agg(F.try_divide(F.sum("squared_error"), F.sum("n_rows")).alias("fold_mse"))
-    )
-
-
-def fit_models(train: DataFrame, keys: Sequence[str], learner: Learner, seed: int) -> DataFrame:
-    """One row per key and cell with a model that can be stored.
-
-    The row describes itself: it holds the learner's family and settings, the lowest ``moneyness`` of
-    its cell, and the fitted arrays in NumPy's archive format.
-    """
-    task_keys = [*keys, "cell"]
-
-    def model_row(cell: pa.Table) -> pa.Table:
-        archive = io.BytesIO()
-        np.savez(archive, **_fit_cell(learner, cell, seed))
-        model = {
-            "moneyness": cell["moneyness"].to_numpy().min(keepdims=True),
-            "family": [learner.family],
-            "settings": [settings_json(learner)],
-            "arrays": [archive.getvalue()],
-        }
-        return pa.table({**{key: cell[key][:1] for key in task_keys}, **model})
-
-    schema = _schema(train, task_keys, "moneyness float, family string, settings string, arrays binary")
-    return _training_tasks(train, task_keys, "moneyness").applyInArrow(model_row, schema)
-
-
-def predict(models: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Replace the rows' ``features`` by a stored model's ``predicted_price``, which is null without a model."""
-    task_keys, kept = [*keys, "cell", "block"], _kept_columns(rows)
-
-    def price_block(model_rows: pa.Table, block: pa.Table) -> pa.Table:
-        prices = pa.nulls(len(block), pa.float64())
-        if len(model_rows) and len(block):
-            (stored,) = model_rows.to_pylist()
-            learner = FAMILIES[stored["family"]](**json.loads(stored["settings"]))
-            prices = _prices(learner, dict(np.load(io.BytesIO(stored["arrays"]))), block)
-        return block.select(kept).append_column("predicted_price", prices)
-
-    paired = _by_task(models, task_keys).cogroup(_by_task(rows, task_keys))
-    return paired.applyInArrow(price_block, _schema(rows, kept, "predicted_price double"))
+    """Compute the rows' predictions by every batch of models, or else a summary of them by case."""
+    results = [materialize(summarise(predict(models, rows, keys))) for models in batches]
+    return reduce(DataFrame.union, results) if results else summarise(predict(Networks([], [], {}), rows.limit(0), keys))
+
+
+def _model_input(rows: DataFrame, keys: Sequence[str]) -> list[Column]:
+    # Single precision rounds away the noise of summing means in any order.
+    features = F.array(*(F.col(name).cast("float") for name in FEATURES))
+    return [F.xxhash64(*keys).alias("group"), _fold(rows), features.alias("features")]
+
+
+def _fold(rows: DataFrame) -> Column:
+    return (F.col("fold_no") if "fold_no" in rows.columns else F.lit(NO_FOLD)).alias("fold_no")
+
+
+def _batches(cases: Iterable[Case]) -> Iterator[list[Case]]:
+    batch, total = [], 0
+    for case in cases:
+        size = network_size(case) if isinstance(case.learner, Network) else ensemble_size(case)
+        if batch and total + size > BATCH_SIZE:
+            yield batch
+            batch, total = [], 0
+        batch.append(case)
+        total += size
+    if batch:
+        yield batch
+
+
+def _fit_with_restarts(shards: DataFrame, cases: list[Case], seed: int) -> Networks:
+    """Fit networks. A trial may diverge, but a fit on all rows is slowed down until it doesn't."""
+    models = fit_networks(shards, cases, seed)
+    for n_restarts in range(MAX_RESTARTS + 1):
+        places = [place for place in models.diverged() if cases[place].fold_no == NO_FOLD]
+        if not places:
+            return models
+        if n_restarts < MAX_RESTARTS:
+            logger.warning("%d networks diverged and are trained again at a tenth of the rate", len(places))
+            for place in places:
+                learner = cases[place].learner
+                cases[place] = cases[place]._replace(learner=replace(learner, learning_rate=learner.learning_rate / 10))
+            for place, weights in zip(places, fit_networks(shards, [cases[place] for place in places], seed).weights):
+                models.weights[place] = weights
+    raise ArithmeticError(f"a network still diverges with {cases[places[0]].learner}")
