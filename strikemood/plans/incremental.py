@@ -1,27 +1,43 @@
 """Jobs that keep a stored table current batch by batch, instead of reprocessing all history.
 
 Rows are assigned to batches by their arrival time and the ``cutoffs``. A restart in the same output
-folder continues with the first unfinished batch. To take in the rows that have arrived since a
-finished run, add that run's date as a further cutoff; rows that it has already merged change nothing.
+folder continues with the first unfinished batch. A rerun after a finished run merges the files that have
+landed or changed since, whatever the arrival times of their rows, and opens none of the older ones.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strikemood.operators.headlines import distinct_articles, in_english
 from strikemood.operators.quotes import QUOTE_COLUMNS, study_sightings
-from strikemood.plans.inputs import load_signal_values, load_snapshots, load_study_closes, load_underlyings
+from strikemood.plans.inputs import load_signal_values, load_study_closes, load_underlyings
 from strikemood.session import materialize
-from strikemood.sources.outputs import Workspace
-from strikemood.sources.tables import read_table
+from strikemood.sources.outputs import Table, Workspace
+from strikemood.sources.tables import read_table, table_path, with_whole_counts
 from strikemood.streaming import merges
 from strikemood.study import StudyWindow
 
 BATCH_CUTOFFS = (date(2025, 11, 15), date(2025, 12, 1), date(2025, 12, 15))
 
 
+def _pending(
+    data_dir: str, name: str, arrival_column: str, cutoffs: Sequence[date], done: Table
+) -> Iterator[tuple[merges.Batch, DataFrame]]:
+    """The batches of an input table that the job's last table doesn't hold yet, with their rows."""
+    seen_files = Table(done.spark, f"{done.path}_files")
+    batches = merges.arrival_batches(seen_files, table_path(data_dir, name), arrival_column, cutoffs, done)
+    # Listed only now, the table has every file that was just recorded.
+    rows = read_table(done.spark, data_dir, name)
+    return ((batch, rows.filter(arrived)) for batch, arrived in batches)
+
+
+def _pending_snapshots(data_dir: str, cutoffs: Sequence[date], done: Table) -> Iterator[tuple[merges.Batch, DataFrame]]:
+    batches = _pending(data_dir, "option_snapshots", "loaded_at", cutoffs, done)
+    return ((batch, with_whole_counts(rows.select(*QUOTE_COLUMNS))) for batch, rows in batches)
+
+
 def upsert_daily_quotes(
     spark: SparkSession, data_dir: str, *, cutoffs: Sequence[date] = BATCH_CUTOFFS, output_dir: str | None = None
 ) -> DataFrame:
@@ -30,13 +46,12 @@ def upsert_daily_quotes(
     ``merge_log`` counts the quotes that each batch inserted and replaced.
     """
     workspace = Workspace(spark, output_dir)
-    snapshots = load_snapshots(spark, data_dir, [*QUOTE_COLUMNS, "loaded_at"])
     trades = workspace.table("trades", ["trade_date"])
     log = workspace.table("merge_log")
-    for batch_no, arrived in enumerate(merges.arrival_batches("loaded_at", cutoffs)):
-        merges.merge_sightings(trades, snapshots.filter(arrived).drop("loaded_at"), batch_no)
-        merges.log_merge(log, trades, batch_no)
-    return trades.read().drop("trade_date")
+    for batch, snapshots in _pending_snapshots(data_dir, cutoffs, log):
+        merges.merge_sightings(trades, snapshots, batch)
+        merges.log_merge(log, trades, batch)
+    return trades.read().drop("trade_date", "first_step", "winning_step")
 
 
 def refresh_feature_table(
@@ -52,15 +67,14 @@ def refresh_feature_table(
     The deduplicated quotes behind it are stored in ``study_trades``.
     """
     workspace = Workspace(spark, output_dir)
-    snapshots = load_snapshots(spark, data_dir, [*QUOTE_COLUMNS, "loaded_at"])
-    sightings = study_sightings(snapshots, load_underlyings(spark, data_dir), window)
+    underlyings = load_underlyings(spark, data_dir)
     closes = load_study_closes(spark, data_dir, window)
     signals = materialize(load_signal_values(spark, data_dir))
     trades = workspace.table("study_trades", ["trade_date"])
     features = workspace.table("features", ["trade_date"])
-    for batch_no, arrived in enumerate(merges.arrival_batches("loaded_at", cutoffs)):
-        merges.merge_sightings(trades, sightings.filter(arrived).drop("loaded_at"), batch_no)
-        merges.refresh_features(features, trades, closes, signals, batch_no)
+    for batch, snapshots in _pending_snapshots(data_dir, cutoffs, features):
+        merges.merge_sightings(trades, study_sightings(snapshots, underlyings, window), batch)
+        merges.refresh_features(features, trades, closes, signals, batch)
     return features.read()
 
 
@@ -72,12 +86,11 @@ def refresh_daily_sentiment(
     Each article is scored once and kept in ``article_scores``, from which the exact median follows.
     """
     workspace = Workspace(spark, output_dir)
-    delivered = in_english(read_table(spark, data_dir, "news_articles"))
     underlyings = load_underlyings(spark, data_dir)
     lexicon = read_table(spark, data_dir, "sentiment_lexicon")
     scored = workspace.table("article_scores", ["seen_date"])
     daily = workspace.table("daily_statistics", ["seen_date"])
-    for batch_no, arrived in enumerate(merges.arrival_batches("landed_at", cutoffs)):
-        merges.add_scored_articles(scored, distinct_articles(delivered.filter(arrived)), underlyings, lexicon, batch_no)
-        merges.refresh_daily_statistics(daily, scored, batch_no)
+    for batch, delivered in _pending(data_dir, "news_articles", "landed_at", cutoffs, daily):
+        merges.add_scored_articles(scored, distinct_articles(in_english(delivered)), underlyings, lexicon, batch)
+        merges.refresh_daily_statistics(daily, scored, batch)
     return daily.read()

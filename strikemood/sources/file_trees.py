@@ -1,4 +1,4 @@
-"""A folder tree of text files as a table with one row per file."""
+"""A folder tree of text files as a table with one row per file. Contents are never shuffled."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +9,9 @@ from strikemood.sources.tables import file_stream
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def _relative_path(spark: SparkSession, root: str, uri: Column) -> Column:
-    """The decoded part of a file's URI below the root."""
+def relative_path(spark: SparkSession, root: str, uri: Column | None = None) -> Column:
+    """The decoded part below the root of a file's URI, by default of the file that a row was scanned from."""
+    uri = F.col("_metadata.file_path") if uri is None else uri
     path = F.url_decode(F.replace(F.parse_url(uri, F.lit("PATH")), F.lit("+"), F.lit("%2B")))
     prefix = Folder(spark, root).absolute_path().rstrip("/") + "/"
     return F.substr(path, F.lit(len(prefix) + 1)).alias("file_path")
@@ -20,6 +21,12 @@ def _text() -> Column:
     return F.try_validate_utf8(F.col("content").cast("string")).alias("file_text")
 
 
+def _scan(spark: SparkSession, root: str, top_folder: str | None) -> DataFrame:
+    paths = [root] if top_folder is None else [f"{root}/{top_folder}"] * (top_folder in Folder(spark, root).children())
+    options = {"recursiveFileLookup": True, "ignoreCorruptFiles": True, "ignoreMissingFiles": True}
+    return spark.read.load(paths, "binaryFile", BINARY_FILE_SCHEMA, **options)
+
+
 def files_fingerprint(spark: SparkSession, *paths: str) -> str:
     """A short text that changes when any file under these paths comes, goes or changes. No file is opened."""
     files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
@@ -27,26 +34,34 @@ def files_fingerprint(spark: SparkSession, *paths: str) -> str:
     return f"{n_files} files with digest {digest}"
 
 
-def list_file_tree(spark: SparkSession, root: str) -> DataFrame:
-    """The ``file_path`` of every file at any depth under the root. No file is opened.
+def file_versions(spark: SparkSession, root: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of every file that isn't empty. No file is opened."""
+    return _scan(spark, root, None).drop("content")
+
 
-    A scan passes over empty files, so the paths come from the listing that Spark makes to plan it.
+def list_file_tree(spark: SparkSession, root: str, top_folder: str | None = None) -> DataFrame:
+    """The ``file_path`` of every file at any depth under the root, or under one of its folders. No file is opened.
+
+    A scan passes over empty files, so this is a view of the listing that Spark holds anyway to plan one.
     """
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    listing = spark.createDataFrame([(uri,) for uri in scan.inputFiles()], "uri string")
-    return listing.select(_relative_path(spark, root, F.col("uri")))
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(_scan(spark, root, top_folder)._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+    return DataFrame(listing, spark).select(relative_path(spark, root, F.col("value")))
 
 
-def read_file_tree(spark: SparkSession, root: str) -> DataFrame:
-    """The ``file_path`` and ``file_text`` of every file. The text is null if it can't be read as UTF-8."""
-    options = {"recursiveFileLookup": True, "ignoreCorruptFiles": True, "ignoreMissingFiles": True}
-    scan = spark.read.format("binaryFile").options(**options).load(root)
-    path = _relative_path(spark, root, F.col("_metadata.file_path"))
+def read_file_tree(spark: SparkSession, root: str, top_folder: str | None = None) -> DataFrame:
+    """The ``file_path`` and ``file_text`` of every file that has content. The text is null unless it is UTF-8."""
+    return _scan(spark, root, top_folder).select(relative_path(spark, root), _text())
+
+
+def passed_over(spark: SparkSession, root: str, read: DataFrame, top_folder: str | None = None) -> DataFrame:
+    """The files that aren't among those ``read``. Their text is empty if they are, and null if they failed to open."""
+    lengths = _scan(spark, root, top_folder).select(relative_path(spark, root), "length")
     return (
-        list_file_tree(spark, root)
-        .join(scan.select(path, "length"), "file_path", "left")
-        .join(scan.select(path, _text()), "file_path", "left")
-        .select("file_path", F.when(F.col("length") > 0, F.col("file_text")).otherwise("").alias("file_text"))
+        list_file_tree(spark, root, top_folder)
+        .join(read.select("file_path").distinct(), "file_path", "left_anti")
+        .join(lengths, "file_path", "left")
+        .select("file_path", F.when(F.col("length").isNull(), "").alias("file_text"))
     )
 
 
@@ -54,4 +69,4 @@ def stream_file_tree(spark: SparkSession, root: str, files_per_batch: int | None
     """The ``file_path`` and ``file_text`` of each file that lands under the root, however old its timestamp."""
     reader = file_stream(spark, BINARY_FILE_SCHEMA, files_per_batch)
     files = reader.load(root, "binaryFile", recursiveFileLookup=True, ignoreCorruptFiles=True)
-    return files.select(_relative_path(spark, root, F.col("_metadata.file_path")), _text())
+    return files.select(relative_path(spark, root), _text())

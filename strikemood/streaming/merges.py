@@ -1,12 +1,12 @@
 """Folding numbered batches of new rows into stored tables.
 
-Each table is marked with the last batch that it holds, so applying a batch again changes nothing,
-and a job that stopped between two tables catches up on the second. Tables are partitioned by a date
-or bucket that follows from their key, and a batch reads and rewrites only the partitions it touches.
+Each table is marked with the last step that it holds, so applying a batch again changes nothing, and a job that
+stopped between two tables catches up on the second. A batch reads and rewrites only the partitions it touches.
 """
 
 from collections.abc import Collection, Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,21 +15,58 @@ from strikemood.functions.dates import utc_midnight
 from strikemood.operators.features import with_features
 from strikemood.operators.headlines import score_titles, with_seen_date
 from strikemood.operators.news_search import match_tickers
+from strikemood.operators.ordering import first_per_key
 from strikemood.operators.quotes import SIGHTING_ORDER, first_sightings, with_maturity, with_trade_date
 from strikemood.operators.ratios import daily_ratio
 from strikemood.operators.sentiment import TICKER_DAY, daily_statistics
-from strikemood.operators.sizing import broadcast_if_small
+from strikemood.operators.sizing import attach
 from strikemood.session import materialize
+from strikemood.sources.file_trees import file_versions
 from strikemood.sources.outputs import Partition, Table
 from strikemood.study import FEATURES, GROUP, LABEL
 
+# A table of appended changes is rewritten without its outdated rows once in this many batches.
+BATCHES_PER_COMPACTION = 32
 
-def arrival_batches(arrival_column: str, cutoffs: Sequence[date]) -> list[Column]:
-    """One condition per batch: arrived before the first UTC cutoff, then before each next one, then the rest."""
+
+class Batch(NamedTuple):
+    """``step`` counts the merges into a table. ``number`` is what the merged rows are labelled with, and may recur."""
+
+    step: int
+    number: int
+
+
+def arrival_batches(
+    seen_files: Table, source: str, arrival_column: str, cutoffs: Sequence[date], done: Table
+) -> list[tuple[Batch, Column]]:
+    """The batches that the table ``done`` still lacks, each with its condition on a scan of the source.
+
+    Files that are new or changed since the last call are recorded in ``seen_files`` as one more delivery. Its
+    rows form a batch per period of arrival: before the first UTC cutoff, before each next one, and the rest.
+    """
     if list(cutoffs) != sorted(cutoffs):
         raise ValueError("batch cutoffs must be in ascending order")
-    before = [F.col(arrival_column) < utc_midnight(cutoff) for cutoff in cutoffs]
-    return [~earlier & inside for earlier, inside in zip([F.lit(False), *before], [*before, F.lit(True)])]
+    files = file_versions(seen_files.spark, source)
+    if seen_files.exists():
+        files = materialize(files.join(seen_files.read(), files.columns, "left_anti"))
+    if not seen_files.exists() or not files.isEmpty():
+        first_step = seen_files.mark() or 0
+        delivery = {"first_step": F.lit(first_step), "cutoffs": F.lit(list(cutoffs)).cast("array<date>")}
+        # The extra row records a delivery that has no files.
+        listed = files.unionByName(seen_files.spark.range(1).drop("id"), allowMissingColumns=True)
+        seen_files.append(listed.withColumns(delivery), first_step + len(cutoffs) + 1)
+
+    next_step = 0 if done.mark() is None else done.mark() + 1
+    pending = seen_files.read().filter(F.col("first_step") + F.size("cutoffs") >= next_step)
+    deliveries = pending.groupBy("first_step", "cutoffs").agg(F.min(F.unix_micros("modificationTime")))
+    batches = []
+    for first_step, periods, oldest in sorted(deliveries.collect()):
+        # Older files are not even opened. A known file that is newer has only rows that change nothing.
+        is_delivered = F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(oldest or 0))
+        before = [F.col(arrival_column) < utc_midnight(cutoff) for cutoff in periods]
+        for number, (earlier, inside) in enumerate(zip([F.lit(False), *before], [*before, F.lit(True)])):
+            batches.append((Batch(first_step + number, number), is_delivered & ~earlier & inside))
+    return batches
 
 
 def _stored(table: Table, partitions: Collection[Partition], like: DataFrame) -> DataFrame:
@@ -54,52 +91,63 @@ def add_to_sums(table: Table, sums: DataFrame, keys: Sequence[str], batch_no: in
 
 
 def upsert(table: Table, changes: DataFrame, keys: Sequence[str], batch_no: int) -> None:
-    """Insert the rows, replacing stored ones with the same non-null keys. The changes are read several times."""
+    """Append rows that replace stored ones with the same keys. ``read_upserted`` gives the current ones."""
     if table.has_batch(batch_no):
         return
-    touched = table.partitions_of(changes)
-    unchanged = _stored(table, touched, changes).join(changes.select(*keys), list(keys), "left_anti")
-    table.replace(changes.unionByName(unchanged), touched, batch_no)
+    changes = changes.withColumn("batch_no", F.lit(batch_no))
+    if table.exists() and batch_no % BATCHES_PER_COMPACTION == 0:
+        table.write(first_per_key(changes.unionByName(table.read()), keys, [-F.col("batch_no")]), batch_no)
+    else:
+        table.append(changes, batch_no)
+
+
+def read_upserted(table: Table, keys: Sequence[str]) -> DataFrame:
+    """The latest row of each key."""
+    return first_per_key(table.read(), keys, [-F.col("batch_no")]).drop("batch_no")
 
 
-def merge_sightings(quotes: Table, sightings: DataFrame, batch_no: int) -> None:
+def merge_sightings(quotes: Table, sightings: DataFrame, batch: Batch) -> None:
     """Keep the earliest sighting of every trade in a table partitioned by ``trade_date``.
 
-    A stored quote also tells which batch first brought its trade (``first_batch``), which brought
-    the kept row (``winning_batch``), and the latest download that showed it (``last_snapshot_date``).
+    A stored quote also tells which batch first brought its trade (``first_batch``, ``first_step``), which
+    brought the kept row (``winning_batch``, ``winning_step``), and the latest download that showed it.
     """
-    if quotes.has_batch(batch_no):
+    if quotes.has_batch(batch.step):
         return
-    batch = F.lit(batch_no)
-    history = {"first_batch": batch, "winning_batch": batch, "last_snapshot_date": F.col("snapshot_date")}
+    history = {
+        **dict.fromkeys(("first_batch", "winning_batch"), F.lit(batch.number)),
+        "last_snapshot_date": F.col("snapshot_date"),
+        **dict.fromkeys(("first_step", "winning_step"), F.lit(batch.step)),
+    }
     arrivals = with_trade_date(sightings.withColumns(history))
     days = quotes.partitions_of(arrivals)
     merged = first_sightings(
         arrivals.unionByName(_stored(quotes, days, arrivals)),
-        order=[*SIGHTING_ORDER, "winning_batch"],
+        order=[*SIGHTING_ORDER, "winning_batch", "winning_step"],
         first_batch=F.min("first_batch"),
+        first_step=F.min("first_step"),
         last_snapshot_date=F.max("last_snapshot_date"),
     )
-    quotes.replace(merged, days, batch_no)
+    quotes.replace(merged, days, batch.step)
 
 
-def changed_days(quotes: Table, batch_no: int) -> list[Partition]:
+def changed_days(quotes: Table, step: int) -> list[Partition]:
     """The trade dates on which the latest merged batch inserted or replaced a quote."""
-    return quotes.partitions_of(quotes.read_last_write().filter(F.col("winning_batch") == batch_no))
+    return quotes.partitions_of(quotes.read_last_write().filter(F.col("winning_step") == step))
 
 
-def log_merge(log: Table, quotes: Table, batch_no: int) -> None:
+def log_merge(log: Table, quotes: Table, batch: Batch) -> None:
     """Record how many quotes the latest merged batch inserted and replaced."""
-    if log.has_batch(batch_no):
+    if log.has_batch(batch.step):
         return
-    is_new = F.col("first_batch") == batch_no
-    has_won = F.col("winning_batch") == batch_no
+    is_new = F.col("first_step") == batch.step
+    has_won = F.col("winning_step") == batch.step
     counts = quotes.read_last_write().agg(
-        F.lit(batch_no).alias("batch_no"),
+        F.lit(batch.number).alias("batch_no"),
         F.count_if(is_new).alias("n_inserted"),
         F.count_if(has_won & ~is_new).alias("n_replaced"),
     )
-    log.append(counts, batch_no)
+    log.append(counts, batch.step)
 
 
 def refresh_daily_ratio(ratios: Table, quotes: Table, batch_no: int) -> None:
@@ -113,51 +161,49 @@ def refresh_daily_ratio(ratios: Table, quotes: Table, batch_no: int) -> None:
     ratios.write(rows, batch_no)
 
 
-def refresh_features(
-    features: Table, quotes: Table, closes: DataFrame, signal_values: DataFrame, batch_no: int
-) -> None:
+def refresh_features(features: Table, quotes: Table, closes: DataFrame, signal_values: DataFrame, batch: Batch) -> None:
     """Rebuild the modelling rows of the dates that a merged batch changed.
 
     One new trade moves its date's put-call ratio, so a date is always rebuilt whole. ``first_pcr``
     keeps the ratio as it stood right after the batch that brought a row.
     """
-    if features.has_batch(batch_no):
+    if features.has_batch(batch.step):
         return
-    days = changed_days(quotes, batch_no)
+    days = changed_days(quotes, batch.step)
     arrival = ["trade_date", "winning_batch"]
     rebuilt = with_features(with_maturity(quotes.read(days)), closes, signal_values).select(
         "row_id", *GROUP, "trade_date", *FEATURES, LABEL, "winning_batch", F.col("pcr").alias("first_pcr")
     )
     earlier = _stored(features, days, rebuilt).select(*arrival, F.col("first_pcr").alias("earlier_pcr")).distinct()
-    first_pcr = F.when(F.col("winning_batch") == batch_no, F.col("pcr")).otherwise(F.col("earlier_pcr"))
-    rows = rebuilt.join(broadcast_if_small(earlier), arrival, "left").withColumn("first_pcr", first_pcr)
-    features.replace(rows.select(*rebuilt.columns), days, batch_no)
+    first_pcr = F.when(F.col("winning_batch") >= batch.number, F.col("pcr")).otherwise(F.col("earlier_pcr"))
+    rows = attach(rebuilt, earlier, arrival, "left").withColumn("first_pcr", first_pcr)
+    features.replace(rows.select(*rebuilt.columns), days, batch.step)
 
 
 def add_scored_articles(
-    scored: Table, articles: DataFrame, underlyings: DataFrame, lexicon: DataFrame, batch_no: int
+    scored: Table, articles: DataFrame, underlyings: DataFrame, lexicon: DataFrame, batch: Batch
 ) -> None:
     """Score the dated articles that a table partitioned by ``seen_date`` doesn't hold yet, and append them.
 
     An article has one row per ticker that it mentions, or a single row without a ticker.
     """
-    if scored.has_batch(batch_no):
+    if scored.has_batch(batch.step):
         return
     dated = with_seen_date(articles.dropna(subset="seen_ts")).drop("seen_ts")
     known = _stored(scored, scored.partitions_of(dated), dated).select("article_id")
     new = dated.join(known, "article_id", "left_anti")
     tickers = match_tickers(new, underlyings).select("article_id", "ticker")
     rows = score_titles(new, lexicon).join(tickers, "article_id", "left")
-    scored.append(rows.withColumn("batch_no", F.lit(batch_no)), batch_no)
+    scored.append(rows.withColumn("batch_no", F.lit(batch.number)), batch.step)
 
 
-def refresh_daily_statistics(daily: Table, scored: Table, batch_no: int) -> None:
+def refresh_daily_statistics(daily: Table, scored: Table, batch: Batch) -> None:
     """Recompute the days to which the latest batch added articles, from all their stored scores."""
-    if daily.has_batch(batch_no):
+    if daily.has_batch(batch.step):
         return
     days = scored.partitions_of(scored.read_last_write().dropna(subset="ticker"))
     scores = scored.read(days).dropna(subset="ticker")
     batches = scores.groupBy(*TICKER_DAY).agg(
         F.min("batch_no").alias("first_batch"), F.max("batch_no").alias("last_batch")
     )
-    daily.replace(daily_statistics(scores).join(batches, list(TICKER_DAY)), days, batch_no)
+    daily.replace(daily_statistics(scores).join(batches, list(TICKER_DAY)), days, batch.step)

@@ -18,9 +18,6 @@ from strikemood.streaming import merges
 from strikemood.streaming.runner import Pace, drain, first_arrivals
 from strikemood.study import GROUP, TRADE_KEY, StudyWindow
 
-# The current chain is stored in this many hash buckets of the symbol. Stored tables depend on it.
-CHAIN_BUCKETS = 16
-
 
 def stream_snapshot_files(
     spark: SparkSession,
@@ -76,11 +73,14 @@ def stream_dedupe_quotes(
 def stream_latest_quotes(
     spark: SparkSession, data_dir: str, *, pace: Pace = Pace(), output_dir: str | None = None
 ) -> DataFrame:
-    """Keep every contract's newest download in ``current_chain``; a late, older file never replaces it."""
-    chain = Workspace(spark, output_dir).table("current_chain", ["bucket"])
+    """Keep every contract's newest download in ``current_chain``; a late, older file never replaces it.
+
+    A micro-batch appends only the contracts that it changed, so the stored row that counts is the one with a
+    contract's highest ``batch_no``. Outdated rows are dropped now and then.
+    """
+    chain = Workspace(spark, output_dir).table("current_chain")
     identity = ("row_id", *GROUP, "snapshot_date")
     quote = ("last_trade_ts", "last_price", "bid", "ask", "implied_vol", "open_interest")
-    bucket = F.pmod(F.xxhash64("contract_symbol"), CHAIN_BUCKETS).alias("bucket")
     latest = (
         with_whole_counts(stream_table(spark, data_dir, "option_snapshots", pace.files_per_batch))
         .dropna(subset="contract_symbol")
@@ -90,10 +90,10 @@ def stream_latest_quotes(
             F.min("snapshot_date").alias("first_snapshot_date"),
         )
         .select("*", "newest.*")
-        .select("contract_symbol", *identity, "first_snapshot_date", *quote, bucket)
+        .select("contract_symbol", *identity, "first_snapshot_date", *quote)
     )
     drain(latest, chain, pace, lambda changed, batch_no: merges.upsert(chain, changed, ["contract_symbol"], batch_no))
-    return chain.read().drop("bucket")
+    return merges.read_upserted(chain, ["contract_symbol"])
 
 
 def stream_put_call_ratio(
@@ -116,7 +116,7 @@ def stream_put_call_ratio(
     sightings = snapshots.select(*TRADE_KEY, *SIGHTING_ORDER, *GROUP, "expiration", "volume")
 
     def store(arrivals: DataFrame, batch_no: int) -> None:
-        merges.merge_sightings(trades, arrivals, batch_no)
+        merges.merge_sightings(trades, arrivals, merges.Batch(batch_no, batch_no))
         merges.refresh_daily_ratio(ratios, trades, batch_no)
 
     drain(study_sightings(sightings, read_table(spark, data_dir, "underlyings"), window), ratios, pace, store)

@@ -1,5 +1,6 @@
 """Incremental and streaming jobs under late rows, repeats, stops and restarts."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -10,6 +11,7 @@ import pytest
 
 from strikemood.plans import incremental
 from strikemood.sources.outputs import Table
+from strikemood.streaming import merges
 from strikemood.streaming import news as news_streams
 from strikemood.streaming import quotes as quote_streams
 from strikemood.streaming.runner import Pace
@@ -85,6 +87,42 @@ def test_late_articles_refresh_only_their_days_after_an_empty_batch(spark, landi
     assert [day.name for day in Path(output_dir).glob("daily_statistics/version=3/*=*")] == ["seen_date=2025-10-01"]
 
 
+@pytest.mark.parametrize(
+    "job", [incremental.upsert_daily_quotes, incremental.refresh_feature_table, incremental.refresh_daily_sentiment]
+)
+def test_a_plain_rerun_takes_in_new_rows_and_equals_a_fresh_build(spark, landing, output_dir, job):
+    landing.list_tickers(AA=["Acme"]).add("sentiment_lexicon", *LEXICON)
+    landing.add("option_snapshots", *ON_TIME, DELAYED[1]).add("news_articles", article(1, "Acme good", landed_at=LATE))
+    before = tuples(job(spark, landing.path, cutoffs=CUTOFFS, output_dir=output_dir))
+
+    backdated = sighting(20, last_trade_ts=utc("2025-10-06 15:00"))
+    landing.add("option_snapshots", DELAYED[0], backdated).add("news_articles", article(2, "Acme bad"))
+    after = tuples(job(spark, landing.path, cutoffs=CUTOFFS, output_dir=output_dir))
+    assert before != after == tuples(job(spark, landing.path, cutoffs=CUTOFFS))
+
+
+def test_a_rerun_opens_no_file_that_it_has_merged(spark, landing, output_dir):
+    incremental.upsert_daily_quotes(spark, landing.add("option_snapshots", *ON_TIME).path, cutoffs=[], output_dir=output_dir)
+    (merged,) = Path(landing.path).glob("option_snapshots.parquet/*")
+    status = merged.stat()
+    # Deliberately corrupted for the test, with the size and time that it had.
+    merged.write_bytes(bytes(status.st_size))
+    os.utime(merged, ns=(status.st_atime_ns, status.st_mtime_ns))
+    landing.add("option_snapshots", *DELAYED)
+    assert column(incremental.upsert_daily_quotes(spark, landing.path, cutoffs=[], output_dir=output_dir), "row_id") == [3, 4, 9]
+
+
+def test_the_current_chain_is_written_only_where_it_changed(spark, landing, output_dir, monkeypatch):
+    monkeypatch.setattr(merges, "BATCHES_PER_COMPACTION", 2)
+    n_written = []
+    for first_id, n_contracts in ((0, 500), (1000, 7), (2000, 3)):
+        landing.add("option_snapshots", *(sighting(first_id + n, contract_symbol=f"C{n}") for n in range(n_contracts)))
+        chain = quote_streams.stream_latest_quotes(spark, landing.path, output_dir=output_dir)
+        n_written.append(Table(spark, f"{output_dir}/current_chain").read_last_write().count())
+    assert n_written == [500, 7, 500]
+    assert column(chain, "row_id") == [*range(7, 500), *range(1003, 1007), *range(2000, 2003)]
+
+
 @pytest.mark.parametrize(
     ("job", "table", "columns", "expected"),
     [
