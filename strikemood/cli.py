@@ -55,7 +55,9 @@ OPTION_HELP = {
     "output_dir": "where the job's tables go; by default a new folder under spark.checkpoint.dir",
     "tickers": "only these tickers",
     "sides": "only these of call and put",
-    "splits_dir": "the output folder of a preprocessing job, to use instead of the landed samples",
+    "splits_dir": "a preprocessing job's output folder, or one of train and test CSV files, instead of landed samples",
+    "snapshots_dir": "the output folder of collect_option_snapshots, to use instead of the landed snapshots",
+    "scores_dir": "the output folder of pivot_news_scores, whose sheet replaces the landed news scores",
     "input_root": "a folder tree of raw snapshot files, to use instead of the landed ones",
     "sheets_root": "a folder of signal sheets, to use instead of the landed ones",
     "budget": "study, tuning or screening, with any changes: screening,n_trials=5 (default: %(default)s)",

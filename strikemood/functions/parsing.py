@@ -10,6 +10,7 @@ NUMBER_FORM = r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?"
 YEAR_FORM = r"(?!0000)\d{4}"
 ISO_DATE_FORM = YEAR_FORM + r"-\d\d-\d\d"
 TRADE_TIME_FORM = ISO_DATE_FORM + r" \d\d:\d\d:\d\d[+-]\d\d:\d\d"
+PRECISE_TIME_FORM = ISO_DATE_FORM + r"[ T]\d\d:\d\d:\d\d(\.\d+)?([+-]\d\d:\d\d|Z)"
 SEEN_TIME_FORM = YEAR_FORM + r"\d{4}T\d{6}Z"
 SHEET_DATE_FORM = r"\d\d?/\d\d?/" + YEAR_FORM
 SHEET_DATE_FORMAT = "M/d/yyyy"
@@ -39,6 +40,11 @@ def parse_trade_time(text: Column) -> Column:
     return _in_form(text, TRADE_TIME_FORM).try_cast("timestamp")
 
 
+def parse_precise_time(text: Column) -> Column:
+    """A trade time that may have a fraction of a second, such as ``2025-10-01 14:30:05.25+00:00``."""
+    return _in_form(text, PRECISE_TIME_FORM).try_cast("timestamp")
+
+
 def parse_seen_time(text: Column) -> Column:
     """A UTC instant such as ``20251212T101500Z``."""
     return F.try_to_timestamp(_in_form(text, SEEN_TIME_FORM), F.lit("yyyyMMdd'T'HHmmssX"))

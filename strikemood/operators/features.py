@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from strikemood.operators.market import PERCENT, with_market_data
 from strikemood.operators.quality import MIN_QUOTED_VOLATILITY
 from strikemood.operators.ratios import side_volumes, volume_ratio, with_daily_ratio
-from strikemood.operators.sizing import broadcast_if_small
+from strikemood.operators.sizing import attach
 from strikemood.operators.splits import split_cutoffs, with_split
 from strikemood.study import LABEL, SIGNALS
 
@@ -43,7 +43,7 @@ def _ticker_signals(signal_values: DataFrame, names: Sequence[str]) -> DataFrame
 
 def with_ticker_signals(rows: DataFrame, signal_values: DataFrame, names: Sequence[str] = SHEET_SIGNALS) -> DataFrame:
     """Add the signals of the row's own ticker on exactly its trade date, or null."""
-    return rows.join(broadcast_if_small(_ticker_signals(signal_values, names)), ["ticker", "trade_date"], "left")
+    return attach(rows, _ticker_signals(signal_values, names), ["ticker", "trade_date"], "left")
 
 
 def with_scaled_volatility(quotes: DataFrame) -> DataFrame:

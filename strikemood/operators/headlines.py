@@ -5,6 +5,7 @@ be swapped, and scoring stays in generated code.
 """
 
 from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +39,12 @@ def in_english(articles: DataFrame) -> DataFrame:
     return articles.filter(F.col("lang") == LANGUAGE)
 
 
+def seen_within(delivered: DataFrame, first: date, last: date) -> DataFrame:
+    """The articles that may have been seen on these UTC days. Their times sort as text, so this reaches the scan."""
+    seen = F.col("seendate")
+    return delivered.filter((seen >= f"{first:%Y%m%d}") & (seen < f"{last + timedelta(1):%Y%m%d}"))
+
+
 def with_seen_date(articles: DataFrame) -> DataFrame:
     """Add the UTC date of ``seen_ts``."""
     return articles.withColumn("seen_date", utc_date("seen_ts"))

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strikemood.operators.sizing import broadcast_if_small
+from strikemood.operators.sizing import attach
 from strikemood.study import INTEREST_RATE, VOLATILITY_INDEX
 
 PERCENT = 100
@@ -29,7 +29,7 @@ def closes_for(closes: DataFrame, quotes: DataFrame) -> DataFrame:
 def with_spot(rows: DataFrame, closes: DataFrame, day: str = "trade_date", name: str = "spot") -> DataFrame:
     """Add the close of the row's ticker on the date in column ``day``."""
     spots = closes.select("symbol", "close_date", "close_value").distinct().toDF("ticker", day, name)
-    return rows.join(broadcast_if_small(spots), ["ticker", day], "left")
+    return attach(rows, spots, ["ticker", day], "left")
 
 
 def with_indices(rows: DataFrame, closes: DataFrame, day: str = "trade_date") -> DataFrame:
@@ -43,7 +43,7 @@ def with_indices(rows: DataFrame, closes: DataFrame, day: str = "trade_date") ->
         .groupBy(F.col("close_date").alias(day))
         .agg(close_of(VOLATILITY_INDEX).alias("vix"), (close_of(INTEREST_RATE) / PERCENT).alias("risk_free_rate"))
     )
-    return rows.join(broadcast_if_small(indices), day, "left")
+    return attach(rows, indices, day, "left")
 
 
 def with_market_data(rows: DataFrame, closes: DataFrame, day: str = "trade_date") -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strikemood.operators.sizing import broadcast_if_small, shuffle_partitions
+from strikemood.operators.sizing import attach, shuffle_partitions
 from strikemood.session import materialize
 
 
@@ -70,7 +70,7 @@ def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
         (F.sum("n_rows").over(all_slices.orderBy("_slice")) - F.col("last")).alias("_shift"),
         F.sum("n_rows").over(all_slices).alias("position_total"),
     )
-    return numbered.join(broadcast_if_small(shifts), [*keys, "_slice"]).select(
+    return attach(numbered, shifts, [*keys, "_slice"]).select(
         *rows.columns, (F.col("position") + F.col("_shift")).alias("position"), "position_total"
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from strikemood.functions.dates import utc_date, utc_midnight, years_between
 from strikemood.operators.ordering import first_per_key
-from strikemood.operators.sizing import broadcast_if_small, join_key_summary
+from strikemood.operators.sizing import attach, join_key_summary
 from strikemood.study import TRADE_KEY, StudyWindow
 
 SIGHTING_ORDER = ("snapshot_date", "row_id")
@@ -35,7 +35,7 @@ def stack_by_name(*tables: DataFrame) -> DataFrame:
 
 def listed_only(rows: DataFrame, underlyings: DataFrame) -> DataFrame:
     """The rows whose ticker is among the underlyings."""
-    return rows.join(broadcast_if_small(underlyings.select("ticker")), "ticker", "left_semi").select(*rows.columns)
+    return attach(rows, underlyings.select("ticker"), "ticker", "left_semi").select(*rows.columns)
 
 
 def first_sightings(
@@ -46,6 +46,12 @@ def first_sightings(
     return first_per_key(snapshots, ["last_trade_ts", "contract_symbol"], order, **extras)
 
 
+def order_by_values() -> list[Column | str]:
+    """The order of sightings that have no row number: the earliest download, then the lowest values, nulls last."""
+    values = ("ticker", "option_type", "expiration", "strike", "last_price", "implied_vol", "volume")
+    return ["snapshot_date", *(key for name in values for key in (F.isnull(name), name))]
+
+
 def repeated_sightings(snapshots: DataFrame) -> DataFrame:
     """Every row of the trades that occur more than once, with ``n_copies`` and ``vol_drift`` since the first."""
     firsts = first_sightings(snapshots.select(*TRADE_KEY, *SIGHTING_ORDER, "implied_vol"), n_copies=F.count("*"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strikemood.operators.sizing import broadcast_if_small
+from strikemood.operators.sizing import attach, broadcast_if_small
 
 MARKET_MEMBER = "ALL"
 
@@ -50,4 +50,4 @@ def ratio_by_level(quotes: DataFrame, underlyings: DataFrame) -> DataFrame:
 
 def with_daily_ratio(quotes: DataFrame) -> DataFrame:
     """Add to each quote the ``pcr`` of all the quotes of its trade date."""
-    return quotes.join(broadcast_if_small(daily_ratio(quotes).select("trade_date", "pcr")), "trade_date", "left")
+    return attach(quotes, daily_ratio(quotes).select("trade_date", "pcr"), "trade_date", "left")

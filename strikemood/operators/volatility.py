@@ -13,7 +13,7 @@ from strikemood.functions.black_scholes import (
     vega,
     with_european_value,
 )
-from strikemood.operators.sizing import broadcast_if_small
+from strikemood.operators.sizing import attach
 from strikemood.session import materialize
 
 TRADING_DAY = ["ticker", "trade_date"]
@@ -73,7 +73,7 @@ def _improve(options: DataFrame, fits: DataFrame, use_newton: bool) -> DataFrame
     """One step for every fit: Newton's where it stays inside the bracket, else the bracket's middle."""
     vol, excess = F.col("vol"), F.col("excess")
     measured = (
-        with_european_value(options.join(broadcast_if_small(fits), TRADING_DAY), vol)
+        with_european_value(attach(options, fits, TRADING_DAY), vol)
         .groupBy(*fits.columns)
         .agg(_excess().alias("excess"), F.avg(vega(vol)).alias("slope"))
     )

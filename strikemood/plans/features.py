@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from strikemood.operators import features, market, profiles, quality, ratios
 from strikemood.operators.quotes import (
     QUOTE_COLUMNS,
+    SIGHTING_ORDER,
     first_sightings,
+    order_by_values,
     study_quotes,
     study_sightings,
     with_maturity,
@@ -19,7 +21,7 @@ from strikemood.operators.sizing import broadcast_if_small
 from strikemood.operators.splits import split_cutoffs, with_lot, with_split
 from strikemood.plans import inputs
 from strikemood.plans.inputs import SPLIT_LAYOUT, SPLITS, Tickers
-from strikemood.plans.snapshots import parse_snapshot_files
+from strikemood.plans.snapshots import set_aside_faults
 from strikemood.session import materialize
 from strikemood.sources.outputs import Workspace
 from strikemood.sources.tables import read_table
@@ -112,6 +114,9 @@ def build_feature_table(
     tickers: Tickers = None,
     window: StudyWindow = StudyWindow(),
     seed: int = SEED,
+    snapshots_dir: str | None = None,
+    sheets_root: str | None = None,
+    scores_dir: str | None = None,
     file_format: str = "parquet",
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -122,14 +127,19 @@ def build_feature_table(
     """
     workspace = Workspace(spark, output_dir)
     underlyings = inputs.load_underlyings(spark, data_dir, tickers)
-    sightings = study_sightings(inputs.load_snapshots(spark, data_dir), underlyings, window)
-    trades = materialize(with_lot(with_trade_date(first_sightings(sightings, n_sightings=F.count("*"))), seed))
+    if snapshots_dir:
+        filed = inputs.read_saved(spark, snapshots_dir, inputs.SNAPSHOTS)
+        snapshots, order, origin = filed.select(*QUOTE_COLUMNS[1:]), order_by_values(), []
+    else:
+        snapshots, order, origin = inputs.load_snapshots(spark, data_dir), SIGHTING_ORDER, ["row_id"]
+    sightings = study_sightings(snapshots, underlyings, window)
+    trades = materialize(with_lot(with_trade_date(first_sightings(sightings, order, n_sightings=F.count("*"))), seed))
     row_counts = trades.groupBy("ticker").agg(F.sum("n_sightings").alias("n_rows"), F.count("*").alias("n_trades"))
     workspace.table("row_counts").write(row_counts)
 
     closes = inputs.load_study_closes(spark, data_dir, window)
-    signals = inputs.load_signal_values(spark, data_dir)
-    table = features.modelling_table(with_maturity(trades), closes, signals, "row_id")
+    signals = inputs.load_signal_values(spark, data_dir, sheets_root, scores_dir)
+    table = features.modelling_table(with_maturity(trades), closes, signals, *origin)
     return workspace.save(SPLITS, table, partition_by=SPLIT_LAYOUT, file_format=file_format)
 
 
@@ -160,7 +170,7 @@ def process_snapshot_folders(
     """
     workspace = Workspace(spark, output_dir)
     underlyings = inputs.load_underlyings(spark, data_dir)
-    lines = parse_snapshot_files(inputs.load_snapshot_files(spark, data_dir, input_root), workspace)
+    lines = set_aside_faults(inputs.load_snapshot_lines(spark, data_dir, input_root), workspace)
     sectors = broadcast_if_small(underlyings.select("ticker", "sector"))
     filed_rightly = lines.join(sectors, ["ticker", "sector"], "left_semi")
     sightings = filed_rightly.select("file_path", "line_no", *(name for name in QUOTE_COLUMNS if name != "row_id"))

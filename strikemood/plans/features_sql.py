@@ -1,8 +1,8 @@
 """The results of the feature jobs in DuckDB SQL, over views named after the input tables."""
 
-from strikemood.plans.news_sql import CORPUS_SENTIMENT
+from strikemood.plans.news_sql import CORPUS_SENTIMENT, SEARCH_SENTIMENT
 from strikemood.plans.quotes_sql import IN_WINDOW, MATURITY, RATIO, SAME_TRADE, STUDY_QUOTES, TRADE_DATE, VOLUMES
-from strikemood.plans.snapshots_sql import NUMBER, NUMBERED_FILE_QUOTES, TEXT_LINES
+from strikemood.plans.snapshots_sql import FILED_QUOTES, NUMBER, NUMBERED_FILE_QUOTES, TEXT_LINES
 
 SIGNAL_VALUES = f"""
 WITH sheet_rows AS (
@@ -97,6 +97,23 @@ SELECT *, {MATURITY} FROM (
 
 FILE_MODELLING_TABLE = f"SELECT file_path, {_MODEL_COLUMNS}, split_name FROM ({_with_features(_FILE_STUDY_QUOTES)})"
 
+_COLLECTED_STUDY_QUOTES = f"""
+SELECT *, {MATURITY} FROM (
+    WITH option_chains AS (FROM study_chains) SELECT * FROM ({FILED_QUOTES})
+    QUALIFY row_number() OVER ({SAME_TRADE}
+        ORDER BY snapshot_date, ticker, option_type, expiration, strike, last_price, implied_vol, volume) = 1
+) WHERE {IN_WINDOW} AND time_to_maturity IS DISTINCT FROM 0
+"""
+
+FRESH_MODELLING_TABLE = f"""
+SELECT {_MODEL_COLUMNS}, split_name
+FROM (SELECT * EXCLUDE (sc) FROM ({_with_features(_COLLECTED_STUDY_QUOTES)}))
+LEFT JOIN (
+    WITH news_responses AS (FROM study_responses)
+    SELECT ticker, seen_date AS trade_date, sentiment_mean AS sc FROM ({SEARCH_SENTIMENT})
+) USING (ticker, trade_date)
+"""
+
 COLUMN_SUMMARIES = f"""
 WITH enriched AS ({ENRICHED_QUOTES}),
 cells AS (

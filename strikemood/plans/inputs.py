@@ -10,16 +10,20 @@ from strikemood.operators.market import select_closes
 from strikemood.operators.quotes import QUOTE_COLUMNS, SIGHTING_ORDER, study_quotes
 from strikemood.operators.sentiment import ticker_scores
 from strikemood.operators.sizing import spread
-from strikemood.sources.file_trees import files_fingerprint, read_file_tree
-from strikemood.sources.outputs import Workspace
+from strikemood.session import materialize
+from strikemood.sources.file_trees import files_fingerprint, passed_over, read_file_tree
+from strikemood.sources.outputs import Table, Workspace
 from strikemood.sources.signal_sheets import sheet_values
+from strikemood.sources.snapshot_csv import parse_lines
+from strikemood.sources.split_csv import read_split_files, split_files
 from strikemood.sources.tables import read_table, table_path, with_whole_counts
 from strikemood.study import TRADE_KEY, StudyWindow
 
 # A choice of tickers, or None for all of them.
 Tickers = Sequence[str] | None
 
-SPLITS = "splits"
+# The tables that one stage of the study hands to the next.
+SNAPSHOTS, SCORE_SHEET, SPLITS = "snapshots", "news_score_sheet", "splits"
 SPLIT_LAYOUT = ("ticker", "split_name")
 
 
@@ -61,17 +65,50 @@ def load_study_closes(spark: SparkSession, data_dir: str, window: StudyWindow) -
     return select_closes(read_table(spark, data_dir, "market_closes"), window.start, window.closes_end)
 
 
-def load_signal_values(spark: SparkSession, data_dir: str, sheets_root: str | None = None) -> DataFrame:
-    """The long signal table, from the landed sheets or from the files under ``sheets_root``."""
-    sheets = read_file_tree(spark, sheets_root) if sheets_root else read_table(spark, data_dir, "signal_files")
-    return sheet_values(sheets)
+def find_table(spark: SparkSession, folder: str, name: str) -> Table | None:
+    """The table that a job has written, given that job's output folder or the table's own, if there is one."""
+    return next((table for table in (Workspace(spark, folder).table(name), Table(spark, folder)) if table.exists()), None)
 
 
-def load_snapshot_files(spark: SparkSession, data_dir: str, input_root: str | None = None) -> DataFrame:
-    """The raw snapshot files, from the landed table or from the folder tree under ``input_root``."""
-    if input_root:
-        return read_file_tree(spark, input_root)
-    return spread(read_table(spark, data_dir, "snapshot_files"))
+def read_saved(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The rows of a table that ``find_table`` must find."""
+    return (find_table(spark, folder, name) or Workspace(spark, folder).table(name)).read()
+
+
+def load_signal_values(
+    spark: SparkSession, data_dir: str, sheets_root: str | None = None, scores_dir: str | None = None
+) -> DataFrame:
+    """The long signal table, from the landed sheets or from the files under ``sheets_root``.
+
+    With ``scores_dir``, news scores come only from the sheet that a news job saved there.
+    """
+    values = sheet_values(read_file_tree(spark, sheets_root) if sheets_root else read_table(spark, data_dir, "signal_files"))
+    if scores_dir is None:
+        return values
+    sheet = spark.read.text(read_saved(spark, scores_dir, SCORE_SHEET).inputFiles(), wholetext=True).toDF("file_text")
+    return values.filter(F.col("signal_name") != "sc").unionByName(sheet_values(sheet))
+
+
+def load_snapshot_lines(
+    spark: SparkSession,
+    data_dir: str,
+    input_root: str | None = None,
+    sector: str | None = None,
+    keyword: str | None = None,
+) -> DataFrame:
+    """The parsed lines of the raw snapshot files, from the landed table or from the folder tree under ``input_root``.
+
+    Each file is read and parsed once. ``sector`` names a top folder, and ``keyword`` a part of the path in any case.
+    """
+
+    def parsed(files: DataFrame) -> DataFrame:
+        files = files.filter(F.col("file_path").startswith(f"{sector}/")) if sector else files
+        return parse_lines(files.filter(F.lower("file_path").contains(keyword.lower())) if keyword else files)
+
+    if not input_root:
+        return materialize(parsed(spread(read_table(spark, data_dir, "snapshot_files"))))
+    lines = materialize(parsed(read_file_tree(spark, input_root, sector)))
+    return lines.unionByName(materialize(parsed(passed_over(spark, input_root, lines, sector))))
 
 
 def load_english_articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,14 +131,23 @@ def as_samples(splits: DataFrame) -> DataFrame:
 def load_samples(
     spark: SparkSession, data_dir: str, tickers: Tickers = None, splits_dir: str | None = None
 ) -> DataFrame:
-    """The train and test rows: the landed ones, or those that a preprocessing job wrote to ``splits_dir``."""
-    if splits_dir:
-        return only(as_samples(Workspace(spark, splits_dir).table(SPLITS).read()), "ticker", tickers)
-    return only(read_table(spark, data_dir, "pricing_samples"), "ticker", tickers)
+    """The train and test rows: the landed ones, or those in ``splits_dir``.
+
+    That is the output folder of a preprocessing job, or a folder of plain train and test CSV files per ticker.
+    """
+    if not splits_dir:
+        return only(read_table(spark, data_dir, "pricing_samples"), "ticker", tickers)
+    if table := find_table(spark, splits_dir, SPLITS):
+        return only(as_samples(table.read()), "ticker", tickers)
+    files = split_files(spark, splits_dir, load_underlyings(spark, data_dir, tickers))
+    samples = read_split_files(spark, splits_dir, files)
+    lacking = {"sample_id": F.coalesce("sample_id", F.xxhash64("*")), "contract_symbol": F.lit(None).cast("string")}
+    return materialize(samples.withColumns(lacking))
 
 
 def samples_fingerprint(spark: SparkSession, data_dir: str, splits_dir: str | None) -> str:
     """The fingerprint of what ``load_samples`` reads."""
-    if splits_dir:
-        return files_fingerprint(spark, Workspace(spark, splits_dir).table(SPLITS).path)
-    return fingerprint(spark, data_dir, "pricing_samples")
+    if not splits_dir:
+        return fingerprint(spark, data_dir, "pricing_samples")
+    table = find_table(spark, splits_dir, SPLITS)
+    return files_fingerprint(spark, table.path if table else splits_dir)

@@ -12,19 +12,23 @@ from pyspark.sql import functions as F
 from strikemood.functions.text import clean_title
 from strikemood.operators import headlines, news_search, sentiment
 from strikemood.operators.quotes import listed_only
-from strikemood.operators.sizing import spread
+from strikemood.operators.sizing import broadcast_if_small, spread
 from strikemood.plans.inputs import (
+    SCORE_SHEET,
     Tickers,
     load_english_articles,
     load_study_quotes,
     load_ticker_scores,
     load_underlyings,
+    only,
 )
 from strikemood.sources import news_responses, signal_sheets
 from strikemood.sources.outputs import Workspace
 from strikemood.sources.tables import read_table
 from strikemood.study import Lookback, StudyWindow
 
+RESPONSES = "news_responses"
+
 
 def _export_daily(scored: DataFrame, workspace: Workspace) -> DataFrame:
     daily = sentiment.daily_statistics(scored)
@@ -35,19 +39,44 @@ def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "news_responses"), "request_id")
 
 
-def _scored_hits(spark: SparkSession, data_dir: str, tickers: Tickers, lookback: Lookback) -> DataFrame:
-    """The dated English hits of the listed tickers' searches inside the lookback, with their scores."""
+def _searches(
+    spark: SparkSession, data_dir: str, tickers: Tickers, lookback: Lookback, table: str = RESPONSES
+) -> tuple[DataFrame, DataFrame]:
+    """The responses to the listed tickers' searches inside the lookback, and their English hits.
+
+    The searches are picked by their narrow columns, so no other body is ever parsed.
+    """
+    underlyings = load_underlyings(spark, data_dir, tickers)
     searched = news_search.in_lookback(F.col("window_start"), F.col("window_end"), lookback)
-    hits = news_responses.search_hits(_responses(spark, data_dir)).filter(searched)
-    listed = listed_only(hits, load_underlyings(spark, data_dir, tickers))
-    usable = headlines.in_english(listed).dropna(subset="seen_ts")
-    titles = usable.select("request_id", "article_no", "ticker", "url", "seen_ts", "title")
-    return headlines.with_seen_date(headlines.score_titles(titles, read_table(spark, data_dir, "sentiment_lexicon")))
+    landed = read_table(spark, data_dir, table)
+    wanted = listed_only(only(landed, "ticker", tickers).filter(searched), underlyings).select("request_id").distinct()
+    responses = spread(landed, "request_id").join(broadcast_if_small(wanted), "request_id")
+    hits = listed_only(news_responses.search_hits(responses).filter(searched), underlyings)
+    return responses, headlines.in_english(hits).select("request_id", "article_no", "ticker", "url", "seen_ts", "title")
+
+
+def _scored(spark: SparkSession, data_dir: str, hits: DataFrame) -> DataFrame:
+    return headlines.with_seen_date(headlines.score_titles(hits, read_table(spark, data_dir, "sentiment_lexicon")))
 
 
-def _matched_articles(spark: SparkSession, data_dir: str, tickers: Tickers) -> DataFrame:
-    articles = headlines.distinct_articles(read_table(spark, data_dir, "news_articles"))
-    return news_search.match_tickers(articles, load_underlyings(spark, data_dir, tickers))
+def _scored_hits(
+    spark: SparkSession, data_dir: str, tickers: Tickers, lookback: Lookback, table: str = RESPONSES
+) -> DataFrame:
+    """The dated English hits of the listed tickers' searches inside the lookback, with their scores."""
+    _, hits = _searches(spark, data_dir, tickers, lookback, table)
+    return _scored(spark, data_dir, hits.dropna(subset="seen_ts"))
+
+
+def _with_titles_and_scores(spark: SparkSession, data_dir: str, hits: DataFrame) -> DataFrame:
+    scored = _scored(spark, data_dir, hits.withColumn("headline", F.col("title")))
+    titles = F.col("headline").alias("title"), clean_title(F.col("headline")).alias("clean_title")
+    return scored.select(
+        "request_id", "article_no", "ticker", "url", *titles, "seen_ts", "seen_date", "sentiment", "sentiment_label"
+    )
+
+
+def _matched_articles(spark: SparkSession, data_dir: str, tickers: Tickers, delivered: DataFrame) -> DataFrame:
+    return news_search.match_tickers(headlines.distinct_articles(delivered), load_underlyings(spark, data_dir, tickers))
 
 
 def read_articles(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -80,9 +109,29 @@ def build_news_sentiment(
     is set. Writes ``scored_articles``, ``daily_sentiment`` as CSV per ticker, and ``failed_requests``.
     """
     workspace = Workspace(spark, output_dir)
-    workspace.table("failed_requests").write(news_responses.failed_requests(_responses(spark, data_dir)))
-    scored = workspace.save("scored_articles", _scored_hits(spark, data_dir, tickers, lookback))
-    return _export_daily(sentiment.distinct_hits(scored) if count_once else scored, workspace)
+    responses, hits = _searches(spark, data_dir, tickers, lookback)
+    scored = workspace.save("scored_articles", _with_titles_and_scores(spark, data_dir, hits))
+    # A search with a hit has succeeded, so only the few others are looked at again.
+    fruitless = responses.join(broadcast_if_small(scored.select("request_id").distinct()), "request_id", "left_anti")
+    workspace.table("failed_requests").write(news_responses.failed_requests(fruitless))
+    dated = scored.dropna(subset="seen_ts")
+    return _export_daily(sentiment.distinct_hits(dated) if count_once else dated, workspace)
+
+
+def export_scored_articles(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tickers: Tickers = None,
+    lookback: Lookback = Lookback(),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Write the hits behind the news scores to ``scored_articles`` per ticker, with raw and cleaned headlines.
+
+    An article stays as often as it was returned, and so does one without a valid time.
+    """
+    scored = _with_titles_and_scores(spark, data_dir, _searches(spark, data_dir, tickers, lookback)[1])
+    return Workspace(spark, output_dir).save("scored_articles", scored, partition_by=["ticker"])
 
 
 def write_daily_sentiment(
@@ -98,12 +147,13 @@ def pivot_news_scores(
     *,
     tickers: Tickers = None,
     lookback: Lookback = Lookback(),
+    responses_table: str = RESPONSES,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Write mean daily sentiment to ``news_score_sheet``, in the wide form that preprocessing reads."""
-    daily = sentiment.daily_statistics(_scored_hits(spark, data_dir, tickers, lookback))
+    daily = sentiment.daily_statistics(_scored_hits(spark, data_dir, tickers, lookback, responses_table))
     sheet = signal_sheets.score_sheet(daily, load_underlyings(spark, data_dir, tickers))
-    return signal_sheets.sheet_lines(Workspace(spark, output_dir).save("news_score_sheet", sheet, file_format="csv"))
+    return signal_sheets.sheet_lines(Workspace(spark, output_dir).save(SCORE_SHEET, sheet, file_format="csv"))
 
 
 def window_overlap_bias(
@@ -150,14 +200,16 @@ def daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_articles_to_tickers(spark: SparkSession, data_dir: str, *, tickers: Tickers = None) -> DataFrame:
     """Assign each article to every ticker that has a keyword or phrase in its title."""
-    return _matched_articles(spark, data_dir, tickers).drop("seen_ts")
+    return _matched_articles(spark, data_dir, tickers, read_table(spark, data_dir, "news_articles")).drop("seen_ts")
 
 
 def select_lookback_articles(
     spark: SparkSession, data_dir: str, *, tickers: Tickers = None, lookback: Lookback = Lookback()
 ) -> DataFrame:
     """List the matching articles of each ticker and two-day window of the lookback."""
-    windowed = news_search.lookback_articles(_matched_articles(spark, data_dir, tickers), lookback)
+    first_day = lookback.first_end - timedelta(1)
+    delivered = headlines.seen_within(read_table(spark, data_dir, "news_articles"), first_day, lookback.anchor)
+    windowed = news_search.lookback_articles(_matched_articles(spark, data_dir, tickers, delivered), lookback)
     return windowed.select("ticker", "window_end", "article_id", "seen_ts")
 
 

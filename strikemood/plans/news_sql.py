@@ -84,10 +84,18 @@ SELECT ticker, sum(attempts)::BIGINT AS n_attempts, count(*) AS n_requests, coun
 FROM requests LEFT JOIN firsts USING (ticker, request_id) GROUP BY ALL
 """
 
-_USABLE_HITS = f"""
+_ENGLISH_HITS = f"""
 SELECT *, {_SEEN_DATE} AS seen_date FROM ({SEARCH_HITS}) SEMI JOIN underlyings USING (ticker)
-WHERE {_IN_LOOKBACK} AND lang = 'English' AND seen_ts IS NOT NULL
+WHERE {_IN_LOOKBACK} AND lang = 'English'
 """
+
+TITLED_HIT_SCORES = f"""
+SELECT request_id, article_no, ticker, url, title, {_CLEAN_TITLE} AS clean_title, seen_ts, seen_date,
+    sentiment, sentiment_label
+FROM ({_scored(_ENGLISH_HITS, "request_id, article_no")})
+"""
+
+_USABLE_HITS = f"{_ENGLISH_HITS} AND seen_ts IS NOT NULL"
 _SCORED_HITS = f"""
 SELECT *, url IS NULL OR row_number() OVER (PARTITION BY ticker, seen_date,
     url ORDER BY request_id, article_no) = 1 AS is_new

@@ -8,6 +8,7 @@ from strikemood.models.preparation import NUMERIC_COLUMNS, SAMPLE_KEY, TICKER_SP
 from strikemood.operators.quality import split_report
 from strikemood.operators.quotes import listed_only
 from strikemood.plans.inputs import Tickers, load_samples, load_underlyings
+from strikemood.sources import split_csv
 from strikemood.sources.outputs import Workspace
 from strikemood.study import ALL_SIGNALS, FEATURES, LABEL
 
@@ -32,6 +33,25 @@ def read_splits(
     return listed_only(samples, listed.join(skipped, "ticker", "left_anti"))
 
 
+def import_split_files(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    splits_dir: str | None = None,
+    tickers: Tickers = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Load plain ``<ticker>_train.csv`` and ``<ticker>_test.csv`` files as typed samples.
+
+    The files lie in ``splits_dir``, by default ``split_files`` in the input folder. Listed tickers without a
+    train file are skipped and named in ``skipped_tickers``. Nothing is imputed, rescaled or deduplicated.
+    """
+    folder, listed = splits_dir or f"{data_dir}/split_files", load_underlyings(spark, data_dir, tickers).select("ticker")
+    files = split_csv.split_files(spark, folder, listed)
+    Workspace(spark, output_dir).table("skipped_tickers").write(listed.join(files, "ticker", "left_anti"))
+    return split_csv.read_split_files(spark, folder, files)
+
+
 def audit_splits(spark: SparkSession, data_dir: str, *, splits_dir: str | None = None) -> DataFrame:
     """Tell per listed ticker whether both splits exist, and how far contracts and days leak into the test set."""
     return split_report(load_samples(spark, data_dir, splits_dir=splits_dir), load_underlyings(spark, data_dir))

@@ -48,6 +48,8 @@ SCHEMAS = {
     "underlyings": "ticker string, sector string, company_name string, keywords array<string>",
     "sentiment_lexicon": "token string, token_kind string, valence double",
 }
+# The chains and the news searches of one study, which cover the same tickers and days.
+SCHEMAS |= {"study_chains": SCHEMAS["option_chains"], "study_responses": SCHEMAS["news_responses"]}
 
 
 def table_path(data_dir: str, name: str) -> str:
