@@ -84,7 +84,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, width: int = 5, thresho
     """The rows that contain no item, with all their columns."""
     contaminated = materialize(find_leaks(docs, items, width, threshold).select("key").distinct())
     rows = docs.select(F.struct("*").alias("doc"), row_key().alias("key"))
-    return join_lookup(rows, contaminated, ["key"], "left_anti", ["key"]).select("doc.*")
+    return join_lookup(rows, contaminated, ["key"], "left_anti", salt_by=None).select("doc.*")
 
 
 def _words(texts: pa.Array) -> Ragged:

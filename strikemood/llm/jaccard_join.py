@@ -5,7 +5,6 @@ of the sets (Xiao, Wang, Lin and Yu, 2008) first remove rows that can have no li
 between which there can be none. The remaining pairs of blocks are multiplied, each in bounded memory.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -21,9 +20,7 @@ from strikemood.llm.arrays import Ragged
 from strikemood.llm.components import connected_components
 from strikemood.llm.documents import row_key
 from strikemood.operators.sizing import join_lookup
-from strikemood.session import materialize, scratch_tables
-
-Store = Callable[[DataFrame], DataFrame]
+from strikemood.session import Store, materialize, scratch_tables
 
 # A block of rows holds about this many rows or entries, whichever comes first.
 BLOCK_ROWS = 512
@@ -107,7 +104,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     linked = link_near_duplicates(docs, similarity).filter(F.col("component_size") > 1)
     verdicts = materialize(linked.groupBy("key", "kept").count())
     rows = docs.select(F.struct("*").alias("doc"), row_key().alias("key"))
-    judged = join_lookup(rows, verdicts, ["key"], "left", ["key"])
+    judged = join_lookup(rows, verdicts, ["key"], "left", salt_by=None)
     single = judged.filter(F.col("kept").isNull() | (F.col("kept") & (F.col("count") == 1)))
     if not verdicts.filter(F.col("count") > 1).isEmpty():
         single = single.union(judged.filter(F.col("kept") & (F.col("count") > 1)).dropDuplicates(["key"]))
@@ -155,7 +152,8 @@ def _incidence(docs: DataFrame, sets: DataFrame, similarity: Similarity, store:
         shingles = _shingle_sets(batch["text"], similarity.width)
         return {"set_id": batch["set_id"], "size": shingles.sizes, "shingles": shingles.to_arrow()}
 
-    texts = join_lookup(docs.select(row_key().alias("key"), "text"), sets, ["key"]).dropDuplicates(["set_id"])
+    texts = join_lookup(docs.select(row_key().alias("key"), "text"), sets, ["key"], salt_by=None)
+    texts = texts.dropDuplicates(["set_id"])
     whole = store(arrays.map_texts(texts, shingle, "set_id long, size long, shingles array<long>", ("set_id",)))
     entries = whole.select("set_id", "size", F.explode("shingles").alias("shingle"))
     shared = store(entries.groupBy("shingle").agg(F.count("*").alias("n_sets")).filter(F.col("n_sets") > 1))

@@ -5,7 +5,7 @@ text (Ruzzo and Tompa, 1999). Extreme-value statistics (Karlin and Altschul, 199
 would be in a clean text of that length, so a short passage is found in a long text, and length alone never counts.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from strikemood.llm import arrays
 from strikemood.llm.arrays import Ragged
-from strikemood.session import scratch_tables
+from strikemood.session import Store, scratch_tables
 
 N_FOLDS = 5
 # A word or stem scores if its likelihood-ratio statistic and its log-odds are at least these.
@@ -199,7 +199,7 @@ def _score_batch(texts: pa.Array, model: ToxicityModel, max_e_value: float) -> d
     }
 
 
-def _without_near_copies(examples: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _without_near_copies(examples: DataFrame, store: Store) -> DataFrame:
     """The examples that are the first to have each of their two smallest shingle hashes, with a ``fold``."""
 
     def sketch(batch: pa.RecordBatch) -> dict:

@@ -12,7 +12,7 @@ ODD_ROWS = [
     (5, "The quick brown fox jumps over the lazy dog."),
     (5, "The quick brown fox jumps over the lazy dog."),
     (6, "The quick brown fox jumps over the lazy dog."),
-    (7, "Größe naïve İstanbul 東京 🙂\u0000  ΑΣ x́"),
+    (7, "Größe\u00a0naïve İstanbul 東京 🙂\u0000\u2028 ΑΣ x\u0301"),
     (7, "Another text under the same id, with words of its own."),
     (None, "A text that has no id at all."),
     (8, "\n".join(" ".join(f"w{line * 37 + word}x" for word in range(20)) for line in range(3000))),

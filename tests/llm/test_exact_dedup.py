@@ -35,7 +35,7 @@ def test_odd_rows(spark, rows):
 
 
 def test_the_most_code_points_win_and_then_the_smallest_id(spark):
-    rows = [(1, "ab"), (2, "a b"), (3, "a\tb"), (4, "a b"), (None, " ab")]
+    rows = [(1, "ab"), (2, "a b"), (3, "a\tb"), (4, "a\u00a0b"), (None, " ab")]
     kept = exact_dedup.find_exact_copies(documents(spark, rows)).filter("kept")
     assert bag(kept.select("doc_id", "group_size")) == bag([(2, 4), (4, 1)])
 

@@ -50,10 +50,10 @@ def test_the_whole_corpus(spark, data_dir, corpus):
 
 
 def test_excess_is_shared_again_until_no_target_is_too_high(spark):
-    sizes = {"B": 900, "a": 10, "b": 70, "é": 0, "🙂": 95, "￿": 125, None: 300}
+    sizes = {"B": 900, "a": 10, "b": 70, "é": 0, "🙂": 95, "\uffff": 125, None: 300}
     docs = spark.createDataFrame([(n, *source) for n, source in enumerate(sizes.items())], "doc_id long, source string, n long")
     targets = dict(rates_of(docs, F.col("n")).select("source", "target").collect())
-    assert targets == pytest.approx({"B": 300, "a": 30, "b": 210, "é": 0, "￿": 375, "🙂": 285, None: 300})
+    assert targets == pytest.approx({"B": 300, "a": 30, "b": 210, "é": 0, "\uffff": 375, "🙂": 285, None: 300})
     assert targets == pytest.approx(brute_force_targets(sizes))
 
 
