@@ -178,17 +178,19 @@ def _links(matrix: DataFrame, similarity: Similarity, store: Store) -> DataFrame
     leading = store(_leading_entries(matrix, similarity, store))
     anchors = leading.groupBy("set_id").agg(F.min("leader")["set_id"].alias("anchor"))
     anchor_rows = matrix.select(F.col("set_id").alias("anchor"), F.struct("size", "columns").alias("anchor_row"))
-    anchored = join_lookup(matrix.drop("rank").join(store(anchors), "set_id"), anchor_rows, ["anchor"], salt_by=["set_id"])
+    anchored = join_lookup(
+        matrix.drop("rank").join(store(anchors), "set_id"), anchor_rows, ["anchor"], salt_by=["set_id"]
+    )
     overlap = F.size(F.array_intersect("columns", "anchor_row.columns")).cast("long")
     settled = similarity.links(overlap, F.col("size"), F.col("anchor_row.size")).alias("settled")
     rows = store(anchored.select("set_id", "size", "columns", F.struct("anchor", settled).alias("group")))
 
     needed = F.greatest(F.count("*") / BLOCK_ROWS, F.sum("size") / BLOCK_ENTRIES)
     groups = store(rows.groupBy("group").agg(F.ceil(needed).alias("n_blocks")))
-    placed = join_lookup(rows, groups, ["group"], salt_by=["set_id"])
+    sized = join_lookup(rows, groups, ["group"], salt_by=["set_id"])
     block = F.struct("group", F.pmod(F.xxhash64("set_id"), F.col("n_blocks")).alias("part"))
-    placed = placed.select("set_id", "size", "columns", block.alias("block"))
-    products = _block_pairs(leading.join(placed.select("set_id", "block"), "set_id"))
+    placed = sized.select("set_id", "size", "columns", block.alias("block"))
+    products = _block_pairs(leading.join(sized.select("set_id", "group", "n_blocks"), "set_id"), store)
 
     def multiply(factors: pa.Table) -> pa.Table:
         return _spanning_links(factors.filter(factors["is_left"]), factors.filter(factors["is_right"]), similarity)
@@ -207,8 +209,9 @@ def _leading_entries(matrix: DataFrame, similarity: Similarity, store: Store) ->
     """
     listed = matrix.select("set_id", "size", "rank", F.size("columns").cast("long").alias("n"), F.posexplode("columns"))
     remaining, size = F.col("n") - F.col("pos"), F.col("size")
+    reach = similarity.largest_partner(remaining, size).alias("reach")
     entries = listed.filter(similarity.can_link(remaining, size)).select(
-        "set_id", "size", "rank", F.col("col").alias("shingle"), similarity.largest_partner(remaining, size).alias("reach")
+        "set_id", "size", "rank", F.col("col").alias("shingle"), reach
     )
     columns = entries.groupBy("shingle").agg(
         F.min("rank").alias("leader"),
@@ -222,24 +225,26 @@ def _leading_entries(matrix: DataFrame, similarity: Similarity, store: Store) ->
     return live.select("shingle", "set_id", "size", "reach", "leader")
 
 
-def _block_pairs(entries: DataFrame) -> DataFrame:
+def _block_pairs(entries: DataFrame, store: Store) -> DataFrame:
     """The distinct pairs of blocks ``left, right`` between which a link may still be missing.
 
     Groups are paired first, so that the many blocks of a large settled group never meet each other.
     """
-    groups = entries.groupBy("shingle", "block.group").agg(
-        F.collect_set("block").alias("blocks"),
-        F.min("size").alias("size"),
-        F.max("reach").alias("reach"),
-        F.count("*").alias("n_sets"),
-    )
+    bounds = F.min("size").alias("size"), F.max("reach").alias("reach"), F.count("*").alias("n_sets")
+    groups = store(entries.groupBy("shingle", "group", "n_blocks").agg(*bounds))
     one, other = F.col("one.group"), F.col("other.group")
     is_open = (one < other) | ((one == other) & ~one["settled"] & (F.col("one.n_sets") > 1))
     in_reach = (F.col("one.size") <= F.col("other.reach")) & (F.col("other.size") <= F.col("one.reach"))
     meeting = groups.alias("one").join(groups.alias("other"), "shingle").filter(is_open & in_reach)
-    lists = meeting.select(F.sort_array("one.blocks").alias("lefts"), F.sort_array("other.blocks").alias("rights"))
-    pairs = lists.distinct().withColumn("left", F.explode("lefts")).select("left", F.explode("rights").alias("right"))
-    return pairs.filter(F.col("left") <= F.col("right")).distinct()
+    pairs = meeting.select(
+        F.struct(one, "one.n_blocks").alias("left"), F.struct(other, "other.n_blocks").alias("right")
+    )
+    pairs = pairs.distinct()
+    for side in ("left", "right"):
+        part = F.explode(F.sequence(F.lit(0), F.col(f"{side}.n_blocks") - 1))
+        parts = pairs.repartition("left", "right").withColumn("part", part)
+        pairs = parts.withColumn(side, F.struct(f"{side}.group", "part")).drop("part")
+    return pairs.filter(F.col("left") <= F.col("right"))
 
 
 def _spanning_links(left: pa.Table, right: pa.Table, similarity: Similarity) -> pa.Table:
@@ -278,6 +283,8 @@ def multiply_blocks(left: Ragged, right: Ragged) -> np.ndarray:
         return dense
 
     for number in range(panel_of.max(initial=-1) + 1):
-        product = panel(number, left_rows, left_columns, shape[0]) @ panel(number, right_rows, right_columns, shape[1]).T
+        product = panel(number, left_rows, left_columns, shape[0]) @ panel(
+            number, right_rows, right_columns, shape[1]
+        ).T
         overlaps += product.astype(np.int64)
     return overlaps
