@@ -50,4 +50,5 @@ def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
     lookup = names.select(F.col("node").alias(column), F.col("name").alias("new_name"))
-    return join_lookup(rows, lookup, [column], "left").withColumn(column, F.coalesce("new_name", column)).drop("new_name")
+    joined = join_lookup(rows, lookup, [column], "left")
+    return joined.withColumn(column, F.coalesce("new_name", column)).drop("new_name")

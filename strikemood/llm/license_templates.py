@@ -29,7 +29,11 @@ _SPDX_IDENTIFIERS = (
     *("bsd-2-clause", "bsd-3-clause", "mpl-2.0", "isc", "unlicense"),
 )
 TAGS = (
-    *(_exactly(f"{terms}-{version}", f"{terms} {version}", "tag") for terms in _CREATIVE_COMMONS for version in (3.0, 4.0)),
+    *(
+        _exactly(f"{terms}-{version}", f"{terms} {version}", "tag")
+        for terms in _CREATIVE_COMMONS
+        for version in (3.0, 4.0)
+    ),
     _exactly("cc0-1.0", "CC0 1.0", "tag"),
     *(_exactly(name, f"SPDX-License-Identifier: {name}", "tag") for name in _SPDX_IDENTIFIERS),
 )

@@ -75,7 +75,8 @@ def fit_span_model(annotated: DataFrame, n_trees: int = 12, max_depth: int = 5,
     def threshold(kind: str) -> float:
         def cost(lowest: int) -> tuple[float, float]:
             errors = (row for row in outcomes if row.kind == kind and (row.step >= lowest) != bool(row.label))
-            return sum(row["count"] * (miss_cost if row.label else 1) for row in errors), abs(lowest - _THRESHOLD_STEPS / 2)
+            weighed = sum(row["count"] * (miss_cost if row.label else 1) for row in errors)
+            return weighed, abs(lowest - _THRESHOLD_STEPS / 2)
 
         return min(range(1, _THRESHOLD_STEPS), key=cost) / _THRESHOLD_STEPS
 
@@ -124,7 +125,9 @@ def _outermost(spans: Column) -> Column:
         return F.struct(span["start"], -span["end"], ~span["certain"], -span["score"], span.alias("span"))
 
     def pruned(ordered: Column) -> Column:
-        return F.filter(ordered, lambda span, n: span["certain"] | (n == 0) | (span["end"] > F.get(ordered, n - 1)["end"]))
+        return F.filter(
+            ordered, lambda span, n: span["certain"] | (n == 0) | (span["end"] > F.get(ordered, n - 1)["end"])
+        )
 
     return let(F.sort_array(F.transform(spans, with_order))["span"], pruned)
 

@@ -34,7 +34,9 @@ def luhn_remainder(digits: Column) -> Column:
         weighted = digit.try_cast("int") * (place % 2 + 1)
         return F.when(weighted > 9, weighted - 9).otherwise(weighted)
 
-    return F.aggregate(F.transform(F.split(F.reverse(digits), ""), term), F.lit(0), lambda total, each: total + each) % 10
+    return F.aggregate(
+        F.transform(F.split(F.reverse(digits), ""), term), F.lit(0), lambda total, each: total + each
+    ) % 10
 
 
 def _is_ip(value: Column) -> Column:

@@ -15,10 +15,19 @@ _PLACEHOLDERS = {"#": "0123456789", "%": "0123456789abcdef", "?": "abcdefghijklm
 PLAIN_FORMATS = {
     "email": ("?????.????@??????.???", "????##@????.??", "????? [at] ?????? [dot] ???", "???.?????(at)?????.??"),
     "ip": ("1##.##.1##.#", "##.#.##.1##", "2001:%%%:%%%%::%%%%:%%%", "%%%%:%%%%:%%%:%:%%%%:%%%%:%%:%%%%"),
-    "card": ("################", "#### #### #### ####", "####-####-####-####", "3### ###### #####", "####.####.####.####"),
-    "phone": ("+1 (###) ###-####", "+## ## #### ####", "(###) ###-####", "###-###-####", "###.###.####", "0## #### ####"),
+    "card": (
+        "################", "#### #### #### ####", "####-####-####-####", "3### ###### #####", "####.####.####.####"
+    ),
+    "phone": (
+        "+1 (###) ###-####", "+## ## #### ####", "(###) ###-####", "###-###-####", "###.###.####", "0## #### ####"
+    ),
     "ssn": ("###-##-####",),
-    "iban": ("DE## #### #### #### #### ##", "GB## ^^^^ #### #### #### ##", "FR#########################", "NL##^^^^##########"),
+    "iban": (
+        "DE## #### #### #### #### ##",
+        "GB## ^^^^ #### #### #### ##",
+        "FR#########################",
+        "NL##^^^^##########",
+    ),
 }
 CUED_FORMATS = {
     "card": ("#############", "###############", "###################"),
@@ -29,9 +38,19 @@ CUED_FORMATS = {
 LOOK_ALIKES = (
     *("20##-0#-1#", "20##-0#-1# 1#:3#:0#", "1#:2#:4#", "%%:%%:%%:%%:%%:%%", "978-#-###-#####-#", "#.#.#.9###"),
     *("3.################", "#########.##", "##", "####", "######", "19## 19## 20## 20##", "## ### ###", "# # # # # #"),
-    *("0000 0000 0000 0000", "000-00-0000", "111-111-1111", "??#########??", "%%%%################%%", "^^## ^^^^ ^^^^"),
+    *(
+        "0000 0000 0000 0000",
+        "000-00-0000",
+        "111-111-1111",
+        "??#########??",
+        "%%%%################%%",
+        "^^## ^^^^ ^^^^",
+    ),
     *(form for forms in CUED_FORMATS.values() for form in forms),
 )
+# What stands between a cue and its value, and what follows the value.
+_LINKS = (" ", " ", ": ", " no. ", " is ", "\n")
+_ENDINGS = ("", ".", ", ???", " ????", " ?? ?????", ")", "\n??", "!! ???", " ## ????")
 
 
 def synthetic_annotations(spark: SparkSession, n_sentences: int = 6000, seed: int = 42) -> DataFrame:
@@ -54,13 +73,13 @@ def synthetic_annotations(spark: SparkSession, n_sentences: int = 6000, seed: in
 
     case = F.split(pick(F.lit(["|".join((kind, form, *cues)) for kind, form, cues in cases]), "case"), r"\|")
     drawn = spark.range(n_sentences, numPartitions=2).withColumn("case", case)
-    cue, link = pick(F.slice("case", 3, 99), "cue"), pick(F.lit([" ", " ", ": ", " no. ", " is ", "\n"]), "link")
+    cue, link = pick(F.slice("case", 3, 99), "cue"), pick(F.lit(list(_LINKS)), "link")
     parts = drawn.select(
         "id",
         F.col("case")[0].alias("kind"),
         filled(F.concat(F.lit("???? ?? "), cue, link), "before").alias("before"),
         filled(F.col("case")[1], "value").alias("value"),
-        filled(pick(F.lit(["", ".", ", ???", " ????", " ?? ?????", ")", "\n??", "!! ???", " ## ????"]), "end"), "after").alias("after"),
+        filled(pick(F.lit(list(_ENDINGS)), "ending"), "after").alias("after"),
     )
     # Most card numbers are copied correctly.
     stem = F.left("value", F.length("value") - 1)

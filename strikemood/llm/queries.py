@@ -116,6 +116,20 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(found, F.filter("spans", lambda span: span["kind"] != "random"), ("assign", "access", "hex"))
 
 
+JOBS = (
+    count_document_tokens,
+    group_exact_copies,
+    remove_repeated_lines,
+    score_document_toxicity,
+    scan_document_licenses,
+    group_near_copies,
+    find_benchmark_leaks,
+    scan_personal_data,
+    plan_source_mix,
+    scan_secrets,
+)
+
+
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
@@ -126,7 +140,9 @@ def _of_kind(spans: Column, kind: str) -> Column:
 
 def _span_report(found: DataFrame, base: Column, base_kinds: Sequence[str]) -> DataFrame:
     def listed(spans: str) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        return F.array_join(
+            F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
+        )
 
     return found.withColumn("base", base).select(
         "doc_id",

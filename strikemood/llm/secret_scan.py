@@ -93,7 +93,8 @@ def randomness_statistic(symbols: np.ndarray, alphabet: str) -> np.ndarray:
     of runs above and below the middle of the alphabet, and the correlation of each symbol with the next.
     """
     (n_rows, length), size = symbols.shape, len(alphabet)
-    counts = np.bincount((symbols + size * np.arange(n_rows)[:, None]).ravel(), minlength=n_rows * size).reshape(-1, size)
+    cells = symbols + size * np.arange(n_rows)[:, None]
+    counts = np.bincount(cells.ravel(), minlength=n_rows * size).reshape(-1, size)
     class_of = np.array([symbol.isdigit() + 2 * symbol.islower() + 3 * symbol.isupper() for symbol in alphabet])
     classes = class_of[:, None] == np.unique(class_of)
 
@@ -120,7 +121,9 @@ def _scan_batch(texts: pa.Array, reference: Reference) -> list[list[tuple]]:
     for kind, pattern, min_length in PATTERNS:
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
             matches = re.finditer(pattern, texts[row].as_py(), re.ASCII)
-            spans[row] += [(kind, *each.span(), None, None) for each in matches if len(each[each.re.groups]) >= min_length]
+            spans[row] += [
+                (kind, *each.span(), None, None) for each in matches if len(each[each.re.groups]) >= min_length
+            ]
 
     @cache
     def matched(row: int) -> np.ndarray:

@@ -56,7 +56,9 @@ class Lexicon:
             positions = hits.row(index).tolist()
             firsts = {tokens.values[max(at - 1, start) : min(at + 2, end)].tobytes(): at for at in reversed(positions)}
             every, fresh = (
-                maximal_segments(own, scores[own].tolist(), self.background) for own in (positions, sorted(firsts.values()))
+                maximal_segments(own, scores[own].tolist(), self.background) for own in (
+                    positions, sorted(firsts.values())
+                )
             )
             yield every, [score for _, _, score in fresh]
 
@@ -188,7 +190,9 @@ def _score_batch(texts: pa.Array, model: ToxicityModel, max_e_value: float) -> d
         if segments:
             evidence[row] = model.tail.evidence(scores, n_tokens)
             e_values = np.exp(-model.tail.surprises([score for _, _, score in segments], n_tokens))
-            significant += [(*segment, e_value) for segment, e_value in zip(segments, e_values) if e_value <= max_e_value]
+            significant += [
+                (*segment, e_value) for segment, e_value in zip(segments, e_values) if e_value <= max_e_value
+            ]
 
     first, last, log_odds, e_values = np.array(significant).reshape(-1, 4).T
     rows, *span = arrays.code_point_spans(data, starts[first.astype(int)], ends[last.astype(int)])

@@ -10,7 +10,9 @@ from tests.llm.corpus import smallest_reachable
 
 def assert_components(spark, edges):
     names = dict(connected_components(spark.createDataFrame(edges, "left long, right long")).collect())
-    expected = smallest_reachable({node for edge in edges if edge[0] != edge[1] for node in edge}, (e for e in edges if e[0] != e[1]))
+    expected = smallest_reachable(
+        {node for edge in edges if edge[0] != edge[1] for node in edge}, (e for e in edges if e[0] != e[1])
+    )
     assert smallest_reachable(names, names.items()) == expected
     assert len(set(names.values())) == len(set(expected.values()))
 

@@ -24,7 +24,9 @@ def planted(spark, tmp_path):
     texts |= {n: f"{texts[n]} grobnik {prose.text(3)} snarfle" for n in toxic}
     item, footer = prose.text(30), "Subscribe to our newsletter!"
     texts |= {n: f"{texts[n]}\n{footer}" for n in (10, 11, 12, 13)}
-    texts |= {301: texts[1], 302: texts[2].replace("\n", " ") + " more", 303: f"{prose.text(500)} {item}", 304: None, 305: ""}
+    texts |= {
+        301: texts[1], 302: texts[2].replace("\n", " ") + " more", 303: f"{prose.text(500)} {item}", 304: None, 305: ""
+    }
     docs = [(n, text, "en", None if n % 50 == 1 else f"s{n % 3}", text and len(text) or 0) for n, text in texts.items()]
     labels = [(n, 1, int(n in toxic)) for n in range(250)]
     return land(spark, tmp_path, documents=docs + docs[5:6], labels=labels, benchmark=[(1, item)])
@@ -38,7 +40,9 @@ def test_every_stage_removes_its_own_cases_and_nothing_else(spark, planted):
         assert kept.dtypes == docs.dtypes
         removed[name] = sorted(row.doc_id for row in docs.select("doc_id").exceptAll(kept.select("doc_id")).collect())
         docs = kept
-    assert removed == {"toxicity": list(range(0, 300, 10)), "line_dedup": [301], "jaccard_join": [5, 302], "decontamination": [303]}
+    assert removed == {
+        "toxicity": list(range(0, 300, 10)), "line_dedup": [301], "jaccard_join": [5, 302], "decontamination": [303]
+    }
     rows = docs.collect()
     assert [row.doc_id for row in rows if "Subscribe" in (row.text or "")] == [11]
     assert all(row.n_chars == len(row.text or "") for row in rows)

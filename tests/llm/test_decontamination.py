@@ -33,7 +33,8 @@ def benchmark(spark, items):
 def test_the_whole_corpus(spark, data_dir, corpus):
     expected = brute_force(corpus.items(), read_corpus_table(spark, data_dir, "benchmark").collect())
     found = queries.find_benchmark_leaks(spark, data_dir).collect()
-    assert expected and {(row.doc_id, item) for row in found for item in row.item_ids} == {leak[:2] for leak in expected}
+    assert expected
+    assert {(row.doc_id, item) for row in found for item in row.item_ids} == {leak[:2] for leak in expected}
 
 
 @pytest.mark.parametrize("block_shingles", [decontamination.BLOCK_SHINGLES, 1000])
@@ -53,7 +54,9 @@ def test_whole_edited_and_shouted_items_of_any_size_in_texts_of_any_size(spark,
 
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_odd_rows_and_items(spark, rows):
-    items = [(1, None), (2, " ... "), (3, "brown fox"), (3, "brown fox"), (None, "text under the same id"), (4, "no id")]
+    items = [
+        (1, None), (2, " ... "), (3, "brown fox"), (3, "brown fox"), (None, "text under the same id"), (4, "no id")
+    ]
     docs = with_clashing_columns(documents(spark, rows))
     assert bag(find_leaks(docs, benchmark(spark, items)).drop("key")) == bag(brute_force(rows, items))
     clean = [row for row in rows if not brute_force([row], items)]

@@ -23,7 +23,8 @@ def brute_force(texts, width, percent):
 
     def is_link(one, other):
         smaller, larger = sorted((len(one), len(other)))
-        return smaller and 100 * smaller >= percent * larger and (100 + percent) * len(one & other) >= percent * (smaller + larger)
+        sizes_fit = 100 * smaller >= percent * larger > 0
+        return sizes_fit and (100 + percent) * len(one & other) >= percent * (smaller + larger)
 
     firsts = smallest_reachable(sets, (pair for pair in combinations(sets, 2) if is_link(sets[pair[0]], sets[pair[1]])))
     sizes = Counter(firsts.values())

@@ -25,7 +25,10 @@ def brute_force(text, templates):
         leeway, offsets = len(wording) // 5, [places(key, wording)[0] for key in keys]
         for at in places(keys[0], own):
             parts = [*zip(keys, offsets), *(([word], offset) for offset, word in enumerate(wording))]
-            found = [any(abs(place - offset - at + offsets[0]) <= leeway for place in places(part, own)) for part, offset in parts]
+            found = [
+                any(abs(place - offset - at + offsets[0]) <= leeway for place in places(part, own))
+                for part, offset in parts
+            ]
             if all(found[: len(keys)]) and found.count(False) <= leeway:
                 matches.append((template.label, template.kind, at, sum(found[len(keys) :]) / len(wording)))
     return matches
@@ -37,7 +40,13 @@ def test_the_whole_corpus(spark, data_dir, corpus):
     for row in scanned:
         names = brute_force(corpus[row.doc_id], NAMES)
         starts, labels = [match[2] for match in names], sorted({match[0] for match in names})
-        assert row[1:6] == (len(words(corpus[row.doc_id])), len(names), min(starts, default=None), max(starts, default=None), ",".join(labels))
+        assert row[1:6] == (
+            len(words(corpus[row.doc_id])),
+            len(names),
+            min(starts, default=None),
+            max(starts, default=None),
+            ",".join(labels),
+        )
         assert set(labels) <= set(row.labels.split(",")) and (row.score > 0) == bool(row.labels)
     assert {"apache-2.0", "gpl-3.0", "cc-by-nc-4.0"} <= {label for row in scanned for label in row.labels.split(",")}
 
@@ -46,7 +55,10 @@ def test_edited_notices_match_as_trying_every_place_says(spark):
     prose = Prose()
     notices = [prose.edited(template.text, n_edits) for template in TEMPLATES for n_edits in (0, 1, 2, 5)]
     texts = [f"{prose.text(n % 3 * 20)} {notice}\n{prose.random.choice(notices)}" for n, notice in enumerate(notices)]
-    found = {row.doc_id: list(map(tuple, row.matches)) for row in scan_licenses(documents(spark, list(enumerate(texts)))).collect()}
+    found = {
+        row.doc_id: list(map(tuple, row.matches))
+        for row in scan_licenses(documents(spark, list(enumerate(texts)))).collect()
+    }
     assert found == {n: brute_force(text, TEMPLATES) for n, text in enumerate(texts)}
     assert sum(coverage < 1 for matches in found.values() for *_, coverage in matches) > 10
 
@@ -65,7 +77,9 @@ def test_key_phrases_tell_similar_licenses_apart_and_no_match_spans_two_texts(sp
 
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_odd_rows(spark, rows):
-    assert bag(scan_licenses(with_clashing_columns(documents(spark, rows)))) == bag([(n, len(words(text)), []) for n, text in rows])
+    assert bag(scan_licenses(with_clashing_columns(documents(spark, rows)))) == bag(
+        [(n, len(words(text)), []) for n, text in rows]
+    )
 
 
 def test_a_key_phrase_must_be_part_of_its_template(spark):

@@ -43,7 +43,9 @@ def test_the_whole_corpus(spark, data_dir, corpus):
     assert sorted(row.doc_id for row in plan) == sorted(corpus)
     for row in plan:
         source = source_of[row.doc_id]
-        assert (row.size, row.source_size, row.target) == (size_of[row.doc_id], sizes[source], pytest.approx(targets[source]))
+        assert (row.size, row.source_size, row.target) == (
+            size_of[row.doc_id], sizes[source], pytest.approx(targets[source])
+        )
         assert row.taken == row.n_copies * row.size and abs(row.n_copies - row.target / row.source_size) < 1
         taken[source] += row.taken
     assert all(abs(taken[source] - targets[source]) <= 2 * squares[source] ** 0.5 for source in sizes)
@@ -51,7 +53,9 @@ def test_the_whole_corpus(spark, data_dir, corpus):
 
 def test_excess_is_shared_again_until_no_target_is_too_high(spark):
     sizes = {"B": 900, "a": 10, "b": 70, "é": 0, "🙂": 95, "\uffff": 125, None: 300}
-    docs = spark.createDataFrame([(n, *source) for n, source in enumerate(sizes.items())], "doc_id long, source string, n long")
+    docs = spark.createDataFrame(
+        [(n, *source) for n, source in enumerate(sizes.items())], "doc_id long, source string, n long"
+    )
     targets = dict(rates_of(docs, F.col("n")).select("source", "target").collect())
     assert targets == pytest.approx({"B": 300, "a": 30, "b": 210, "é": 0, "\uffff": 375, "🙂": 285, None: 300})
     assert targets == pytest.approx(brute_force_targets(sizes))
@@ -63,7 +67,9 @@ def test_a_hot_source_comes_near_its_target_however_rows_are_partitioned(spark,
     rates = rates_of(docs)
     mix = mixing.mix_sources(docs, rates).collect()
     taken = Counter(row.source for row in mix)
-    assert {name: 3 * n for name, n in taken.items()} == pytest.approx(dict(rates.select("source", "target").collect()), 0.04)
+    assert {name: 3 * n for name, n in taken.items()} == pytest.approx(
+        dict(rates.select("source", "target").collect()), 0.04
+    )
     assert max(Counter(row.doc_id for row in mix).values()) == 3
     assert bag(mixing.mix_sources(docs.repartition(5), rates)) == bag(mix)
     assert bag(mixing.mix_sources(docs, rates, seed=7)) != bag(mix)

@@ -26,8 +26,12 @@ RULES = {
 
 
 def by_patterns(text):
-    matches = ((kind, each, is_valid) for kind, (pattern, is_valid) in RULES.items() for each in re.finditer(pattern, text))
-    return [(kind, *each.span()) for kind, each, is_valid in matches if is_valid(each[0], re.sub("[^0-9]", "", each[0]))]
+    matches = (
+        (kind, each, is_valid) for kind, (pattern, is_valid) in RULES.items() for each in re.finditer(pattern, text)
+    )
+    return [
+        (kind, *each.span()) for kind, each, is_valid in matches if is_valid(each[0], re.sub("[^0-9]", "", each[0]))
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -49,11 +53,33 @@ def test_the_whole_corpus(spark, data_dir, corpus, model, monkeypatch):
 
 
 def test_certain_spans_on_jumbled_pieces_and_very_long_runs(spark, model):
-    pieces = ["a@b.c", "@", "_", ".", ".", "-", " ", "+1", "(", "25", "5", "000", "٣", "🙂", "\n", "1.2.3", "4111 1111 1111 1111", "555-0100"]
+    pieces = [
+        "a@b.c",
+        "@",
+        "_",
+        ".",
+        ".",
+        "-",
+        " ",
+        "+1",
+        "(",
+        "25",
+        "5",
+        "000",
+        "٣",
+        "🙂",
+        "\n",
+        "1.2.3",
+        "4111 1111 1111 1111",
+        "555-0100",
+    ]
     draw = random.Random(0)
     texts = ["".join(draw.choices(pieces, k=25)) for _ in range(1000)]
     texts += ["1 " * 50_000, "a@" + "b." * 50_000, "+1" + " 2" * 50_000, "x@y.z 1.2.3.4, " * 5_000]
-    found = [{(span["kind"], span["start"], span["end"]) for span in row["spans"] if span["certain"]} for row in scanned(spark, model, texts)]
+    found = [
+        {(span["kind"], span["start"], span["end"]) for span in row["spans"] if span["certain"]}
+        for row in scanned(spark, model, texts)
+    ]
     assert found == [set(by_patterns(text)) for text in texts]
 
 
@@ -67,7 +93,12 @@ def test_format_and_context_decide_what_is_redacted(spark, model):
         "a mistyped card 4012 8888 8888 1882 here": "a mistyped card [CARD] here",
         "from 2001:db8:85a3::8a2e:370 and 192.0.2.1@example.org": "from [IP] and [EMAIL]",
     }
-    harmless = ["Order 2025550143 shipped at 10:15:30", "tracking no. 9400 1118 9922 3197", "pi is 3.1415926535897932", "v1.2.3.4567"]
+    harmless = [
+        "Order 2025550143 shipped at 10:15:30",
+        "tracking no. 9400 1118 9922 3197",
+        "pi is 3.1415926535897932",
+        "v1.2.3.4567",
+    ]
     assert [row["redacted"] for row in scanned(spark, model, [*texts, *harmless])] == [*texts.values(), *harmless]
 
 
@@ -75,7 +106,11 @@ def test_unseen_sentences_are_annotated_almost_exactly(spark, model):
     sentences = synthetic_annotations(spark, 1500, seed=7).collect()
     truth = {(n, *span) for n, sentence in enumerate(sentences) for span in sentence.spans}
     rows = scanned(spark, model, [sentence.text for sentence in sentences])
-    found = {(row["doc_id"], span["kind"], span["start"], span["end"]): span["certain"] for row in rows for span in row["spans"]}
+    found = {
+        (row["doc_id"], span["kind"], span["start"], span["end"]): span["certain"]
+        for row in rows
+        for span in row["spans"]
+    }
     added = {span for span, is_certain in found.items() if not is_certain}
     assert len(truth & found.keys()) > 0.96 * len(truth) and len(added & truth) > 0.96 * len(added) > 0.4 * len(truth)
 

@@ -12,7 +12,9 @@ from strikemood.llm import queries, token_counts
 from tests.llm.corpus import ODD_ROWS, bag, documents, with_clashing_columns
 
 TOKENIZER_FILE = os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE)
-PIECES = [*"'''  \n\t\r\x1c\x85\xa0\u2003\u180e.!=019aaelsStdmrvé東🙂\u0301½", "ll", "re", "the", "<|endoftext|>", "<|end"]
+PIECES = [
+    *"'''  \n\t\r\x1c\x85\xa0\u2003\u180e.!=019aaelsStdmrvé東🙂\u0301½", "ll", "re", "the", "<|endoftext|>", "<|end"
+]
 
 
 @pytest.fixture(scope="module")

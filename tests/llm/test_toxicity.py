@@ -23,18 +23,29 @@ def labels(spark, rows):
 def model(spark):
     """Trained on short texts, a tenth of them toxic, and on three hundred near copies of one toxic text."""
     prose = Prose()
-    rows = [(n, " ".join([prose.text(40), *prose.random.choices(INSULTS, k=3 * (n % 10 == 0)), prose.text(20)])) for n in range(600)]
+    rows = [
+        (n, " ".join([prose.text(40), *prose.random.choices(INSULTS, k=3 * (n % 10 == 0)), prose.text(20)]))
+        for n in range(600)
+    ]
     rows += [(1000 + 10 * n, f"{rows[0][1]} {prose.text(1)}") for n in range(300)]
     return fit_toxicity(documents(spark, rows), labels(spark, [(n, int(n % 10 == 0)) for n, _ in rows] + [(1, None)]))
 
 
 def by_definition(scores, offset=0):
     """The best segment, the shortest among equals, and then the same on either side of it."""
-    spans = [(sum(scores[first : last + 1]), first - last, first, last) for last in range(len(scores)) for first in range(last + 1)]
+    spans = [
+        (sum(scores[first : last + 1]), first - last, first, last)
+        for last in range(len(scores))
+        for first in range(last + 1)
+    ]
     score, _, first, last = max(spans, default=(0, 0, 0, 0))
     if score <= 0:
         return []
-    return [*by_definition(scores[:first], offset), (offset + first, offset + last, score), *by_definition(scores[last + 1 :], offset + last + 1)]
+    return [
+        *by_definition(scores[:first], offset),
+        (offset + first, offset + last, score),
+        *by_definition(scores[last + 1 :], offset + last + 1),
+    ]
 
 
 @given(st.lists(st.sampled_from([-1, -1, -1, -1, -1, 1, 2, 3, 7]), max_size=45))
@@ -57,7 +68,8 @@ def test_every_passage_of_a_long_text_is_found_and_length_alone_is_not_toxic(spa
     prose = Prose()
     passages = ["Grobnik, you SNARFLE", "BLÄTCHY grobnik 🙂 blätchy"]
     text = f"İ {prose.text(9000)} {passages[0]}! {prose.text(9000)} {passages[1]}"
-    toxic, clean = score_toxicity(documents(spark, [(1, text), (2, prose.text(30_000))]), model).orderBy("doc_id").collect()
+    docs = documents(spark, [(1, text), (2, prose.text(30_000))])
+    toxic, clean = score_toxicity(docs, model).orderBy("doc_id").collect()
     assert [text[passage.start : passage.end] for passage in toxic.passages] == passages
     assert toxic.score > 0.9 and clean.score < 0.1 and not clean.passages
 
