@@ -1,84 +1,19 @@
-"""Forests and boosted trees for many cases at once, with one grouped aggregation per tree level.
+"""Fitted forests and boosted trees: flat arrays of nodes that price a batch of rows."""
 
-MLlib would run a Spark job for every level of every one of the study's thousands of fits. Here one pass over
-the shards serves them all: tasks sum their rows by node, feature and bin, and ``_BEST_SPLITS`` adds those sums
-up and picks each node's cut. Only the cuts come back, and go out again with the next pass.
-
-Every case starts with a single leaf, the mean price. A forest then grows all its trees side by side. Boosting
-begins a tree in every pass, so n trees of depth d take n + d passes, not n times d. A tree's upper cuts thus see
-residuals that are a few trees old, but its last cuts and its leaves see those of all trees before it.
-"""
-
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pandas.util import hash_array
-from pyspark.sql import DataFrame
 
-from strikemood.models.learners import Boosting, Forest
-from strikemood.models.shards import Case, Shard, cases_by_group, read_shards
-from strikemood.session import scratch_tables
-from strikemood.study import FEATURES
+from strikemood.models.shards import Case
 
-# Residuals are rounded to multiples of this. Their sums are then exact, so no cut depends on the order of rows.
-_GRAIN = 2.0**-16
 # A task routes this many pairs of a tree and a row at a time.
 _PAIRS_AT_ONCE = 2**17
-# What the finished trees explain is stored with the shards after this many passes.
-_PASSES_PER_CHECKPOINT = 25
-
-# Values are counted on a fine logarithmic grid, which is then cut into bins of equal weight. The label comes last.
-_BINS = """
-    SELECT group, feature, min(low) AS low, max(high) AS high
-    FROM (
-        SELECT *, floor((sum(n) OVER (PARTITION BY group, feature ORDER BY low) - n) * :max_bins
-            / sum(n) OVER (PARTITION BY group, feature)) AS bin
-        FROM (
-            SELECT group, if(place < n_values, place % :n_features, :n_features) AS feature,
-                count(*) AS n, min(value) AS low, max(value) AS high
-            FROM (SELECT group, size(x) AS n_values, posexplode(concat(x, labels)) AS (place, value) FROM {shards})
-            GROUP BY 1, 2, rint(asinh(value * 1024) * 2048)))
-    GROUP BY group, feature, bin"""
-
-_SUMS = "node int, trial_no int, feature tinyint, bin smallint, n double, total double"
-_BEST_SPLITS = """
-    WITH sums AS (
-        SELECT node, trial_no, feature, bin, sum(n) AS n, sum(total) AS total FROM {sums} GROUP BY ALL
-    ), sides AS (
-        SELECT node, feature, (bin + lead(bin) OVER so_far - 1) DIV 2 AS edge, {limits},
-            sum(n) OVER so_far AS n_left, sum(total) OVER so_far AS left_total,
-            sum(n) OVER whole AS n, sum(total) OVER whole AS total
-        FROM (SELECT /*+ REPARTITION(node) */ * FROM sums)
-        WINDOW whole AS (PARTITION BY node, feature ORDER BY bin ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING),
-            so_far AS (PARTITION BY node, feature ORDER BY bin)
-    ), leaves AS (
-        SELECT *, n - n_left AS n_right,
-            sign(total) * greatest(abs(total) - l1, 0) / (n + l2) AS value,
-            sign(left_total) * greatest(abs(left_total) - l1, 0) / (n_left + l2) AS left_value,
-            try_divide(sign(total - left_total) * greatest(abs(total - left_total) - l1, 0), n - n_left + l2) AS right_value
-        FROM sides
-    ), cuts AS (
-        SELECT *, (n_left + l2) * left_value * left_value + (n_right + l2) * right_value * right_value
-            - (n + l2) * value * value * (1 + 1e-12) AS gain
-        FROM leaves
-    )
-    SELECT node, value, coalesce(best.feature, -1) AS feature, best.* EXCEPT (feature, gain)
-    FROM (
-        SELECT node, first(value) AS value,
-            max(struct(gain, feature, edge, n_left, left_value, n_right, right_value))
-                FILTER (WHERE gain > min_gain AND n >= min_split_rows AND least(n_left, n_right) >= min_leaf_rows) AS best
-        FROM cuts GROUP BY node)"""
-# The limits of trial 0, which takes plain means and never splits.
-_NO_LIMITS = {"l1": 0, "l2": 0, "min_gain": 0, "min_split_rows": 2, "min_leaf_rows": 1e300}
 
 
 class Nodes(NamedTuple):
-    """A row goes on to ``child``, or to the node after it if its ``feature`` is above ``cut``. A leaf is its own child."""
+    """A row goes on to ``child``, or to the node after that if its ``feature`` is above ``cut``."""
 
     feature: np.ndarray
     cut: np.ndarray
@@ -87,13 +22,15 @@ class Nodes(NamedTuple):
 
     @staticmethod
     def leaves(first: int, values: np.ndarray) -> "Nodes":
-        n = len(values)
-        return Nodes(np.zeros(n, np.int8), np.full(n, np.inf, np.float32), np.arange(first, first + n, dtype=np.int32), values)
+        """Leaves numbered from ``first``. A leaf is its own child."""
+        numbers = np.arange(first, first + len(values), dtype=np.int32)
+        return Nodes(np.zeros(len(values), np.int8), np.full(len(values), np.inf, np.float32), numbers, values)
 
     def route(self, roots: np.ndarray, x: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For a few roots at a time, the leaf that each row reaches from each."""
+        row_starts = np.arange(0, x.size, x.shape[1])
         for some in np.array_split(roots, 1 + len(roots) * len(x) // _PAIRS_AT_ONCE):
-            before, at, row_starts = None, some[:, None], np.arange(0, x.size, x.shape[1])
+            before, at = None, some[:, None]
             while not np.array_equal(before, at):
                 before, at = at, self.child.take(at) + (x.take(row_starts + self.feature.take(at)) > self.cut.take(at))
             yield some, at
@@ -128,176 +65,3 @@ def ensemble_size(case: Case) -> int:
     """About the most nodes that the case's trees can have."""
     learner = case.learner
     return 1 + 2 * learner.n_trees * min(2**learner.max_depth, 1 + case.n_rows // learner.min_leaf_rows)
-
-
-def fit_ensembles(shards: DataFrame, cases: Sequence[Case], seed: int) -> Ensembles:
-    """Fit the cases, which are all forests or all boosted, and have the same ``max_bins``."""
-    spark, learners = shards.sparkSession, {case.trial_no: case.learner for case in cases}
-    limits = ", ".join(
-        f"array({', '.join(f'{getattr(learners.get(n), name, default)}D' for n in range(max(learners) + 1))})[trial_no] AS {name}"
-        for name, default in _NO_LIMITS.items()
-    )
-    bins = spark.sql(_BINS, {"max_bins": cases[0].learner.max_bins, "n_features": len(FEATURES)}, shards=shards)
-    growth = _Growth(cases, bins.toArrow().to_pandas(), seed)
-    with scratch_tables(spark) as store:
-        while growth.begin_pass():
-            if growth.pass_no - growth.checkpoint >= _PASSES_PER_CHECKPOINT:
-                shards = store(shards.mapInArrow(growth.with_explained, shards.schema))
-                growth.checkpoint = growth.pass_no
-            splits = spark.sql(_BEST_SPLITS.replace("{limits}", limits), sums=shards.mapInArrow(growth.sum_shards, _SUMS))
-            growth.apply(splits.toArrow().sort_by("node").to_pandas())
-    return growth.model
-
-
-class _Growth:
-    """Growing trees. ``tried`` has a bit for each feature that an open node may cut, and is 0 for the other nodes."""
-
-    def __init__(self, cases: Sequence[Case], bins: pd.DataFrame, seed: int):
-        bounds = {key: part[["low", "high"]].to_numpy() for key, part in bins.sort_values("low").groupby(["group", "feature"])}
-        self.places = cases_by_group(cases)
-        self.edges = np.full((len(self.places), len(FEATURES), cases[0].learner.max_bins), np.inf, np.float32)
-        self.group_of = np.zeros(len(cases), np.intp)
-        for number, (group, places) in enumerate(self.places.items()):
-            self.group_of[places] = number
-            for feature in range(len(FEATURES)):
-                low, high = bounds[group, feature].T
-                self.edges[number, feature, : len(low) - 1] = (high[:-1] + low[1:]) / 2
-
-        varying = np.isfinite(self.edges[self.group_of, :, 0])
-        self.trees = np.concatenate([_plan_trees(place, case, varying[place]) for place, case in enumerate(cases)])
-        self.weights = np.ones((1 + max(case.trial_no for case in cases), 256))
-        for trial_no, learner in {case.trial_no: case.learner for case in cases}.items():
-            self.weights[trial_no] = _row_weights(learner)
-        self.is_boosted, self.folds = isinstance(cases[0].learner, Boosting), np.array([case.fold_no for case in cases])
-        self.patience = np.array([getattr(case.learner, "patience", math.inf) for case in cases])
-        self.best_error, self.best_pass = np.full(len(cases), np.inf), np.zeros(len(cases))
-
-        first_root = np.append(np.flatnonzero(self.trees["number"] == 0), len(self.trees))
-        ranges = np.array([bounds[case.group, len(FEATURES)][[0, -1], [0, 1]] for case in cases])
-        self.model = Ensembles(cases, first_root, ranges, Nodes.leaves(0, np.zeros(len(self.trees))))
-        self.tree_of = np.arange(len(self.trees), dtype=np.int32)
-        self.lots = hash_array(self.trees["number"].astype(np.int64) + (seed << 32))
-        self.tried = np.zeros(len(self.trees), np.uint16)
-        self.pass_no, self.checkpoint = -1, 0
-
-    def begin_pass(self) -> bool:
-        """Open the roots that are due, and tell whether any node is open."""
-        self.pass_no += 1
-        is_patient = self.pass_no - self.best_pass <= self.patience
-        due = np.flatnonzero((self.trees["first_pass"] == self.pass_no) & is_patient[self.trees["case"]])
-        self.tried[due] = self._draw_features(due)
-        return bool(self.tried.any())
-
-    def sum_shards(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """In a task: the weight and the residual of the rows by open node, feature and bin.
-
-        The mean squared residual of case ``i`` travels along as the only bin of node ``-1 - i``.
-        """
-        types = [pa.int32(), pa.int32(), pa.int8(), pa.int16(), pa.float64(), pa.float64()]
-        schema = pa.schema(zip(("node", "trial_no", "feature", "bin", "n", "total"), types))
-        for shard in (shard for batch in batches for shard in read_shards(batch)):
-            places = np.array(self.places[shard.group])
-            trains = shard.trains(self.folds[places, None])
-            residuals = np.rint((shard.labels - self._explained(shard)) / _GRAIN) * _GRAIN
-            seen = trains.any(axis=1)
-            errors = trains.sum(axis=1)[seen], (residuals**2 * trains).sum(axis=1)[seen]
-            yield pa.record_batch([-1 - places[seen], *np.zeros((3, seen.sum()), int), *errors], schema=schema)
-
-            bins = [edges.searchsorted(values) for edges, values in zip(self.edges[self.group_of[places[0]]], shard.x.T)]
-            roots = self.model.roots(places)
-            roots = roots[(self.trees["first_pass"][roots] <= self.pass_no) & (self.pass_no <= self.trees["last_pass"][roots])]
-            for some, leaves in self.model.nodes.route(roots, shard.x):
-                owners = np.searchsorted(places, self.trees["case"][some])
-                draws = (shard.lots * (self.lots[some, None] | 1) >> 56).astype(np.intp)
-                weights = self.weights[self.trees["trial_no"][some, None], draws] * trains[owners]
-                tried, totals = self.tried.take(leaves) * (weights > 0), weights * residuals[owners]
-                for feature, row_bins in enumerate(bins):
-                    pairs = np.flatnonzero(tried & 1 << feature)
-                    slot_of, slots = pd.factorize(leaves.take(pairs).astype(np.int64) << 16 | row_bins[pairs % len(row_bins)])
-                    nodes = slots >> 16
-                    keys = nodes, self.trees["trial_no"][self.tree_of[nodes]], np.full(len(slots), feature), slots & 0xFFFF
-                    sums = (np.bincount(slot_of, amounts.take(pairs)) for amounts in (weights, totals))
-                    yield pa.record_batch([*keys, *sums], schema=schema)
-
-    def with_explained(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """In a task: the shards with the sums of all finished trees as their state."""
-        for batch in batches:
-            for row, shard in enumerate(read_shards(batch)):
-                state = pa.array([self._explained(shard).astype(np.float32).ravel()])
-                yield batch[row : row + 1].drop_columns("state").append_column("state", state)
-
-    def apply(self, found: pd.DataFrame) -> None:
-        """Take in a pass's result: every open node's value, and its two children if it has a cut."""
-        errors, found = found[found["node"] < 0], found[found["node"] >= 0]
-        better = errors[errors["value"] < self.best_error[-1 - errors["node"]] * (1 - 1e-9)]
-        self.best_error[-1 - better["node"]], self.best_pass[-1 - better["node"]] = better["value"], self.pass_no
-
-        nodes, splits = self.model.nodes, found[found["feature"] >= 0]
-        nodes.value[found["node"]] = found["value"] * self.trees["rate"][self.tree_of[found["node"]]]
-        parents, trees = splits["node"].to_numpy(), self.trees[self.tree_of[splits["node"]]]
-        values = splits[["left_value", "right_value"]].to_numpy() * trees["rate"][:, None]
-        children = Nodes.leaves(len(nodes.value), values.ravel())
-        nodes.feature[parents], nodes.child[parents] = splits["feature"], children.child[::2]
-        nodes.cut[parents] = self.edges[self.group_of[trees["case"]], splits["feature"], splits["edge"].astype(int)]
-        self.model.nodes = Nodes(*map(np.concatenate, zip(nodes, children)))
-        self.tree_of = np.append(self.tree_of, self.tree_of[parents].repeat(2))
-        self.lots = np.append(self.lots, hash_array((self.lots[parents, None] + np.arange(2, dtype=np.uint64)).ravel()))
-
-        if self.is_boosted:
-            # A leaf stays open until its tree is finished, since the residuals keep changing.
-            self.tried = np.append(self.tried, self.tried[parents].repeat(2))
-            self.tried[parents] = 0
-        else:
-            can_split = splits[["n_left", "n_right"]].to_numpy() >= trees["min_rows"][:, None]
-            self.tried = np.append(np.zeros_like(self.tried), self._draw_features(children.child) * can_split.ravel())
-        self.tried[self.trees["last_pass"][self.tree_of] <= self.pass_no] = 0
-
-    def _explained(self, shard: Shard) -> np.ndarray:
-        places = self.places[shard.group]
-        roots = self.model.roots(places)
-        last_pass = self.trees["last_pass"][roots]
-        sums = self.model.sums(places, roots[(self.checkpoint <= last_pass) & (last_pass < self.pass_no)], shard.x)
-        return sums + shard.state.reshape(sums.shape) if self.checkpoint else sums
-
-    def _draw_features(self, nodes: np.ndarray) -> np.ndarray:
-        trees, lots = self.tree_of[nodes], self.lots[nodes]
-        allowed, n_tried = self.trees["features"][trees], self.trees["n_tried"][trees]
-        left = allowed.copy()
-        for n_drawn in range(n_tried.max(initial=0)):
-            lots, choice = np.divmod(lots, np.maximum(np.bitwise_count(left), 1))
-            left -= _NTH_BIT[left, choice.astype(np.intp)] * (n_drawn < n_tried)
-        return allowed - left
-
-
-# Row m lists the set bits of m.
-_NTH_BIT = np.sort(np.arange(2 ** len(FEATURES))[:, None] & 2 ** np.arange(len(FEATURES)))[:, ::-1].astype(np.uint16)
-_TREE = np.dtype(
-    [(name, np.int32) for name in ("case", "number", "trial_no", "first_pass", "last_pass", "n_tried", "min_rows")]
-    + [("features", np.uint16), ("rate", float)]
-)
-
-
-def _plan_trees(place: int, case: Case, varying: np.ndarray) -> np.ndarray:
-    """When each tree of a case grows and how much it counts. Tree 0 is the mean."""
-    learner, features = case.learner, [feature for feature in case.features if varying[feature]]
-    trees = np.zeros(1 + learner.n_trees * bool(features), _TREE)
-    trees["case"], trees["number"] = place, np.arange(len(trees))
-    trees[["n_tried", "features", "rate"]] = 1
-    if features:
-        grown, is_boosted = trees[1:], isinstance(learner, Boosting)
-        grown["trial_no"], grown["n_tried"] = case.trial_no, learner.n_tried(len(features))
-        grown["features"] = sum(1 << feature for feature in features)
-        grown["first_pass"] = grown["number"] if is_boosted else 1
-        grown["last_pass"] = grown["first_pass"] + learner.max_depth - 1
-        grown["rate"] = learner.learning_rate if is_boosted else 1 / learner.n_trees
-        grown["min_rows"] = max(2 * learner.min_leaf_rows, getattr(learner, "min_split_rows", 2))
-    return trees
-
-
-def _row_weights(learner: Forest | Boosting) -> np.ndarray:
-    """How often a tree counts a row, for each of 256 equally likely draws. A bootstrap counts by Poisson(1)."""
-    quantiles = (np.arange(256) + 0.5) / 256
-    if isinstance(learner, Boosting):
-        return quantiles < learner.row_share
-    poisson = np.cumsum([1 / (math.e * math.factorial(count)) for count in range(8)])
-    return np.searchsorted(poisson, quantiles) if learner.bootstrap else np.ones(256)

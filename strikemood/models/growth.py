@@ -1,0 +1,215 @@
+"""Growing the forests or boosted trees of many cases at once, with one grouped aggregation per tree level.
+
+MLlib would run a Spark job for every level of every one of the study's thousands of fits. Here one pass over
+the shards serves them all: tasks sum their rows by node, feature and bin, and ``best_cuts`` adds those sums up
+and picks each node's cut. Only the cuts come back, and go out again with the next pass.
+
+Every case starts with a single leaf, the mean price. A forest then grows all its trees side by side. Boosting
+begins a tree in every pass, so n trees of depth d take n + d passes, not n times d. A tree's upper cuts thus see
+residuals that are a few trees old, but its last cuts and its leaves see those of all trees before it.
+"""
+
+import math
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pandas.util import hash_array
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from strikemood.models.ensembles import Ensembles, Nodes
+from strikemood.models.learners import Boosting, Forest
+from strikemood.models.shards import Case, Shard, cases_by_group, read_shards
+from strikemood.models.split_search import BIN_SUMS, MEAN_TRIAL, best_cuts, quantile_bins
+from strikemood.session import scratch_tables
+from strikemood.study import FEATURES
+
+# Residuals are rounded to multiples of this. Their sums are then exact, so no cut depends on the order of rows.
+_GRAIN = 2.0**-16
+# What the finished trees explain is stored with the shards after this many passes.
+_PASSES_PER_CHECKPOINT = 25
+# Sets of features are bit masks. Row m of this table lists the bits of m.
+_BITS = np.sort(np.arange(2 ** len(FEATURES))[:, None] & 2 ** np.arange(len(FEATURES)))[:, ::-1].astype(np.uint16)
+# The plan of a tree. A node needs ``min_rows`` to split, and tries ``n_tried`` of the ``features``.
+_TREE = np.dtype(
+    [(name, np.int32) for name in ("case", "number", "trial_no", "first_pass", "last_pass", "n_tried", "min_rows")]
+    + [("features", np.uint16), ("rate", float)]
+)
+
+
+def fit_ensembles(shards: DataFrame, cases: Sequence[Case], seed: int) -> Ensembles:
+    """Fit the cases, which are all forests or all boosted, and have the same ``max_bins``."""
+    learners = {case.trial_no: case.learner for case in cases}
+    most_shards, n_tasks = max(case.n_shards for case in cases), len(shards.inputFiles())
+    growth = _Growth(cases, quantile_bins(shards, cases[0].learner.max_bins).toArrow().to_pandas(), seed)
+    with scratch_tables(shards.sparkSession) as store:
+        while growth.begin_pass():
+            if growth.pass_no - growth.checkpoint >= _PASSES_PER_CHECKPOINT:
+                shards = store(shards.mapInArrow(growth.with_explained, shards.schema))
+                growth.checkpoint = growth.pass_no
+            cuts = best_cuts(shards.mapInArrow(growth.sum_bins, BIN_SUMS), learners, most_shards, n_tasks)
+            growth.apply(cuts.toArrow().sort_by("node").to_pandas())
+    return growth.model
+
+
+class _Growth:
+    """The trees so far. Per node, ``tried`` is the features that it may cut in this pass, and ``lots`` its hash."""
+
+    def __init__(self, cases: Sequence[Case], bins: pd.DataFrame, seed: int):
+        self.places = cases_by_group(cases)
+        self.folds = np.array([case.fold_no for case in cases])
+        self.group_of = pd.Index(self.places).get_indexer([case.group for case in cases])
+        self.edges, price_ranges = _edges(bins, list(self.places), cases[0].learner.max_bins)
+
+        varying = np.isfinite(self.edges[self.group_of, :, 0])
+        self.trees = np.concatenate([_plan_trees(place, case, varying[place]) for place, case in enumerate(cases)])
+        self.row_weights = np.ones((1 + max(case.trial_no for case in cases), 256))
+        for trial_no, learner in {case.trial_no: case.learner for case in cases}.items():
+            self.row_weights[trial_no] = _row_weights(learner)
+
+        first_root = np.append(np.flatnonzero(self.trees["number"] == 0), len(self.trees))
+        roots = Nodes.leaves(0, np.zeros(len(self.trees)))
+        self.model = Ensembles(cases, first_root, price_ranges[self.group_of], roots)
+        self.tree_of = roots.child.copy()
+        self.lots = hash_array(self.trees["number"].astype(np.int64) + (seed << 32))
+        self.tried = np.zeros(len(self.trees), np.uint16)
+
+        self.patience = np.array([getattr(case.learner, "patience", math.inf) for case in cases])
+        self.best_error, self.best_pass = np.full(len(cases), np.inf), np.zeros(len(cases))
+        self.pass_no, self.checkpoint = -1, 0
+        self.schema = to_arrow_schema(StructType.fromDDL(BIN_SUMS))
+
+    def begin_pass(self) -> bool:
+        """Open the roots that are due, and tell whether any node is open."""
+        self.pass_no += 1
+        is_patient = self.pass_no - self.best_pass <= self.patience
+        due = np.flatnonzero((self.trees["first_pass"] == self.pass_no) & is_patient[self.trees["case"]])
+        self.tried[due] = self._draw_features(due)
+        return bool(self.tried.any())
+
+    def sum_bins(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """In a task: the rows' sums by open node, feature and bin.
+
+        The squared residuals of case ``i`` travel along as the only bin of node ``-1 - i``.
+        """
+        for shard in (shard for batch in batches for shard in read_shards(batch)):
+            places = np.array(self.places[shard.group])
+            trains = shard.trains(self.folds[places, None])
+            residuals = np.rint((shard.labels - self._explained(shard)) / _GRAIN) * _GRAIN
+            errors = -1 - places, *np.full((3, len(places)), MEAN_TRIAL), trains.sum(1), (residuals**2 * trains).sum(1)
+            parts = [[column[trains.any(axis=1)] for column in errors]]
+
+            roots = self.model.roots(places)
+            plans = self.trees[roots]
+            growing = roots[(plans["first_pass"] <= self.pass_no) & (self.pass_no <= plans["last_pass"])]
+            for some, leaves in self.model.nodes.route(growing, shard.x):
+                owners = np.searchsorted(places, self.trees["case"][some])
+                draws = (shard.lots * (self.lots[some, None] | 1) >> 56).astype(np.intp)
+                weights = self.row_weights[self.trees["trial_no"][some, None], draws] * trains[owners]
+                parts += self._by_feature(shard, leaves, weights, weights * residuals[owners])
+                yield pa.record_batch(list(map(np.concatenate, zip(*parts))), schema=self.schema)
+                parts = []
+
+    def with_explained(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """In a task: the shards with the sums of all finished trees as their state."""
+        for batch in batches:
+            for row, shard in enumerate(read_shards(batch)):
+                state = pa.array([self._explained(shard).astype(np.float32).ravel()])
+                yield batch[row : row + 1].drop_columns("state").append_column("state", state)
+
+    def apply(self, found: pd.DataFrame) -> None:
+        """Take in a pass's result: every open node's value, and its two children if it has a cut."""
+        errors, found = found[found["node"] < 0], found[found["node"] >= 0]
+        better = errors[errors["value"] < self.best_error[-1 - errors["node"]] * (1 - 1e-9)]
+        self.best_error[-1 - better["node"]], self.best_pass[-1 - better["node"]] = better["value"], self.pass_no
+
+        nodes, cuts = self.model.nodes, found[found["feature"] >= 0]
+        nodes.value[found["node"]] = found["value"] * self.trees["rate"][self.tree_of[found["node"]]]
+        parents, plans = cuts["node"].to_numpy(), self.trees[self.tree_of[cuts["node"]]]
+        values = cuts[["left_value", "right_value"]].to_numpy() * plans["rate"][:, None]
+        children = Nodes.leaves(len(nodes.value), values.ravel())
+        nodes.feature[parents], nodes.child[parents] = cuts["feature"], children.child[::2]
+        nodes.cut[parents] = self.edges[self.group_of[plans["case"]], cuts["feature"], cuts["edge"].astype(int)]
+        self.model.nodes = Nodes(*map(np.concatenate, zip(nodes, children)))
+        self.tree_of = np.append(self.tree_of, self.tree_of[parents].repeat(2))
+        self.lots = np.append(self.lots, hash_array((self.lots[parents, None] + np.arange(2, dtype=np.uint64)).ravel()))
+
+        if isinstance(self.model.cases[0].learner, Boosting):
+            # A leaf stays open until its tree is finished, since the residuals keep changing.
+            self.tried = np.append(self.tried, self.tried[parents].repeat(2))
+            self.tried[parents] = 0
+        else:
+            can_split = cuts[["n_left", "n_right"]].to_numpy() >= plans["min_rows"][:, None]
+            self.tried = np.append(np.zeros_like(self.tried), self._draw_features(children.child) * can_split.ravel())
+        self.tried[self.trees["last_pass"][self.tree_of] <= self.pass_no] = 0
+
+    def _by_feature(self, shard: Shard, leaves: np.ndarray, *amounts: np.ndarray) -> Iterator[list[np.ndarray]]:
+        tried, edges = self.tried.take(leaves) * (amounts[0] > 0), self.edges[
+            self.group_of[self.places[shard.group][0]]
+        ]
+        for feature, values in enumerate(shard.x.T):
+            pairs = np.flatnonzero(tried & 1 << feature)
+            bins = edges[feature].searchsorted(values)[pairs % len(values)]
+            slot_of, slots = pd.factorize(leaves.take(pairs).astype(np.int64) << 16 | bins)
+            nodes = slots >> 16
+            keys = nodes, self.trees["trial_no"][self.tree_of[nodes]], np.full(len(slots), feature), slots & 0xFFFF
+            yield [*keys, *(np.bincount(slot_of, each.take(pairs)) for each in amounts)]
+
+    def _explained(self, shard: Shard) -> np.ndarray:
+        places = self.places[shard.group]
+        roots = self.model.roots(places)
+        last_pass = self.trees["last_pass"][roots]
+        sums = self.model.sums(places, roots[(self.checkpoint <= last_pass) & (last_pass < self.pass_no)], shard.x)
+        return sums + shard.state.reshape(sums.shape) if self.checkpoint else sums
+
+    def _draw_features(self, nodes: np.ndarray) -> np.ndarray:
+        trees, lots = self.tree_of[nodes], self.lots[nodes]
+        allowed, n_tried = self.trees["features"][trees], self.trees["n_tried"][trees]
+        left = allowed.copy()
+        for n_drawn in range(n_tried.max(initial=0)):
+            lots, choice = np.divmod(lots, np.maximum(np.bitwise_count(left), 1))
+            left -= _BITS[left, choice.astype(np.intp)] * (n_drawn < n_tried)
+        return allowed - left
+
+
+def _edges(bins: pd.DataFrame, groups: list[int], max_bins: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per group, the points halfway between the bins of each feature, padded with infinity, and the price range."""
+    edges = np.full((len(groups), len(FEATURES), max_bins), np.inf, np.float32)
+    price_ranges = np.zeros((len(groups), 2))
+    bins = bins.assign(group=pd.Index(groups).get_indexer(bins["group"])).sort_values("low")
+    low, high = bins["low"].to_numpy(), bins["high"].to_numpy()
+    for (group, feature), rows in bins.groupby(["group", "feature"]).indices.items():
+        if feature < len(FEATURES):
+            edges[group, feature, : len(rows) - 1] = (high[rows[:-1]] + low[rows[1:]]) / 2
+        else:
+            price_ranges[group] = low[rows[0]], high[rows[-1]]
+    return edges, price_ranges
+
+
+def _plan_trees(place: int, case: Case, varying: np.ndarray) -> np.ndarray:
+    """When each tree of a case grows and how much it counts. Tree 0 is the mean, and all there is if nothing varies."""
+    learner, features = case.learner, [feature for feature in case.features if varying[feature]]
+    trees = np.zeros(1 + learner.n_trees * bool(features), _TREE)
+    trees["case"], trees["number"], trees["trial_no"] = place, np.arange(len(trees)), MEAN_TRIAL
+    trees[["n_tried", "features", "rate"]] = 1
+    if features:
+        grown, is_boosted = trees[1:], isinstance(learner, Boosting)
+        grown["trial_no"], grown["n_tried"] = case.trial_no, learner.n_tried(len(features))
+        grown["features"] = sum(1 << feature for feature in features)
+        grown["first_pass"] = grown["number"] if is_boosted else 1
+        grown["last_pass"] = grown["first_pass"] + learner.max_depth - 1
+        grown["rate"] = learner.learning_rate if is_boosted else 1 / learner.n_trees
+        grown["min_rows"] = max(2 * learner.min_leaf_rows, getattr(learner, "min_split_rows", 2))
+    return trees
+
+
+def _row_weights(learner: Forest | Boosting) -> np.ndarray:
+    """How often a tree counts a row, for each of 256 equally likely draws. A bootstrap counts by Poisson(1)."""
+    quantiles = (np.arange(256) + 0.5) / 256
+    if isinstance(learner, Boosting):
+        return quantiles < learner.row_share
+    poisson = np.cumsum([1 / (math.e * math.factorial(count)) for count in range(8)])
+    return np.searchsorted(poisson, quantiles) if learner.bootstrap else np.ones(256)

@@ -33,6 +33,10 @@ class Case(NamedTuple):
     fold_no: int
     learner: Learner
 
+    @property
+    def n_shards(self) -> int:
+        return math.ceil(self.n_rows / SHARD_ROWS)
+
     @property
     def features(self) -> list[int]:
         return [FEATURES.index(name) for name in (*BASE_FEATURES, *SIGNAL_SUBSETS[self.signals])]
@@ -55,7 +59,7 @@ class Shard(NamedTuple):
 
 def in_shards(train: DataFrame, cases: Sequence[Case]) -> DataFrame:
     """A row per shard of the cases' groups, from rows ``group, lot, fold_no, last_price, features``."""
-    n_shards = {case.group: math.ceil(case.n_rows / SHARD_ROWS) for case in cases}
+    n_shards = {case.group: case.n_shards for case in cases}
     counts = np.array(list(n_shards.values()))
     layout = pa.table({"group": list(n_shards), "n_shards": counts, "first": counts.cumsum() - counts})
     shard = (F.col("first") + F.pmod(F.xxhash64("lot"), F.col("n_shards"))).cast("int")

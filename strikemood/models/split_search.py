@@ -1,0 +1,80 @@
+"""The bins of each feature and the best cut of each tree node, as Spark aggregations over all cases at once."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from strikemood.models.learners import Boosting, Forest
+from strikemood.study import FEATURES
+
+# What tasks report: the weight ``n`` and the summed residual ``total`` of some rows of a node in one bin.
+BIN_SUMS = "node int, trial_no int, feature tinyint, bin smallint, n double, total double"
+# The trial that takes plain means and never splits, and its limits, which also stand in for those a learner lacks.
+MEAN_TRIAL = 0
+_NO_LIMITS = {"l1": 0, "l2": 0, "min_gain": 0, "min_split_rows": 2, "min_leaf_rows": 1e300}
+# The sums of up to this many shards go straight to their node's task. Those of more are added up on the way.
+_DIRECT_SHARDS = 256
+
+# Values are counted on a fine logarithmic grid, which is then cut into bins of equal weight.
+_BINS = """
+    SELECT group, feature, min(low) AS low, max(high) AS high
+    FROM (
+        SELECT *, floor((sum(n) OVER (PARTITION BY group, feature ORDER BY low) - n) * :max_bins
+            / sum(n) OVER (PARTITION BY group, feature)) AS bin
+        FROM (
+            SELECT group, if(place < n_values, place % :n_features, :n_features) AS feature,
+                count(*) AS n, min(value) AS low, max(value) AS high
+            FROM (SELECT group, size(x) AS n_values, posexplode(concat(x, labels)) AS (place, value) FROM {shards})
+            GROUP BY 1, 2, rint(asinh(value * 1024) * 2048)))
+    GROUP BY group, feature, bin"""
+
+# Totals are shrunk by the L1 penalty and weights grow by the L2 penalty. A gain must exceed rounding noise.
+_BEST_CUTS = """
+    SELECT node, value, coalesce(best.feature, -1) AS feature, best.* EXCEPT (feature, gain)
+    FROM (
+        SELECT node, first(whole / (n + l2)) AS value,
+            max(struct(gain, feature, edge, n_left, lower / (n_left + l2) AS left_value,
+                n_right, upper / (n_right + l2) AS right_value))
+            FILTER (WHERE least(n_left, n_right) >= min_leaf_rows AND n >= min_split_rows AND gain > min_gain) AS best
+        FROM (
+            SELECT *, n - n_left AS n_right,
+                total - least(greatest(total, -l1), l1) AS whole,
+                left_total - least(greatest(left_total, -l1), l1) AS lower,
+                total - left_total - least(greatest(total - left_total, -l1), l1) AS upper,
+                lower * lower / (n_left + l2) + upper * upper / (greatest(n_right, 1) + l2)
+                    - whole * whole / (n + l2) * (1 + 1e-12) AS gain
+            FROM (
+                SELECT node, feature, (bin + lead(bin) OVER so_far - 1) DIV 2 AS edge, <limits>,
+                    sum(n) OVER so_far AS n_left, sum(total) OVER so_far AS left_total,
+                    sum(n) OVER every_bin AS n, sum(total) OVER every_bin AS total
+                FROM {sums}
+                WINDOW so_far AS (PARTITION BY node, feature ORDER BY bin),
+                    every_bin AS (PARTITION BY node, feature ORDER BY bin
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)))
+        GROUP BY node)"""
+
+
+def quantile_bins(shards: DataFrame, max_bins: int) -> DataFrame:
+    """The ``low`` and ``high`` value of each bin, by ``group`` and ``feature``. The label is one more feature."""
+    return shards.sparkSession.sql(_BINS, {"max_bins": max_bins, "n_features": len(FEATURES)}, shards=shards)
+
+
+def best_cuts(sums: DataFrame, learners: Mapping[int, Forest | Boosting], most_shards: int, n_tasks: int) -> DataFrame:
+    """One row per node with its ``value`` as a leaf, and the cut that its trial's limits allow and that gains most.
+
+    The cut lies at the ``edge`` of a ``feature``, which is -1 if there is none, and comes with the weights and
+    values of its two sides. ``most_shards`` is the number of shards of the largest group.
+    """
+    if most_shards <= _DIRECT_SHARDS:
+        sums = sums.repartition(n_tasks, "node")
+    totals = sums.groupBy("node", "trial_no", "feature", "bin").agg(
+        *(F.sum(name).alias(name) for name in ("n", "total"))
+    )
+
+    def by_trial(name: str) -> str:
+        values = (getattr(learners.get(trial_no), name, _NO_LIMITS[name]) for trial_no in range(max(learners) + 1))
+        return f"array({', '.join(f'{value}D' for value in values)})[trial_no] AS {name}"
+
+    query = _BEST_CUTS.replace("<limits>", ", ".join(map(by_trial, _NO_LIMITS)))
+    return sums.sparkSession.sql(query, sums=totals.repartition(n_tasks, "node"))

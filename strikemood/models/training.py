@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strikemood.models.ensembles import Ensembles, ensemble_size, fit_ensembles
+from strikemood.models.ensembles import Ensembles, ensemble_size
+from strikemood.models.growth import fit_ensembles
 from strikemood.models.learners import Learner, Network, settings_json
 from strikemood.models.network import Networks, fit_networks, network_size
 from strikemood.models.shards import NO_FOLD, Case, in_shards
@@ -71,7 +72,8 @@ def predict(models: Models, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         for batch in batches:
             inputs = pa.RecordBatch.from_struct_array(batch["input"])
             x = inputs["features"].flatten().to_numpy().reshape(batch.num_rows, -1)
-            for key, own in inputs.select(["group", "fold_no"]).to_pandas().groupby(["group", "fold_no"]).indices.items():
+            by_key = inputs.drop_columns("features").to_pandas().groupby(["group", "fold_no"])
+            for key, own in by_key.indices.items():
                 if key in places:
                     priced = batch.select(names).take(np.tile(own, len(places[key])))
                     priced = priced.append_column("place", pa.array(np.repeat(places[key], len(own))))
@@ -97,7 +99,9 @@ def apply_batches(
 ) -> DataFrame:
     """Compute the rows' predictions by every batch of models, or else a summary of them by case."""
     results = [materialize(summarise(predict(models, rows, keys))) for models in batches]
-    return reduce(DataFrame.union, results) if results else summarise(predict(Networks([], [], {}), rows.limit(0), keys))
+    return reduce(DataFrame.union, results) if results else summarise(
+        predict(Networks([], [], {}), rows.limit(0), keys)
+    )
 
 
 def _model_input(rows: DataFrame, keys: Sequence[str]) -> list[Column]:

@@ -67,7 +67,9 @@ def load_study_closes(spark: SparkSession, data_dir: str, window: StudyWindow) -
 
 def find_table(spark: SparkSession, folder: str, name: str) -> Table | None:
     """The table that a job has written, given that job's output folder or the table's own, if there is one."""
-    return next((table for table in (Workspace(spark, folder).table(name), Table(spark, folder)) if table.exists()), None)
+    return next(
+        (table for table in (Workspace(spark, folder).table(name), Table(spark, folder)) if table.exists()), None
+    )
 
 
 def read_saved(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -82,7 +84,9 @@ def load_signal_values(
 
     With ``scores_dir``, news scores come only from the sheet that a news job saved there.
     """
-    values = sheet_values(read_file_tree(spark, sheets_root) if sheets_root else read_table(spark, data_dir, "signal_files"))
+    values = sheet_values(
+        read_file_tree(spark, sheets_root) if sheets_root else read_table(spark, data_dir, "signal_files")
+    )
     if scores_dir is None:
         return values
     sheet = spark.read.text(read_saved(spark, scores_dir, SCORE_SHEET).inputFiles(), wholetext=True).toDF("file_text")

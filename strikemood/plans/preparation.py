@@ -46,7 +46,8 @@ def import_split_files(
     The files lie in ``splits_dir``, by default ``split_files`` in the input folder. Listed tickers without a
     train file are skipped and named in ``skipped_tickers``. Nothing is imputed, rescaled or deduplicated.
     """
-    folder, listed = splits_dir or f"{data_dir}/split_files", load_underlyings(spark, data_dir, tickers).select("ticker")
+    folder = splits_dir or f"{data_dir}/split_files"
+    listed = load_underlyings(spark, data_dir, tickers).select("ticker")
     files = split_csv.split_files(spark, folder, listed)
     Workspace(spark, output_dir).table("skipped_tickers").write(listed.join(files, "ticker", "left_anti"))
     return split_csv.read_split_files(spark, folder, files)

@@ -44,7 +44,9 @@ def list_file_tree(spark: SparkSession, root: str, top_folder: str | None = None
 
     A scan passes over empty files, so this is a view of the listing that Spark holds anyway to plan one.
     """
-    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(_scan(spark, root, top_folder)._jdf.inputFiles())
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(
+        _scan(spark, root, top_folder)._jdf.inputFiles()
+    )
     listing = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
     return DataFrame(listing, spark).select(relative_path(spark, root, F.col("value")))
 

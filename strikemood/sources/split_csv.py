@@ -52,13 +52,14 @@ def read_split_files(spark: SparkSession, folder: str, files: DataFrame) -> Data
     width = headers.agg(F.max(F.size(F.split("header", ",")))).first()[0] or 1
 
     def with_fields(rows: DataFrame, line: Column) -> DataFrame:
-        names = [f"field_{place}" for place in range(width)]
-        parsed = F.from_csv(line, ", ".join(f"{name} string" for name in names), {"escape": '"'})
+        fields = [f"field_{place}" for place in range(width)]
+        parsed = F.from_csv(line, ", ".join(f"{field} string" for field in fields), {"escape": '"'})
         # Parsing inside the generator keeps Spark from parsing again for every field.
-        return rows.select("*", F.inline(F.array(parsed))).withColumn("fields", F.array(*names))
+        return rows.select("*", F.inline(F.array(parsed))).withColumn("fields", F.array(*fields))
 
+    names = F.transform("fields", lambda name: F.coalesce(name, F.lit("")))
     places = (
-        (F.array_position("fields", F.format_string(name, "ticker")) - 1).cast("int").alias(f"{column}_at")
+        (F.array_position(names, F.format_string(name, "ticker")) - 1).cast("int").alias(f"{column}_at")
         for column, (name, _) in HEADER_NAMES.items()
     )
     layouts = with_fields(headers, F.ltrim("header", F.lit("\ufeff"))).select(*headers.columns, *places)

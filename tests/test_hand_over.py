@@ -36,11 +36,20 @@ def land_study(landing, days, chains="option_chains", responses="news_responses"
             ]
             for side in ("calls", "puts")
         }
-        fetches.append({**stamps, **sides, "fetch_id": day.toordinal(), "snapshot_date": day, "expiration": day + timedelta(30)})
+        fetches.append(
+            {**stamps, **sides, "fetch_id": day.toordinal(), "snapshot_date": day, "expiration": day + timedelta(30)}
+        )
         hit = {"title": "good" if is_good else "bad", "seendate": f"{day:%Y%m%d}T120000Z", "language": "English"}
-        search = {"response_id": day.toordinal(), "request_id": day.toordinal(), "window_start": day - timedelta(1), "window_end": day}
+        search = {
+            "response_id": day.toordinal(),
+            "request_id": day.toordinal(),
+            "window_start": day - timedelta(1),
+            "window_end": day,
+        }
         searches.append({**stamps, **search, "http_status": 200, "response_body": json.dumps({"articles": [hit]})})
-        closes += [{"symbol": name, "close_date": day, "close_value": value} for name, value in (("AA", 100), ("^IRX", 4))]
+        closes += [
+            {"symbol": name, "close_date": day, "close_value": value} for name, value in (("AA", 100), ("^IRX", 4))
+        ]
     landing.add(chains, *fetches).add(responses, *searches).add("market_closes", *closes)
 
 
@@ -100,7 +109,8 @@ def test_the_full_study_finds_a_planted_news_signal_and_a_restart_redoes_nothing
 def test_plain_split_files_bind_by_header_and_feed_the_pricing_jobs(spark, landing, tmp_path, output_dir):
     terms = "optionType,underlyingLastPrice,strike,timeToMaturity,riskFreeRate,impliedVolatility,lastPrice"
     files = {
-        "AA_train.csv": '\ufeff,GS_A,note,GS_AA,lastTradeDate,date\r\n7,1,"a, ""b""",2.5,2025-03-12 09:30:00.5-04:00,2025-03-12\r\n',
+        "AA_train.csv": "\ufeff,GS_A,note,GS_AA,lastTradeDate,date\r\n"
+        '7,1,"a, ""b""",2.5,2025-03-12 09:30:00.5-04:00,2025-03-12\r\n',
         "AA_test.csv": f",{terms}\n8,put,100,90,0.5,0.04,0.3,1e1\n8,put,100,90,0.5,0.04,0.3,1e1\n",
         "A_test.csv": ",strike\n1,1\n",
         "BB_train.csv": ",strike\n9,\n",

@@ -102,14 +102,18 @@ def test_a_plain_rerun_takes_in_new_rows_and_equals_a_fresh_build(spark, landing
 
 
 def test_a_rerun_opens_no_file_that_it_has_merged(spark, landing, output_dir):
-    incremental.upsert_daily_quotes(spark, landing.add("option_snapshots", *ON_TIME).path, cutoffs=[], output_dir=output_dir)
+    incremental.upsert_daily_quotes(
+        spark, landing.add("option_snapshots", *ON_TIME).path, cutoffs=[], output_dir=output_dir
+    )
     (merged,) = Path(landing.path).glob("option_snapshots.parquet/*")
     status = merged.stat()
     # Deliberately corrupted for the test, with the size and time that it had.
     merged.write_bytes(bytes(status.st_size))
     os.utime(merged, ns=(status.st_atime_ns, status.st_mtime_ns))
     landing.add("option_snapshots", *DELAYED)
-    assert column(incremental.upsert_daily_quotes(spark, landing.path, cutoffs=[], output_dir=output_dir), "row_id") == [3, 4, 9]
+    assert column(
+        incremental.upsert_daily_quotes(spark, landing.path, cutoffs=[], output_dir=output_dir), "row_id"
+    ) == [3, 4, 9]
 
 
 def test_the_current_chain_is_written_only_where_it_changed(spark, landing, output_dir, monkeypatch):

@@ -18,14 +18,18 @@ def nothing_is_small(monkeypatch):
     monkeypatch.setattr(sizing, "HOT_KEY_ROWS", 20)
 
 
-@pytest.mark.parametrize("job", [features.build_feature_table, news.build_news_sentiment, pricing.evaluate_black_scholes])
+@pytest.mark.parametrize(
+    "job", [features.build_feature_table, news.build_news_sentiment, pricing.evaluate_black_scholes]
+)
 def test_a_whole_job_gives_the_same_rows_without_broadcasts(spark, data_dir, duck, nothing_is_small, job):
     assert_same_rows(tuples(job(spark, data_dir)), duck.sql(CASES[job]).fetchall())
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_hot_key_is_salted(spark, nothing_is_small, how):
-    rows = spark.range(900).withColumn("key", F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 7 > 0, F.col("id") % 200))
+    rows = spark.range(900).withColumn(
+        "key", F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 7 > 0, F.col("id") % 200)
+    )
     lookup = spark.range(100).selectExpr("id AS key", "-id AS value")
     joined = sizing.attach(rows, lookup, "key", how)
     assert "_salt" in physical_plan(joined) and tuples(joined) == tuples(rows.join(lookup, "key", how))

@@ -20,7 +20,9 @@ TERMS = {"spot": 100.0, "strike": 100.0, "time_to_maturity": 1.0, "risk_free_rat
 
 def closes(day, **values):
     symbols = {"irx": "^IRX", "vix": "^VIX"}
-    return [{"symbol": symbols.get(name, name), "close_date": day, "close_value": value} for name, value in values.items()]
+    return [
+        {"symbol": symbols.get(name, name), "close_date": day, "close_value": value} for name, value in values.items()
+    ]
 
 
 def land_samples(landing, *rows):
@@ -59,7 +61,9 @@ def test_black_scholes_errors_use_test_rows_and_their_means(spark, landing):
     )
     calls, puts = tuples(pricing.evaluate_black_scholes(spark, landing.path))
     forward_gain = 100 - 100 * math.exp(-0.05)
-    assert calls[2:] == pytest.approx((3, 2, math.sqrt(12.5), rmse(np.array([13.4506, 6.4506]) - forward_gain)), abs=1e-4)
+    assert calls[2:] == pytest.approx(
+        (3, 2, math.sqrt(12.5), rmse(np.array([13.4506, 6.4506]) - forward_gain)), abs=1e-4
+    )
     assert puts[2:] == pytest.approx((1, 1, 2.0, 7.5735), abs=1e-4)
 
 
@@ -71,8 +75,14 @@ def test_the_baseline_predicts_the_train_mean_of_groups_with_five_rows(spark, la
 
 
 def test_splits_are_audited_for_leaks_and_read_only_where_trained(spark, landing, output_dir):
-    seen = [{"split_name": "train", "contract_symbol": name, "trade_date": day} for name, day in (("X", FIRST), (None, SECOND))]
-    tested = [{"contract_symbol": name, "trade_date": day} for name, day in (("X", FIRST), ("X", SECOND), (None, SECOND), ("x", EXPIRY))]
+    seen = [
+        {"split_name": "train", "contract_symbol": name, "trade_date": day}
+        for name, day in (("X", FIRST), (None, SECOND))
+    ]
+    tested = [
+        {"contract_symbol": name, "trade_date": day}
+        for name, day in (("X", FIRST), ("X", SECOND), (None, SECOND), ("x", EXPIRY))
+    ]
     others = [{"ticker": "BB"}, {"ticker": "CC", "split_name": "train"}, {"ticker": "UNLISTED", "split_name": "train"}]
     land_samples(landing.list_tickers("AA", "BB", "CC"), *seen, seen[0], *tested, *others)
     assert tuples(preparation.audit_splits(spark, landing.path)) == [
@@ -116,12 +126,17 @@ def test_the_panel_lines_up_each_day_with_quotes(spark, market):
 
 def test_staleness_measures_the_move_between_trade_and_download(spark, market):
     market.add("market_closes", *closes(SECOND, AA=95)).add(
-        "option_snapshots", sighting(7, last_trade_ts=utc("2025-10-03 00:00")), sighting(8, last_trade_ts=utc("2025-09-01 23:59"))
+        "option_snapshots", sighting(7, last_trade_ts=utc("2025-10-03 00:00")), sighting(
+            8, last_trade_ts=utc("2025-09-01 23:59")
+        )
     )
     expected = [
         ("AA", "1-3", 2, 2, 0.05, 0.05),
         ("AA", "same_day", 1, 1, 0.0, 0.0),
-        *((*band, 1, 0, None, None) for band in (("AA", "future"), ("AA", "older"), ("BB", "1-3"), ("UNLISTED", "unknown"))),
+        *(
+            (*band, 1, 0, None, None)
+            for band in (("AA", "future"), ("AA", "older"), ("BB", "1-3"), ("UNLISTED", "unknown"))
+        ),
     ]
     assert_same_rows(tuples(quotes.quote_staleness(spark, market.path)), expected)
 
@@ -129,11 +144,16 @@ def test_staleness_measures_the_move_between_trade_and_download(spark, market):
 def test_parity_gaps_pair_the_first_sound_call_and_put_of_each_strike(spark, landing):
     sides = [(100.0, "call", 5.0, 7.0), (100.0, "call", 50.0, 70.0), (100.0, "put", 3.0, 2.0), (100.0, "put", 1.0, 2.0)]
     sides += [(110.0, "call", 1.0, 1.0), (110.0, "put", 9.0, 11.0), (120.0, "call", 1.0, 2.0)]
-    rows = (sighting(n, strike=strike, option_type=side, bid=bid, ask=ask) for n, (strike, side, bid, ask) in enumerate(sides))
+    rows = (
+        sighting(n, strike=strike, option_type=side, bid=bid, ask=ask)
+        for n, (strike, side, bid, ask) in enumerate(sides)
+    )
     landing.add("option_snapshots", *rows).add("market_closes", *closes(SECOND, AA=103, irx=4))
     discount = math.exp(-0.04 * 50 / 365.25)
     gaps = 6 - 1.5 - 103 + 100 * discount, 1 - 10 - 103 + 110 * discount
-    assert_same_rows(tuples(pricing.put_call_parity_gaps(spark, landing.path)), [("AA", SECOND, EXPIRY, 2, sum(gaps) / 2, -gaps[1])])
+    assert_same_rows(
+        tuples(pricing.put_call_parity_gaps(spark, landing.path)), [("AA", SECOND, EXPIRY, 2, sum(gaps) / 2, -gaps[1])]
+    )
 
 
 def test_errors_fall_into_bands_of_moneyness_and_maturity(spark, market):
@@ -152,7 +172,10 @@ def test_errors_fall_into_bands_of_moneyness_and_maturity(spark, market):
 def test_only_the_put_gains_from_early_exercise(spark, market):
     up, growth = math.exp(0.35 * math.sqrt(YEARS / 50)), math.exp(0.04 * YEARS / 50)
     chance = (growth - 1 / up) / (up - 1 / up)
-    payoffs = (math.comb(50, n) * chance**n * (1 - chance) ** (50 - n) * max(100 - 100 * up ** (2 * n - 50), 0) for n in range(51))
+    payoffs = (
+        math.comb(50, n) * chance**n * (1 - chance) ** (50 - n) * max(100 - 100 * up ** (2 * n - 50), 0)
+        for n in range(51)
+    )
     terms = "put", 100, 100, YEARS, 0.04, 0.35
     premium = scalar_lattice(*terms, 50) - sum(payoffs) / growth**50
     call, put = tuples(pricing.early_exercise_premium(spark, market.path))
@@ -162,7 +185,9 @@ def test_only_the_put_gains_from_early_exercise(spark, market):
 
 def test_a_signal_correlates_with_residuals_only_if_three_pairs_vary(spark, landing):
     value = formula("call", *TERMS.values())
-    rows = [{**TERMS, "last_price": value + n, "gs": 10.0 - 2 * n, "vix": 15.0, "pcr": (1.0, 3.0, 2.0)[n]} for n in range(3)]
+    rows = [
+        {**TERMS, "last_price": value + n, "gs": 10.0 - 2 * n, "vix": 15.0, "pcr": (1.0, 3.0, 2.0)[n]} for n in range(3)
+    ]
     land_samples(landing, {**rows[0], "sc": 0.5}, *rows[1:], {**rows[0], "spot": None})
     expected = [("gs", 3, -1.0, -0.005), ("pcr", 3, 0.5, 0.005), ("sc", 1, None, None), ("vix", 3, None, None)]
     assert_same_rows([row[2:] for row in tuples(pricing.signal_error_correlations(spark, landing.path))], expected)
@@ -170,6 +195,8 @@ def test_a_signal_correlates_with_residuals_only_if_three_pairs_vary(spark, land
 
 def test_words_are_ranked_by_what_they_add_or_take_away(spark, landing):
     titles = ("Acme good good", "Acme not good", "Acme okay but very bad", "bad elsewhere")
-    landing.list_tickers(AA=["Acme"]).add("sentiment_lexicon", *LEXICON).add("news_articles", *map(article, range(4), titles))
+    landing.list_tickers(AA=["Acme"]).add("sentiment_lexicon", *LEXICON).add(
+        "news_articles", *map(article, range(4), titles)
+    )
     expected = [("AA", "bad", 1, 1, 1, (-2.5 - 0.293) * 1.5), ("AA", "good", 2, 3, 2, 4 - 2 * 0.74)]
     assert_same_rows(tuples(news.sentiment_word_drivers(spark, landing.path, limit=2)), expected)
