@@ -5,12 +5,14 @@ All but the last return the columns of ``documents``, and other columns are drop
 or blank text passes every filter, and an empty table gives an empty one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strikemood.llm import decontamination, jaccard_join, line_dedup, mixing, queries, toxicity
 from strikemood.llm.documents import DOCUMENT_COLUMNS, read_corpus_table
-from strikemood.session import materialize, scratch_tables
+from strikemood.session import build_session, materialize, scratch_tables
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -61,3 +63,11 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = store(stage(spark, docs, data_dir))
         return materialize(mix(spark, docs, data_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder of input tables")
+    parser.add_argument("result", help="a new folder for the mix, as Parquet")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data_dir).write.parquet(options.result)
