@@ -46,6 +46,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, width: int = 5, threshold: flo
 
     Texts and items that are null or have no words match nothing. Null ids pass through, and repeated rows
     or items are reported each time. Other columns are ignored.
+    A text of any length is read whole, and an empty table gives an empty result.
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("the width must be positive, and the threshold above 0 and at most 1")

@@ -38,6 +38,7 @@ def find_exact_copies(
 
     Null, empty and blank texts form one group. A null id loses to any other. Repeated rows count each
     time and exactly one row of a group is ``kept``. Other columns are ignored.
+    A text of any length is read whole, and an empty table gives an empty result.
     """
     local = map_texts(docs, lambda rows: _combine_batch(rows, ignored, digest), _LOCAL_GROUPS, batch_bytes=LOCAL_BYTES)
     salted = _combine(local.withColumn("salt", F.pmod(F.xxhash64("members"), n_salts)), "digest", "salt")

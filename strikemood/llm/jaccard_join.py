@@ -71,6 +71,7 @@ def link_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     A null or blank text has an empty set and no links, and a row with a null id has none either; both are
     kept. Repeated rows get equal results, and all count in ``component_size``. Other columns are ignored.
+    A text of any length is read whole, and an empty table gives an empty result.
     """
     with scratch_tables(docs.sparkSession) as store:
         rows = store(_summaries(docs, similarity))

@@ -42,6 +42,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
     A first pass counts the documents of each template word. The second looks up only the words with the
     highest inverse document frequency, enough of them that every match has two, so the counts change no result.
     A null text has no words. Null ids and repeated rows pass through; other columns are ignored.
+    A text of any length is read whole, and an empty table gives an empty result.
     """
     wordings = _words(pa.array([template.text for template in templates], pa.string()))
     vocabulary = pd.Index(np.unique(wordings.values))

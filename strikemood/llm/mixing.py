@@ -74,7 +74,8 @@ def plan_copies(docs: DataFrame, rates: DataFrame, seed: int = 42) -> DataFrame:
 def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 42) -> DataFrame:
     """The mix itself: each row as often as ``plan_copies`` says, with all its columns and ``copy_no`` from 0.
 
-    A column of that name in the input is replaced. An empty table gives an empty mix.
+    A column of that name in the input is replaced. Null, empty and long texts are copied at their source's rate
+    like any other, and an empty table gives an empty mix.
     """
     taken = plan_copies(docs, rates, seed).filter(F.col("n_copies") > 0)
     copies = taken.select("doc", F.explode(F.sequence(F.lit(0), F.col("n_copies") - 1)).alias("copy_no"))

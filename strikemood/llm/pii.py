@@ -94,6 +94,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     ``redacted`` is the text with each run of overlapping spans replaced by a tag such as ``[EMAIL]``.
 
     A null text has no spans and stays null. Null ids and repeated rows pass through; other columns are ignored.
+    A text of any length is read whole, and an empty table gives an empty result.
     """
     thresholds = F.create_map(*(F.lit(each) for entry in model.thresholds.items() for each in entry))
 

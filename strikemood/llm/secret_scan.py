@@ -63,6 +63,7 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
     encoding and length. Spans are ordered by start, and then as ``KINDS``. The secrets' text is not returned.
 
     A null text has no spans. Null ids and repeated rows pass through; other columns are ignored.
+    A text of any length is read whole, and an empty table gives an empty result.
     """
     simulated: dict[tuple[str, int], np.ndarray] = {}
 

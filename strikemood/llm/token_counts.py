@@ -38,6 +38,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     Nothing is added, cut or padded. A special token's string inside a text is that one token.
     A null text is empty and has no tokens. Null ids and repeated rows pass through; other columns are ignored.
+    A text of any length is read whole, and an empty table gives an empty result.
     """
     vocabulary = load_vocabulary(tokenizer_file)
     classes: dict[str, int] = {}

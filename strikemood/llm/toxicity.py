@@ -102,6 +102,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, max_e_value: float = 0
     ``passages`` lists each segment that a clean text of this length would match at most ``max_e_value``
     times, with its start and end in code points. A null or empty text has none, and the lowest score.
     Null ids and repeated rows pass through; other columns are ignored.
+    A text of any length is read whole, and an empty table gives an empty result.
     """
 
     def score(batch: pa.RecordBatch) -> dict:
