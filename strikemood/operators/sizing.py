@@ -24,8 +24,8 @@ HOT_KEYS = 10_000
 # Copies of a lookup table may add this share to the bytes that its join shuffles, and there are at most this many.
 SALTED_SHARE = 0.1
 MAX_SALTS = 256
-# The most rows that a stored lookup table may have to be broadcast instead of salted.
-LOOKUP_ROWS = 500_000
+# The most rows and array elements that a stored lookup table may have to be broadcast instead of salted.
+LOOKUP_ENTRIES = 500_000
 
 
 def source_bytes(rows: DataFrame) -> int:
@@ -107,11 +107,11 @@ def join_lookup(
 ) -> DataFrame:
     """Join rows to a stored table with one row per key, however many of the rows share a key.
 
-    A lookup that is small both in bytes and in rows is broadcast. Otherwise the rows are counted by key, and
+    A lookup that is small both in bytes and in entries is broadcast. Otherwise the rows are counted by key, and
     only the hot keys are salted, by a hash of the columns ``salt_by``, by default of all. None says that no key
     is hot, which saves the count.
     """
-    if source_bytes(lookup) <= SMALL_SOURCE_BYTES and lookup.count() <= LOOKUP_ROWS:
+    if source_bytes(lookup) <= SMALL_SOURCE_BYTES and _count_entries(lookup) <= LOOKUP_ENTRIES:
         return rows.join(F.broadcast(lookup), list(keys), how)
     if salt_by is None:
         return rows.join(lookup, list(keys), how)
@@ -122,6 +122,11 @@ def join_lookup(
     return _salted_join(*sides, list(keys), how, salt_by or rows.columns, n_salts)
 
 
+def _count_entries(lookup: DataFrame) -> int:
+    lengths = (F.zeroifnull(F.array_size(name)) for name, kind in lookup.dtypes if kind.startswith("array"))
+    return lookup.agg(F.sum(sum(lengths, F.lit(1)))).first()[0] or 0
+
+
 def _salted_join(
     rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, salt_by: Sequence[str], n_salts: Column
 ) -> DataFrame:

@@ -122,6 +122,7 @@ def build_feature_table(
 ) -> DataFrame:
     """Build the modelling table and write it to ``splits``, as a train and a test set per ticker.
 
+    ``snapshots_dir`` and ``scores_dir`` take the quotes and the news scores from what earlier jobs saved.
     ``row_counts`` tells how many rows each ticker had in the window before and after deduplication.
     The quotes are shuffled twice: once to deduplicate them and once to lay out the files.
     """
