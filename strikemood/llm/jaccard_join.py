@@ -19,7 +19,7 @@ from strikemood.llm import arrays
 from strikemood.llm.arrays import Ragged
 from strikemood.llm.components import connected_components
 from strikemood.llm.documents import row_key
-from strikemood.operators.sizing import join_lookup
+from strikemood.operators.sizing import join_lookup, shuffle_partitions
 from strikemood.session import Store, materialize, scratch_tables
 
 # A block of rows holds about this many rows or entries, whichever comes first.
@@ -103,12 +103,12 @@ def link_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that ``link_near_duplicates`` keeps, with all their columns, and one of any that is repeated."""
     linked = link_near_duplicates(docs, similarity).filter(F.col("component_size") > 1)
-    verdicts = materialize(linked.groupBy("key", "kept").count())
+    outcomes = materialize(linked.groupBy("key", "kept").count())
     rows = docs.select(F.struct("*").alias("doc"), row_key().alias("key"))
-    judged = join_lookup(rows, verdicts, ["key"], "left", salt_by=None)
-    single = judged.filter(F.col("kept").isNull() | (F.col("kept") & (F.col("count") == 1)))
-    if not verdicts.filter(F.col("count") > 1).isEmpty():
-        single = single.union(judged.filter(F.col("kept") & (F.col("count") > 1)).dropDuplicates(["key"]))
+    marked = join_lookup(rows, outcomes, ["key"], "left", salt_by=None)
+    single = marked.filter(F.col("kept").isNull() | (F.col("kept") & (F.col("count") == 1)))
+    if not outcomes.filter(F.col("count") > 1).isEmpty():
+        single = single.union(marked.filter(F.col("kept") & (F.col("count") > 1)).dropDuplicates(["key"]))
     return single.select("doc.*")
 
 
@@ -177,13 +177,11 @@ def _links(matrix: DataFrame, similarity: Similarity, store: Store) -> DataFrame
     that link with their anchor are settled: they are connected already and aren't multiplied with each other.
     """
     leading = store(_leading_entries(matrix, similarity, store))
-    anchors = leading.groupBy("set_id").agg(F.min("leader")["set_id"].alias("anchor"))
-    anchor_rows = matrix.select(F.col("set_id").alias("anchor"), F.struct("size", "columns").alias("anchor_row"))
-    anchored = join_lookup(
-        matrix.drop("rank").join(store(anchors), "set_id"), anchor_rows, ["anchor"], salt_by=["set_id"]
-    )
-    overlap = F.size(F.array_intersect("columns", "anchor_row.columns")).cast("long")
-    settled = similarity.links(overlap, F.col("size"), F.col("anchor_row.size")).alias("settled")
+    anchors = store(leading.groupBy("set_id").agg(F.min("leader")["set_id"].alias("anchor")))
+    anchor_rows = matrix.select("set_id", "size", "columns").toDF("anchor", "anchor_size", "anchor_columns")
+    anchored = join_lookup(matrix.drop("rank").join(anchors, "set_id"), anchor_rows, ["anchor"], salt_by=["set_id"])
+    overlap = F.size(F.array_intersect("columns", "anchor_columns")).cast("long")
+    settled = similarity.links(overlap, F.col("size"), F.col("anchor_size")).alias("settled")
     rows = store(anchored.select("set_id", "size", "columns", F.struct("anchor", settled).alias("group")))
 
     needed = F.greatest(F.count("*") / BLOCK_ROWS, F.sum("size") / BLOCK_ENTRIES)
@@ -237,13 +235,11 @@ def _block_pairs(entries: DataFrame, store: Store) -> DataFrame:
     is_open = (one < other) | ((one == other) & ~one["settled"] & (F.col("one.n_sets") > 1))
     in_reach = (F.col("one.size") <= F.col("other.reach")) & (F.col("other.size") <= F.col("one.reach"))
     meeting = groups.alias("one").join(groups.alias("other"), "shingle").filter(is_open & in_reach)
-    pairs = meeting.select(
-        F.struct(one, "one.n_blocks").alias("left"), F.struct(other, "other.n_blocks").alias("right")
-    )
+    pairs = meeting.select(F.struct(one, "one.n_blocks"), F.struct(other, "other.n_blocks")).toDF("left", "right")
     pairs = pairs.distinct()
     for side in ("left", "right"):
         part = F.explode(F.sequence(F.lit(0), F.col(f"{side}.n_blocks") - 1))
-        parts = pairs.repartition("left", "right").withColumn("part", part)
+        parts = pairs.repartition(shuffle_partitions(pairs), "left", "right").withColumn("part", part)
         pairs = parts.withColumn(side, F.struct(f"{side}.group", "part")).drop("part")
     return pairs.filter(F.col("left") <= F.col("right"))
 

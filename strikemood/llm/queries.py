@@ -54,7 +54,7 @@ def fit_corpus_toxicity(spark: SparkSession, data_dir: str) -> toxicity.Toxicity
 
 
 def score_document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each document its probability of being toxic, the verdict, and its toxic passages."""
+    """Give each document its probability of being toxic, the prediction, and its toxic passages."""
     scores = toxicity.score_toxicity(read_corpus_table(spark, data_dir), fit_corpus_toxicity(spark, data_dir))
     predicted = (F.col("score") >= 0.5).cast("int")
     return scores.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"), "passages")

@@ -52,7 +52,8 @@ _SIMULATIONS = 2000
 _SIMULATED_LENGTH = 256
 _SPANS = "array<struct<kind: string, start: long, end: long, encoding: string, p_value: double>>"
 
-Reference = Callable[[str, int], np.ndarray]
+# The sorted statistics of random strings of an encoding and a length.
+Yardstick = Callable[[str, int], np.ndarray]
 
 
 def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
@@ -67,14 +68,14 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
     """
     simulated: dict[tuple[str, int], np.ndarray] = {}
 
-    def reference(encoding: str, length: int) -> np.ndarray:
+    def yardstick(encoding: str, length: int) -> np.ndarray:
         key = encoding, min(length, _SIMULATED_LENGTH)
         if key not in simulated:
             simulated[key] = _simulate(*key)
         return simulated[key]
 
     def scan(batch: pa.RecordBatch) -> dict:
-        return {"doc_id": batch["doc_id"], "spans": _scan_batch(batch["text"], reference)}
+        return {"doc_id": batch["doc_id"], "spans": _scan_batch(batch["text"], yardstick)}
 
     found = materialize(arrays.map_texts(docs, scan, f"doc_id long, spans {_SPANS}"))
     # There are a few encodings and at most 31 bands of length.
@@ -117,7 +118,7 @@ def _simulate(encoding: str, length: int) -> np.ndarray:
     return np.sort(randomness_statistic(symbols, alphabet))
 
 
-def _scan_batch(texts: pa.Array, reference: Reference) -> list[list[tuple]]:
+def _scan_batch(texts: pa.Array, yardstick: Yardstick) -> list[list[tuple]]:
     spans: list[list[tuple]] = [[] for _ in range(len(texts))]
     for kind, pattern, min_length in PATTERNS:
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
@@ -137,7 +138,7 @@ def _scan_batch(texts: pa.Array, reference: Reference) -> list[list[tuple]]:
     for members in _TOKEN_BYTES:
         starts, ends = arrays.find_runs(data, members)
         is_long = ends - starts >= MIN_LENGTH
-        encodings, p_values = _test_tokens(data.values, starts[is_long], (ends - starts)[is_long], reference)
+        encodings, p_values = _test_tokens(data.values, starts[is_long], (ends - starts)[is_long], yardstick)
         passed = p_values >= 1 / _BINS
         places = arrays.code_point_spans(data, starts[is_long][passed], ends[is_long][passed])
         for row, start, end, encoding, p_value in zip(*places, encodings[passed], p_values[passed]):
@@ -148,7 +149,7 @@ def _scan_batch(texts: pa.Array, reference: Reference) -> list[list[tuple]]:
 
 
 def _test_tokens(
-    data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, reference: Reference
+    data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, yardstick: Yardstick
 ) -> tuple[np.ndarray, np.ndarray]:
     """The encoding of each token, and the share of random strings that look less random than it does."""
     token, place = arrays.expand(lengths)
@@ -161,7 +162,7 @@ def _test_tokens(
         for length in () if encoding in _UNTESTED else np.unique(lengths[fits]):
             alike = np.flatnonzero(fits & (lengths == length))
             statistics = randomness_statistic(symbols[tokens.offsets[alike, None] + np.arange(length)], alphabet)
-            p_values[alike] = 1 - np.searchsorted(reference(encoding, int(length)), statistics) / _SIMULATIONS
+            p_values[alike] = 1 - np.searchsorted(yardstick(encoding, int(length)), statistics) / _SIMULATIONS
     return encodings, p_values
 
 
