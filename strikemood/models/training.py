@@ -10,6 +10,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import replace
 from functools import reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ logger = logging.getLogger(__name__)
 
 # The most tree nodes or network weights in a batch, unless a single case has more.
 BATCH_SIZE = 8_000_000
+GROUPS_PER_CORE = 8
 # How often a final network that diverges is trained again at a tenth of the learning rate.
 MAX_RESTARTS = 6
 
@@ -48,13 +50,19 @@ def fitted_batches(
     with scratch_tables(train.sparkSession) as store:
         rows = store(train.select(*_model_input(train, keys), lot, LABEL))
         listed = cases.select(F.xxhash64(*keys).alias("group"), "signals", "trial_no", _fold(cases))
-        sized = rows.groupBy("group").count().join(listed, "group").orderBy("group", "signals", "trial_no", "fold_no")
-        for batch in _batches(Case(*row, learners[row.trial_no - 1]) for row in sized.toLocalIterator()):
+        sizes = store(rows.groupBy("group").count())
+        # A batch takes a few cases of many groups, not many of a few, so that it has shards for all cores.
+        n_turns = 1 + sizes.count() // (GROUPS_PER_CORE * train.sparkSession.sparkContext.defaultParallelism)
+        order = F.pmod("group", F.lit(n_turns)), "signals", "trial_no", "fold_no", "group"
+        ordered = sizes.join(listed, "group").orderBy(*order).toLocalIterator()
+        fit = _fit_with_restarts if isinstance(learners[0], Network) else fit_ensembles
+        batches = _batches(Case(*row, learners[row.trial_no - 1]) for row in ordered)
+        for _, same_groups in groupby(batches, key=lambda batch: {case.group for case in batch}):
             with scratch_tables(train.sparkSession) as store_shards:
-                shards = store_shards(in_shards(rows, batch))
-                fit = _fit_with_restarts if isinstance(learners[0], Network) else fit_ensembles
-                models = fit(shards, batch, seed)
-            yield models
+                shards = None
+                for batch in same_groups:
+                    shards = store_shards(in_shards(rows, batch)) if shards is None else shards
+                    yield fit(shards, batch, seed)
 
 
 def predict(models: Models, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
