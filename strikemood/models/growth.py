@@ -24,13 +24,15 @@ from strikemood.models.ensembles import Ensembles, Nodes
 from strikemood.models.learners import Boosting, Forest
 from strikemood.models.shards import Case, Shard, cases_by_group, read_shards
 from strikemood.models.split_search import BIN_SUMS, MEAN_TRIAL, best_cuts, quantile_bins
-from strikemood.session import scratch_tables
+from strikemood.session import default_settings, scratch_tables
 from strikemood.study import FEATURES
 
 # Residuals are rounded to multiples of this. Their sums are then exact, so no cut depends on the order of rows.
 _GRAIN = 2.0**-16
 # What the finished trees explain is stored with the shards after this many passes.
 _PASSES_PER_CHECKPOINT = 25
+# A pass has no join and sets its own number of tasks, so planning it again after its shuffle only costs time.
+_PLAN_ONCE = {"spark.sql.adaptive.enabled": "false"}
 # Sets of features are bit masks. Row m of this table lists the bits of m.
 _BITS = np.sort(np.arange(2 ** len(FEATURES))[:, None] & 2 ** np.arange(len(FEATURES)))[:, ::-1].astype(np.uint16)
 # The plan of a tree. A node needs ``min_rows`` to split, and tries ``n_tried`` of the ``features``.
@@ -45,12 +47,13 @@ def fit_ensembles(shards: DataFrame, cases: Sequence[Case], seed: int) -> Ensemb
     learners = {case.trial_no: case.learner for case in cases}
     most_shards, n_tasks = max(case.n_shards for case in cases), len(shards.inputFiles())
     growth = _Growth(cases, quantile_bins(shards, cases[0].learner.max_bins).toArrow().to_pandas(), seed)
-    with scratch_tables(shards.sparkSession) as store:
+    schema = StructType.fromDDL(BIN_SUMS)
+    with scratch_tables(shards.sparkSession) as store, default_settings(shards.sparkSession, _PLAN_ONCE):
         while growth.begin_pass():
             if growth.pass_no - growth.checkpoint >= _PASSES_PER_CHECKPOINT:
                 shards = store(shards.mapInArrow(growth.with_explained, shards.schema))
                 growth.checkpoint = growth.pass_no
-            cuts = best_cuts(shards.mapInArrow(growth.sum_bins, BIN_SUMS), learners, most_shards, n_tasks)
+            cuts = best_cuts(shards.mapInArrow(growth.sum_bins, schema), learners, most_shards, n_tasks)
             growth.apply(cuts.toArrow().sort_by("node").to_pandas())
     return growth.model
 
@@ -110,7 +113,9 @@ class _Growth:
                 draws = (shard.lots * (self.lots[some, None] | 1) >> 56).astype(np.intp)
                 weights = self.row_weights[self.trees["trial_no"][some, None], draws] * trains[owners]
                 parts += self._by_feature(shard, leaves, weights, weights * residuals[owners])
-                yield pa.record_batch(list(map(np.concatenate, zip(*parts))), schema=self.schema)
+                sums = pa.record_batch(list(map(np.concatenate, zip(*parts))), schema=self.schema)
+                # In order of node, feature and bin, the batches need only be merged after the shuffle.
+                yield sums.take(np.argsort(sums["node"].to_numpy(), kind="stable"))
                 parts = []
 
     def with_explained(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,13 +152,12 @@ class _Growth:
         self.tried[self.trees["last_pass"][self.tree_of] <= self.pass_no] = 0
 
     def _by_feature(self, shard: Shard, leaves: np.ndarray, *amounts: np.ndarray) -> Iterator[list[np.ndarray]]:
-        tried, edges = self.tried.take(leaves) * (amounts[0] > 0), self.edges[
-            self.group_of[self.places[shard.group][0]]
-        ]
+        tried = self.tried.take(leaves) * (amounts[0] > 0)
+        edges = self.edges[self.group_of[self.places[shard.group][0]]]
         for feature, values in enumerate(shard.x.T):
             pairs = np.flatnonzero(tried & 1 << feature)
             bins = edges[feature].searchsorted(values)[pairs % len(values)]
-            slot_of, slots = pd.factorize(leaves.take(pairs).astype(np.int64) << 16 | bins)
+            slot_of, slots = pd.factorize(leaves.take(pairs).astype(np.int64) << 16 | bins, sort=True)
             nodes = slots >> 16
             keys = nodes, self.trees["trial_no"][self.tree_of[nodes]], np.full(len(slots), feature), slots & 0xFFFF
             yield [*keys, *(np.bincount(slot_of, each.take(pairs)) for each in amounts)]

@@ -3,7 +3,6 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from strikemood.models.learners import Boosting, Forest
 from strikemood.study import FEATURES
@@ -29,6 +28,8 @@ _BINS = """
             GROUP BY 1, 2, rint(asinh(value * 1024) * 2048)))
     GROUP BY group, feature, bin"""
 
+_TOTALS = "(SELECT node, trial_no, feature, bin, sum(n) AS n, sum(total) AS total FROM {sums} GROUP BY ALL)"
+
 # Totals are shrunk by the L1 penalty and weights grow by the L2 penalty. A gain must exceed rounding noise.
 _BEST_CUTS = """
     SELECT node, value, coalesce(best.feature, -1) AS feature, best.* EXCEPT (feature, gain)
@@ -45,11 +46,12 @@ _BEST_CUTS = """
                 lower * lower / (n_left + l2) + upper * upper / (greatest(n_right, 1) + l2)
                     - whole * whole / (n + l2) * (1 + 1e-12) AS gain
             FROM (
-                SELECT node, feature, (bin + lead(bin) OVER so_far - 1) DIV 2 AS edge, <limits>,
+                SELECT node, feature, (bin + lead(bin) OVER in_order - 1) DIV 2 AS edge, <limits>,
                     sum(n) OVER so_far AS n_left, sum(total) OVER so_far AS left_total,
                     sum(n) OVER every_bin AS n, sum(total) OVER every_bin AS total
-                FROM {sums}
-                WINDOW so_far AS (PARTITION BY node, feature ORDER BY bin),
+                FROM (SELECT /*+ REPARTITION(<tasks>, node) */ * FROM <totals>)
+                WINDOW in_order AS (PARTITION BY node, feature ORDER BY bin),
+                    so_far AS (PARTITION BY node, feature ORDER BY bin ROWS UNBOUNDED PRECEDING),
                     every_bin AS (PARTITION BY node, feature ORDER BY bin
                         ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)))
         GROUP BY node)"""
@@ -66,15 +68,14 @@ def best_cuts(sums: DataFrame, learners: Mapping[int, Forest | Boosting], most_s
     The cut lies at the ``edge`` of a ``feature``, which is -1 if there is none, and comes with the weights and
     values of its two sides. ``most_shards`` is the number of shards of the largest group.
     """
-    if most_shards <= _DIRECT_SHARDS:
+    if 1 < most_shards <= _DIRECT_SHARDS:
         sums = sums.repartition(n_tasks, "node")
-    totals = sums.groupBy("node", "trial_no", "feature", "bin").agg(
-        *(F.sum(name).alias(name) for name in ("n", "total"))
-    )
+    # A shard reports each bin once, so there is nothing to add up unless a group has several.
+    totals = _TOTALS if most_shards > 1 else "{sums}"
 
     def by_trial(name: str) -> str:
         values = (getattr(learners.get(trial_no), name, _NO_LIMITS[name]) for trial_no in range(max(learners) + 1))
         return f"array({', '.join(f'{value}D' for value in values)})[trial_no] AS {name}"
 
     query = _BEST_CUTS.replace("<limits>", ", ".join(map(by_trial, _NO_LIMITS)))
-    return sums.sparkSession.sql(query, sums=totals.repartition(n_tasks, "node"))
+    return sums.sparkSession.sql(query.replace("<tasks>", str(n_tasks)).replace("<totals>", totals), sums=sums)

@@ -107,9 +107,9 @@ def apply_batches(
 ) -> DataFrame:
     """Compute the rows' predictions by every batch of models, or else a summary of them by case."""
     results = [materialize(summarise(predict(models, rows, keys))) for models in batches]
-    return reduce(DataFrame.union, results) if results else summarise(
-        predict(Networks([], [], {}), rows.limit(0), keys)
-    )
+    if not results:
+        return summarise(predict(Networks([], [], {}), rows.limit(0), keys))
+    return reduce(DataFrame.union, results)
 
 
 def _model_input(rows: DataFrame, keys: Sequence[str]) -> list[Column]:
