@@ -2,14 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strikemood.operators.market import PERCENT, with_market_data
 from strikemood.operators.quality import MIN_QUOTED_VOLATILITY
+from strikemood.operators.quotes import is_off_expiry
 from strikemood.operators.ratios import side_volumes, volume_ratio, with_daily_ratio
 from strikemood.operators.sizing import attach
-from strikemood.operators.splits import split_cutoffs, with_split
+from strikemood.operators.splits import lot_bucket, split_cutoffs, with_split
+from strikemood.session import materialize
 from strikemood.study import LABEL, SIGNALS
 
 MODEL_COLUMNS = (
@@ -51,19 +53,34 @@ def with_scaled_volatility(quotes: DataFrame) -> DataFrame:
     return quotes.withColumn("implied_vol_scaled", F.col("implied_vol") / PERCENT)
 
 
-def with_features(quotes: DataFrame, closes: DataFrame, signal_values: DataFrame) -> DataFrame:
-    """Add every model input to study quotes. The quotes are read twice and never shuffled."""
+def tally_trades(trades: DataFrame, *sums: Column) -> DataFrame:
+    """One stored summary of trades that have drawn their lots, for the daily ratio, the split and any other sums.
+
+    It has ``n_quotes`` and ``volume`` per ticker, date, side, bucket of lots and ``is_off_expiry``.
+    """
+    keys = "ticker", "trade_date", "option_type", lot_bucket(), is_off_expiry().alias("is_off_expiry")
+    totals = F.count("*").alias("n_quotes"), F.sum("volume").alias("volume")
+    return materialize(trades.groupBy(*keys).agg(*totals, *sums))
+
+
+def with_features(
+    quotes: DataFrame, closes: DataFrame, signal_values: DataFrame, tallies: DataFrame | None = None
+) -> DataFrame:
+    """Add every model input to study quotes. They are never shuffled, and read twice, or once given their tallies."""
     return (
-        quotes.transform(with_daily_ratio)
+        quotes.transform(with_daily_ratio, tallies)
         .transform(with_ticker_signals, signal_values)
         .transform(with_market_data, closes)
         .transform(with_scaled_volatility)
     )
 
 
-def modelling_table(quotes: DataFrame, closes: DataFrame, signal_values: DataFrame, *origin_columns: str) -> DataFrame:
+def modelling_table(
+    quotes: DataFrame, tallies: DataFrame, closes: DataFrame, signal_values: DataFrame, *origin_columns: str
+) -> DataFrame:
     """Study quotes that have drawn their lots, with all features and their split, led by the origin columns."""
-    table = with_split(with_features(quotes, closes, signal_values), split_cutoffs(quotes))
+    tallies = tallies.filter("is_off_expiry")
+    table = with_split(with_features(quotes, closes, signal_values, tallies), split_cutoffs(quotes, tallies=tallies))
     return table.select(*origin_columns, *MODEL_COLUMNS, "split_name")
 
 

@@ -76,13 +76,17 @@ def with_trade_date(quotes: DataFrame) -> DataFrame:
     return quotes.withColumn("trade_date", utc_date("last_trade_ts"))
 
 
+def is_off_expiry() -> Column:
+    """Whether a quote was traded on another day than its expiry, or its expiry is unknown."""
+    return ~F.col("trade_date").eqNullSafe(F.col("expiration")) | F.col("expiration").isNull()
+
+
 def with_maturity(quotes: DataFrame) -> DataFrame:
     """Add the years from trade date to expiry, dropping trades on the expiry day.
 
     Negative and unknown maturities stay.
     """
-    off_expiry = quotes.filter(~F.col("trade_date").eqNullSafe(F.col("expiration")) | F.col("expiration").isNull())
-    return off_expiry.withColumn("time_to_maturity", years_between("trade_date", "expiration"))
+    return quotes.filter(is_off_expiry()).withColumn("time_to_maturity", years_between("trade_date", "expiration"))
 
 
 def study_sightings(snapshots: DataFrame, underlyings: DataFrame, window: StudyWindow) -> DataFrame:

@@ -48,6 +48,10 @@ def ratio_by_level(quotes: DataFrame, underlyings: DataFrame) -> DataFrame:
     )
 
 
-def with_daily_ratio(quotes: DataFrame) -> DataFrame:
-    """Add to each quote the ``pcr`` of all the quotes of its trade date."""
-    return attach(quotes, daily_ratio(quotes).select("trade_date", "pcr"), "trade_date", "left")
+def with_daily_ratio(quotes: DataFrame, tallies: DataFrame | None = None) -> DataFrame:
+    """Add to each quote the ``pcr`` of all the quotes of its trade date.
+
+    ``tallies`` that give their summed ``volume`` by ``trade_date`` and ``option_type`` save a pass over them.
+    """
+    ratio = daily_ratio(quotes if tallies is None else tallies)
+    return attach(quotes, ratio.select("trade_date", "pcr"), "trade_date", "left")

@@ -135,12 +135,13 @@ def build_feature_table(
         snapshots, order, origin = inputs.load_snapshots(spark, data_dir), SIGHTING_ORDER, ["row_id"]
     sightings = study_sightings(snapshots, underlyings, window)
     trades = materialize(with_lot(with_trade_date(first_sightings(sightings, order, n_sightings=F.count("*"))), seed))
-    row_counts = trades.groupBy("ticker").agg(F.sum("n_sightings").alias("n_rows"), F.count("*").alias("n_trades"))
+    tallies = features.tally_trades(trades, F.sum("n_sightings").alias("n_rows"))
+    row_counts = tallies.groupBy("ticker").agg(F.sum("n_rows").alias("n_rows"), F.sum("n_quotes").alias("n_trades"))
     workspace.table("row_counts").write(row_counts)
 
     closes = inputs.load_study_closes(spark, data_dir, window)
     signals = inputs.load_signal_values(spark, data_dir, sheets_root, scores_dir)
-    table = features.modelling_table(with_maturity(trades), closes, signals, *origin)
+    table = features.modelling_table(with_maturity(trades), tallies, closes, signals, *origin)
     return workspace.save(SPLITS, table, partition_by=SPLIT_LAYOUT, file_format=file_format)
 
 
@@ -180,7 +181,7 @@ def process_snapshot_folders(
 
     closes = inputs.load_study_closes(spark, data_dir, window)
     signals = inputs.load_signal_values(spark, data_dir, sheets_root)
-    table = features.modelling_table(quotes, closes, signals, "file_path")
+    table = features.modelling_table(quotes, features.tally_trades(quotes), closes, signals, "file_path")
     return workspace.save(SPLITS, table, partition_by=SPLIT_LAYOUT, file_format="csv")
 
 

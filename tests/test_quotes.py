@@ -123,6 +123,16 @@ def test_inputs_attach_by_exact_date_without_adding_or_dropping_quotes(spark, la
     assert tuples(written(spark, output_dir, "row_counts")) == [("AA", 6, 3)]
 
 
+def test_trades_on_their_expiry_day_are_counted_but_shape_neither_ratio_nor_split(spark, landing, output_dir):
+    calls = [sighting(n, contract_symbol=f"C{n}") for n in range(4)]
+    put = sighting(4, contract_symbol="P4", option_type="put", volume=20.0, expiration=None)
+    expiring = sighting(5, contract_symbol="P5", option_type="put", volume=999.0, expiration=date(2025, 10, 1))
+    landing.list_tickers("AA").add("option_snapshots", *calls, put, expiring, expiring)
+    table = features.build_feature_table(spark, landing.path, output_dir=output_dir)
+    assert tuples(table, "split_name", "pcr") == [("test", 0.5)] + [("train", 0.5)] * 4
+    assert tuples(written(spark, output_dir, "row_counts")) == [("AA", 7, 6)]
+
+
 def test_the_split_is_an_exact_fifth_that_depends_on_the_seed_and_not_on_row_order(spark):
     ticker = F.when(F.col("id") < 1, "one").when(F.col("id") < 12, "eleven").otherwise("hot")
     trades = spark.range(200_012).select(
