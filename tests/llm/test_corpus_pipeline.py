@@ -52,6 +52,18 @@ def test_every_stage_removes_its_own_cases_and_nothing_else(spark, planted):
     assert set(mixed) <= set(rows) and shares[None] == 18 and shares["s0"] < shares["s1"] < shares["s2"]
 
 
+def test_a_copy_with_a_word_or_two_changed_in_each_line_is_removed_whole(spark, tmp_path):
+    prose = Prose()
+    originals = [[prose.text(n_words) for n_words in (20, 25, 30, 40, 57, 80)] for _ in range(20)]
+    copies = [[prose.edited(line, 1 + number % 2) for number, line in enumerate(lines)] for lines in originals]
+    rows = [(n, text, "en", "s0", len(text)) for n, text in enumerate(map("\n".join, originals + copies))]
+    folder = land(spark, tmp_path, documents=rows)
+    docs = read_corpus_table(spark, folder)
+    for name in ("line_dedup", "jaccard_join"):
+        docs = materialize(dict(corpus_pipeline.STAGES)[name](spark, docs, folder))
+        assert sorted(map(tuple, docs.collect())) == rows[: len(originals)]
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     mix = corpus_pipeline.run(spark, land(spark, tmp_path))
     assert mix.columns == [*DOCUMENT_COLUMNS, "copy_no"] and mix.count() == 0
