@@ -28,12 +28,14 @@ PATTERNS = (
 )
 KINDS = (*(kind for kind, _, _ in PATTERNS), "random")
 
-# A token's encoding is the first that has all its characters. Numbers and words are not tested.
+# A token's encoding is the first that has all its characters. Numbers are not tested.
 ALPHABETS = {
     "number": digits,
-    "word": ascii_uppercase + ascii_lowercase,
+    "lower letters": ascii_lowercase,
     "hex": digits + "abcdef",
     "upper hex": digits + "ABCDEF",
+    "upper letters": ascii_uppercase,
+    "letters": ascii_uppercase + ascii_lowercase,
     "base32": ascii_uppercase + "234567",
     "base36": digits + ascii_lowercase,
     "upper base36": digits + ascii_uppercase,
@@ -41,7 +43,11 @@ ALPHABETS = {
     "base64": ascii_uppercase + ascii_lowercase + digits + "+/",
     "base64url": ascii_uppercase + ascii_lowercase + digits + "-_",
 }
-_UNTESTED = ("number", "word")
+_UNTESTED = ("number",)
+# Roughly how many of a thousand letters of prose are a, b, c and so on, and how often a vowel follows a consonant
+# and a vowel.
+_LETTER_COUNTS = (80, 17, 33, 40, 127, 20, 20, 35, 78, 4, 10, 45, 27, 72, 68, 23, 4, 65, 68, 75, 38, 12, 12, 3, 12, 6)
+_VOWEL_CHANCES = (0.58, 0.17)
 MIN_LENGTH = 16
 # Tokens are runs of the first set of bytes. Where one isn't random, its runs of the second are tested too.
 _TOKEN_BYTES = [bytes(chr(byte) in ALPHABETS["base62"] + signs for byte in range(256)) for signs in ("+/-_", "")]
@@ -93,6 +99,7 @@ def randomness_statistic(symbols: np.ndarray, alphabet: str) -> np.ndarray:
 
     These are chi-squared tests of the symbols and of their classes (digit, lower, upper, other), the number
     of runs above and below the middle of the alphabet, and the correlation of each symbol with the next.
+    A word in one case often passes all four, so alphabets of letters have a fifth: the odds that it is language.
     """
     (n_rows, length), size = symbols.shape, len(alphabet)
     cells = symbols + size * np.arange(n_rows)[:, None]
@@ -109,7 +116,19 @@ def randomness_statistic(symbols: np.ndarray, alphabet: str) -> np.ndarray:
     products = centred[:, 1:] * centred[:, :-1]
     runs = np.sign(products).sum(axis=1) ** 2 / (length - 1)
     serial_correlation = products.sum(axis=1) ** 2 / (length - 1)
-    return uniformity + balance + runs + serial_correlation
+    wordiness = (2 * np.maximum(_language_log_odds(symbols), 0)) ** 2 if alphabet.isalpha() else 0
+    return uniformity + balance + runs + serial_correlation + wordiness
+
+
+def _language_log_odds(symbols: np.ndarray) -> np.ndarray:
+    """How much likelier each row of letters is as a word, with common letters and vowels between, than at random."""
+    letters, counts = symbols % len(ascii_lowercase), np.array(_LETTER_COUNTS)
+    is_vowel = np.array([letter in "aeiouy" for letter in ascii_lowercase], np.int8)
+    share_of_class = counts / np.bincount(is_vowel, counts)[is_vowel]
+    vowels = is_vowel[letters]
+    vowel_chance = np.insert(np.array(_VOWEL_CHANCES)[vowels[:, :-1]], 0, counts @ is_vowel / counts.sum(), axis=1)
+    chances = np.where(vowels, vowel_chance, 1 - vowel_chance) * share_of_class[letters]
+    return np.log(chances * len(ascii_lowercase)).sum(axis=1)
 
 
 def _simulate(encoding: str, length: int) -> np.ndarray:
