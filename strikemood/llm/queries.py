@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strikemood.llm import (
+    alignment,
+    conversation_repair,
     decontamination,
     exact_dedup,
     jaccard_join,
@@ -17,16 +19,24 @@ from strikemood.llm import (
     pii_candidates,
     pii_examples,
     secret_scan,
+    sharding,
     token_counts,
+    token_links,
     toxicity,
 )
-from strikemood.llm.documents import read_corpus_table
+from strikemood.llm.documents import read_corpus_table, whole_text
+from strikemood.llm.tokenizer_pair import TokenizerPair
 from strikemood.session import materialize
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+SECOND_TOKENIZER_FILE = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 1024
 # The weights that the sources take in turn, in order of their names.
 SOURCE_WEIGHTS = (1, 2, 3)
+# Two regions of four racks of five equal shards.
+SHARD_TREE = sharding.ShardTree([1.0] * 40)
+# What a record takes in a shard besides its text.
+RECORD_OVERHEAD_BYTES = 16
 
 
 def count_document_tokens(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
@@ -116,6 +126,38 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(found, F.filter("spans", lambda span: span["kind"] != "random"), ("assign", "access", "hex"))
 
 
+def align_document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Align each document under two tokenizers, by default from ``$TOKENIZER_DIR``, and score its links corpus-wide."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    tokenizers = TokenizerPair.load(os.path.join(folder, TOKENIZER_FILE), os.path.join(folder, SECOND_TOKENIZER_FILE))
+    # Aligning twice is about as fast as storing the tokens, which take more room than the texts.
+    aligned = alignment.align_tokens(read_corpus_table(spark, data_dir), tokenizers)
+    summaries = token_links.summarise_alignments(aligned, token_links.count_links(aligned, tokenizers), tokenizers)
+    return summaries.withColumn("groups_sha256", F.coalesce(F.lower(F.hex("digest")), F.lit(""))).drop("digest")
+
+
+def repair_conversation_turns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the turns of every conversation after the cheapest edits that put its roles in a legal order."""
+    repairs = conversation_repair.repair_conversations(read_corpus_table(spark, data_dir, "conversations"))
+    return conversation_repair.repaired_turns(repairs)
+
+
+def shard_documents(spark: SparkSession, data_dir: str, tree: sharding.ShardTree = SHARD_TREE) -> DataFrame:
+    """List each document's size, checksum, shard and slot, and its shard once the tree has grown by one.
+
+    The ``law`` is ``key``: only the id and the tree decide, so equal texts under other ids are placed apart.
+    """
+    records = read_corpus_table(spark, data_dir).select(
+        "doc_id",
+        (F.octet_length(whole_text()).cast("long") + RECORD_OVERHEAD_BYTES).alias("size"),
+        F.crc32(whole_text()).alias("text_crc32"),
+        F.lit("key").alias("law"),
+    )
+    placed = sharding.assign_shards(records, tree, then_by=["size", "text_crc32"])
+    grown = sharding.locate(F.col("doc_id"), tree.grown())["shard"]
+    return placed.select(*records.columns, "shard", "slot", grown.alias("grown_shard"), "region", "rack")
+
+
 JOBS = (
     count_document_tokens,
     group_exact_copies,
@@ -127,6 +169,9 @@ JOBS = (
     scan_personal_data,
     plan_source_mix,
     scan_secrets,
+    align_document_tokens,
+    repair_conversation_turns,
+    shard_documents,
 )
 
 
