@@ -23,6 +23,8 @@ from strikemood.session import Store, materialize, scratch_tables
 RANGE_BYTES = 32 * 2**10
 # How many adjacent fragments one step of the tree adds up.
 FAN_IN = 16
+# Larger than usual, because each distinct word of a batch is encoded only once.
+_BATCH_BYTES = 4 * 2**20
 
 _GROUPS = ", ".join(f"{name} array<int>" for name in Groups._fields)
 _PARTS = ("prefix", "closed", "suffix")
@@ -55,8 +57,8 @@ def align_tokens(
     is_long = F.octet_length("text") > range_bytes
     with scratch_tables(docs.sparkSession) as store:
         ranges = store(_ranges(texts.filter(is_long), range_bytes))
-        composed = [] if ranges.isEmpty() else [materialize(_composed(ranges, tokenizers, fan_in, store))]
-    return reduce(DataFrame.union, composed, map_texts(texts.filter(~is_long), align, f"doc_id long, {_GROUPS}"))
+        aligned = map_texts(texts.filter(~is_long), align, f"doc_id long, {_GROUPS}", batch_bytes=_BATCH_BYTES)
+        return materialize(aligned if ranges.isEmpty() else aligned.union(_composed(ranges, tokenizers, fan_in, store)))
 
 
 def _ranges(texts: DataFrame, range_bytes: int) -> DataFrame:
@@ -111,7 +113,8 @@ def _composed(ranges: DataFrame, tokenizers: TokenizerPair, fan_in: int, store:
         return pa.table(columns | _fragment_columns([sum(_read_fragments(siblings), Fragment())]))
 
     dealt = ranges.repartition(shuffle_partitions(ranges), "row_no", "part_no")
-    levels = [store(map_texts(dealt, encode, f"{_PLACE}, {_FRAGMENT}", tuple(ranges.drop("text").columns)))]
+    places = tuple(ranges.drop("text").columns)
+    levels = [store(map_texts(dealt, encode, f"{_PLACE}, {_FRAGMENT}", places, _BATCH_BYTES))]
     while not (unfinished := levels[-1].filter(F.col("n_parts") > 1)).isEmpty():
         families = unfinished.withColumn("parent", F.floor(F.col("part_no") / fan_in)).groupBy("row_no", "parent")
         levels.append(store(families.applyInArrow(add_up, f"{_PLACE}, {_FRAGMENT}")))

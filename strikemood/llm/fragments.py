@@ -53,10 +53,8 @@ SPOILT = Fragment(is_spoilt=True)
 
 def fragment_of(a_ids: np.ndarray, a_ends: np.ndarray, b_ids: np.ndarray, b_ends: np.ndarray) -> Fragment:
     """The fragment of the tokens that end in one range, given with the rising offsets of their ends."""
-    a_cuts, b_cuts = (
-        np.flatnonzero(np.isin(own, other, kind="table")).astype(np.int32) + 1
-        for own, other in ((a_ends, b_ends), (b_ends, a_ends))
-    )
+    shared = np.intersect1d(a_ends, b_ends, assume_unique=True, return_indices=True)
+    a_cuts, b_cuts = (places.astype(np.int32) + 1 for places in shared[1:])
     if not len(a_cuts):
         return Fragment(_one_group(a_ids, b_ids))
     return Fragment(

@@ -130,7 +130,6 @@ def align_document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str
     """Align each document under two tokenizers, by default from ``$TOKENIZER_DIR``, and score its links corpus-wide."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     tokenizers = TokenizerPair.load(os.path.join(folder, TOKENIZER_FILE), os.path.join(folder, SECOND_TOKENIZER_FILE))
-    # Aligning twice is about as fast as storing the tokens, which take more room than the texts.
     aligned = alignment.align_tokens(read_corpus_table(spark, data_dir), tokenizers)
     summaries = token_links.summarise_alignments(aligned, token_links.count_links(aligned, tokenizers), tokenizers)
     return summaries.withColumn("groups_sha256", F.coalesce(F.lower(F.hex("digest")), F.lit(""))).drop("digest")

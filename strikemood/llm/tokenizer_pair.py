@@ -1,13 +1,15 @@
 """Encoding texts by a byte-level BPE (A) and a SentencePiece BPE (B), so that both spell the same bytes.
 
 Both tokenizers start afresh at a blank that follows anything but white space. Texts are cut into words at these
-seams, and each distinct word is encoded once. That is also what lets any stretch of a long text be encoded alone.
+seams, and a batch's distinct words are encoded once. Seams also let any stretch of a long text be encoded alone.
 """
 
 import json
 from array import array
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -15,11 +17,10 @@ import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from strikemood.llm.arrays import Ragged, text_bytes
+from strikemood.llm.arrays import Ragged, offsets_of, text_bytes
 
-# A Python worker forgets the words that it has encoded once they take about this much memory.
-CACHE_BYTES = 128 * 2**20
-_ENTRY_BYTES = 200
+# The libraries get this many words in one string, since a call costs more than a word.
+_WORDS_PER_CALL = 64
 # SentencePiece writes a blank as this character.
 _BLANK_MARK = "\u2581"
 # What either tokenizer may join with a following blank. U+180E was white space in earlier versions of Unicode.
@@ -57,8 +58,6 @@ class Encoder:
         self._b = SentencePieceProcessor(model_proto=pair.piece_bpe)
         self.a_bytes, self.b_bytes = _entry_bytes(self._a), _piece_bytes(self._b)
         self.a_lengths, self.b_lengths = (np.array(list(map(len, side))) for side in (self.a_bytes, self.b_bytes))
-        self._known: dict[bytes, tuple[bytes, bytes]] = {}
-        self._known_bytes = 0
 
     def encode(self, stretches: pa.Array) -> tuple[Ragged, Ragged]:
         """The A and B ids of stretches of text, each of which opens with a blank and ends at a seam or its text's end.
@@ -71,31 +70,45 @@ class Encoder:
         bounds = np.flatnonzero(is_bound)
         buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data.values)]
         words = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).dictionary_encode()
-        encoded = [self._known.get(word) or self._learn(word) for word in words.dictionary.to_numpy(False)]
 
-        def ids(side: int) -> Ragged:
-            packed = text_bytes(pa.array([both[side] for both in encoded], pa.large_binary()).take(words.indices))
-            return Ragged(packed.values.view(np.int32), packed.offsets[np.searchsorted(bounds, data.offsets)] // 4)
-
-        return ids(0), ids(1)
-
-    def _learn(self, word: bytes) -> tuple[bytes, bytes]:
-        text = word.decode()
+        def ids(by_word: Ragged) -> Ragged:
+            tokens = by_word.to_arrow().take(words.indices)
+            return Ragged(tokens.values.to_numpy(), tokens.offsets.to_numpy()[np.searchsorted(bounds, data.offsets)])
+
+        a_ids, b_ids = self._encode_words(text_bytes(words.dictionary))
+        return ids(a_ids), ids(b_ids)
+
+    def _encode_words(self, words: Ragged) -> Iterator[Ragged]:
+        """The A and then the B ids of each word. Words are encoded together wherever a seam separates them."""
+        is_bound = np.ones(len(words.values) + 1, np.bool_)
+        is_bound[find_seams(words.values)] = False
+        is_bound[words.offsets[::_WORDS_PER_CALL]] = True
+        pending = list(pairwise(np.flatnonzero(is_bound[words.offsets]).tolist()))[::-1]
+        sizes, a_ids, b_ids = words.sizes, array("i"), array("i")
+        while pending:
+            first, stop = pending.pop()
+            if encoded := self._faithful_ids(words.values[words.offsets[first] : words.offsets[stop]].tobytes()):
+                a_ids.fromlist(encoded[0])
+                b_ids.fromlist(encoded[1])
+            elif stop - first > 1:
+                pending += ((first + stop) // 2, stop), (first, (first + stop) // 2)
+            else:
+                sizes[first] = 0
+        for ids, lengths in ((np.asarray(a_ids), self.a_lengths), (np.asarray(b_ids), self.b_lengths)):
+            yield Ragged(ids, np.searchsorted(offsets_of(lengths[ids]), offsets_of(sizes)))
+
+    def _faithful_ids(self, words: bytes) -> tuple[list[int], list[int]] | None:
+        text = words.decode()
         a_ids = self._a.encode(text, add_special_tokens=False).ids
         # SentencePiece adds the opening blank itself, unless nothing follows it.
         b_ids = self._b.encode(text[1:]) or [self._b.piece_to_id(_BLANK_MARK)]
         spellings = b"".join([self.a_bytes[n] for n in a_ids]), b"".join([self.b_bytes[n] for n in b_ids])
-        packed = (array("i", a_ids).tobytes(), array("i", b_ids).tobytes()) if spellings == (word, word) else (b"", b"")
-        if self._known_bytes > CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        self._known[word] = packed
-        self._known_bytes += _ENTRY_BYTES + len(word) + len(packed[0]) + len(packed[1])
-        return packed
+        return (a_ids, b_ids) if spellings == (words, words) else None
 
 
 @lru_cache(maxsize=1)
 def encoder(pair: TokenizerPair) -> Encoder:
-    """The process's encoder, which keeps its words from task to task."""
+    """The process's encoder, which is built once for all its tasks."""
     return Encoder(pair)
 
 
