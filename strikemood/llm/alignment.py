@@ -18,13 +18,15 @@ from strikemood.llm.documents import whole_text
 from strikemood.llm.fragments import SPOILT, Fragment, Groups, fragment_of
 from strikemood.llm.tokenizer_pair import TokenizerPair, encoder, find_seams
 from strikemood.operators.sizing import shuffle_partitions
-from strikemood.session import Store, materialize, scratch_tables
+from strikemood.session import Store, default_settings, materialize, scratch_tables
 
 RANGE_BYTES = 32 * 2**10
 # How many adjacent fragments one step of the tree adds up.
 FAN_IN = 16
 # Larger than usual, because each distinct word of a batch is encoded only once.
-_BATCH_BYTES = 4 * 2**20
+_BATCH_BYTES = 3 * 2**20
+# A row holds thousands of ids, so Spark's usual batches of rows would take hundreds of megabytes.
+SMALL_BATCHES = {"spark.sql.parquet.columnarReaderBatchSize": "64", "spark.sql.execution.arrow.maxBytesPerBatch": "3m"}
 
 _GROUPS = ", ".join(f"{name} array<int>" for name in Groups._fields)
 _PARTS = ("prefix", "closed", "suffix")
@@ -55,7 +57,7 @@ def align_tokens(
     spaced = F.when(whole_text() != "", F.concat(F.lit(" "), "text")).otherwise("")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), spaced.alias("text"))
     is_long = F.octet_length("text") > range_bytes
-    with scratch_tables(docs.sparkSession) as store:
+    with default_settings(docs.sparkSession, SMALL_BATCHES), scratch_tables(docs.sparkSession) as store:
         ranges = store(_ranges(texts.filter(is_long), range_bytes))
         aligned = map_texts(texts.filter(~is_long), align, f"doc_id long, {_GROUPS}", batch_bytes=_BATCH_BYTES)
         return materialize(aligned if ranges.isEmpty() else aligned.union(_composed(ranges, tokenizers, fan_in, store)))

@@ -17,16 +17,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from strikemood.llm.alignment import SMALL_BATCHES
 from strikemood.llm.arrays import Ragged, from_arrow, offsets_of, text_bytes
 from strikemood.llm.fragments import Groups
 from strikemood.llm.tokenizer_pair import TokenizerPair, encoder
 from strikemood.operators.sizing import join_lookup
-from strikemood.session import materialize, scratch_tables
+from strikemood.session import default_settings, materialize, scratch_tables
 
 # The counts of up to this many id pairs are broadcast, at 17 bytes each. More are joined.
 BROADCAST_PAIRS = 4_000_000
 # A task works on about this many A tokens at a time, or on one longer text.
-_BATCH_TOKENS = 2**19
+_BATCH_TOKENS = 2**18
 _SUMMARY = "doc_id long, n_a long, n_b long, n_groups long, n_links long, digest binary"
 
 
@@ -46,7 +47,9 @@ def count_links(aligned: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
         "int(pair >> 32) AS a_id", f"int(pair & {2**32 - 1}) AS b_id", "n_links"
     )
     # A window holds one row per A id at most.
-    return pairs.withColumn("is_best", F.col("n_links") == F.max("n_links").over(Window.partitionBy("b_id")))
+    is_best = F.col("n_links") == F.max("n_links").over(Window.partitionBy("b_id"))
+    with default_settings(aligned.sparkSession, SMALL_BATCHES):
+        return materialize(pairs.withColumn("is_best", is_best))
 
 
 def summarise_alignments(aligned: DataFrame, counts: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
@@ -57,9 +60,10 @@ def summarise_alignments(aligned: DataFrame, counts: DataFrame, tokenizers: Toke
     ``a1,a2|b1;a3|b2,b3``. A row without tokens has zeros and a null digest.
     """
     pair = F.shiftleft(F.col("a_id").cast("long"), 32) + F.col("b_id")
-    counts = materialize(counts.select(pair.alias("pair"), F.col("n_links").alias("count"), "is_best"))
+    counts = counts.select(pair.alias("pair"), F.col("n_links").alias("count"), "is_best")
     scored = _scored_by_lookup if counts.count() <= BROADCAST_PAIRS else _scored_by_join
-    return scored(aligned.select("doc_id", *Groups._fields), counts, tokenizers)
+    with default_settings(aligned.sparkSession, SMALL_BATCHES):
+        return scored(aligned.select("doc_id", *Groups._fields), counts, tokenizers)
 
 
 def _scored_by_lookup(aligned: DataFrame, counts: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
@@ -74,7 +78,7 @@ def _scored_by_lookup(aligned: DataFrame, counts: DataFrame, tokenizers: Tokeniz
         n_best, count_sum = (np.diff(offsets_of(values[found])[links.offsets]) for values in measures)
         return {**_summary(batch, links, tokenizers), "n_best": n_best, "count_sum": count_sum}
 
-    return _map_bounded(aligned, score, f"{_SUMMARY}, n_best long, count_sum long")
+    return materialize(_map_bounded(aligned, score, f"{_SUMMARY}, n_best long, count_sum long"))
 
 
 def _scored_by_join(aligned: DataFrame, counts: DataFrame, tokenizers: TokenizerPair) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A Viterbi search that hands out its path as it reads, by survivor coalescence (Šrámek, Brejová and Vinař, 2007)."""
+"""A Viterbi search that emits its path as it reads, by survivor coalescence (Šrámek, Brejová and Vinař, 2007)."""
 
 from collections.abc import Mapping, Sequence
 from typing import Any, NamedTuple
