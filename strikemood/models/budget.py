@@ -10,7 +10,7 @@ _SIZES = {
     "forest_trees": (100, 800, 4),
     "forest_depth": (5, 50, 5),
     "boosting_rounds": (100, 800, 8),
-    "boosting_depth": (3, 12, 2),
+    "boosting_depth": (3, 12, 3),
     "network_layers": (2, 10, 2),
 }
 
@@ -46,13 +46,13 @@ class Budget:
 
 STUDY_BUDGET = Budget()
 # All ten trials, with trees small enough for a daily run.
-TUNING_BUDGET = Budget(forest_trees=24, forest_depth=14, boosting_rounds=40, boosting_depth=4)
+TUNING_BUDGET = Budget(forest_trees=24, forest_depth=14, boosting_rounds=24, boosting_depth=4)
 # An ablation repeats the search for 16 subsets. This screens them with fewer, smaller models.
 SCREENING_BUDGET = Budget(
-    n_trials=3,
+    n_trials=2,
     forest_trees=8,
     forest_depth=8,
-    boosting_rounds=15,
+    boosting_rounds=4,
     boosting_depth=3,
     network_layers=3,
     network_epochs=15,

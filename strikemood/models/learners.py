@@ -4,15 +4,20 @@ import json
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from typing import ClassVar
+from typing import Any, ClassVar
 
 import numpy as np
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from strikemood.models.budget import Budget
 
 ACTIVATIONS = ("relu", "tanh", "sigmoid", "elu", "selu")
 OPTIMIZERS = ("adam", "adamw", "sgd")
 TRIAL_EPOCHS = 40
+# MLlib numbers a tree's nodes with 32-bit integers, so a higher depth limit acts as this one.
+MAX_TREE_DEPTH = 30
 
 
 @dataclass(frozen=True)
@@ -25,12 +30,11 @@ class Forest:
     family: ClassVar[str] = "forest"
 
     n_trees: int = 100
-    max_depth: int = 10
-    min_split_rows: int = 2
+    max_depth: int = 12
     min_leaf_rows: int = 2
     max_features: str = "sqrt"
     bootstrap: bool = True
-    max_bins: int = 32
+    max_bins: int = 128
 
     def __post_init__(self) -> None:
         sizes = self.n_trees, self.max_depth, self.min_leaf_rows, self.max_bins
@@ -43,37 +47,37 @@ class Forest:
         return cls(
             n_trees=budget.draw("forest_trees", random),
             max_depth=budget.draw("forest_depth", random),
-            min_split_rows=int(random.integers(2, 20, endpoint=True)),
             min_leaf_rows=int(random.integers(1, 10, endpoint=True)),
             max_features=str(random.choice(["sqrt", "log2"])),
             bootstrap=bool(random.integers(2)),
         )
 
-    def n_tried(self, n_features: int) -> int:
-        """How many features a node chooses among."""
-        return max(1, int(math.sqrt(n_features) if self.max_features == "sqrt" else math.log2(n_features)))
+    def parameters(self) -> dict[str, Any]:
+        """These settings under MLlib's names."""
+        own = {"numTrees": self.n_trees, "featureSubsetStrategy": self.max_features, "bootstrap": self.bootstrap}
+        return _tree_parameters(self) | own
+
+    def estimator(self, seed: int) -> RandomForestRegressor:
+        return RandomForestRegressor(seed=seed, **self.parameters())
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Boosted trees on squared error with penalised leaves (Chen and Guestrin, 2016).
+    """Gradient-boosted trees on squared error (Friedman, 2002). ``feature_share`` is drawn anew for each node.
 
-    No further tree is begun after ``patience`` in a row that don't lower the train error.
+    The model ends after ``patience`` rounds in a row that don't lower the train error.
     """
 
     family: ClassVar[str] = "boosting"
 
-    n_rounds: int = 60
+    n_rounds: int = 500
     max_depth: int = 3
-    learning_rate: float = 0.25
+    learning_rate: float = 0.1
     row_share: float = 0.9
     feature_share: float = 1.0
     min_leaf_rows: int = 2
-    min_gain: float = 0.0
-    l1: float = 0.0
-    l2: float = 1.0
     patience: int = 50
-    max_bins: int = 32
+    max_bins: int = 128
 
     def __post_init__(self) -> None:
         if min(self.n_rounds, self.max_depth, self.min_leaf_rows, self.patience, self.max_bins) < 1:
@@ -89,18 +93,28 @@ class Boosting:
             row_share=random.uniform(0.5, 1),
             feature_share=random.uniform(0.5, 1),
             min_leaf_rows=int(random.integers(1, 20, endpoint=True)),
-            min_gain=random.uniform(0, 10),
-            l1=random.uniform(0, 1),
-            l2=random.uniform(0, 5),
         )
 
-    @property
-    def n_trees(self) -> int:
-        return self.n_rounds
+    def parameters(self) -> dict[str, Any]:
+        """These settings under MLlib's names. Its trees fit twice the residual, so its step is half the rate."""
+        return _tree_parameters(self) | {
+            "maxIter": self.n_rounds,
+            "stepSize": self.learning_rate / 2,
+            "subsamplingRate": self.row_share,
+            "featureSubsetStrategy": str(float(self.feature_share)),
+        }
+
+    def estimator(self, seed: int) -> GBTRegressor:
+        return GBTRegressor(seed=seed, **self.parameters())
 
-    def n_tried(self, n_features: int) -> int:
-        """How many features a tree chooses among."""
-        return max(1, int(n_features * self.feature_share))
+    def last_round(self, train_errors: Sequence[float]) -> int:
+        """How many of the rounds with these errors are run before the patience is used up."""
+        best = 0
+        for index, error in enumerate(train_errors):
+            best = index if error < train_errors[best] else best
+            if index - best == self.patience:
+                return index + 1
+        return len(train_errors)
 
 
 @dataclass(frozen=True)
@@ -108,7 +122,8 @@ class Network:
     """A dense network with one activation throughout and one linear output.
 
     It is trained on the squared error of the standardized price, so that one range of learning rates suits
-    options worth cents and hundreds of dollars. Shards are averaged after every ``epochs_per_round`` epochs.
+    options worth cents and hundreds of dollars. A group is trained on shards of about ``shard_rows`` at most,
+    which are averaged after every ``sync_steps`` steps.
     """
 
     family: ClassVar[str] = "network"
@@ -119,11 +134,14 @@ class Network:
     learning_rate: float = 0.003
     batch_size: int = 32
     n_epochs: int = 50
-    epochs_per_round: int = 10
+    sync_steps: int = 64
+    shard_rows: int = 4096
 
     def __post_init__(self) -> None:
         if self.activation not in ACTIVATIONS or self.optimizer not in OPTIMIZERS:
             raise ValueError(f"choose an activation from {list(ACTIVATIONS)} and an optimizer from {list(OPTIMIZERS)}")
+        if min(self.batch_size, self.n_epochs, self.sync_steps, self.shard_rows) < 1:
+            raise ValueError(f"sizes must be at least 1: {self}")
         object.__setattr__(self, "layer_widths", tuple(self.layer_widths))
 
     @classmethod
@@ -147,3 +165,20 @@ FAMILIES = {kind.family: kind for kind in (Forest, Boosting, Network)}
 def settings_json(learner: Learner) -> str:
     """The learner's settings as they are reported and stored."""
     return json.dumps(asdict(learner))
+
+
+def trial_setting(trials: Sequence[Learner], name: str) -> Column:
+    """One setting of the trial that the row's ``trial_no`` names."""
+    values = (getattr(trial, name) for trial in trials)
+    literals = (F.lit(list(value) if isinstance(value, tuple) else value) for value in values)
+    return F.element_at(F.array(*literals), F.col("trial_no"))
+
+
+def trial_json(trials: Sequence[Learner]) -> Column:
+    """All settings of the trial that the row's ``trial_no`` names, as JSON."""
+    return F.element_at(F.lit([settings_json(trial) for trial in trials]), F.col("trial_no"))
+
+
+def _tree_parameters(learner: Forest | Boosting) -> dict[str, Any]:
+    depth = min(learner.max_depth, MAX_TREE_DEPTH)
+    return {"maxDepth": depth, "minInstancesPerNode": learner.min_leaf_rows, "maxBins": learner.max_bins}

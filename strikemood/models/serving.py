@@ -1,33 +1,30 @@
-"""Models that are saved once and price quotes from another period.
+"""Models that are saved once, by MLlib, and price quotes from another period.
 
 Stock prices drift between periods, and trees can't extrapolate. These models therefore see the
 strike as a multiple of the spot, and predict a relative price.
 """
 
-import json
-from collections.abc import Iterator
-from functools import reduce
+import uuid
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from strikemood.models.ensembles import Ensembles, Nodes
-from strikemood.models.learners import FAMILIES, Boosting, Forest, settings_json
+from strikemood.concurrency import concurrently, gather
+from strikemood.models.cases import every_case
+from strikemood.models.estimators import CaseData, case_data, fit_trees, rows_by_group, with_predictions
+from strikemood.models.learners import Boosting, Forest, settings_json
 from strikemood.models.preparation import ModellingSet, fill_gaps, is_train, price_unit
-from strikemood.models.shards import NO_FOLD, Case
-from strikemood.models.training import apply_batches, every_case, fitted_batches
 from strikemood.operators.sizing import attach
-from strikemood.session import materialize
+from strikemood.session import materialize, scratch_tables
 from strikemood.sources.outputs import Workspace
 from strikemood.study import ALL_SIGNALS, FEATURES, GROUP, LABEL
 
-# One row per group's model, per tree node, and per group's statistics. ``group`` is a hash of ticker and side.
-MODELS, NODES, STATISTICS = "models", "model_nodes", "model_statistics"
-_MODEL_COLUMNS = """batch long, group long, n_rows long, family string, settings string,
-    first_root long, n_trees long, min_price double, max_price double"""
-_NODE_COLUMNS = "batch long, node long, feature tinyint, cut float, child int, value double"
+# One row per group's model, with the folder that holds it, and one per group's statistics.
+MODELS, STATISTICS = "models", "model_statistics"
+_MODEL_COLUMNS = """ticker string, option_type string, family string, settings string,
+    min_price double, max_price double, folder string"""
+_MODEL_TYPES = {Forest.family: RandomForestRegressionModel, Boosting.family: GBTRegressionModel}
 
 
 def _relative_inputs(filled: DataFrame) -> DataFrame:
@@ -38,22 +35,17 @@ def _relative_inputs(filled: DataFrame) -> DataFrame:
 
 def save_models(data: ModellingSet, learner: Forest | Boosting, seed: int, store: Workspace) -> None:
     """Fit a model per group and save it with the statistics that fill a quote's gaps."""
-    spark = store.spark
+
+    def save(case: CaseData) -> tuple:
+        # The folder is relative, so that the store can be moved.
+        folder = f"saved_models/{uuid.uuid4().hex}"
+        fit_trees(learner, case.train, seed).save(f"{store.path}/{folder}")
+        return *(case.labels[name] for name in GROUP), learner.family, settings_json(learner), *case.price_range, folder
+
     train = _relative_inputs(data.rows.filter(is_train())).withColumn(LABEL, F.col(LABEL) / F.col("unit"))
-    cases = every_case(data.groups, [ALL_SIGNALS])
-    listings, node_tables = [spark.createDataFrame([], _MODEL_COLUMNS)], [spark.createDataFrame([], _NODE_COLUMNS)]
-    for batch, models in enumerate(fitted_batches(train, cases, GROUP, [learner], seed)):
-        extents = zip(models.first_root.tolist(), np.diff(models.first_root).tolist(), models.price_ranges.tolist())
-        listing = [
-            (batch, case.group, case.n_rows, learner.family, settings_json(learner), first, n_trees, *prices)
-            for case, (first, n_trees, prices) in zip(models.cases, extents)
-        ]
-        numbers = np.arange(len(models.nodes.value))
-        nodes = pa.table({"batch": np.full_like(numbers, batch), "node": numbers, **models.nodes._asdict()})
-        listings.append(spark.createDataFrame(listing, _MODEL_COLUMNS))
-        node_tables.append(materialize(spark.createDataFrame(nodes)))
-    store.table(NODES).write(reduce(DataFrame.union, node_tables))
-    store.table(MODELS).write(reduce(DataFrame.union, listings))
+    with case_data(train, every_case(data.groups, [ALL_SIGNALS]), GROUP) as each_case:
+        listing = list(concurrently(store.spark, save, each_case))
+    store.table(MODELS).write(store.spark.createDataFrame(listing, _MODEL_COLUMNS))
     store.table(STATISTICS).write(data.train_statistics)
 
 
@@ -62,24 +54,15 @@ def price_with_saved_models(quotes: DataFrame, store: Workspace) -> DataFrame:
     statistics = store.table(STATISTICS).read()
     columns = ("row_id", *GROUP, LABEL)
     quotes = materialize(quotes.select(*columns, *FEATURES))
-    inputs = _relative_inputs(fill_gaps(quotes, statistics, ["ticker"], FEATURES))
-    priced = apply_batches(_load_models(store), inputs, GROUP).select(
-        *columns, F.lit(True).alias("has_model"), (F.col("predicted_price") * F.col("unit")).alias("predicted_price")
+    unpriced = attach(quotes, statistics.select(*GROUP), list(GROUP), "left_anti").selectExpr(
+        *columns, "false AS has_model", "double(NULL) AS predicted_price"
     )
-    unpriced = attach(quotes, statistics.select(*GROUP), list(GROUP), "left_anti")
-    return priced.unionByName(unpriced.select(*columns, F.lit(False).alias("has_model")), allowMissingColumns=True)
 
+    def price(saved: Row) -> DataFrame:
+        model = _MODEL_TYPES[saved.family].load(f"{store.path}/{saved.folder}")
+        relative = with_predictions(model, inputs(saved.asDict()), ALL_SIGNALS, (saved.min_price, saved.max_price))
+        return relative.selectExpr(*columns, "true AS has_model", "predicted_price * unit AS predicted_price")
 
-def _load_models(store: Workspace) -> Iterator[Ensembles]:
-    """The saved models, in the bounded batches that they were fitted in."""
-    listings, all_nodes = store.table(MODELS).read(), store.table(NODES).read()
-    for batch in range(listings.select("batch").distinct().count()):
-        listing = listings.filter(F.col("batch") == batch).orderBy("first_root").collect()
-        nodes = all_nodes.filter(F.col("batch") == batch).toArrow().sort_by("node")
-        learner = FAMILIES[listing[0].family](**json.loads(listing[0].settings))
-        yield Ensembles(
-            cases=[Case(row.group, row.n_rows, ALL_SIGNALS, 1, NO_FOLD, learner) for row in listing],
-            first_root=np.cumsum([0, *(row.n_trees for row in listing)]),
-            price_ranges=np.array([(row.min_price, row.max_price) for row in listing]),
-            nodes=Nodes(*(nodes[name].to_numpy() for name in Nodes._fields)),
-        )
+    with scratch_tables(store.spark) as scratch:
+        inputs = rows_by_group(_relative_inputs(fill_gaps(quotes, statistics, ["ticker"], FEATURES)), GROUP, scratch)
+        return gather(store.spark, price, store.table(MODELS).read().toLocalIterator(), unpriced.schema).union(unpriced)

@@ -1,12 +1,6 @@
-"""One partitioned copy of the train rows, which all models of a group learn from together.
+"""A group's rows packed into shards of bounded size, so that no task ever holds the group."""
 
-A group's rows are dealt over shards by a hash. Tasks see one shard at a time and report sums or weights,
-which Spark combines, so a group of any size has one model per case and no task holds all of it.
-"""
-
-import math
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -14,83 +8,58 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strikemood.models.learners import Learner
-from strikemood.operators.sizing import shuffle_partitions
-from strikemood.study import BASE_FEATURES, FEATURES, LABEL, SIGNAL_SUBSETS
+from strikemood.models.cases import feature_array
+from strikemood.models.preparation import feature_names
+from strikemood.operators.sizing import attach
+from strikemood.session import Store
+from strikemood.study import FEATURES, LABEL
 
-SHARD_ROWS = 8192
 # The fold of rows that are in none, and the fold that a fit on all rows holds out.
 NO_FOLD = 0
 
 
-class Case(NamedTuple):
-    """One model: of a group with ``n_rows`` train rows, on a signal subset, by a trial's learner, without a fold."""
-
-    group: int
-    n_rows: int
-    signals: str
-    trial_no: int
-    fold_no: int
-    learner: Learner
-
-    @property
-    def n_shards(self) -> int:
-        return math.ceil(self.n_rows / SHARD_ROWS)
-
-    @property
-    def features(self) -> list[int]:
-        return [FEATURES.index(name) for name in (*BASE_FEATURES, *SIGNAL_SUBSETS[self.signals])]
-
-
 class Shard(NamedTuple):
-    """Some rows of one group. ``lots`` are their seeded hashes, and ``state`` is whatever a learner keeps with them."""
+    """Some rows of one group, in the order of their ids."""
 
-    group: int
-    lots: np.ndarray
+    sample_ids: np.ndarray
     folds: np.ndarray
     labels: np.ndarray
     x: np.ndarray
-    state: np.ndarray
 
-    def trains(self, fold_no: np.ndarray | int) -> np.ndarray:
-        """Which rows a fit without this fold learns from."""
-        return (self.folds != fold_no) | (self.folds == NO_FOLD)
+    @classmethod
+    def read(cls, packed: pa.Table) -> "Shard":
+        """The shard in a table's only row."""
+        sample_ids, folds, labels, x = (packed[name][0].values.to_numpy(False) for name in cls._fields)
+        return cls(sample_ids, folds, labels, x.reshape(len(labels), -1))
 
+    def inputs(self, rows: np.ndarray, signals: str) -> np.ndarray:
+        """The marked rows' features under a signal subset."""
+        return self.x[rows][:, [FEATURES.index(name) for name in feature_names(signals)]]
 
-def in_shards(train: DataFrame, cases: Sequence[Case]) -> DataFrame:
-    """A row per shard of the cases' groups, from rows ``group, lot, fold_no, last_price, features``."""
-    n_shards = {case.group: case.n_shards for case in cases}
-    counts = np.array(list(n_shards.values()))
-    layout = pa.table({"group": list(n_shards), "n_shards": counts, "first": counts.cumsum() - counts})
-    shard = (F.col("first") + F.pmod(F.xxhash64("lot"), F.col("n_shards"))).cast("int")
-    n_tasks = min(int(counts.sum()), max(shuffle_partitions(train), train.sparkSession.sparkContext.defaultParallelism))
-    rows = F.sort_array(F.collect_list(F.struct("lot", "fold_no", LABEL, "features")))
-    return (
-        train.join(F.broadcast(train.sparkSession.createDataFrame(layout)), "group")
-        .withColumn("shard", shard)
-        .repartitionById(n_tasks, "shard")
-        .groupBy("shard")
-        .agg(F.first("group").alias("group"), rows.alias("rows"))
-        .selectExpr(
-            "group",
-            "rows.lot AS lots",
-            "rows.fold_no AS folds",
-            f"rows.{LABEL} AS labels",
-            "flatten(rows.features) AS x",
-            "cast(array() AS array<float>) AS state",
-        )
-    )
 
+def with_fold(rows: DataFrame) -> DataFrame:
+    """The rows with a ``fold_no``, which is ``NO_FOLD`` unless they have one."""
+    return rows if "fold_no" in rows.columns else rows.withColumn("fold_no", F.lit(NO_FOLD))
 
-def read_shards(batch: pa.RecordBatch) -> Iterator[Shard]:
-    for row in range(batch.num_rows):
-        lots, folds, labels, x, state = (batch[name][row].values.to_numpy() for name in Shard._fields[1:])
-        yield Shard(batch["group"][row].as_py(), lots.view(np.uint64), folds, labels, x.reshape(len(lots), -1), state)
 
+def pack_shards(rows: DataFrame, keys: Sequence[str], shard_rows: int, store: Store) -> tuple[DataFrame, DataFrame]:
+    """A row per group and ``shard_no``, and a row per group with ``n_rows, n_shards, price_mean, price_std``.
 
-def cases_by_group(cases: Sequence[Case]) -> dict[int, list[int]]:
-    """The places in the list of each group's cases."""
-    places = defaultdict(list)
-    for place, case in enumerate(cases):
-        places[case.group].append(place)
-    return places
+    Rows are dealt by a hash of their id, so a shard has about ``shard_rows`` at most, and the same ones in any run.
+    """
+    rows = store(with_fold(rows).select(*keys, "sample_id", "fold_no", LABEL, feature_array(FEATURES).alias("x")))
+    sizes = store(
+        rows.groupBy(*keys).agg(
+            F.count("*").alias("n_rows"),
+            F.ceil(F.count("*") / shard_rows).alias("n_shards"),
+            F.avg(LABEL).cast("float").alias("price_mean"),
+            F.stddev_pop(LABEL).cast("float").alias("price_std"),
+        )
+    )
+    packed = (
+        attach(rows, sizes, keys)
+        .groupBy(*keys, F.pmod(F.xxhash64("sample_id"), F.col("n_shards")).alias("shard_no"))
+        .agg(F.sort_array(F.collect_list(F.struct("sample_id", "fold_no", LABEL, "x"))).alias("rows"))
+    )
+    arrays = "rows.sample_id AS sample_ids", "rows.fold_no AS folds", f"rows.{LABEL} AS labels", "flatten(rows.x) AS x"
+    return store(packed.selectExpr(*keys, "shard_no", *arrays)), sizes

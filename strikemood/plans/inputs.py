@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from strikemood.operators.headlines import distinct_articles, in_english
 from strikemood.operators.market import select_closes
-from strikemood.operators.quotes import QUOTE_COLUMNS, SIGHTING_ORDER, study_quotes
+from strikemood.operators.news_search import in_lookback
+from strikemood.operators.quotes import QUOTE_COLUMNS, SIGHTING_ORDER, listed_only, study_quotes
 from strikemood.operators.sentiment import ticker_scores
-from strikemood.operators.sizing import spread
+from strikemood.operators.sizing import broadcast_if_small, spread
 from strikemood.session import materialize
 from strikemood.sources.file_trees import files_fingerprint, passed_over, read_file_tree
 from strikemood.sources.outputs import Table, Workspace
@@ -17,7 +18,7 @@ from strikemood.sources.signal_sheets import sheet_values
 from strikemood.sources.snapshot_csv import parse_lines
 from strikemood.sources.split_csv import read_split_files, split_files
 from strikemood.sources.tables import read_table, table_path, with_whole_counts
-from strikemood.study import TRADE_KEY, StudyWindow
+from strikemood.study import TRADE_KEY, Lookback, StudyWindow
 
 # A choice of tickers, or None for all of them.
 Tickers = Sequence[str] | None
@@ -115,6 +116,17 @@ def load_snapshot_lines(
     return lines.unionByName(materialize(parsed(passed_over(spark, input_root, lines, sector))))
 
 
+def load_responses(spark: SparkSession, data_dir: str, tickers: Tickers, lookback: Lookback, table: str) -> DataFrame:
+    """The responses to the listed tickers' searches inside the lookback.
+
+    The searches are picked by their narrow columns, so no other body is ever parsed.
+    """
+    landed = read_table(spark, data_dir, table)
+    searched = only(landed, "ticker", tickers).filter(in_lookback(F.col("window_start"), F.col("window_end"), lookback))
+    wanted = listed_only(searched, load_underlyings(spark, data_dir, tickers)).select("request_id").distinct()
+    return spread(landed, "request_id").join(broadcast_if_small(wanted), "request_id")
+
+
 def load_english_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each English article of the corpus once."""
     return distinct_articles(in_english(read_table(spark, data_dir, "news_articles")))

@@ -17,6 +17,7 @@ from strikemood.plans.inputs import (
     SCORE_SHEET,
     Tickers,
     load_english_articles,
+    load_responses,
     load_study_quotes,
     load_ticker_scores,
     load_underlyings,
@@ -42,15 +43,10 @@ def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def _searches(
     spark: SparkSession, data_dir: str, tickers: Tickers, lookback: Lookback, table: str = RESPONSES
 ) -> tuple[DataFrame, DataFrame]:
-    """The responses to the listed tickers' searches inside the lookback, and their English hits.
-
-    The searches are picked by their narrow columns, so no other body is ever parsed.
-    """
+    """The responses to the listed tickers' searches inside the lookback, and their English hits."""
     underlyings = load_underlyings(spark, data_dir, tickers)
     searched = news_search.in_lookback(F.col("window_start"), F.col("window_end"), lookback)
-    landed = read_table(spark, data_dir, table)
-    wanted = listed_only(only(landed, "ticker", tickers).filter(searched), underlyings).select("request_id").distinct()
-    responses = spread(landed, "request_id").join(broadcast_if_small(wanted), "request_id")
+    responses = load_responses(spark, data_dir, tickers, lookback, table)
     hits = listed_only(news_responses.search_hits(responses).filter(searched), underlyings)
     return responses, headlines.in_english(hits).select("request_id", "article_no", "ticker", "url", "seen_ts", "title")
 

@@ -1,9 +1,12 @@
 """Session settings, the cluster's shared folder and lineage cuts."""
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,8 +14,15 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Once a table is written, nothing reads the shuffles that produced it, so Spark may free them at once.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-# Computes rows into a table and returns them as read back from it.
-Store = Callable[[DataFrame], DataFrame]
+# How many open blocks rely on each default setting of each session.
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+_holders_lock = threading.Lock()
+
+
+class Store(Protocol):
+    """Computes rows into a table, with a folder per value of any partition columns, and returns them as read back."""
+
+    def __call__(self, rows: DataFrame, *partition_by: str) -> DataFrame: ...
 
 
 def build_session(app_name: str = "strikemood") -> SparkSession:
@@ -22,6 +32,8 @@ def build_session(app_name: str = "strikemood") -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        # Every stage allocates one block for its tasks' code, and model fits run many thousands of small stages.
+        .config("spark.broadcast.blockSize", "256k")
         .getOrCreate()
     )
 
@@ -40,6 +52,13 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Make sure that checkpoints, by which MLlib too cuts long lineages, go to the shared folder."""
+    folder = shared_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+
+
 def scratch_path(spark: SparkSession) -> str:
     """A new path in the shared folder. All those of one application lie in one subfolder."""
     return f"{shared_folder(spark)}/strikemood-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
@@ -62,26 +81,40 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """
     folder = scratch_path(spark)
     try:
-        yield lambda rows: _store(rows, f"{folder}/{uuid.uuid4().hex}")
+        yield lambda rows, *partition_by: _store(rows, f"{folder}/{uuid.uuid4().hex}", partition_by=partition_by)
     finally:
         path = spark._jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def _store(rows: DataFrame, path: str, reader: SparkSession | None = None) -> DataFrame:
+def _store(
+    rows: DataFrame, path: str, reader: SparkSession | None = None, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    laid_out = rows.hint("rebalance", *partition_by) if partition_by else rows
     with default_settings(rows.sparkSession, _FREE_SHUFFLES):
-        rows.write.parquet(path, compression="zstd")
+        laid_out.write.partitionBy(*partition_by).parquet(path, compression="zstd")
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside the block, except where the session has made its own choice."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    """Apply SQL settings inside the block, except where the session has made its own choice.
+
+    Settings belong to the whole session. Where the blocks of several threads overlap, the first value stays
+    until the last of them ends.
+    """
+    with _holders_lock:
+        held = [name for name in settings if _holders[spark, name] or spark.conf.get(name, None) is None]
+        for name in held:
+            if not _holders[spark, name]:
+                spark.conf.set(name, settings[name])
+            _holders[spark, name] += 1
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _holders_lock:
+            for name in held:
+                _holders[spark, name] -= 1
+                if not _holders[spark, name]:
+                    del _holders[spark, name]
+                    spark.conf.unset(name)

@@ -1,16 +1,18 @@
 """Building small input tables and comparing results. All tickers, quotes and headlines are made up."""
 
 import math
+from contextlib import contextmanager
 from datetime import date, datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from strikemood.sources.outputs import Workspace
+from strikemood.sources.outputs import Table, Workspace
 from strikemood.sources.tables import SCHEMAS, table_path
 
 
@@ -111,6 +113,21 @@ def written(spark, output_dir, name):
     return Workspace(spark, output_dir).table(name).read()
 
 
+@contextmanager
+def stopping_after_write_to(name, batch_no=None):
+    """Expect the job in the block to stop right after it has published this table, or this batch of it."""
+    publish = Table._publish
+
+    def publish_then_stop(table, rows, kept_folders, mark):
+        publish(table, rows, kept_folders, mark)
+        if table.path.endswith(f"/{name}") and batch_no in (None, mark):
+            raise RuntimeError("made-up stop")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="made-up stop"):
+        patch.setattr(Table, "_publish", publish_then_stop)
+        yield
+
+
 def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 

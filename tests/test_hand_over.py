@@ -12,6 +12,7 @@ from strikemood.models.ablation import Ablation
 from strikemood.models.budget import Budget
 from strikemood.plans import features, full_study, news, preparation, pricing, snapshots
 from tests.helpers import LEXICON, assert_same_rows, column, tuples, utc, written
+from tests.samples import rmse
 from tests.scalar_pricing import formula
 
 DAYS = [day for day in pd.bdate_range("2025-09-16", "2025-11-07").date if day.weekday() > 0]
@@ -89,11 +90,25 @@ def test_fresh_features_take_in_what_has_landed_and_can_start_from_saved_files(s
 
 
 def test_the_full_study_finds_a_planted_news_signal_and_a_restart_redoes_nothing(spark, study, output_dir):
-    land_study(study, DAYS)
+    land_study(study, DAYS, "study_chains", "study_responses")
+    lone = [{"contract_symbol": "lone", "last_trade_ts": utc(f"{DAYS[0]} 16:00"), "last_price": 1.0}]
+    study.add("study_chains", {"fetch_id": 1, "ticker": "A", "snapshot_date": DAYS[0], "calls": lone, "puts": lone})
+    search = {"response_id": 1, "request_id": 1, "ticker": "A", "window_start": DAYS[0], "window_end": DAYS[1]}
+    study.add("study_responses", {**search, "attempt_no": 1, "http_status": 500})
     budget = Budget(n_trials=2, forest_trees=8, forest_depth=4, boosting_rounds=8, boosting_depth=2, network_layers=2)
     options = {"settings": Ablation(["none", "GS", "SC"], budget), "output_dir": output_dir}
     ranking = full_study.run_full_study(spark, study.path, **options)
-    errors = tuples(ranking, "model_rank", "model_name", "rmse")
+    counts = "n_quotes", "n_with_news", "mean_sc", "n_train", "n_scored", "baseline_rmse"
+    unscored = tuples(ranking.filter("ticker = 'A'"), *counts, "rmse", "model_rank")
+    assert unscored == [(1, 0, None, 0, 0, None, None, None)] * 5
+    expected = []
+    for side, rows in written(spark, output_dir, "splits").filter("ticker = 'AA'").toPandas().groupby("option_type"):
+        train, test = (rows.last_price[rows.split_name == name] for name in ("train", "test"))
+        expected += [(side, len(rows), len(rows), rows.sc.mean(), len(train), len(test), rmse(test - train.mean()))] * 5
+    assert_same_rows(tuples(ranking.filter("ticker = 'AA'"), "option_type", *counts), expected)
+    assert column(written(spark, output_dir, "failed_requests"), "request_id") == [1]
+
+    errors = tuples(ranking.filter("ticker = 'AA'"), "model_rank", "model_name", "rmse")
     assert [rank for rank, _, _ in errors] == sorted([1, 2, 3, 4, 5] * 2)
     assert all((error > 8) == (name in ("black_scholes", "binomial")) for _, name, error in errors)
 

@@ -3,7 +3,6 @@
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 
@@ -15,7 +14,7 @@ from strikemood.streaming import merges
 from strikemood.streaming import news as news_streams
 from strikemood.streaming import quotes as quote_streams
 from strikemood.streaming.runner import Pace
-from tests.helpers import LEXICON, article, column, sighting, tuples, utc, written
+from tests.helpers import LEXICON, article, column, sighting, stopping_after_write_to, tuples, utc, written
 
 FIRST, SECOND = date(2025, 10, 1), date(2025, 10, 2)
 CUTOFFS, LATE = [date(2025, 11, 1)], utc("2025-11-01 00:00")
@@ -30,21 +29,6 @@ ON_TIME = (
 DELAYED = (sighting(9, volume=20.0, loaded_at=LATE), sighting(10, volume=6.0, loaded_at=LATE, **PUT))
 
 
-@contextmanager
-def stopping_after_write_to(name, batch_no):
-    """Expect the job in the block to stop right after it has published this batch of this table."""
-    publish = Table._publish
-
-    def publish_then_stop(table, rows, kept_folders, mark):
-        publish(table, rows, kept_folders, mark)
-        if table.path.endswith(f"/{name}") and mark == batch_no:
-            raise RuntimeError("made-up stop")
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="made-up stop"):
-        patch.setattr(Table, "_publish", publish_then_stop)
-        yield
-
-
 def test_a_late_file_corrects_the_stored_quote_across_a_stop(spark, landing, output_dir):
     undated = sighting(11, last_trade_ts=None, loaded_at=LATE)
     landing.add("option_snapshots", *ON_TIME, *DELAYED, undated)
