@@ -55,7 +55,15 @@ def parse_sheet_date(text: Column) -> Column:
     return F.try_to_date(_in_form(text, SHEET_DATE_FORM), SHEET_DATE_FORMAT)
 
 
+def plain_text(text: Column) -> Column:
+    """The text without byte order marks and carriage returns."""
+    return F.replace(F.replace(text, F.lit("\ufeff")), F.lit("\r"))
+
+
+def is_filled(line: Column) -> Column:
+    return line.rlike(r"\S")
+
+
 def text_lines(text: Column) -> Column:
     """The non-blank lines of a file, without byte order marks and carriage returns."""
-    plain = F.replace(F.replace(text, F.lit("\ufeff")), F.lit("\r"))
-    return F.filter(F.split(plain, "\n"), lambda line: line.rlike(r"\S"))
+    return F.filter(F.split(plain_text(text), "\n"), is_filled)

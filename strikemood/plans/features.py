@@ -23,6 +23,7 @@ from strikemood.plans import inputs
 from strikemood.plans.inputs import SPLIT_LAYOUT, SPLITS, Tickers
 from strikemood.plans.snapshots import set_aside_faults
 from strikemood.session import materialize
+from strikemood.sources.exports import export_csv
 from strikemood.sources.outputs import Workspace
 from strikemood.sources.tables import read_table
 from strikemood.study import FEATURES, LABEL, SEED, SIGNALS, StudyWindow
@@ -148,8 +149,14 @@ def build_feature_table(
 def write_splits(
     spark: SparkSession, data_dir: str, *, tickers: Tickers = None, output_dir: str | None = None
 ) -> DataFrame:
-    """Export the modelling table as train and test CSV per ticker, and return an inventory of the sets."""
-    written = build_feature_table(spark, data_dir, tickers=tickers, file_format="csv", output_dir=output_dir)
+    """Export the modelling table as plain train and test CSV per ticker under ``split_export``, and list the sets.
+
+    Any tool can read that folder as it is. A rerun doubles nothing; once exported rows have changed, it asks for
+    a new folder.
+    """
+    folder = Workspace(spark, output_dir).path
+    table = build_feature_table(spark, data_dir, tickers=tickers, output_dir=folder)
+    written = export_csv(table, f"{folder}/split_export", SPLIT_LAYOUT)
     return written.groupBy(*SPLIT_LAYOUT).agg(
         F.count("*").alias("n_rows"), F.min("trade_date").alias("first_date"), F.max("trade_date").alias("last_date")
     )

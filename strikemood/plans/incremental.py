@@ -1,11 +1,11 @@
 """Jobs that keep a stored table current batch by batch, instead of reprocessing all history.
 
-Rows are assigned to batches by their arrival time and the ``cutoffs``. A restart in the same output
-folder continues with the first unfinished batch. A rerun after a finished run merges the files that have
-landed or changed since, whatever the arrival times of their rows, and opens none of the older ones.
+Spark's file stream hands over the files that have landed since the last run in the same output folder, and opens
+none of the older ones. Their rows are assigned to batches by their arrival time and the ``cutoffs``, however
+backdated they are. A restart continues with the first unfinished batch.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,27 +15,34 @@ from strikemood.operators.quotes import QUOTE_COLUMNS, study_sightings
 from strikemood.plans.inputs import load_signal_values, load_study_closes, load_underlyings
 from strikemood.session import materialize
 from strikemood.sources.outputs import Table, Workspace
-from strikemood.sources.tables import read_table, table_path, with_whole_counts
+from strikemood.sources.tables import read_table, stream_table, with_whole_counts
 from strikemood.streaming import merges
+from strikemood.streaming.runner import Pace, drain
 from strikemood.study import StudyWindow
 
 BATCH_CUTOFFS = (date(2025, 11, 15), date(2025, 12, 1), date(2025, 12, 15))
 
 
-def _pending(
-    data_dir: str, name: str, arrival_column: str, cutoffs: Sequence[date], done: Table
-) -> Iterator[tuple[merges.Batch, DataFrame]]:
-    """The batches of an input table that the job's last table doesn't hold yet, with their rows."""
-    seen_files = Table(done.spark, f"{done.path}_files")
-    batches = merges.arrival_batches(seen_files, table_path(data_dir, name), arrival_column, cutoffs, done)
-    # Listed only now, the table has every file that was just recorded.
-    rows = read_table(done.spark, data_dir, name)
-    return ((batch, rows.filter(arrived)) for batch, arrived in batches)
+def _merge_arrivals(
+    stream: DataFrame,
+    arrival_column: str,
+    cutoffs: Sequence[date],
+    last_table: Table,
+    merge: Callable[[DataFrame, merges.Batch], None],
+) -> None:
+    """Merge what has landed, batch by batch. The stream's progress is kept beside the table that is written last."""
+    if list(cutoffs) != sorted(cutoffs) or len(cutoffs) >= merges.MAX_PERIODS:
+        raise ValueError(f"batch cutoffs must be in ascending order, and fewer than {merges.MAX_PERIODS}")
 
+    def store(delivery: DataFrame, delivery_no: int) -> None:
+        for rows, batch in merges.by_arrival(delivery, delivery_no, arrival_column, cutoffs):
+            merge(rows, batch)
 
-def _pending_snapshots(data_dir: str, cutoffs: Sequence[date], done: Table) -> Iterator[tuple[merges.Batch, DataFrame]]:
-    batches = _pending(data_dir, "option_snapshots", "loaded_at", cutoffs, done)
-    return ((batch, with_whole_counts(rows.select(*QUOTE_COLUMNS))) for batch, rows in batches)
+    drain(stream, last_table, Pace(), store)
+
+
+def _snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_whole_counts(stream_table(spark, data_dir, "option_snapshots").select(*QUOTE_COLUMNS, "loaded_at"))
 
 
 def upsert_daily_quotes(
@@ -48,9 +55,12 @@ def upsert_daily_quotes(
     workspace = Workspace(spark, output_dir)
     trades = workspace.table("trades", ["trade_date"])
     log = workspace.table("merge_log")
-    for batch, snapshots in _pending_snapshots(data_dir, cutoffs, log):
+
+    def merge(snapshots: DataFrame, batch: merges.Batch) -> None:
         merges.merge_sightings(trades, snapshots, batch)
         merges.log_merge(log, trades, batch)
+
+    _merge_arrivals(_snapshot_stream(spark, data_dir), "loaded_at", cutoffs, log, merge)
     return trades.read().drop("trade_date", "first_step", "winning_step")
 
 
@@ -64,7 +74,7 @@ def refresh_feature_table(
 ) -> DataFrame:
     """Keep the modelling table ``features`` current, rebuilding only the trade dates that a batch changes.
 
-    The deduplicated quotes behind it are stored in ``study_trades``.
+    The quotes behind it, and those that they replaced, are stored in ``study_trades``.
     """
     workspace = Workspace(spark, output_dir)
     underlyings = load_underlyings(spark, data_dir)
@@ -72,9 +82,12 @@ def refresh_feature_table(
     signals = materialize(load_signal_values(spark, data_dir))
     trades = workspace.table("study_trades", ["trade_date"])
     features = workspace.table("features", ["trade_date"])
-    for batch, snapshots in _pending_snapshots(data_dir, cutoffs, features):
-        merges.merge_sightings(trades, study_sightings(snapshots, underlyings, window), batch)
+
+    def merge(snapshots: DataFrame, batch: merges.Batch) -> None:
+        merges.merge_history(trades, study_sightings(snapshots, underlyings, window), batch)
         merges.refresh_features(features, trades, closes, signals, batch)
+
+    _merge_arrivals(_snapshot_stream(spark, data_dir), "loaded_at", cutoffs, features, merge)
     return features.read()
 
 
@@ -90,7 +103,11 @@ def refresh_daily_sentiment(
     lexicon = read_table(spark, data_dir, "sentiment_lexicon")
     scored = workspace.table("article_scores", ["seen_date"])
     daily = workspace.table("daily_statistics", ["seen_date"])
-    for batch, delivered in _pending(data_dir, "news_articles", "landed_at", cutoffs, daily):
-        merges.add_scored_articles(scored, distinct_articles(in_english(delivered)), underlyings, lexicon, batch)
+
+    def merge(delivered: DataFrame, batch: merges.Batch) -> None:
+        merges.add_scored_articles(scored, distinct_articles(delivered), underlyings, lexicon, batch)
         merges.refresh_daily_statistics(daily, scored, batch)
+
+    articles = in_english(stream_table(spark, data_dir, "news_articles"))
+    _merge_arrivals(articles.select("article_id", "title", "seendate", "landed_at"), "landed_at", cutoffs, daily, merge)
     return daily.read()

@@ -11,11 +11,11 @@ from strikemood.operators.news_search import in_lookback
 from strikemood.operators.quotes import QUOTE_COLUMNS, SIGHTING_ORDER, listed_only, study_quotes
 from strikemood.operators.sentiment import ticker_scores
 from strikemood.operators.sizing import broadcast_if_small, spread
-from strikemood.session import materialize
-from strikemood.sources.file_trees import files_fingerprint, passed_over, read_file_tree
+from strikemood.session import materialize, scratch_tables
+from strikemood.sources.file_trees import files_fingerprint, passed_over, read_file_tree, scan_lines
 from strikemood.sources.outputs import Table, Workspace
 from strikemood.sources.signal_sheets import sheet_values
-from strikemood.sources.snapshot_csv import parse_lines
+from strikemood.sources.snapshot_csv import parse_lines, parse_scanned_lines
 from strikemood.sources.split_csv import read_split_files, split_files
 from strikemood.sources.tables import read_table, table_path, with_whole_counts
 from strikemood.study import TRADE_KEY, Lookback, StudyWindow
@@ -26,6 +26,8 @@ Tickers = Sequence[str] | None
 # The tables that one stage of the study hands to the next.
 SNAPSHOTS, SCORE_SHEET, SPLITS = "snapshots", "news_score_sheet", "splits"
 SPLIT_LAYOUT = ("ticker", "split_name")
+# A raw file up to this size is parsed as one row, straight off the scan. A larger one is split among tasks.
+WHOLE_FILE_BYTES = 8 * 2**20
 
 
 def only(rows: DataFrame, column: str, values: Sequence | None) -> DataFrame:
@@ -106,14 +108,17 @@ def load_snapshot_lines(
     Each file is read and parsed once. ``sector`` names a top folder, and ``keyword`` a part of the path in any case.
     """
 
-    def parsed(files: DataFrame) -> DataFrame:
+    def wanted(files: DataFrame) -> DataFrame:
         files = files.filter(F.col("file_path").startswith(f"{sector}/")) if sector else files
-        return parse_lines(files.filter(F.lower("file_path").contains(keyword.lower())) if keyword else files)
+        return files.filter(F.lower("file_path").contains(keyword.lower())) if keyword else files
 
     if not input_root:
-        return materialize(parsed(spread(read_table(spark, data_dir, "snapshot_files"))))
-    lines = materialize(parsed(read_file_tree(spark, input_root, sector)))
-    return lines.unionByName(materialize(parsed(passed_over(spark, input_root, lines, sector))))
+        return materialize(parse_lines(wanted(spread(read_table(spark, data_dir, "snapshot_files")))))
+    with scratch_tables(spark) as store:
+        lines = parse_lines(wanted(read_file_tree(spark, input_root, sector, WHOLE_FILE_BYTES)))
+        large = wanted(scan_lines(spark, input_root, sector, WHOLE_FILE_BYTES + 1))
+        lines = materialize(lines if large.isEmpty() else lines.unionByName(parse_scanned_lines(large, store)))
+    return lines.unionByName(materialize(parse_lines(wanted(passed_over(spark, input_root, lines, sector)))))
 
 
 def load_responses(spark: SparkSession, data_dir: str, tickers: Tickers, lookback: Lookback, table: str) -> DataFrame:

@@ -1,12 +1,17 @@
-"""A folder tree of text files as a table with one row per file. Contents are never shuffled."""
+"""A folder tree of text files as a table with one row per file, or per line. Contents are never shuffled."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strikemood.functions.parsing import is_filled, plain_text
+from strikemood.session import Store
 from strikemood.sources.folders import Folder
+from strikemood.sources.listing import walk_folders
 from strikemood.sources.tables import file_stream
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# Names the part of a file that one task reads.
+FILE_PART = ("file_path", "part_start")
 
 
 def relative_path(spark: SparkSession, root: str, uri: Column | None = None) -> Column:
@@ -21,10 +26,10 @@ def _text() -> Column:
     return F.try_validate_utf8(F.col("content").cast("string")).alias("file_text")
 
 
-def _scan(spark: SparkSession, root: str, top_folder: str | None) -> DataFrame:
+def _scan(spark: SparkSession, root: str, top_folder: str | None, by_line: bool = False) -> DataFrame:
     paths = [root] if top_folder is None else [f"{root}/{top_folder}"] * (top_folder in Folder(spark, root).children())
-    options = {"recursiveFileLookup": True, "ignoreCorruptFiles": True, "ignoreMissingFiles": True}
-    return spark.read.load(paths, "binaryFile", BINARY_FILE_SCHEMA, **options)
+    reader = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=True, ignoreMissingFiles=True)
+    return reader.text(paths, lineSep="\n") if by_line else reader.load(paths, "binaryFile", BINARY_FILE_SCHEMA)
 
 
 def files_fingerprint(spark: SparkSession, *paths: str) -> str:
@@ -34,36 +39,71 @@ def files_fingerprint(spark: SparkSession, *paths: str) -> str:
     return f"{n_files} files with digest {digest}"
 
 
-def file_versions(spark: SparkSession, root: str) -> DataFrame:
-    """The ``path``, ``length`` and ``modificationTime`` of every file that isn't empty. No file is opened."""
-    return _scan(spark, root, None).drop("content")
+def list_file_tree(spark: SparkSession, root: str, top_folder: str | None = None) -> DataFrame:
+    """The ``file_path`` and ``length`` of every file at any depth under the root, or under one of its folders.
+
+    No file is opened. The executors list the folders, unless only Spark can reach them.
+    """
+    if (walked := walk_folders(spark, root, top_folder)) is not None:
+        return walked
+    scan = _scan(spark, root, top_folder)
+    uris = spark.createDataFrame([(uri,) for uri in scan.inputFiles()], "uri string")
+    # A scan passes over empty files, which only its index knows.
+    lengths = scan.select(relative_path(spark, root), "length")
+    return uris.select(relative_path(spark, root, F.col("uri"))).join(lengths, "file_path", "left").fillna(0)
 
 
-def list_file_tree(spark: SparkSession, root: str, top_folder: str | None = None) -> DataFrame:
-    """The ``file_path`` of every file at any depth under the root, or under one of its folders. No file is opened.
+def read_file_tree(
+    spark: SparkSession, root: str, top_folder: str | None = None, max_bytes: int | None = None
+) -> DataFrame:
+    """The ``file_path`` and ``file_text`` of every file that has content, up to ``max_bytes`` if that is given.
 
-    A scan passes over empty files, so this is a view of the listing that Spark holds anyway to plan one.
+    The text is null unless it is UTF-8.
     """
-    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(
-        _scan(spark, root, top_folder)._jdf.inputFiles()
-    )
-    listing = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
-    return DataFrame(listing, spark).select(relative_path(spark, root, F.col("value")))
+    files = _scan(spark, root, top_folder)
+    files = files if max_bytes is None else files.filter(F.col("length") <= max_bytes)
+    return files.select(relative_path(spark, root), _text())
+
 
+def scan_lines(spark: SparkSession, root: str, top_folder: str | None, min_bytes: int) -> DataFrame:
+    """``file_path, part_start, line`` for the files of ``min_bytes`` or more, which Spark splits among tasks.
 
-def read_file_tree(spark: SparkSession, root: str, top_folder: str | None = None) -> DataFrame:
-    """The ``file_path`` and ``file_text`` of every file that has content. The text is null unless it is UTF-8."""
-    return _scan(spark, root, top_folder).select(relative_path(spark, root), _text())
+    A line is null unless it is UTF-8.
+    """
+    lines = _scan(spark, root, top_folder, by_line=True).filter(F.col("_metadata.file_size") >= min_bytes)
+    line = plain_text(F.try_validate_utf8("value")).alias("line")
+    return lines.select(relative_path(spark, root), F.col("_metadata.file_block_start").alias("part_start"), line)
+
+
+def number_lines(scanned: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
+    """The scanned lines with a ``place``, which is null for blank ones, and a row per part of a file.
+
+    A part has its file's first non-blank line as ``header_line``, whether all of the file ``is_readable``, and the
+    ``shift`` that turns its places into numbers from 0 among the file's non-blank lines.
+    """
+    # The counter advances only where it is evaluated, so a part's places have no gaps.
+    lines = store(scanned.withColumn("place", F.when(is_filled(F.col("line")), F.monotonically_increasing_id())))
+    parts = lines.groupBy(*FILE_PART).agg(
+        F.count("place").alias("n_lines"),
+        F.max("place").alias("last"),
+        F.min_by("line", "place").alias("opening"),
+        F.every(F.col("line").isNotNull()).alias("is_readable"),
+    )
+    file = Window.partitionBy("file_path")
+    return lines, parts.select(
+        *FILE_PART,
+        F.min_by("opening", F.when(F.col("n_lines") > 0, F.col("part_start"))).over(file).alias("header_line"),
+        F.every("is_readable").over(file).alias("is_readable"),
+        (F.sum("n_lines").over(file.orderBy("part_start")) - 1 - F.col("last")).alias("shift"),
+    )
 
 
 def passed_over(spark: SparkSession, root: str, read: DataFrame, top_folder: str | None = None) -> DataFrame:
     """The files that aren't among those ``read``. Their text is empty if they are, and null if they failed to open."""
-    lengths = _scan(spark, root, top_folder).select(relative_path(spark, root), "length")
     return (
         list_file_tree(spark, root, top_folder)
         .join(read.select("file_path").distinct(), "file_path", "left_anti")
-        .join(lengths, "file_path", "left")
-        .select("file_path", F.when(F.col("length").isNull(), "").alias("file_text"))
+        .select("file_path", F.when(F.col("length") == 0, "").alias("file_text"))
     )
 
 

@@ -17,6 +17,10 @@ class Folder:
         """The path from the root of its file system, without scheme or host."""
         return self._files.makeQualified(self._path).toUri().getPath()
 
+    def uri(self) -> str:
+        """The folder's whole address, with its scheme and percent-encoded."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def children(self) -> list[str]:
         """The names directly inside the folder."""
         if not self._files.exists(self._path):

@@ -51,6 +51,23 @@ def _settings_for_all_cores(rows: DataFrame) -> dict[str, str]:
     }
 
 
+def write_files(
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str],
+    file_format: str,
+    rebalance: bool = True,
+    mode: str = "error",
+) -> None:
+    """Write ordinary data files, with a folder per value of the partition columns."""
+    settings = {}
+    if partition_by and rebalance:
+        settings = _settings_for_all_cores(rows)
+        rows = rows.hint("rebalance", *partition_by)
+    with default_settings(rows.sparkSession, settings):
+        rows.write.options(**WRITE_OPTIONS[file_format]).partitionBy(*partition_by).save(path, file_format, mode)
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet or CSV table. Values of the first partition column can be replaced one by one.
@@ -140,7 +157,7 @@ class Table:
 
     def _publish(self, rows: DataFrame, kept_folders: list[str], mark: Mark) -> None:
         version = f"version={max(self._versions(), default=0) + 1}"
-        self._write_files(rows, f"{self.path}/{version}")
+        write_files(rows, f"{self.path}/{version}", self.partition_by, self.file_format, self.rebalance)
         folder = Folder(self.spark, f"{self.path}/{version}")
         added = [f"{version}/{name}" for name in folder.children() if "=" in name] if self.partition_by else [version]
         manifest = {
@@ -153,15 +170,6 @@ class Table:
         folder.publish_note(MANIFEST, json.dumps(manifest))
         logger.info("published %s/%s", self.path, version)
 
-    def _write_files(self, rows: DataFrame, path: str) -> None:
-        settings = {}
-        if self.partition_by and self.rebalance:
-            settings = _settings_for_all_cores(rows)
-            rows = rows.hint("rebalance", *self.partition_by)
-        with default_settings(rows.sparkSession, settings):
-            writer = rows.write.options(**WRITE_OPTIONS[self.file_format]).partitionBy(*self.partition_by)
-            writer.save(path, self.file_format)
-
 
 class Workspace:
     """The output folder of a job, with one table per subfolder.

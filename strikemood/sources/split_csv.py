@@ -36,7 +36,7 @@ _FILE_NAME = r"\A([^/]+)_(train|test)\.csv\z"
 def split_files(spark: SparkSession, folder: str, underlyings: DataFrame) -> DataFrame:
     """``file_path, ticker, split_name`` of the files of each listed ticker that has a train file in the folder."""
     parts = {name: F.regexp_extract("file_path", _FILE_NAME, n) for n, name in ((1, "ticker"), (2, "split_name"))}
-    files = list_file_tree(spark, folder).filter(F.col("file_path").rlike(_FILE_NAME)).withColumns(parts)
+    files = list_file_tree(spark, folder).drop("length").filter(F.col("file_path").rlike(_FILE_NAME)).withColumns(parts)
     trained = listed_only(files, underlyings).filter(F.col("split_name") == "train").select("ticker")
     return files.join(trained, "ticker", "left_semi")
 

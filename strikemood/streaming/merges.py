@@ -4,11 +4,11 @@ Each table is marked with the last step that it holds, so applying a batch again
 stopped between two tables catches up on the second. A batch reads and rewrites only the partitions it touches.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strikemood.functions.dates import utc_midnight
@@ -17,16 +17,17 @@ from strikemood.operators.headlines import score_titles, with_seen_date
 from strikemood.operators.news_search import match_tickers
 from strikemood.operators.ordering import first_per_key
 from strikemood.operators.quotes import SIGHTING_ORDER, first_sightings, with_maturity, with_trade_date
-from strikemood.operators.ratios import daily_ratio
+from strikemood.operators.ratios import daily_ratio, side_volumes, volume_ratio
 from strikemood.operators.sentiment import TICKER_DAY, daily_statistics
 from strikemood.operators.sizing import attach
 from strikemood.session import materialize
-from strikemood.sources.file_trees import file_versions
 from strikemood.sources.outputs import Partition, Table
-from strikemood.study import FEATURES, GROUP, LABEL
+from strikemood.study import FEATURES, GROUP, LABEL, TRADE_KEY
 
 # A table of appended changes is rewritten without its outdated rows once in this many batches.
 BATCHES_PER_COMPACTION = 32
+# Each delivery has this many step numbers to itself, so a later run may use other cutoffs.
+MAX_PERIODS = 10_000
 
 
 class Batch(NamedTuple):
@@ -36,37 +37,13 @@ class Batch(NamedTuple):
     number: int
 
 
-def arrival_batches(
-    seen_files: Table, source: str, arrival_column: str, cutoffs: Sequence[date], done: Table
-) -> list[tuple[Batch, Column]]:
-    """The batches that the table ``done`` still lacks, each with its condition on a scan of the source.
-
-    Files that are new or changed since the last call are recorded in ``seen_files`` as one more delivery. Its
-    rows form a batch per period of arrival: before the first UTC cutoff, before each next one, and the rest.
-    """
-    if list(cutoffs) != sorted(cutoffs):
-        raise ValueError("batch cutoffs must be in ascending order")
-    files = file_versions(seen_files.spark, source)
-    if seen_files.exists():
-        files = materialize(files.join(seen_files.read(), files.columns, "left_anti"))
-    if not seen_files.exists() or not files.isEmpty():
-        first_step = seen_files.mark() or 0
-        delivery = {"first_step": F.lit(first_step), "cutoffs": F.lit(list(cutoffs)).cast("array<date>")}
-        # The extra row records a delivery that has no files.
-        listed = files.unionByName(seen_files.spark.range(1).drop("id"), allowMissingColumns=True)
-        seen_files.append(listed.withColumns(delivery), first_step + len(cutoffs) + 1)
-
-    next_step = 0 if done.mark() is None else done.mark() + 1
-    pending = seen_files.read().filter(F.col("first_step") + F.size("cutoffs") >= next_step)
-    deliveries = pending.groupBy("first_step", "cutoffs").agg(F.min(F.unix_micros("modificationTime")))
-    batches = []
-    for first_step, periods, oldest in sorted(deliveries.collect()):
-        # Older files are not even opened. A known file that is newer has only rows that change nothing.
-        is_delivered = F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(oldest or 0))
-        before = [F.col(arrival_column) < utc_midnight(cutoff) for cutoff in periods]
-        for number, (earlier, inside) in enumerate(zip([F.lit(False), *before], [*before, F.lit(True)])):
-            batches.append((Batch(first_step + number, number), is_delivered & ~earlier & inside))
-    return batches
+def by_arrival(
+    delivery: DataFrame, delivery_no: int, arrival_column: str, cutoffs: Sequence[date]
+) -> Iterator[tuple[DataFrame, Batch]]:
+    """A delivery's rows in a batch per period of arrival: before the first UTC cutoff, each next one, and the rest."""
+    before = [F.col(arrival_column) < utc_midnight(cutoff) for cutoff in cutoffs]
+    for number, (earlier, inside) in enumerate(zip([F.lit(False), *before], [*before, F.lit(True)])):
+        yield delivery.filter(~earlier & inside).drop(arrival_column), Batch(delivery_no * MAX_PERIODS + number, number)
 
 
 def _stored(table: Table, partitions: Collection[Partition], like: DataFrame) -> DataFrame:
@@ -80,6 +57,16 @@ def append_once(table: Table, rows: DataFrame, batch_no: int) -> None:
         table.append(rows, batch_no)
 
 
+def append_unseen(table: Table, rows: DataFrame, keys: Sequence[str], batch_no: int) -> None:
+    """Append the rows whose keys the table lacks, nulls matching nulls. The keys must decide a row's partition."""
+    if table.has_batch(batch_no):
+        return
+    if table.exists():
+        known = table.read(table.partitions_of(rows)).select(F.struct(*keys).alias("known"))
+        rows = rows.join(known, F.struct(*keys) == F.col("known"), "left_anti")
+    table.append(rows, batch_no)
+
+
 def add_to_sums(table: Table, sums: DataFrame, keys: Sequence[str], batch_no: int) -> None:
     """Add every column besides the keys to the stored row with the same keys, or insert the row."""
     if table.has_batch(batch_no):
@@ -161,23 +148,44 @@ def refresh_daily_ratio(ratios: Table, quotes: Table, batch_no: int) -> None:
     ratios.write(rows, batch_no)
 
 
-def refresh_features(features: Table, quotes: Table, closes: DataFrame, signal_values: DataFrame, batch: Batch) -> None:
+def merge_history(history: Table, sightings: DataFrame, batch: Batch) -> None:
+    """Keep every sighting that was its trade's earliest after some batch, in a table partitioned by ``trade_date``.
+
+    A row counts from its ``winning_batch`` until the batch ``replaced_in``, which is null for the current one.
+    Batches may come in any order, so a backdated one changes the past as if it had come in time.
+    """
+    if history.has_batch(batch.step):
+        return
+    stamps = {"winning_batch": F.lit(batch.number), "winning_step": F.lit(batch.step)}
+    arrivals = with_trade_date(sightings.withColumns(stamps))
+    days = history.partitions_of(arrivals)
+    candidates = arrivals.unionByName(_stored(history, days, arrivals).drop("replaced_in"))
+    per_batch = first_per_key(candidates, [*TRADE_KEY, "winning_batch"], [*SIGHTING_ORDER, "winning_step"])
+    trade, order = Window.partitionBy(*TRADE_KEY).orderBy("winning_batch"), F.struct(*SIGHTING_ORDER, "winning_batch")
+    winners = per_batch.withColumn("wins", order == F.min(order).over(trade)).filter("wins").drop("wins")
+    history.replace(winners.withColumn("replaced_in", F.lead("winning_batch").over(trade)), days, batch.step)
+
+
+def refresh_features(
+    features: Table, history: Table, closes: DataFrame, signal_values: DataFrame, batch: Batch
+) -> None:
     """Rebuild the modelling rows of the dates that a merged batch changed.
 
     One new trade moves its date's put-call ratio, so a date is always rebuilt whole. ``first_pcr``
-    keeps the ratio as it stood right after the batch that brought a row.
+    is the ratio as it stood right after the batch that brought a row.
     """
     if features.has_batch(batch.step):
         return
-    days = changed_days(quotes, batch.step)
-    arrival = ["trade_date", "winning_batch"]
-    rebuilt = with_features(with_maturity(quotes.read(days)), closes, signal_values).select(
-        "row_id", *GROUP, "trade_date", *FEATURES, LABEL, "winning_batch", F.col("pcr").alias("first_pcr")
-    )
-    earlier = _stored(features, days, rebuilt).select(*arrival, F.col("first_pcr").alias("earlier_pcr")).distinct()
-    first_pcr = F.when(F.col("winning_batch") >= batch.number, F.col("pcr")).otherwise(F.col("earlier_pcr"))
-    rows = attach(rebuilt, earlier, arrival, "left").withColumn("first_pcr", first_pcr)
-    features.replace(rows.select(*rebuilt.columns), days, batch.step)
+    days = changed_days(history, batch.step)
+    sightings = with_maturity(history.read(days))
+    current = sightings.filter(F.col("replaced_in").isNull())
+    moments = current.select("trade_date", F.col("winning_batch").alias("moment")).distinct()
+    counted = F.expr("winning_batch <= moment AND (replaced_in IS NULL OR moment < replaced_in)")
+    volumes = attach(sightings, moments, "trade_date").filter(counted).groupBy(*moments.columns).agg(*side_volumes())
+    ratios = volumes.select("trade_date", F.col("moment").alias("winning_batch"), volume_ratio().alias("first_pcr"))
+    rows = attach(with_features(current, closes, signal_values), ratios, ["trade_date", "winning_batch"])
+    columns = "row_id", *GROUP, "trade_date", *FEATURES, LABEL, "winning_batch", "first_pcr"
+    features.replace(rows.select(*columns), days, batch.step)
 
 
 def add_scored_articles(

@@ -8,7 +8,7 @@ are then those that had landed at its start.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strikemood.operators.quotes import SIGHTING_ORDER, study_sightings
+from strikemood.operators.quotes import SIGHTING_ORDER, study_sightings, with_trade_date
 from strikemood.operators.valuation import mispricing_alerts
 from strikemood.sources import snapshot_csv
 from strikemood.sources.file_trees import stream_file_tree
@@ -60,14 +60,27 @@ def stream_snapshot_files(
 
 
 def stream_dedupe_quotes(
-    spark: SparkSession, data_dir: str, *, pace: Pace = Pace(), output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    pace: Pace = Pace(),
+    memory_seconds: float = 7 * 24 * 3600,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Append each trade to ``new_trades`` when it first arrives, however often or late it shows again."""
-    trades = Workspace(spark, output_dir).table("new_trades")
+    """Append each trade to ``new_trades`` when it first arrives, however often or late it shows again.
+
+    The stream's state holds only the trades seen within about ``memory_seconds``, which absorbs most repeats.
+    All others are looked up in the stored table, on their own trade dates only.
+    """
+    trades = Workspace(spark, output_dir).table("new_trades", ["trade_date"])
     snapshots = stream_table(spark, data_dir, "option_snapshots", pace.files_per_batch)
     sightings = snapshots.select(*TRADE_KEY, "row_id", *GROUP, "snapshot_date", "last_price", "implied_vol")
-    drain(first_arrivals(sightings, TRADE_KEY), trades, pace)
-    return trades.read()
+
+    def store(arrivals: DataFrame, batch_no: int) -> None:
+        merges.append_unseen(trades, with_trade_date(arrivals), TRADE_KEY, batch_no)
+
+    drain(first_arrivals(sightings, TRADE_KEY, memory_seconds), trades, pace, store)
+    return trades.read().drop("trade_date")
 
 
 def stream_latest_quotes(

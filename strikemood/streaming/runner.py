@@ -13,9 +13,13 @@ from strikemood.sources.folders import Folder
 from strikemood.sources.outputs import Table
 from strikemood.streaming.merges import append_once
 
-# No row is ever too late, so state never expires. RocksDB keeps it off the executors' heaps.
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# RocksDB keeps state off the executors' heaps. Expired state goes with the next rows, not in a batch of its own.
+STREAM_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -48,7 +52,7 @@ def drain(stream: DataFrame, table: Table, pace: Pace, store: Callable[[DataFram
 
     trigger = {"processingTime": f"{pace.poll_seconds} seconds"} if pace.poll_seconds else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
-    with default_settings(table.spark, {STATE_STORE_SETTING: ROCKSDB}):
+    with default_settings(table.spark, STREAM_SETTINGS):
         query = writer.start(checkpointLocation=progress)
     try:
         query.awaitTermination()
@@ -59,12 +63,19 @@ def drain(stream: DataFrame, table: Table, pace: Pace, store: Callable[[DataFram
         store(table.spark.createDataFrame([], stream.schema), -1)
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+def first_arrivals(stream: DataFrame, keys: Sequence[str], memory_seconds: float | None = None) -> DataFrame:
     """One row of each key in the micro-batch that first brings it, and nothing for it ever after.
 
     ``dropDuplicates`` would send all copies of a key to one task. An aggregation combines them before
     the shuffle. It tracks the first and last batch time of each key, which agree only for a new one.
+
+    With ``memory_seconds``, the clock is cut into periods of that length, and a period's state is dropped once it
+    is over. A key then passes once per period, and the sink must turn away those that it already holds. The
+    watermark follows the batch time, so no row is ever too late for it.
     """
     stamped = stream.withColumn("first_seen", F.current_timestamp())
+    if memory_seconds is not None:
+        period = F.window("first_seen", f"{memory_seconds} seconds")
+        stamped, keys = stamped.withWatermark("first_seen", "0 seconds").withColumn("period", period), [*keys, "period"]
     seen = first_per_key(stamped, keys, ["first_seen"], last_seen=F.max("first_seen"))
     return seen.filter(F.col("first_seen") == F.col("last_seen")).select(*stream.columns)

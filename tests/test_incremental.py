@@ -7,6 +7,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from strikemood.plans import incremental
 from strikemood.sources.outputs import Table
@@ -85,6 +86,25 @@ def test_a_plain_rerun_takes_in_new_rows_and_equals_a_fresh_build(spark, landing
     assert before != after == tuples(job(spark, landing.path, cutoffs=CUTOFFS))
 
 
+def test_a_backdated_row_changes_the_earlier_ratio_of_a_day_with_later_batches(spark, landing, output_dir):
+    def run(folder):
+        table = incremental.refresh_feature_table(spark, landing.path, cutoffs=CUTOFFS, output_dir=folder)
+        return tuples(table, "row_id", "winning_batch", "first_pcr", "pcr")
+
+    landing.list_tickers("AA").add("option_snapshots", *ON_TIME[:2], *DELAYED)
+    assert run(output_dir) == [(3, 0, 0.5, 0.25), (9, 1, 0.25, 0.25)]
+    landing.add("option_snapshots", sighting(20, contract_symbol="AA251121C00110000", volume=30.0))
+    assert run(output_dir) == run(None) == [(3, 0, 0.125, 0.1), (9, 1, 0.1, 0.1), (20, 0, 0.125, 0.1)]
+
+
+def test_a_merge_starts_on_an_empty_table_and_may_change_its_cutoffs(spark, landing, output_dir):
+    assert incremental.upsert_daily_quotes(spark, landing.path, cutoffs=CUTOFFS, output_dir=output_dir).count() == 0
+    for rows, cutoffs in ((ON_TIME, CUTOFFS), (DELAYED, [])):
+        landing.add("option_snapshots", *rows)
+        trades = incremental.upsert_daily_quotes(spark, landing.path, cutoffs=cutoffs, output_dir=output_dir)
+    assert column(trades, "row_id") == [3, 4, 9]
+
+
 def test_a_rerun_opens_no_file_that_it_has_merged(spark, landing, output_dir):
     incremental.upsert_daily_quotes(
         spark, landing.add("option_snapshots", *ON_TIME).path, cutoffs=[], output_dir=output_dir
@@ -155,6 +175,27 @@ def test_every_trade_of_the_landed_snapshots_is_emitted_once_as_one_of_its_rows(
     assert len(found) == len({row[:2] for row in found}) == len({row[:2] for row in stored})
 
 
+def test_state_stays_bounded_over_many_batches_and_a_very_late_repeat_is_still_not_emitted(spark, landing, monkeypatch):
+    state_sizes, stop = [], StreamingQuery.stop
+
+    def record_then_stop(query):
+        state_sizes.extend(progress.stateOperators[0].numRowsTotal for progress in query.recentProgress)
+        stop(query)
+
+    monkeypatch.setattr(StreamingQuery, "stop", record_then_stop)
+    oldest = [*ON_TIME, sighting(5, contract_symbol=None, last_trade_ts=None)]
+    landing.add("option_snapshots", *oldest)
+    for first in range(100, 400, 50):
+        landing.add("option_snapshots", *(sighting(n, contract_symbol=f"C{n}") for n in range(first, first + 50)))
+    landing.add("option_snapshots", *({**row, "row_id": 999} for row in oldest), sighting(6, contract_symbol="new"))
+    for order, file in enumerate(sorted(Path(landing.path).glob("option_snapshots.parquet/*"))):
+        os.utime(file, (order, order))
+
+    trades = quote_streams.stream_dedupe_quotes(spark, landing.path, pace=Pace(files_per_batch=1), memory_seconds=0.01)
+    assert column(trades, "row_id") == [2, 3, 4, 5, 6, *range(100, 400)]
+    assert len(state_sizes) == 8 and max(state_sizes) == 100
+
+
 def test_a_polling_stream_takes_files_that_land_while_it_runs(spark, landing, output_dir):
     def wait_for_batch(batch_no):
         deadline = time.monotonic() + 120
