@@ -134,7 +134,7 @@ class Network:
     learning_rate: float = 0.003
     batch_size: int = 32
     n_epochs: int = 50
-    sync_steps: int = 64
+    sync_steps: int = 32
     shard_rows: int = 4096
 
     def __post_init__(self) -> None:

@@ -27,6 +27,8 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.broadcast.blockSize", "128k")
+        .config("spark.shuffle.checksum.enabled", "false")
         .config("spark.sql.artifact.isolation.enabled", "false")
         # Far from UTC, so that any dependence on the session's zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")

@@ -10,6 +10,7 @@ import pytest
 
 from strikemood.models.ablation import Ablation
 from strikemood.models.budget import Budget
+from strikemood.models.learners import Boosting
 from strikemood.plans import features, full_study, news, preparation, pricing, snapshots
 from tests.helpers import LEXICON, assert_same_rows, column, tuples, utc, written
 from tests.samples import rmse
@@ -95,8 +96,9 @@ def test_the_full_study_finds_a_planted_news_signal_and_a_restart_redoes_nothing
     study.add("study_chains", {"fetch_id": 1, "ticker": "A", "snapshot_date": DAYS[0], "calls": lone, "puts": lone})
     search = {"response_id": 1, "request_id": 1, "ticker": "A", "window_start": DAYS[0], "window_end": DAYS[1]}
     study.add("study_responses", {**search, "attempt_no": 1, "http_status": 500})
-    budget = Budget(n_trials=2, forest_trees=8, forest_depth=4, boosting_rounds=8, boosting_depth=2, network_layers=2)
-    options = {"settings": Ablation(["none", "GS", "SC"], budget), "output_dir": output_dir}
+    budget = Budget(n_trials=2, forest_trees=8, forest_depth=4, boosting_rounds=2, boosting_depth=2, network_layers=2)
+    ablation = Ablation(["none", "GS", "SC"], budget)
+    options = {"settings": ablation, "boosting": Boosting(n_rounds=5), "output_dir": output_dir}
     ranking = full_study.run_full_study(spark, study.path, **options)
     counts = "n_quotes", "n_with_news", "mean_sc", "n_train", "n_scored", "baseline_rmse"
     unscored = tuples(ranking.filter("ticker = 'A'"), *counts, "rmse", "model_rank")

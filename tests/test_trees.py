@@ -97,6 +97,14 @@ def test_boosting_stops_when_the_train_error_no_longer_falls(spark, landing, out
     assert tuples(written(spark, output_dir, "boosting_rounds"), "n_rounds", "best_round") == [(5, 1)]
 
 
+def test_boosting_runs_all_five_hundred_rounds_while_the_train_error_falls(spark, landing):
+    landing.add("pricing_samples", *planted_samples(100))
+    curve = learners.trace_boosting_rounds(spark, landing.path, settings=Boosting(max_depth=1, row_share=1.0))
+    errors = [error for _, error in tuples(curve, "round_no", "train_rmse")]
+    assert len(errors) == 500 and errors == sorted(errors, reverse=True)
+    assert column(curve.filter("is_best"), "round_no") == [500]
+
+
 def test_each_round_removes_the_learning_rates_share_of_what_all_earlier_ones_leave(spark, landing):
     def two_steps(row):
         large, small = row["sample_id"] % 2, row["sample_id"] // 2 % 2
