@@ -25,6 +25,8 @@ from strikemood.session import materialize
 
 # Items are sent to the executors in blocks of about this many shingles, each searched in one pass over the corpus.
 BLOCK_SHINGLES = 4_000_000
+# A line of this many words identifies its item on its own (Brown et al., 2020).
+MIN_LINE_WORDS = 13
 _LEAKS = "key struct<doc_id: long, text_hash: long>, item_id long, n_shared long, containment double"
 
 
@@ -88,6 +90,17 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, width: int = 5, thresho
     return join_lookup(rows, contaminated, ["key"], "left_anti", salt_by=None).select("doc.*")
 
 
+def with_main_lines(items: DataFrame) -> DataFrame:
+    """The items, and under its item's id any long line that holds most, but not all, of the item's words.
+
+    Line deduplication can strip an item's instruction from a text and leave its question. This still finds that text.
+    """
+    lines = items.select("item_id", "text", F.explode(F.split("text", "\n")).alias("line"))
+    own, whole = (F.regexp_count(name, F.lit(r"\S+")) for name in ("line", "text"))
+    main = lines.filter((own >= MIN_LINE_WORDS) & (2 * own > whole) & (own < whole))
+    return items.select("item_id", "text").union(main.select("item_id", "line"))
+
+
 def _words(texts: pa.Array) -> Ragged:
     return arrays.word_hashes(pc.utf8_lower(texts), arrays.ALPHANUMERIC)
 

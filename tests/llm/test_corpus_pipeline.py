@@ -7,7 +7,7 @@ import pytest
 import corpus_pipeline
 from strikemood.llm.documents import DOCUMENT_COLUMNS, SCHEMAS, read_corpus_table
 from strikemood.session import materialize
-from tests.llm.corpus import Prose, with_clashing_columns
+from tests.llm.corpus import Prose, bag, with_clashing_columns
 
 
 def land(spark, folder, **tables):
@@ -64,6 +64,20 @@ def test_a_copy_with_a_word_or_two_changed_in_each_line_is_removed_whole(spark,
         assert sorted(map(tuple, docs.collect())) == rows[: len(originals)]
 
 
+def test_a_whole_run_drops_an_item_that_lost_a_line_and_keeps_odd_rows(spark, tmp_path):
+    prose = Prose()
+    instruction, question = prose.text(12), prose.text(30)
+    texts = {
+        1: f"{instruction}\n{prose.text(50)}",
+        2: f"{prose.text(80)}\n{instruction}\n{question}",
+        3: "\n".join(prose.text(30) for _ in range(2000)),
+        None: prose.text(40),
+    }
+    rows = [(doc_id, text, "en", "s0", len(text)) for doc_id, text in texts.items()]
+    folder = land(spark, tmp_path, documents=rows + rows[:1], benchmark=[(1, f"{instruction}\n{question}")])
+    assert bag(corpus_pipeline.run(spark, folder).drop("copy_no")) == bag([row for row in rows if row[0] != 2])
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     mix = corpus_pipeline.run(spark, land(spark, tmp_path))
     assert mix.columns == [*DOCUMENT_COLUMNS, "copy_no"] and mix.count() == 0
