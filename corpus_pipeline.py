@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the input tables.
 All but the last return the columns of ``documents``, and other columns are dropped. A document with a null
-or blank text passes every filter, and an empty table gives an empty one.
+or blank text passes every filter, and an empty table gives an empty one. Texts of any length are read whole.
+A null id counts as the smallest. Repeated rows fare alike, except that the stage for near copies keeps only one.
 """
 
 import argparse
@@ -35,8 +36,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that hold 0.8 or more of the five-word shingles of an item of the folder's benchmark."""
-    items = read_corpus_table(spark, data_dir, "benchmark")
+    """Drop the documents that hold 0.8 or more of the five-word shingles of an item of the folder's benchmark.
+
+    An item's main line counts as the item, since line deduplication may have taken its other lines away.
+    """
+    items = decontamination.with_main_lines(read_corpus_table(spark, data_dir, "benchmark"))
     return decontamination.drop_contaminated(docs.select(*DOCUMENT_COLUMNS), items)
 
 
