@@ -122,8 +122,9 @@ def fit_toxicity(
     """Learn from the documents that ``labels`` (``doc_id, toxic``) marks 0 or 1; where it says both, 1 holds.
 
     At most ``max_examples`` labelled documents are used, chosen by a hash, and only one of any near copies among
-    them. The ``max_words`` most telling words may enter the lexicon. The tail and the logistic function are fitted
-    to scores from lexicons that never saw the scored text. Without words of both classes, every score is 0.
+    them. Every telling word enters the lexicon, and more than ``max_words`` of them are an error. The tail and the
+    logistic function are fitted to scores from lexicons that never saw the scored text. Without words of both
+    classes, every score is 0.
     """
     known = labels.filter(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("long").alias("toxic"))
     chosen = known.orderBy(F.xxhash64("doc_id")).limit(max_examples)
@@ -135,7 +136,9 @@ def fit_toxicity(
         if not totals.sum(axis=0).all():
             nothing = pd.Series(index=pd.Index([], np.int64), dtype=float)
             return ToxicityModel(Lexicon(nothing, nothing, -1.0), CleanTail(1.0, 0.0), -np.inf, 0.0)
-        telling = _telling_words(counts, totals[:, 1].sum() / totals.sum(), max_words).toArrow()
+        telling = _telling_words(counts, totals[:, 1].sum() / totals.sum(), max_words + 1).toArrow()
+        if telling.num_rows > max_words:
+            raise ValueError(f"over {max_words} words are telling; raise max_words or lower max_examples")
 
         cells = arrays.from_arrow(telling["cells"]).values.reshape(-1, N_FOLDS, 2)
         whole, whole_totals = cells.sum(axis=1), totals.sum(axis=0)

@@ -90,3 +90,10 @@ def test_too_few_labels_find_no_passage(spark, known):
     docs = with_clashing_columns(documents(spark, ODD_ROWS))
     scores = score_toxicity(docs, fit_toxicity(docs, labels(spark, known))).collect()
     assert all(row.score < 0.5 and not row.passages for row in scores)
+
+
+def test_a_lexicon_that_outgrows_its_bound_is_an_error(spark):
+    prose = Prose()
+    rows = [(n, prose.text(30) + f" {' '.join(INSULTS)}" * (n % 10 == 0)) for n in range(200)]
+    with pytest.raises(ValueError, match="max_words"):
+        fit_toxicity(documents(spark, rows), labels(spark, [(n, int(n % 10 == 0)) for n, _ in rows]), max_words=2)
