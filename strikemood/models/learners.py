@@ -1,7 +1,6 @@
 """The settings of the three kinds of learner, and the ranges that a search draws them from."""
 
 import json
-import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Any, ClassVar

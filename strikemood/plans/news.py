@@ -21,7 +21,6 @@ from strikemood.plans.inputs import (
     load_study_quotes,
     load_ticker_scores,
     load_underlyings,
-    only,
 )
 from strikemood.sources import news_responses, signal_sheets
 from strikemood.sources.outputs import Workspace
