@@ -3,9 +3,14 @@
 A long token is tested against uniformly random strings of its own encoding and length. For real keys the
 resulting p-value is uniform, while identifiers and paths pile up near zero. That surplus, measured over the
 whole corpus (after Storey, 2002), tells for each encoding and length how high a p-value must be.
+
+Some words have a high p-value too. So a token is also weighed against a model of ordinary tokens. That likelihood
+ratio is an e-value, and the e-BH procedure (Wang and Ramdas, 2022) tells how high it must be in turn. An encoding
+and length without keys thus need not have any discovery.
 """
 
 import re
+from collections import Counter
 from collections.abc import Callable
 from functools import cache
 from string import ascii_lowercase, ascii_uppercase, digits
@@ -48,15 +53,21 @@ _UNTESTED = ("number",)
 # and a vowel.
 _LETTER_COUNTS = (80, 17, 33, 40, 127, 20, 20, 35, 78, 4, 10, 45, 27, 72, 68, 23, 4, 65, 68, 75, 38, 12, 12, 3, 12, 6)
 _VOWEL_CHANCES = (0.58, 0.17)
+# In words, identifiers and paths, roughly how often a sign, a digit, a small letter and a capital (the rows) are
+# followed by each of the four.
+_CLASS_CHANCES = ((0.05, 0.15, 0.55, 0.25), (0.15, 0.65, 0.1, 0.1), (0.07, 0.02, 0.82, 0.09), (0.05, 0.02, 0.53, 0.4))
 MIN_LENGTH = 16
 # Tokens are runs of the first set of bytes. Where one isn't random, its runs of the second are tested too.
 _TOKEN_BYTES = [bytes(chr(byte) in ALPHABETS["base62"] + signs for byte in range(256)) for signs in ("+/-_", "")]
-# P-values are counted in this many equal bins. A token in the lowest is never a secret.
+# P-values are counted in this many equal bins. A token in the lowest has failed the tests and is never a secret.
 _BINS = 100
+# Evidence is counted in bins too, up to more than any number of tokens could ask for.
+_BINS_PER_NAT, _MAX_EVIDENCE = 10, 100
 # The statistic is ranked among this many simulated strings. Beyond this length its distribution no longer changes.
 _SIMULATIONS = 2000
 _SIMULATED_LENGTH = 256
-_SPANS = "array<struct<kind: string, start: long, end: long, encoding: string, p_value: double>>"
+_SPANS = "array<struct<kind: string, start: long, end: long, encoding: string, p_value: double, evidence: double>>"
+_FAILED = "array<struct<encoding: string, length: long, n: long>>"
 
 # The sorted statistics of random strings of an encoding and a length.
 Yardstick = Callable[[str, int], np.ndarray]
@@ -66,8 +77,8 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
     """``doc_id, spans`` for every row, each span with its ``kind`` and its ``start`` and ``end`` in code points.
 
     Matches of ``PATTERNS`` are leftmost and don't overlap within their kind; they always count. A token that no
-    match covers is of kind ``random``, with its ``encoding`` and ``p_value``, if that reaches the cutoff of its
-    encoding and length. Spans are ordered by start, and then as ``KINDS``. The secrets' text is not returned.
+    match covers is of kind ``random``, with its ``encoding``, ``p_value`` and ``evidence``, if both reach the cutoffs
+    of its encoding and length. Spans are ordered by start, and then as ``KINDS``. The secrets' text is not returned.
 
     A null text has no spans. Null ids and repeated rows pass through; other columns are ignored.
     A text of any length is read whole, and an empty table gives an empty result.
@@ -81,15 +92,18 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
         return simulated[key]
 
     def scan(batch: pa.RecordBatch) -> dict:
-        return {"doc_id": batch["doc_id"], "spans": _scan_batch(batch["text"], yardstick)}
+        spans, failed = _scan_batch(batch["text"], yardstick)
+        # Only the corpus's total matters, so the first row carries the counts of its whole batch.
+        tallies = [[] if row else [(*key, n) for key, n in failed.items()] for row in range(len(spans))]
+        return {"doc_id": batch["doc_id"], "spans": spans, "failed": tallies}
 
-    found = materialize(arrays.map_texts(docs, scan, f"doc_id long, spans {_SPANS}"))
-    # There are a few encodings and at most 31 bands of length.
-    cutoffs = dict(_cutoffs(found, false_discovery_rate).collect())
-    lowest_bin = F.map_from_arrays(F.lit(list(cutoffs)), F.lit(list(cutoffs.values()))).cast("map<string, long>")
+    found = materialize(arrays.map_texts(docs, scan, f"doc_id long, spans {_SPANS}, failed {_FAILED}"))
+    least_p, least_evidence = _p_cutoffs(found, false_discovery_rate), _evidence_cutoffs(found, false_discovery_rate)
 
     def counts(span: Column) -> Column:
-        return (span["kind"] != "random") | (_bin(span) >= lowest_bin[_stratum(span)])
+        stratum = _stratum_of(span)
+        is_discovered = (_p_bin(span) >= least_p[stratum]) & (_evidence_bin(span) >= least_evidence[stratum])
+        return (span["kind"] != "random") | is_discovered
 
     return found.select("doc_id", F.filter("spans", counts).alias("spans"))
 
@@ -104,7 +118,7 @@ def randomness_statistic(symbols: np.ndarray, alphabet: str) -> np.ndarray:
     (n_rows, length), size = symbols.shape, len(alphabet)
     cells = symbols + size * np.arange(n_rows)[:, None]
     counts = np.bincount(cells.ravel(), minlength=n_rows * size).reshape(-1, size)
-    class_of = np.array([symbol.isdigit() + 2 * symbol.islower() + 3 * symbol.isupper() for symbol in alphabet])
+    class_of = _classes(alphabet)
     classes = class_of[:, None] == np.unique(class_of)
 
     def chi_squared(observed: np.ndarray, expected: np.ndarray | float) -> np.ndarray:
@@ -116,19 +130,40 @@ def randomness_statistic(symbols: np.ndarray, alphabet: str) -> np.ndarray:
     products = centred[:, 1:] * centred[:, :-1]
     runs = np.sign(products).sum(axis=1) ** 2 / (length - 1)
     serial_correlation = products.sum(axis=1) ** 2 / (length - 1)
-    wordiness = (2 * np.maximum(_language_log_odds(symbols), 0)) ** 2 if alphabet.isalpha() else 0
+    wordiness = (2 * np.maximum(_letter_log_odds(symbols).sum(axis=1), 0)) ** 2 if alphabet.isalpha() else 0
     return uniformity + balance + runs + serial_correlation + wordiness
 
 
-def _language_log_odds(symbols: np.ndarray) -> np.ndarray:
-    """How much likelier each row of letters is as a word, with common letters and vowels between, than at random."""
+def key_evidence(symbols: np.ndarray, alphabet: str) -> np.ndarray:
+    """The logarithm of how much likelier each row of symbol numbers is as a random key than as an ordinary token.
+
+    An ordinary token tends to stay in a class of characters, and its letters follow each other as in language.
+    """
+    class_of = _classes(alphabet)
+    sizes = np.bincount(class_of, minlength=len(_CLASS_CHANCES))
+    chances = np.array(_CLASS_CHANCES) * (sizes > 0)
+    chances /= chances.sum(axis=1, keepdims=True)
+    classes = class_of[symbols]
+    of_classes = np.log(chances[classes[:, :-1], classes[:, 1:]]).sum(axis=1) - np.log(np.count_nonzero(sizes))
+    letters = np.array([ascii_lowercase.find(symbol.lower()) for symbol in alphabet])[symbols]
+    as_letter = _letter_log_odds(letters) - np.log(len(ascii_lowercase))
+    in_classes = np.where(letters >= 0, as_letter, -np.log(sizes[classes])).sum(axis=1)
+    return -symbols.shape[1] * np.log(len(alphabet)) - of_classes - in_classes
+
+
+def _classes(alphabet: str) -> np.ndarray:
+    return np.array([symbol.isdigit() + 2 * symbol.islower() + 3 * symbol.isupper() for symbol in alphabet])
+
+
+def _letter_log_odds(symbols: np.ndarray) -> np.ndarray:
+    """How much likelier each letter of a row is in a word, with common letters and vowels between, than at random."""
     letters, counts = symbols % len(ascii_lowercase), np.array(_LETTER_COUNTS)
     is_vowel = np.array([letter in "aeiouy" for letter in ascii_lowercase], np.int8)
     share_of_class = counts / np.bincount(is_vowel, counts)[is_vowel]
     vowels = is_vowel[letters]
     vowel_chance = np.insert(np.array(_VOWEL_CHANCES)[vowels[:, :-1]], 0, counts @ is_vowel / counts.sum(), axis=1)
     chances = np.where(vowels, vowel_chance, 1 - vowel_chance) * share_of_class[letters]
-    return np.log(chances * len(ascii_lowercase)).sum(axis=1)
+    return np.log(chances * len(ascii_lowercase))
 
 
 def _simulate(encoding: str, length: int) -> np.ndarray:
@@ -137,73 +172,117 @@ def _simulate(encoding: str, length: int) -> np.ndarray:
     return np.sort(randomness_statistic(symbols, alphabet))
 
 
-def _scan_batch(texts: pa.Array, yardstick: Yardstick) -> list[list[tuple]]:
+def _scan_batch(texts: pa.Array, yardstick: Yardstick) -> tuple[list[list[tuple]], Counter[tuple[str, int]]]:
+    """The spans of each text, and how many tokens of each encoding and length failed the tests."""
     spans: list[list[tuple]] = [[] for _ in range(len(texts))]
     for kind, pattern, min_length in PATTERNS:
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
             matches = re.finditer(pattern, texts[row].as_py(), re.ASCII)
             spans[row] += [
-                (kind, *each.span(), None, None) for each in matches if len(each[each.re.groups]) >= min_length
+                (kind, *each.span(), None, None, None) for each in matches if len(each[each.re.groups]) >= min_length
             ]
 
     @cache
     def matched(row: int) -> np.ndarray:
         inside = np.zeros(data.sizes[row], np.bool_)
-        for _, start, end, _, _ in spans[row]:
+        for _, start, end, *_ in spans[row]:
             inside[start:end] = True
         return inside
 
-    data = arrays.text_bytes(texts)
+    data, failed, earlier = arrays.text_bytes(texts), Counter(), ([], [])
     for members in _TOKEN_BYTES:
         starts, ends = arrays.find_runs(data, members)
         is_long = ends - starts >= MIN_LENGTH
-        encodings, p_values = _test_tokens(data.values, starts[is_long], (ends - starts)[is_long], yardstick)
+        starts, ends = starts[is_long], ends[is_long]
+        is_new = ~(np.isin(starts, earlier[0]) & np.isin(ends, earlier[1]))
+        starts, ends = earlier = starts[is_new], ends[is_new]
+        encodings, p_values, evidence = _test_tokens(data.values, starts, ends - starts, yardstick)
         passed = p_values >= 1 / _BINS
-        places = arrays.code_point_spans(data, starts[is_long][passed], ends[is_long][passed])
-        for row, start, end, encoding, p_value in zip(*places, encodings[passed], p_values[passed]):
+        failed.update(zip(encodings[~passed], (ends - starts)[~passed].tolist()))
+        places = arrays.code_point_spans(data, starts[passed], ends[passed])
+        for row, start, end, *outcome in zip(*places, encodings[passed], p_values[passed], evidence[passed]):
             if not matched(row)[start:end].all():
                 matched(row)[start:end] = True
-                spans[row].append(("random", start, end, encoding, p_value))
-    return [sorted(own, key=lambda span: span[1]) for own in spans]
+                spans[row].append(("random", start, end, *outcome))
+    return [sorted(own, key=lambda span: span[1]) for own in spans], failed
 
 
 def _test_tokens(
     data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, yardstick: Yardstick
-) -> tuple[np.ndarray, np.ndarray]:
-    """The encoding of each token, and the share of random strings that look less random than it does."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each token's encoding, the share of random strings that look less random than it does, and its evidence."""
     token, place = arrays.expand(lengths)
     tokens = Ragged(data[starts[token] + place], arrays.offsets_of(lengths))
-    encodings, p_values = np.full(len(starts), "", object), np.zeros(len(starts))
+    encodings, p_values, evidence = np.full(len(starts), "", object), np.zeros(len(starts)), np.zeros(len(starts))
     for encoding, alphabet in ALPHABETS.items():
         symbols = np.array([alphabet.find(chr(byte)) for byte in range(128)], np.int8)[tokens.values]
         fits = (encodings == "") & (np.minimum.reduceat(symbols, tokens.offsets[:-1]) >= 0)
         encodings[fits] = encoding
         for length in () if encoding in _UNTESTED else np.unique(lengths[fits]):
             alike = np.flatnonzero(fits & (lengths == length))
-            statistics = randomness_statistic(symbols[tokens.offsets[alike, None] + np.arange(length)], alphabet)
+            rows = symbols[tokens.offsets[alike, None] + np.arange(length)]
+            statistics, evidence[alike] = randomness_statistic(rows, alphabet), key_evidence(rows, alphabet)
             p_values[alike] = 1 - np.searchsorted(yardstick(encoding, int(length)), statistics) / _SIMULATIONS
-    return encodings, p_values
+    return encodings, p_values, evidence
 
 
-def _bin(span: Column) -> Column:
+def _p_bin(span: Column) -> Column:
     return F.floor(span["p_value"] * _BINS + 1e-9)
 
 
-def _stratum(span: Column) -> Column:
+def _evidence_bin(span: Column) -> Column:
+    return F.floor(F.least(F.greatest(span["evidence"], F.lit(-_MAX_EVIDENCE)), F.lit(_MAX_EVIDENCE)) * _BINS_PER_NAT)
+
+
+def _stratum(encoding: Column, length: Column) -> Column:
     """The encoding and the power of two of the length. The tests tell long tokens apart far better than short ones."""
-    return F.concat_ws(" ", span["encoding"], F.floor(F.log2(span["end"] - span["start"] + 0.5)))
+    return F.concat_ws(" ", encoding, F.floor(F.log2(length + 0.5)))
+
 
+def _stratum_of(span: Column) -> Column:
+    return _stratum(span["encoding"], span["end"] - span["start"])
 
-def _cutoffs(found: DataFrame, false_discovery_rate: float) -> DataFrame:
+
+def _histogram(found: DataFrame, bin_of: Callable[[Column], Column]) -> DataFrame:
+    """``stratum, bin, count`` of the tokens that passed the tests."""
+    span = F.col("span")
+    passed = found.select(F.explode("spans").alias("span")).filter(span["kind"] == "random")
+    return passed.groupBy(_stratum_of(span).alias("stratum"), bin_of(span).alias("bin")).count()
+
+
+def _lowest_bins(bins: DataFrame, is_enough: Column) -> Column:
+    """A constant map from strata to their cutoffs. There are a few encodings and at most 31 bands of length."""
+    enough = bins.withColumn("is_enough", is_enough).filter("is_enough")
+    cutoffs = dict(enough.groupBy("stratum").agg(F.min("bin")).collect())
+    return F.map_from_arrays(F.lit(list(cutoffs)), F.lit(list(cutoffs.values()))).cast("map<string, long>")
+
+
+def _p_cutoffs(found: DataFrame, false_discovery_rate: float) -> Column:
     """Per stratum, the lowest bin from which on the surplus over random tokens stays within the rate.
 
     The upper half of the bins tells how many random tokens each bin may hold, allowing two standard deviations.
     """
-    tested = found.select(F.explode("spans").alias("span")).filter(F.col("span.kind") == "random")
-    bins = tested.groupBy(_stratum(F.col("span")).alias("stratum"), _bin(F.col("span")).alias("bin")).count()
     stratum, middle = Window.partitionBy("stratum"), _BINS // 2
     n_high = F.sum(F.when(F.col("bin") >= middle, F.col("count")).otherwise(0)).over(stratum)
     n_random = (n_high + 2 * F.sqrt(n_high) + 2) * (_BINS - F.col("bin")) / middle
     n_discovered = F.sum("count").over(stratum.orderBy(F.desc("bin")))
     is_enough = (F.col("bin") >= middle) | (n_discovered - n_random <= n_discovered * false_discovery_rate)
-    return bins.withColumn("is_enough", is_enough).filter("is_enough").groupBy("stratum").agg(F.min("bin"))
+    return _lowest_bins(_histogram(found, _p_bin), is_enough)
+
+
+def _evidence_cutoffs(found: DataFrame, false_discovery_rate: float) -> Column:
+    """The lowest bin of evidence that counts, for each stratum that has discoveries.
+
+    Among ``n`` ordinary tokens, the ``k`` strongest count if each has a likelihood ratio of ``n / (k * rate)`` or
+    more. A first stage takes all tested tokens for ordinary, and a second only those that the first didn't discover
+    (after Benjamini, Krieger and Yekutieli, 2006).
+    """
+    failed = found.select(F.inline("failed")).groupBy(_stratum(F.col("encoding"), F.col("length")).alias("stratum"))
+    failed = failed.agg(F.sum("n").alias("count")).withColumn("bin", F.lit(-_MAX_EVIDENCE * _BINS_PER_NAT))
+    stratum = Window.partitionBy("stratum")
+    n_discovered = F.sum("count").over(stratum.orderBy(F.desc("bin")))
+    n_bearable = n_discovered * false_discovery_rate * F.exp(F.col("bin") / _BINS_PER_NAT)
+    sums = {"n_tested": F.sum("count").over(stratum), "n_discovered": n_discovered, "n_bearable": n_bearable}
+    bins = _histogram(found, _evidence_bin).unionByName(failed).withColumns(sums)
+    n_keys = F.max(F.when(F.col("n_tested") <= F.col("n_bearable"), F.col("n_discovered")).otherwise(0)).over(stratum)
+    return _lowest_bins(bins, F.col("n_tested") - n_keys <= F.col("n_bearable"))
