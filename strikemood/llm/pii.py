@@ -50,6 +50,8 @@ def fit_span_model(annotated: DataFrame, n_trees: int = 12, max_depth: int = 5,
 
     A quarter of the texts is held out of the fit. On these, each kind gets the threshold with the fewest
     errors, a missed span counting ``miss_cost`` times as much as a false one.
+
+    Without any candidate to learn from, as in an empty table, the model selects only the spans that are certain.
     """
     proposed = annotated.select("text", "spans", F.explode(candidates(whole_text())).alias("span"))
     span = F.col("span")
@@ -65,6 +67,8 @@ def fit_span_model(annotated: DataFrame, n_trees: int = 12, max_depth: int = 5,
     )
     with scratch_tables(annotated.sparkSession) as store:
         examples = store(examples)
+        if examples.filter(~F.col("held_out")).isEmpty():
+            return SpanModel((0.0,), dict.fromkeys(KINDS, 1.0))
         learner = GBTClassifier(
             maxIter=n_trees, maxDepth=max_depth, stepSize=0.4, minInstancesPerNode=5, checkpointInterval=-1, seed=42
         )

@@ -52,6 +52,13 @@ def test_the_whole_corpus(spark, data_dir, corpus, model, monkeypatch):
     assert bag(queries.scan_personal_data(spark, data_dir).drop("spans")) == bag(expected)
 
 
+def test_a_model_of_an_empty_table_selects_only_certain_spans(spark):
+    untrained = pii.fit_span_model(synthetic_annotations(spark).limit(0))
+    text = "Write to nobody@example.org or call 555 010 4477."
+    (row,) = scanned(spark, untrained, [text])
+    assert [(span["kind"], span["start"], span["end"]) for span in row["spans"]] == [("email", 9, 27)]
+
+
 def test_certain_spans_on_jumbled_pieces_and_very_long_runs(spark, model):
     pieces = [
         "a@b.c",
