@@ -24,7 +24,7 @@ from strikemood.study import ALL_SIGNALS, FEATURES, GROUP, LABEL
 MODELS, STATISTICS = "models", "model_statistics"
 _MODEL_COLUMNS = """ticker string, option_type string, family string, settings string,
     min_price double, max_price double, folder string"""
-_MODEL_TYPES = {Forest.family: RandomForestRegressionModel, Boosting.family: GBTRegressionModel}
+MODEL_TYPES = {Forest.family: RandomForestRegressionModel, Boosting.family: GBTRegressionModel}
 
 
 def _relative_inputs(filled: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def price_with_saved_models(quotes: DataFrame, store: Workspace) -> DataFrame:
     )
 
     def price(saved: Row) -> DataFrame:
-        model = _MODEL_TYPES[saved.family].load(f"{store.path}/{saved.folder}")
+        model = MODEL_TYPES[saved.family].load(f"{store.path}/{saved.folder}")
         relative = with_predictions(model, inputs(saved.asDict()), ALL_SIGNALS, (saved.min_price, saved.max_price))
         return relative.selectExpr(*columns, "true AS has_model", "predicted_price * unit AS predicted_price")
 
