@@ -1,13 +1,15 @@
 """Segment search against its definition, and the model on held-out labels. The insults are made up for the tests."""
 
+import math
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from strikemood.llm import queries
+from strikemood.llm import queries, toxicity
 from strikemood.llm.documents import read_corpus_table
 from strikemood.llm.toxicity import drop_toxic, fit_toxicity, maximal_segments, score_toxicity
 from tests.llm.corpus import ODD_ROWS, Prose, bag, documents, with_clashing_columns
@@ -64,6 +66,31 @@ def test_held_out_labels_of_the_whole_corpus_are_predicted(spark, data_dir, corp
     assert outcomes[outcomes[:, 0] == 1, 1].mean() > 0.8 and outcomes[outcomes[:, 0] == 0, 1].mean() < 0.06
 
 
+def test_held_out_labels_never_reach_the_fit(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(toxicity, "fit_toxicity", lambda docs, known: known)
+    given = read_corpus_table(spark, data_dir, "labels").collect()
+    expected = [tuple(row) for row in given if zlib.crc32(str(row.doc_id).encode()) % 5]
+    assert bag(queries.fit_corpus_toxicity(spark, data_dir)) == bag(expected) and len(expected) < len(given)
+
+
+def test_scores_equal_a_recount_over_all_segments(spark, model):
+    def recount(text):
+        lexicon, tail, tokens = model.lexicon, model.tail, toxicity._tokenize(pa.array([text]))[0].values
+        scores = [lexicon.words.get(token, lexicon.stems.get(token >> 32, 0)) or lexicon.background for token in tokens]
+        surprises = (tail.decay * score - tail.log_rate - math.log(len(tokens)) for *_, score in by_definition(scores))
+        best = sorted(surprises, reverse=True)
+        options = [math.log1p(math.exp(best[0])) if best else 0]
+        for r in range(1, sum(surprise > 0 for surprise in best) + 1):
+            total, orderings = sum(best[:r]), math.factorial(r) * math.factorial(r - 1)
+            options.append(total + math.log(orderings / (2 * (total + r)) ** (r - 1)))
+        return 1 / (1 + math.exp(-model.intercept - model.slope * math.log1p(max(options))))
+
+    prose = Prose()
+    texts = [f" {prose.text(gap)} ".join([prose.text(5), *INSULTS[:n]]) for n in range(4) for gap in (1, 3, 30)]
+    found = dict(score_toxicity(documents(spark, list(enumerate(texts))), model).select("doc_id", "score").collect())
+    assert found == pytest.approx(dict(enumerate(map(recount, texts))))
+
+
 def test_every_passage_of_a_long_text_is_found_and_length_alone_is_not_toxic(spark, model):
     prose = Prose()
     passages = ["Grobnik, you SNARFLE", "BLÄTCHY grobnik 🙂 blätchy"]
