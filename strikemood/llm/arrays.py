@@ -148,8 +148,8 @@ def hash_runs(texts: Ragged, starts: np.ndarray, ends: np.ndarray) -> Ragged:
     lengths = ends - starts
     run, chunk = expand((lengths + 7) // 8)
     at = starts[run] + 8 * chunk
-    chunks = _mix(leading_bytes(texts.values, at, np.minimum(ends[run] - at, 8)) + chunk.view(np.uint64) * _GOLDEN)
-    hashes = _mix(np.add.reduceat(chunks, np.flatnonzero(chunk == 0)) + lengths.view(np.uint64))
+    chunks = mix(leading_bytes(texts.values, at, np.minimum(ends[run] - at, 8)) + chunk.view(np.uint64) * _GOLDEN)
+    hashes = mix(np.add.reduceat(chunks, np.flatnonzero(chunk == 0)) + lengths.view(np.uint64))
     return Ragged(hashes.view(np.int64), np.searchsorted(starts, texts.offsets))
 
 
@@ -174,7 +174,7 @@ def shingle_hashes(words: Ragged, width: int) -> Ragged:
     sizes = np.maximum(words.sizes - width + 1, words.sizes > 0)
     offsets = offsets_of(sizes)
     firsts = np.arange(offsets[-1]) + np.repeat((words.offsets + shifts - offsets)[:-1], sizes)
-    return Ragged(_mix(rolled[firsts]).view(np.int64), offsets)
+    return Ragged(mix(rolled[firsts]).view(np.int64), offsets)
 
 
 def distinct_rows(rows: Ragged) -> Ragged:
@@ -188,7 +188,8 @@ def distinct_rows(rows: Ragged) -> Ragged:
     return ordered.where(is_new[:-1])
 
 
-def _mix(values: np.ndarray) -> np.ndarray:
+def mix(values: np.ndarray) -> np.ndarray:
+    """Scramble unsigned 64-bit integers, one to one."""
     values = (values ^ (values >> 30)) * _MULTIPLIERS[0]
     values = (values ^ (values >> 27)) * _MULTIPLIERS[1]
     return values ^ (values >> 31)

@@ -14,6 +14,7 @@ from strikemood.llm import (
     jaccard_join,
     licenses,
     line_dedup,
+    line_search,
     mixing,
     pii,
     pii_candidates,
@@ -54,7 +55,8 @@ def group_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document's text without the lines that equal or resemble an earlier one."""
-    return line_dedup.dedupe_lines(read_corpus_table(spark, data_dir).select("doc_id", "text"))
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    return line_dedup.dedupe_lines(docs, search=line_search.packed_search)
 
 
 def fit_corpus_toxicity(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
