@@ -11,7 +11,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strikemood.llm import decontamination, jaccard_join, line_dedup, mixing, queries, toxicity
+from strikemood.llm import decontamination, jaccard_join, line_dedup, line_search, mixing, queries, toxicity
 from strikemood.llm.documents import DOCUMENT_COLUMNS, read_corpus_table
 from strikemood.session import build_session, materialize, scratch_tables
 
@@ -23,7 +23,7 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one of each group of like lines and recount ``n_chars``. A document that loses all its words goes."""
-    cleaned = line_dedup.dedupe_lines(docs.select(*DOCUMENT_COLUMNS))
+    cleaned = line_dedup.dedupe_lines(docs.select(*DOCUMENT_COLUMNS), search=line_search.packed_search)
     is_changed = F.col("n_removed") > 0
     n_chars = F.when(is_changed, F.length("text").cast("long")).otherwise(F.col("n_chars"))
     remaining = cleaned.filter(~is_changed | line_dedup.has_words(F.col("text")))
