@@ -89,7 +89,8 @@ def rarest_pairs(codes: Ragged, levels: np.ndarray, likeness: Likeness) -> tuple
         return np.arange(n_lines), np.zeros(n_lines, np.uint64)
     ones, others = (np.insert(codes.values, ends, N_CODES) for ends in (codes.offsets[:-1], codes.offsets[1:]))
     rows, places = arrays.expand(sizes + 1)
-    ranked = np.sort((((rows << _LEVEL_BITS) + levels[ones] + levels[others]) << _CODE_BITS | ones) << _CODE_BITS | others)
+    commonness = (rows << _LEVEL_BITS) + levels[ones] + levels[others]
+    ranked = np.sort((commonness << _CODE_BITS | ones) << _CODE_BITS | others)
     leading = ranked[places <= np.repeat(_allowed_edits(2 * sizes, likeness), sizes + 1)]
     rows, pairs = np.divmod(leading[np.diff(leading, prepend=-1) > 0], 2 ** (_LEVEL_BITS + 2 * _CODE_BITS))
     return rows, arrays.mix(pairs.view(np.uint64))

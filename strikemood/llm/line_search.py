@@ -15,7 +15,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strikemood.llm import arrays, line_arrays
@@ -40,6 +40,8 @@ _MAX_PARTS = 4
 FIRST_REACH = 4096
 # A group's lines, and a bucket's groups, are cut into tiles of about this many.
 TILE_ROWS = 1024
+# A line or a group remembers this many of its preceding buckets, in which the two need not meet again.
+_REMEMBERED_BUCKETS = 8
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 _LANES = [f"lane{number}" for number in range(PARITY_LANES)]
@@ -167,7 +169,9 @@ def _packer(
     return packets
 
 
-def _bridges(contested: DataFrame, suspects: DataFrame, groups: DataFrame, likeness: Likeness, store: Store) -> DataFrame:
+def _bridges(
+    contested: DataFrame, suspects: DataFrame, groups: DataFrame, likeness: Likeness, store: Store
+) -> DataFrame:
     """``left, right`` for all pairs of different groups that have a link. A line without a group is one by itself."""
     sizes = store(groups.groupBy("component").count())
     sized = store(join_lookup(groups.withColumnRenamed("node", "line_id"), sizes, ["component"]))
@@ -175,8 +179,7 @@ def _bridges(contested: DataFrame, suspects: DataFrame, groups: DataFrame, liken
     members = join_lookup(suspects, sized, ["line_id"], "left", salt_by=None)
     members = store(members.select(*suspects.columns, group.alias("group")))
 
-    entries = contested.drop("partner").join(members.drop("spelling"), "line_id")
-    visitors = _visits(entries, likeness, store).join(members, "line_id")
+    visitors = _visits(contested, members, likeness, store).distinct().join(members, "line_id")
     visitors = visitors.withColumn("tile", _every_tile(F.col("visited.size"))).alias("own")
     hosts = members.withColumn("tile", _own_tile("line_id", F.col("group.size"))).alias("other")
     links = visitors.join(
@@ -191,32 +194,45 @@ def _bridges(contested: DataFrame, suspects: DataFrame, groups: DataFrame, liken
     return links.select("own.group.name", "other.group.name").toDF("left", "right").distinct()
 
 
-def _visits(entries: DataFrame, likeness: Likeness, store: Store) -> DataFrame:
+def _visits(contested: DataFrame, members: DataFrame, likeness: Likeness, store: Store) -> DataFrame:
     """``line_id, visited`` for each larger group that shares a bucket with a line and may hold a partner for it.
 
-    A group's lines in a bucket are summed up in one outline, so a line meets the group once however large it is.
+    A group's fingerprints are summed up in one outline. Like lines share many buckets, so a line doesn't meet an
+    outline again where the two are seen to share an earlier one.
     """
-    buckets = entries.groupBy("bucket").agg((F.min("group.name") < F.max("group.name")).alias("is_divided"))
-    divided = store(buckets.filter("is_divided").select("bucket"))
-    entries = store(join_lookup(entries, divided, ["bucket"]).select("*", "fingerprint.*").drop("fingerprint"))
-    outlines = store(
-        entries.groupBy("bucket", "group").agg(
-            F.min("n_words").alias("shortest"),
-            F.max("n_words").alias("longest"),
-            *(F.bit_and(lane).alias(f"all_{lane}") for lane in _LANES),
-            *(F.bit_or(lane).alias(f"any_{lane}") for lane in _LANES),
-        )
-    ).withColumnRenamed("group", "visited")
-    counts = store(outlines.groupBy("bucket").agg(F.count("*").alias("count"), F.max("visited").alias("largest")))
-    outlines = join_lookup(outlines, counts, ["bucket"]).withColumn("tile", _own_tile("visited", F.col("count")))
-    outsiders = join_lookup(entries, counts, ["bucket"]).filter(F.col("group") != F.col("largest"))
-    meetings = outsiders.withColumn("tile", _every_tile(F.col("count"))).join(outlines, ["bucket", "tile"])
+    lines = members.select("line_id", "group", "fingerprint.*")
+    outlines = lines.groupBy(F.col("group").alias("visited")).agg(
+        F.min("n_words").alias("shortest"),
+        F.max("n_words").alias("longest"),
+        *(F.bit_and(lane).alias(f"all_{lane}") for lane in _LANES),
+        *(F.bit_or(lane).alias(f"any_{lane}") for lane in _LANES),
+    )
+    entries = contested.drop("partner").join(lines, "line_id")
+    present = store(entries.select("bucket", F.col("group").alias("visited")).distinct())
+    buckets = present.groupBy("bucket").agg(F.count("*").alias("n_groups"), F.max("visited").alias("largest"))
+    divided = store(buckets.filter(F.col("n_groups") > 1))
+
+    def earlier(*owner: Column | str) -> Column:
+        preceding = Window.partitionBy(*owner).orderBy("bucket").rowsBetween(-_REMEMBERED_BUCKETS, -1)
+        return F.collect_list("bucket").over(preceding)
+
+    hosts = join_lookup(present, divided.drop("largest"), ["bucket"]).withColumns(
+        {
+            "tile": _own_tile("visited", F.col("n_groups")),
+            "group_earlier": earlier("visited", _own_tile("bucket", F.col("visited.size"))),
+        }
+    )
+    outsiders = join_lookup(entries, divided, ["bucket"]).filter(F.col("group") != F.col("largest"))
+    outsiders = outsiders.withColumn("earlier", earlier("line_id")).withColumn("tile", _every_tile(F.col("n_groups")))
+    meetings = outsiders.join(join_lookup(hosts, store(outlines), ["visited"], salt_by=["bucket"]), ["bucket", "tile"])
+    meetings = meetings.filter(F.col("group") < F.col("visited"))
 
     allowed = allowed_edits(F.greatest("n_words", "longest"), likeness)
     surplus = F.expr("greatest(shortest - n_words, n_words - longest, 0)")
     flipped = sum(F.expr(f"bit_count(({lane} & ~any_{lane}) | (~{lane} & all_{lane}))") for lane in _LANES)
     is_in_reach = (surplus <= allowed) & (flipped + surplus <= 2 * allowed)
-    return meetings.filter((F.col("group") < F.col("visited")) & is_in_reach).select("line_id", "visited").distinct()
+    is_first = ~F.arrays_overlap("earlier", "group_earlier")
+    return meetings.filter(is_in_reach & is_first).select("line_id", "visited")
 
 
 def _own_tile(name: str, n_rows: Column) -> Column:
