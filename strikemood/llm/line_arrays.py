@@ -70,12 +70,19 @@ def codes_of(spellings: pa.Array) -> Ragged:
     return Ragged(_code_points(data.values).astype(np.int64) - _FIRST_CHARACTER, data.offsets // 4)
 
 
-def parities(words: Ragged) -> np.ndarray:
+def parities(words: Ragged, n_lanes: int = PARITY_LANES) -> np.ndarray:
     """A row of lanes for each line, in which each word flips one bit. An edit thus changes two bits at most."""
-    n_bits, n_lines = 64 * PARITY_LANES, len(words.sizes)
+    n_bits, n_lines = 64 * n_lanes, len(words.sizes)
     bits = np.repeat(np.arange(n_lines) * n_bits, words.sizes) + (words.values & (n_bits - 1))
     flips = np.bincount(bits, minlength=n_lines * n_bits).astype(np.uint8)
-    return np.packbits(flips & 1).view(np.int64).reshape(n_lines, PARITY_LANES)
+    return np.packbits(flips & 1).view(np.int64).reshape(n_lines, n_lanes)
+
+
+def numbered_words(codes: Ragged) -> Ragged:
+    """Each line's words, hashed with how often they came before, so that repeats don't cancel in the parities."""
+    ordered = np.sort(arrays.expand(codes.sizes)[0] * N_CODES + codes.values)
+    repeats = np.arange(len(ordered)) - np.searchsorted(ordered, ordered)
+    return Ragged(arrays.mix((repeats * N_CODES + ordered % N_CODES).view(np.uint64)).view(np.int64), codes.offsets)
 
 
 def rarest_pairs(codes: Ragged, levels: np.ndarray, likeness: Likeness) -> tuple[np.ndarray, np.ndarray]:

@@ -45,6 +45,8 @@ _REMEMBERED_BUCKETS = 8
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 _LANES = [f"lane{number}" for number in range(PARITY_LANES)]
+# The few lines that may have a link get wider fingerprints.
+_FINE_LANES = [f"lane{number}" for number in range(4 * PARITY_LANES)]
 _OCCURRENCE = (
     "key struct<doc_id long, text_hash long>, line_no int, digest long, spelling string, n_words int, "
     + ", ".join(f"{lane} long" for lane in _LANES)
@@ -200,12 +202,12 @@ def _visits(contested: DataFrame, members: DataFrame, likeness: Likeness, store:
     A group's fingerprints are summed up in one outline. Like lines share many buckets, so a line doesn't meet an
     outline again where the two are seen to share an earlier one.
     """
-    lines = members.select("line_id", "group", "fingerprint.*")
+    lines = store(_fine_fingerprints(members))
     outlines = lines.groupBy(F.col("group").alias("visited")).agg(
         F.min("n_words").alias("shortest"),
         F.max("n_words").alias("longest"),
-        *(F.bit_and(lane).alias(f"all_{lane}") for lane in _LANES),
-        *(F.bit_or(lane).alias(f"any_{lane}") for lane in _LANES),
+        *(F.bit_and(lane).alias(f"all_{lane}") for lane in _FINE_LANES),
+        *(F.bit_or(lane).alias(f"any_{lane}") for lane in _FINE_LANES),
     )
     entries = contested.drop("partner").join(lines, "line_id")
     present = store(entries.select("bucket", F.col("group").alias("visited")).distinct())
@@ -229,12 +231,26 @@ def _visits(contested: DataFrame, members: DataFrame, likeness: Likeness, store:
 
     allowed = allowed_edits(F.greatest("n_words", "longest"), likeness)
     surplus = F.expr("greatest(shortest - n_words, n_words - longest, 0)")
-    flipped = sum(F.expr(f"bit_count(({lane} & ~any_{lane}) | (~{lane} & all_{lane}))") for lane in _LANES)
+    flipped = sum(F.expr(f"bit_count(({lane} & ~any_{lane}) | (~{lane} & all_{lane}))") for lane in _FINE_LANES)
     is_in_reach = (surplus <= allowed) & (flipped + surplus <= 2 * allowed)
     is_first = ~F.arrays_overlap("earlier", "group_earlier")
     return meetings.filter(is_in_reach & is_first).select("line_id", "visited")
 
 
+def _fine_fingerprints(members: DataFrame) -> DataFrame:
+    """``line_id, group, n_words`` and wider parities, which nearly count the words that two lines differ in."""
+
+    def refine(batch: pa.RecordBatch) -> dict:
+        codes = line_arrays.codes_of(batch["text"])
+        lanes = line_arrays.parities(line_arrays.numbered_words(codes), len(_FINE_LANES))
+        labels = {"line_id": batch["line_id"], "group": batch["group"], "n_words": codes.sizes}
+        return labels | dict(zip(_FINE_LANES, lanes.T))
+
+    lanes = ", ".join(f"{lane} long" for lane in _FINE_LANES)
+    schema = f"line_id long, group struct<size long, name long>, n_words int, {lanes}"
+    return arrays.map_texts(members.withColumnRenamed("spelling", "text"), refine, schema, ("line_id", "group"))
+
+
 def _own_tile(name: str, n_rows: Column) -> Column:
     return F.pmod(F.xxhash64(name), F.ceil(n_rows / TILE_ROWS))
 
