@@ -12,7 +12,8 @@ import pyarrow.compute as pc
 
 from strikemood.llm import arrays
 from strikemood.llm.arrays import Ragged
-from strikemood.llm.line_dedup import MAX_DIGIT_SHARE, PARITY_LANES, Likeness
+from strikemood.llm.line_dedup import MAX_DIGIT_SHARE
+from strikemood.llm.line_likeness import PARITY_LANES, Likeness
 
 N_CODES = 2**20
 # A line's number in its batch, a pair's commonness and its two codes are sorted as one 63-bit integer.
@@ -78,13 +79,6 @@ def parities(words: Ragged, n_lanes: int = PARITY_LANES) -> np.ndarray:
     return np.packbits(flips & 1).view(np.int64).reshape(n_lines, n_lanes)
 
 
-def numbered_words(codes: Ragged) -> Ragged:
-    """Each line's words, hashed with how often they came before, so that repeats don't cancel in the parities."""
-    ordered = np.sort(arrays.expand(codes.sizes)[0] * N_CODES + codes.values)
-    repeats = np.arange(len(ordered)) - np.searchsorted(ordered, ordered)
-    return Ragged(arrays.mix((repeats * N_CODES + ordered % N_CODES).view(np.uint64)).view(np.int64), codes.offsets)
-
-
 def rarest_pairs(codes: Ragged, levels: np.ndarray, likeness: Likeness) -> tuple[np.ndarray, np.ndarray]:
     """The line and the hash of so many of each line's rarest pairs of adjacent words that linked lines share one.
 

@@ -81,3 +81,13 @@ def test_a_whole_run_drops_an_item_that_lost_a_line_and_keeps_odd_rows(spark, tm
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     mix = corpus_pipeline.run(spark, land(spark, tmp_path))
     assert mix.columns == [*DOCUMENT_COLUMNS, "copy_no"] and mix.count() == 0
+
+
+def test_repeated_lines_are_dropped_without_python_on_the_executors(spark, tmp_path, monkeypatch):
+    prose = Prose()
+    line = prose.text(30)
+    rows = [(n, text, "en", "s0", len(text)) for n, text in enumerate([line, prose.edited(line, 2)])]
+    docs = read_corpus_table(spark, land(spark, tmp_path, documents=rows))
+    for name in ("mapInArrow", "mapInPandas"):
+        monkeypatch.setattr(type(docs), name, None)
+    assert bag(corpus_pipeline.drop_repeated_lines(spark, docs, str(tmp_path))) == bag(rows[:1])
