@@ -18,6 +18,7 @@ N_GROUPS = 20
 # Each job with its options and the rows that it gives for a group.
 JOBS = [
     (learners.fit_boosted_trees, {}, 8),
+    (learners.fit_random_forest, {}, 8),
 ]
 
 
