@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from strikemood.concurrency import gather
 from strikemood.functions.errors import root_mean_square
-from strikemood.models import estimators
-from strikemood.models.cases import every_case
+from strikemood.models import estimators, tree_training
+from strikemood.models.cases import every_case, every_trial
 from strikemood.models.estimators import CaseData
 from strikemood.models.evaluation import predict_with_trees
 from strikemood.models.learners import Boosting, Forest
 from strikemood.models.preparation import ModellingSet
 from strikemood.operators.ordering import with_position
-from strikemood.session import scratch_tables
+from strikemood.session import materialize, scratch_tables
 from strikemood.study import ALL_SIGNALS, FEATURES, GROUP, LABEL
 
 N_PERMUTATIONS = 5
@@ -23,6 +23,18 @@ _CURVE = "ticker string, option_type string, round_no int, train_rmse double, te
 
 def learning_curves(data: ModellingSet, learner: Boosting, seed: int) -> DataFrame:
     """Per group and round that ran, the train and test error so far. ``is_best`` marks the last improving round."""
+    with scratch_tables(data.rows.sparkSession) as store:
+        groups = tree_training.by_size(data.train(), every_case(data.groups, [ALL_SIGNALS]), GROUP, store)
+        models = store(tree_training.fit_cases(groups, every_trial(groups.cases, 1), [learner], seed))
+        is_best = F.row_number().over(Window.partitionBy(*GROUP).orderBy("train_rmse", "tree_no")) == 1
+        curve = F.col("tree_no").alias("round_no"), "train_rmse", "test_rmse", is_best.alias("is_best")
+        curves = materialize(tree_training.errors_by_round(models, data.test(), GROUP, store).select(*GROUP, *curve))
+        if groups.large_cases is None:
+            return curves
+        return curves.union(_large_curves(data, groups.large_cases, learner, seed))
+
+
+def _large_curves(data: ModellingSet, cases: DataFrame, learner: Boosting, seed: int) -> DataFrame:
     spark = data.rows.sparkSession
 
     def trace(case: CaseData) -> DataFrame:
@@ -33,7 +45,6 @@ def learning_curves(data: ModellingSet, learner: Boosting, seed: int) -> DataFra
         rows = [(*key, n + 1, *errors, n == best) for n, errors in enumerate(zip(on_train, on_test))]
         return spark.createDataFrame(rows, _CURVE).coalesce(1)
 
-    cases = every_case(data.groups, [ALL_SIGNALS])
     with scratch_tables(spark) as store, estimators.case_data(data.train(), cases, GROUP) as each_case:
         test_rows = estimators.rows_by_group(data.test(), GROUP, store)
         return gather(spark, trace, each_case, _CURVE)
