@@ -1,17 +1,19 @@
-"""Models that are saved once, by MLlib, and price quotes from another period.
+"""Models that are saved once and price quotes from another period.
 
 Stock prices drift between periods, and trees can't extrapolate. These models therefore see the
 strike as a multiple of the spot, and predict a relative price.
 """
 
 import uuid
+from functools import reduce
 
 from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from strikemood.concurrency import concurrently, gather
-from strikemood.models.cases import every_case
+from strikemood.models import tree_training
+from strikemood.models.cases import every_case, every_trial
 from strikemood.models.estimators import CaseData, case_data, fit_trees, rows_by_group, with_predictions
 from strikemood.models.learners import Boosting, Forest, settings_json
 from strikemood.models.preparation import ModellingSet, fill_gaps, is_train, price_unit
@@ -20,8 +22,8 @@ from strikemood.session import materialize, scratch_tables
 from strikemood.sources.outputs import Workspace
 from strikemood.study import ALL_SIGNALS, FEATURES, GROUP, LABEL
 
-# One row per group's model, with the folder that holds it, and one per group's statistics.
-MODELS, STATISTICS = "models", "model_statistics"
+# One row per group's model, per tree, and per group's statistics. A large group's trees are in MLlib's ``folder``.
+MODELS, TREES, STATISTICS = "models", "model_trees", "model_statistics"
 _MODEL_COLUMNS = """ticker string, option_type string, family string, settings string,
     min_price double, max_price double, folder string"""
 MODEL_TYPES = {Forest.family: RandomForestRegressionModel, Boosting.family: GBTRegressionModel}
@@ -43,9 +45,22 @@ def save_models(data: ModellingSet, learner: Forest | Boosting, seed: int, store
         return *(case.labels[name] for name in GROUP), learner.family, settings_json(learner), *case.price_range, folder
 
     train = _relative_inputs(data.rows.filter(is_train())).withColumn(LABEL, F.col(LABEL) / F.col("unit"))
-    with case_data(train, every_case(data.groups, [ALL_SIGNALS]), GROUP) as each_case:
-        listing = list(concurrently(store.spark, save, each_case))
-    store.table(MODELS).write(store.spark.createDataFrame(listing, _MODEL_COLUMNS))
+    with scratch_tables(store.spark) as scratch:
+        groups = tree_training.by_size(train, every_case(data.groups, [ALL_SIGNALS]), GROUP, scratch)
+        store.table(TREES).write(tree_training.fit_cases(groups, every_trial(groups.cases, 1), [learner], seed))
+        in_tasks = attach(train, groups.cases, GROUP, "left_semi")
+        listing = in_tasks.groupBy(*GROUP).agg(
+            F.lit(learner.family).alias("family"),
+            F.lit(settings_json(learner)).alias("settings"),
+            F.min(LABEL).alias("min_price"),
+            F.max(LABEL).alias("max_price"),
+            F.lit(None).cast("string").alias("folder"),
+        )
+        if groups.large_cases is not None:
+            with case_data(train, groups.large_cases, GROUP) as each_case:
+                saved = list(concurrently(store.spark, save, each_case))
+            listing = listing.union(store.spark.createDataFrame(saved, _MODEL_COLUMNS))
+        store.table(MODELS).write(listing)
     store.table(STATISTICS).write(data.train_statistics)
 
 
@@ -58,11 +73,21 @@ def price_with_saved_models(quotes: DataFrame, store: Workspace) -> DataFrame:
         *columns, "false AS has_model", "double(NULL) AS predicted_price"
     )
 
+    def in_dollars(relative: DataFrame) -> DataFrame:
+        return relative.selectExpr(*columns, "true AS has_model", "predicted_price * unit AS predicted_price")
+
     def price(saved: Row) -> DataFrame:
+        price_range = saved.min_price, saved.max_price
         model = MODEL_TYPES[saved.family].load(f"{store.path}/{saved.folder}")
-        relative = with_predictions(model, inputs(saved.asDict()), ALL_SIGNALS, (saved.min_price, saved.max_price))
-        return relative.selectExpr(*columns, "true AS has_model", "predicted_price * unit AS predicted_price")
+        return in_dollars(with_predictions(model, of_group(saved.asDict()), ALL_SIGNALS, price_range))
 
+    parts, in_folders = [unpriced], store.table(MODELS).read().dropna(subset="folder")
+    inputs = _relative_inputs(fill_gaps(quotes, statistics, ["ticker"], FEATURES))
     with scratch_tables(store.spark) as scratch:
-        inputs = rows_by_group(_relative_inputs(fill_gaps(quotes, statistics, ["ticker"], FEATURES)), GROUP, scratch)
-        return gather(store.spark, price, store.table(MODELS).read().toLocalIterator(), unpriced.schema).union(unpriced)
+        if store.table(TREES).exists():
+            relative = tree_training.predict_cases(store.table(TREES).read(), inputs, GROUP, scratch)
+            parts.append(materialize(in_dollars(relative)))
+        if not in_folders.isEmpty():
+            of_group = rows_by_group(inputs, GROUP, scratch)
+            parts.append(gather(store.spark, price, in_folders.toLocalIterator(), unpriced.schema))
+    return reduce(DataFrame.union, parts)

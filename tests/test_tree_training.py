@@ -74,3 +74,13 @@ def test_a_distributed_fit_differs_only_by_its_random_draws(spark, landing, monk
     monkeypatch.setattr(trees, "TASK_ROWS", 100)
     mixed = tuples(job(spark, landing.path, **options))
     assert_same_rows(*([row[:n_equal_columns] for row in rows] for rows in (mixed, in_tasks)))
+
+
+def test_saved_trees_are_one_table_and_price_quotes_beside_a_distributed_model(spark, data_dir, tmp_path, monkeypatch):
+    sizes = sorted(len(train) for train, _ in model_groups(data_dir).values())
+    monkeypatch.setattr(trees, "TASK_ROWS", sizes[-1] - 1)
+    options = {"settings": Boosting(n_rounds=2), "output_dir": str(tmp_path)}
+    priced = learners.score_quotes_with_saved_models(spark, data_dir, **options).toPandas()
+    assert len(list((tmp_path / "saved_models").iterdir())) == sizes.count(sizes[-1])
+    assert sorted(priced.row_id) == column(features.project_model_columns(spark, data_dir), "row_id")
+    assert priced.has_model.any() and (priced.has_model == np.isfinite(priced.predicted_price)).all()
