@@ -17,6 +17,7 @@ ONE_TRIAL = Budget(n_trials=1, boosting_rounds=2, boosting_depth=1)
 N_GROUPS = 20
 # Each job with its options and the rows that it gives for a group.
 JOBS = [
+    (learners.compare_pricing_models, {}, 5),
     (learners.fit_boosted_trees, {}, 8),
     (learners.fit_random_forest, {}, 8),
     (learners.trace_boosting_rounds, {"settings": Boosting(n_rounds=40)}, 40),
