@@ -23,6 +23,7 @@ JOBS = [
     (learners.rank_feature_importance, {}, 9),
     (ablation.run_boosting_ablation, SCREENING, 16),
     (ablation.run_forest_ablation, SCREENING, 16),
+    (ablation.run_signal_ablation, SCREENING | {"families": ["forest"]}, 1),
     (learners.trace_boosting_rounds, {"settings": Boosting(n_rounds=40)}, 40),
     (learners.walk_forward_evaluation, {}, 2),
 ]
