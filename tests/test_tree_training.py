@@ -25,6 +25,7 @@ JOBS = [
     (ablation.run_forest_ablation, SCREENING, 16),
     (ablation.run_signal_ablation, SCREENING | {"families": ["forest"]}, 1),
     (learners.trace_boosting_rounds, {"settings": Boosting(n_rounds=40)}, 40),
+    (learners.tune_boosted_trees, {"budget": TUNING_BUDGET}, 10),
     (learners.walk_forward_evaluation, {}, 2),
 ]
 
