@@ -26,6 +26,7 @@ JOBS = [
     (ablation.run_signal_ablation, SCREENING | {"families": ["forest"]}, 1),
     (learners.trace_boosting_rounds, {"settings": Boosting(n_rounds=40)}, 40),
     (learners.tune_boosted_trees, {"budget": TUNING_BUDGET}, 10),
+    (learners.tune_random_forest, {"budget": TUNING_BUDGET}, 10),
     (learners.walk_forward_evaluation, {}, 2),
 ]
 
