@@ -1,9 +1,11 @@
 """Fits that share their work give exactly what each gives alone. Rows are made up."""
 
+from collections import Counter
+
 import numpy as np
 
-from strikemood.models import trees
-from strikemood.models.learners import Forest
+from strikemood.models import tree_training, trees
+from strikemood.models.learners import Boosting, Forest
 
 
 def made_up_groups():
@@ -18,3 +20,10 @@ def test_forests_grown_side_by_side_are_those_grown_alone():
     together = zip(*(step.by_fit() for step in forest.steps(trees.binned(groups, forest.max_bins), 1)))
     for (x, y), own in zip(groups, together, strict=True):
         assert [tree.tobytes() for tree in own] == [tree.tobytes() for tree in forest.grow(x, y, 1)]
+
+
+def test_boosted_fits_side_by_side_each_stop_by_their_own_patience():
+    boosting, rows = Boosting(12, row_share=1.0, patience=3), trees.binned(made_up_groups(), 128)
+    names = [{"month": month} for month in range(3)]
+    fitted = tree_training._boosting_rows(names, rows, boosting.steps(rows, 1), boosting.patience)
+    assert Counter(tree["month"] for tree in fitted) == {0: 12, 1: 4, 2: 12}
