@@ -27,3 +27,12 @@ def test_boosted_fits_side_by_side_each_stop_by_their_own_patience():
     names = [{"month": month} for month in range(3)]
     fitted = tree_training._boosting_rows(names, rows, boosting.steps(rows, 1), boosting.patience)
     assert Counter(tree["month"] for tree in fitted) == {0: 12, 1: 4, 2: 12}
+
+
+def test_the_rows_of_all_fits_are_predicted_in_one_pass():
+    groups, boosting = made_up_groups(), Boosting(5, 4, row_share=0.6, feature_share=0.6)
+    rows, inputs = trees.binned(groups, boosting.max_bins), np.concatenate([-x for x, _ in groups])
+    roots = np.arange(len(groups)).repeat(rows.sizes)
+    together = sum(trees.predict(step.tree, inputs, roots) for step in boosting.steps(rows, 1))
+    alone = [sum(trees.predict(tree, -x) for tree in boosting.grow(x, y, 1)) for x, y in groups]
+    assert together.tolist() == np.concatenate(alone).tolist()
