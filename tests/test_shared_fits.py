@@ -36,3 +36,9 @@ def test_the_rows_of_all_fits_are_predicted_in_one_pass():
     together = sum(trees.predict(step.tree, inputs, roots) for step in boosting.steps(rows, 1))
     alone = [sum(trees.predict(tree, -x) for tree in boosting.grow(x, y, 1)) for x, y in groups]
     assert together.tolist() == np.concatenate(alone).tolist()
+
+
+def test_small_folds_share_a_batch_and_a_large_one_has_its_own(monkeypatch):
+    monkeypatch.setattr(tree_training, "_BATCH_ROWS", 100)
+    batches = tree_training._batches(tree_training._Fit({}, x, y) for x, y in made_up_groups())
+    assert [[len(fit.y) for fit in batch] for batch in batches] == [[400], [5, 60]]
