@@ -1,11 +1,13 @@
 """Fits that share their work give exactly what each gives alone. Rows are made up."""
 
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 
 from strikemood.models import tree_training, trees
 from strikemood.models.learners import Boosting, Forest
+from strikemood.study import SIGNAL_SUBSETS
 
 
 def made_up_groups():
@@ -42,3 +44,11 @@ def test_small_folds_share_a_batch_and_a_large_one_has_its_own(monkeypatch):
     monkeypatch.setattr(tree_training, "_BATCH_ROWS", 100)
     batches = tree_training._batches(tree_training._Fit({}, x, y) for x, y in made_up_groups())
     assert [[len(fit.y) for fit in batch] for batch in batches] == [[400], [5, 60]]
+
+
+def test_rows_are_binned_once_for_all_subsets_and_trials(monkeypatch):
+    monkeypatch.setattr(trees, "binned", Mock(wraps=trees.binned))
+    batch = [tree_training._Fit({}, x, y) for x, y in made_up_groups()]
+    cases = [{"signals": signals, "trial_no": trial_no} for signals in SIGNAL_SUBSETS for trial_no in (1, 2)]
+    assert len(list(tree_training._binned_cases(batch, cases, [Boosting(2), Boosting(3)]))) == 32
+    assert trees.binned.call_count == 1
