@@ -52,3 +52,12 @@ def test_rows_are_binned_once_for_all_subsets_and_trials(monkeypatch):
     cases = [{"signals": signals, "trial_no": trial_no} for signals in SIGNAL_SUBSETS for trial_no in (1, 2)]
     assert len(list(tree_training._binned_cases(batch, cases, [Boosting(2), Boosting(3)]))) == 32
     assert trees.binned.call_count == 1
+
+
+def test_a_subsets_forest_from_shared_bins_is_that_of_its_own_features():
+    (x, y), *_ = made_up_groups()
+    cases = [{"signals": signals, "trial_no": 1} for signals in ("GS", "VIX+PCR")]
+    shared = tree_training._binned_cases([tree_training._Fit({}, x, y)], cases, [Forest(3)])
+    for (_, forest, rows), signals in zip(shared, ([5], [7, 8]), strict=True):
+        alone = forest.grow(x[:, [*range(5), *signals]], y, 1)
+        assert [step.tree.tobytes() for step in forest.steps(rows, 1)] == [tree.tobytes() for tree in alone]
