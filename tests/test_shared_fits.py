@@ -4,9 +4,10 @@ from collections import Counter
 from unittest.mock import Mock
 
 import numpy as np
+import pytest
 
-from strikemood.models import tree_training, trees
-from strikemood.models.learners import Boosting, Forest
+from strikemood.models import network, tree_training, trees
+from strikemood.models.learners import ACTIVATIONS, Boosting, Forest, Network
 from strikemood.study import SIGNAL_SUBSETS
 
 
@@ -61,3 +62,14 @@ def test_a_subsets_forest_from_shared_bins_is_that_of_its_own_features():
     for (_, forest, rows), signals in zip(shared, ([5], [7, 8]), strict=True):
         alone = forest.grow(x[:, [*range(5), *signals]], y, 1)
         assert [step.tree.tobytes() for step in forest.steps(rows, 1)] == [tree.tobytes() for tree in alone]
+
+
+@pytest.mark.parametrize("activation", ACTIVATIONS)
+def test_stacked_networks_with_different_features_learn_what_each_learns_alone(activation):
+    settings, x = Network((6, 4), activation), made_up_groups()[0][0]
+    inputs, y = [x[:, :5], x, x[:, :7]], x[:, 0]
+    states = [network.initial_state(settings, own.shape[1], 1) for own in inputs]
+    batches = list(network.mini_batches(len(y), range(20), 10, 1))
+    together = network.descend_together(settings, states, network.stacked(inputs, 9), y, iter(batches))
+    for state, own, learned in zip(states, inputs, together, strict=True):
+        assert learned == pytest.approx(network.descend(settings, state, own, y, iter(batches)), abs=1e-6)
