@@ -73,3 +73,10 @@ def test_stacked_networks_with_different_features_learn_what_each_learns_alone(a
     together = network.descend_together(settings, states, network.stacked(inputs, 9), y, iter(batches))
     for state, own, learned in zip(states, inputs, together, strict=True):
         assert learned == pytest.approx(network.descend(settings, state, own, y, iter(batches)), abs=1e-6)
+
+
+def test_a_diverging_network_leaves_the_others_of_its_stack_sound():
+    settings, x = Network((6, 4), optimizer="sgd"), made_up_groups()[0][0]
+    states, batches = [network.initial_state(settings, 9, 1)] * 2, network.mini_batches(len(x), range(20), 10, 1)
+    diverged, sound = network.descend_together(settings, states, np.stack([1e30 * x, x]), x[:, 0], batches)
+    assert diverged is None and np.isfinite(sound).all()
