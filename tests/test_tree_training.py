@@ -1,9 +1,11 @@
 """Trees fitted in tasks: against a search of all cuts, beside distributed fits, and in few jobs. Rows are made up."""
 
+import threading
+
 import numpy as np
 import pytest
 
-from strikemood.models import tree_training, trees
+from strikemood.models import evaluation, tree_training, trees
 from strikemood.models.ablation import Ablation
 from strikemood.models.budget import SCREENING_BUDGET, TUNING_BUDGET, Budget
 from strikemood.models.learners import Boosting, Forest
@@ -92,3 +94,15 @@ def test_saved_trees_are_one_table_and_price_quotes_beside_a_distributed_model(s
     assert len(list((tmp_path / "saved_models").iterdir())) == sizes.count(sizes[-1])
     assert sorted(priced.row_id) == column(features.project_model_columns(spark, data_dir), "row_id")
     assert priced.has_model.any() and (priced.has_model == np.isfinite(priced.predicted_price)).all()
+
+
+def test_the_compared_learners_are_fitted_at_the_same_time(spark, landing, monkeypatch):
+    all_started = threading.Barrier(3, timeout=60)
+
+    def exact_prices(data, rows, learner, seed):
+        all_started.wait()
+        return rows.selectExpr("ticker", "option_type", "last_price", "last_price AS predicted_price")
+
+    monkeypatch.setattr(evaluation, "predict_rows", exact_prices)
+    landing.add("pricing_samples", *planted_samples(40))
+    assert learners.compare_pricing_models(spark, landing.path).count() == 5
