@@ -8,7 +8,7 @@ from strikemood.functions.errors import root_mean_square
 from strikemood.models import estimators, tree_training
 from strikemood.models.cases import every_case, every_trial
 from strikemood.models.estimators import CaseData
-from strikemood.models.evaluation import predict_with_trees
+from strikemood.models.evaluation import predict_large_cases
 from strikemood.models.learners import Boosting, Forest
 from strikemood.models.preparation import ModellingSet
 from strikemood.operators.ordering import with_position
@@ -51,7 +51,14 @@ def _large_curves(data: ModellingSet, cases: DataFrame, learner: Boosting, seed:
 
 
 def permuted_rows(rows: DataFrame, n_permutations: int, seed: int) -> DataFrame:
-    """Each row once per permutation and ``feature_name``, with that feature taken from another row of its group.
+    """Each row once per permutation and ``feature_name``, with that feature taken from another row of its group."""
+    swaps = {name: F.expr(f"if(feature_name = '{name}', donor.{name}, {name})") for name in FEATURES}
+    copies = _with_donors(rows, n_permutations, seed).withColumn("feature_name", F.explode(F.lit(list(FEATURES))))
+    return copies.withColumns(swaps).drop("donor")
+
+
+def _with_donors(rows: DataFrame, n_permutations: int, seed: int) -> DataFrame:
+    """Each row once per permutation, with the features of another row of its group as ``donor``.
 
     A permutation pairs the rows' positions by id with their positions in a seeded shuffle. Both are numbered in
     slices, so a group of any size is permuted whole, and in many tasks.
@@ -63,22 +70,31 @@ def permuted_rows(rows: DataFrame, n_permutations: int, seed: int) -> DataFrame:
     donors = with_position(offered, [*GROUP, "permutation"], [lot, "sample_id"]).drop("sample_id", "position_total")
     receivers = with_position(rows, GROUP, ["sample_id"]).withColumn("permutation", numbers)
     paired = receivers.join(donors, [*GROUP, "permutation", "position"])
-    swaps = {name: F.expr(f"if(feature_name = '{name}', donor.{name}, {name})") for name in FEATURES}
-    swapped = paired.withColumn("feature_name", F.explode(F.lit(list(FEATURES)))).withColumns(swaps)
-    return swapped.select(*rows.columns, "permutation", "feature_name")
+    return paired.select(*rows.columns, "permutation", "donor")
 
 
-def permutation_importance(data: ModellingSet, learner: Forest | Boosting, n_permutations: int, seed: int) -> DataFrame:
-    """Per group and feature, how much the test RMSE grows on average when the feature is shuffled (Breiman, 2001)."""
-    permuted = permuted_rows(data.test(), n_permutations, seed)
-    rows = permuted.unionByName(data.test().drop("split_name"), allowMissingColumns=True)
+def _shuffled_errors(data: ModellingSet, learner: Forest | Boosting, n_permutations: int, seed: int) -> DataFrame:
+    """The test RMSE as ``error`` per group, permutation and ``feature_name``, which is null for the rows as given."""
 
     def errors(predicted: DataFrame) -> DataFrame:
         error = root_mean_square(F.col("predicted_price") - F.col(LABEL))
         return predicted.groupBy(*GROUP, "feature_name", "permutation").agg(error.alias("error"))
 
-    cases = every_case(data.groups, [ALL_SIGNALS])
-    scored = predict_with_trees(data.train(), rows, cases, GROUP, learner, seed, errors)
+    with scratch_tables(data.rows.sparkSession) as store:
+        train, test = data.train(), store(data.test().drop("split_name"))
+        groups = tree_training.by_size(train, every_case(data.groups, [ALL_SIGNALS]), GROUP, store)
+        models = store(tree_training.fit_cases(groups, every_trial(groups.cases, 1), [learner], seed))
+        paired = _with_donors(test, n_permutations, seed)
+        scored = materialize(tree_training.errors_by_swap(models, paired, GROUP, store).drop("signals"))
+        if groups.large_cases is None:
+            return scored
+        rows = permuted_rows(test, n_permutations, seed).unionByName(test, allowMissingColumns=True)
+        return scored.unionByName(predict_large_cases(train, rows, groups.large_cases, GROUP, learner, seed, errors))
+
+
+def permutation_importance(data: ModellingSet, learner: Forest | Boosting, n_permutations: int, seed: int) -> DataFrame:
+    """Per group and feature, how much the test RMSE grows on average when the feature is shuffled (Breiman, 2001)."""
+    scored = _shuffled_errors(data, learner, n_permutations, seed)
     group = Window.partitionBy(*GROUP)
     ranking = group.orderBy(F.round("importance", RANKED_DECIMALS).desc(), "feature_name")
     return (

@@ -106,3 +106,16 @@ def test_the_compared_learners_are_fitted_at_the_same_time(spark, landing, monke
     monkeypatch.setattr(evaluation, "predict_rows", exact_prices)
     landing.add("pricing_samples", *planted_samples(40))
     assert learners.compare_pricing_models(spark, landing.path).count() == 5
+
+
+def test_a_test_row_is_shuffled_once_per_permutation_and_not_once_per_feature(spark, landing, monkeypatch):
+    n_sent, on_rows = [], tree_training._on_rows
+
+    def counted(models, rows, *arguments):
+        n_sent.append(rows.count())
+        return on_rows(models, rows, *arguments)
+
+    monkeypatch.setattr(tree_training, "_on_rows", counted)
+    landing.add("pricing_samples", *planted_samples(40))
+    ranked = learners.rank_feature_importance(spark, landing.path, settings=Forest(2), n_permutations=3)
+    assert n_sent == [3 * ranked.first().n_test]
