@@ -80,3 +80,11 @@ def test_a_diverging_network_leaves_the_others_of_its_stack_sound():
     states, batches = [network.initial_state(settings, 9, 1)] * 2, network.mini_batches(len(x), range(20), 10, 1)
     diverged, sound = network.descend_together(settings, states, np.stack([1e30 * x, x]), x[:, 0], batches)
     assert diverged is None and np.isfinite(sound).all()
+
+
+def test_a_boosting_round_sums_only_its_drawn_rows_and_still_moves_all(monkeypatch):
+    monkeypatch.setattr(trees, "_summed_in_table", Mock(wraps=trees._summed_in_table))
+    (x, y), *_ = made_up_groups()
+    for step in Boosting(3, row_share=0.5).steps(trees.binned([(x, y)], 128), 1):
+        assert step.added.tolist() == trees.predict(step.tree, x).tolist()
+    assert max(len(call.args[1].numbers) for call in trees._summed_in_table.call_args_list) < 0.6 * len(y)
