@@ -88,3 +88,14 @@ def test_a_boosting_round_sums_only_its_drawn_rows_and_still_moves_all(monkeypat
     for step in Boosting(3, row_share=0.5).steps(trees.binned([(x, y)], 128), 1):
         assert step.added.tolist() == trees.predict(step.tree, x).tolist()
     assert max(len(call.args[1].numbers) for call in trees._summed_in_table.call_args_list) < 0.6 * len(y)
+
+
+@pytest.mark.parametrize("max_bins", [128, 256, 300])
+def test_a_deep_forest_sorts_no_rows_and_is_the_one_that_full_tables_give(monkeypatch, max_bins):
+    forest, rows = Forest(3, 30, 1, max_bins=max_bins), trees.binned(made_up_groups(), max_bins)
+    monkeypatch.setattr(np, "sort", Mock(wraps=np.sort))
+    grown = [step.tree.tobytes() for step in forest.steps(rows, 1)]
+    assert all(call.args[0].shape[-1] <= len(rows.bins) for call in np.sort.call_args_list)
+    for sparse_bins in (0, np.inf):
+        monkeypatch.setattr(trees, "_SPARSE_BINS", sparse_bins)
+        assert [step.tree.tobytes() for step in forest.steps(rows, 1)] == grown
