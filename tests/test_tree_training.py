@@ -10,9 +10,11 @@ from strikemood.models.ablation import Ablation
 from strikemood.models.budget import SCREENING_BUDGET, TUNING_BUDGET, Budget
 from strikemood.models.learners import Boosting, Forest
 from strikemood.plans import ablation, features, learners
+from strikemood.session import materialize
+from strikemood.study import FEATURES, LABEL
 from tests.helpers import assert_same_rows, column, tuples
 from tests.samples import model_groups, planted_samples
-from tests.work import jobs_run
+from tests.work import jobs_run, shuffled_bytes
 
 SCREENING = {"settings": Ablation(budget=SCREENING_BUDGET, subsets_per_step=16)}
 ONE_TRIAL = Budget(n_trials=1, boosting_rounds=2, boosting_depth=1)
@@ -119,3 +121,15 @@ def test_a_test_row_is_shuffled_once_per_permutation_and_not_once_per_feature(sp
     landing.add("pricing_samples", *planted_samples(40))
     ranked = learners.rank_feature_importance(spark, landing.path, settings=Forest(2), n_permutations=3)
     assert n_sent == [3 * ranked.first().n_test]
+
+
+def test_train_rows_are_packed_without_a_shuffle_and_unpacked_in_order_even_if_ids_repeat(spark):
+    values = (f"rand({seed}) AS {name}" for seed, name in enumerate((*FEATURES, LABEL)))
+    rows = materialize(spark.range(0, 30_000, 1, 3).selectExpr("id % 2 AS month", "id % 1000 AS sample_id", *values))
+    cases, before = spark.range(2).selectExpr("id AS month", "'none' AS signals"), shuffled_bytes(spark)
+    packets = tree_training.by_size(rows, cases, ["month"], materialize).packets.filter("month = 1").toArrow()
+    assert shuffled_bytes(spark) - before < 30_000
+    expected = rows.filter("month = 1").orderBy("sample_id", LABEL).toPandas()
+    unpacked = tree_training._unpacked(packets, list(range(packets.num_rows)))
+    assert unpacked.labels.tolist() == expected[LABEL].tolist()
+    assert unpacked.x.tolist() == expected[list(FEATURES)].to_numpy(np.float32).tolist()
