@@ -1,6 +1,7 @@
 """Trees fitted in tasks: against a search of all cuts, beside distributed fits, and in few jobs. Rows are made up."""
 
 import threading
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -133,3 +134,13 @@ def test_train_rows_are_packed_without_a_shuffle_and_unpacked_in_order_even_if_i
     unpacked = tree_training._unpacked(packets, list(range(packets.num_rows)))
     assert unpacked.labels.tolist() == expected[LABEL].tolist()
     assert unpacked.x.tolist() == expected[list(FEATURES)].to_numpy(np.float32).tolist()
+
+
+def test_all_steps_of_an_ablation_share_the_packed_rows_and_a_steps_jobs_share_the_tasks(spark, landing, monkeypatch):
+    monkeypatch.setattr(tree_training, "fold_errors", Mock(wraps=tree_training.fold_errors))
+    landing.add("pricing_samples", *planted_samples(40))
+    settings = Ablation(["none", "GS", "SC", "VIX"], ONE_TRIAL, subsets_per_step=3)
+    assert ablation.run_boosting_ablation(spark, landing.path, settings=settings).count() == 4
+    *together, alone = (call.args[0] for call in tree_training.fold_errors.call_args_list)
+    assert all(groups.packets is alone.packets for groups in together)
+    assert sum(groups.n_tasks for groups in together) == alone.n_tasks
