@@ -6,6 +6,7 @@ from unittest.mock import Mock
 import numpy as np
 import pytest
 
+from strikemood.functions.errors import error_measures
 from strikemood.models import evaluation, tree_training, trees
 from strikemood.models.ablation import Ablation
 from strikemood.models.budget import SCREENING_BUDGET, TUNING_BUDGET, Budget
@@ -144,3 +145,22 @@ def test_all_steps_of_an_ablation_share_the_packed_rows_and_a_steps_jobs_share_t
     *together, alone = (call.args[0] for call in tree_training.fold_errors.call_args_list)
     assert all(groups.packets is alone.packets for groups in together)
     assert sum(groups.n_tasks for groups in together) == alone.n_tasks
+
+
+def test_an_ablations_tasks_return_sums_that_give_the_errors_of_the_single_predictions(spark, landing, monkeypatch):
+    n_returned, expected, on_rows = [], [], tree_training._on_rows
+
+    def counted(models, rows, keys, *arguments):
+        monkeypatch.setattr(tree_training, "_on_rows", on_rows)
+        predicted = tree_training.predict_cases(models, rows, keys, materialize)
+        expected.extend(tuples(predicted.groupBy("signals").agg(*error_measures())))
+        returned = materialize(on_rows(models, rows, keys, *arguments))
+        n_returned.append(returned.count())
+        return returned
+
+    monkeypatch.setattr(tree_training, "_on_rows", counted)
+    monkeypatch.setattr(tree_training, "PREDICTED_ROWS", 20)
+    landing.add("pricing_samples", *planted_samples(200))
+    metrics = ablation.run_forest_ablation(spark, landing.path, settings=Ablation(["none", "VIX"], SCREENING_BUDGET))
+    assert_same_rows(tuples(metrics, "signals", "mae", "rmse", "nrmse"), expected)
+    assert n_returned == [4]
