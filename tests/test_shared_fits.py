@@ -1,13 +1,15 @@
 """Fits that share their work give exactly what each gives alone. Rows are made up."""
 
+import tracemalloc
 from collections import Counter
 from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
-from strikemood.models import network, tree_training, trees
+from strikemood.models import network, network_training, tree_training, trees
 from strikemood.models.learners import ACTIVATIONS, Boosting, Forest, Network
+from strikemood.models.shards import NO_FOLD, Shard
 from strikemood.study import SIGNAL_SUBSETS
 
 
@@ -82,6 +84,35 @@ def test_a_diverging_network_leaves_the_others_of_its_stack_sound():
     assert diverged is None and np.isfinite(sound).all()
 
 
+@pytest.mark.parametrize("activation", ACTIVATIONS)
+def test_the_steps_of_stacked_networks_take_no_new_memory_for_their_layers(activation):
+    settings, x, growth = Network((128, 128), activation), made_up_groups()[0][0], []
+
+    def watched():
+        for step, batch in network.mini_batches(len(x), range(4), 1, 1):
+            tracemalloc.start()
+            yield step, batch
+            growth.append(tracemalloc.get_traced_memory()[1])
+            tracemalloc.stop()
+
+    states = [network.initial_state(settings, 9, 1)] * 2
+    network.descend_together(settings, states, np.stack([x, x]), x[:, 0], watched())
+    assert max(growth[1:]) < len(x) * 128 * x.itemsize
+
+
+def test_large_networks_are_stacked_in_twos_and_learn_the_same_as_in_one_stack(monkeypatch):
+    settings, (x, y) = Network((128,) * 4), made_up_groups()[2]
+    block = [Shard(np.arange(len(y)), np.full(len(y), NO_FOLD), y, x)]
+    schedule = dict(fold_no=NO_FOLD, step=0, n_steps=6, steps_per_epoch=3, n_shards=1, price_mean=0.0, price_std=1.0)
+    cases = [schedule | {"signals": signals} for signals in list(SIGNAL_SUBSETS)[:5]]
+    monkeypatch.setattr(network, "Trainer", Mock(wraps=network.Trainer))
+    learned = network_training._take_steps(cases, block, settings, 1, 1)
+    assert {call.args[1] for call in network.Trainer.call_args_list} == {1, 2}
+    monkeypatch.setattr(network, "_STACK_WEIGHTS", 10**9)
+    assert all(case["state"] for case in learned)
+    assert learned == network_training._take_steps(cases, block, settings, 1, 1)
+
+
 def test_a_boosting_round_sums_only_its_drawn_rows_and_still_moves_all(monkeypatch):
     monkeypatch.setattr(trees, "_summed_in_table", Mock(wraps=trees._summed_in_table))
     (x, y), *_ = made_up_groups()
